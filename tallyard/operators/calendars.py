@@ -1,0 +1,121 @@
+"""Calendar tables, and the search for gaps in daily series.
+
+Both calendars pair the calendar year with the ISO week, so 2021-01-03 is in year 2021 and week 53.
+"""
+
+from collections.abc import Sequence
+from datetime import date
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tallyard.functions import dates
+from tallyard.operators import checks
+from tallyard.operators.incremental import insert_missing
+from tallyard.sources.stored_table import StoredTable
+
+
+class Period(NamedTuple):
+    """A range of days, both ends included."""
+
+    first_day: date
+    last_day: date
+
+
+REPORTING_PERIOD = Period(date(2019, 1, 1), date(2027, 12, 31))
+DASHBOARD_PERIOD = Period(date(2020, 1, 1), date(2027, 12, 31))
+
+REPORTING_CALENDAR_SCHEMA = """
+    date_key int, date date, year smallint, day_of_year smallint, day_of_month smallint, day_of_week smallint,
+    day_name string, week_of_year smallint, month smallint, year_month int, month_year string, month_name string,
+    quarter smallint, quarter_name string, semester smallint, is_weekend boolean"""
+
+
+def _days(spark: SparkSession, period: Period) -> DataFrame:
+    offsets = spark.range((period.last_day - period.first_day).days + 1, numPartitions=1)
+    weekday, month = dates.iso_weekday("date"), F.month("date")
+    return offsets.select(F.date_add(F.lit(period.first_day), F.col("id").cast("int")).alias("date")).withColumns(
+        {
+            "date_key": dates.date_key("date"),
+            "year": F.year("date"),
+            "day_of_year": F.dayofyear("date"),
+            "day_of_month": F.dayofmonth("date"),
+            "day_of_week": weekday,
+            "day_name": dates.day_name(weekday),
+            "week_of_year": F.weekofyear("date"),
+            "month": month,
+            "month_name": dates.month_name(month),
+            "quarter": F.quarter("date"),
+            "quarter_name": F.expr("concat('Q', quarter(date))"),
+            "semester": F.expr("IF(month(date) <= 6, 1, 2)"),
+            "is_weekend": weekday >= 6,
+        }
+    )
+
+
+def reporting_calendar(spark: SparkSession, period: Period = REPORTING_PERIOD) -> DataFrame:
+    """The calendar for SQL reports: capitalised day names, a numeric ``year_month`` and a ``month_year`` label."""
+    labels = {"year_month": F.expr("year * 100 + month"), "month_year": F.expr("concat(month_name, '/', year)")}
+    return _days(spark, period).withColumns(labels).to(StructType.fromDDL(REPORTING_CALENDAR_SCHEMA))
+
+
+def dim_date(spark: SparkSession, period: Period = DASHBOARD_PERIOD) -> DataFrame:
+    """The dashboard's date dimension: lower-case day names, ``year_month`` as text and a ``trimestre`` label."""
+    return _days(spark, period).select(
+        "date",
+        "date_key",
+        "year",
+        "day_of_year",
+        "day_of_month",
+        F.col("day_of_week").alias("iso_day_of_week"),
+        F.lower("day_name").alias("day_name_pt"),
+        "week_of_year",
+        "month",
+        dates.month_label("date").alias("year_month"),
+        "month_name",
+        "quarter",
+        "quarter_name",
+        "semester",
+        F.expr("concat('T', quarter) AS trimestre"),
+        "is_weekend",
+    )
+
+
+def extend_reporting_calendar(table: StoredTable, period: Period = REPORTING_PERIOD) -> int:
+    """Create the stored calendar if needed, insert the days it lacks, check it, and return the days added."""
+    added = insert_missing(table, reporting_calendar(table.spark, period), ["date_key"])
+    stored = table.read()
+    checks.enforce(
+        checks.check_key(stored, "calendar", "date_key"),
+        checks.check_key(stored, "calendar", "date"),
+        checks.check_rows(stored, "calendar", (checks.filled_rule(name) for name in stored.columns if name != "month_year")),
+    )
+    return added
+
+
+def calendar_gaps(days: DataFrame, series: Sequence[str], day: str, period: Period) -> DataFrame:
+    """One row per daily series: its ends, its steps other than one day, and whether it covers the period.
+
+    The window sees one row per distinct day, so its size does not depend on how busy a series is.
+    """
+    step = F.datediff(day, F.lag(day).over(Window.partitionBy(*series).orderBy(day)))
+    return (
+        days.where(F.isnotnull(day))
+        .select(*series, day)
+        .distinct()
+        .withColumn("step", step)
+        .groupBy(*series)
+        .agg(
+            F.min(day).alias("first_day"),
+            F.max(day).alias("last_day"),
+            F.count("*").alias("day_count"),
+            F.expr("count_if(step != 1) AS broken_steps"),
+            F.max("step").alias("longest_step"),
+        )
+        .withColumn(
+            "passed",
+            (F.col("first_day") == period.first_day) & (F.col("last_day") == period.last_day) & F.expr("broken_steps = 0"),
+        )
+    )

@@ -1,0 +1,240 @@
+"""Data checks.
+
+A check does not raise. It returns report rows ``(table_name, column_name, check_name, violations, passed)``,
+so that one run shows everything that is wrong. ``enforce`` turns a report with failures into an error.
+"""
+
+import re
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from datetime import date
+from decimal import Decimal
+from functools import reduce
+from operator import or_
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tallyard.errors import ChecksFailed
+from tallyard.functions.cells import full_match
+from tallyard.functions.columns import as_column, as_rows, sum_or_zero
+from tallyard.functions.money import ONE_CENT, differs
+from tallyard.operators.joins import MATCHED
+from tallyard.operators.multisets import compare_with_expected, reconcile
+from tallyard.session import map_concurrently, small_table
+
+REPORT_SCHEMA = "table_name string, column_name string, check_name string, violations bigint, passed boolean"
+WHOLE_TABLE = "*"
+
+_PLAIN_NAME = re.compile(r"(?!unnamed)[a-z0-9_]+")
+
+
+class Finding(NamedTuple):
+    """A named check and the aggregate that counts its violations."""
+
+    table_name: str
+    column_name: str
+    check_name: str
+    violations: Column
+
+
+class Rule(NamedTuple):
+    """A named condition under which a single row is wrong."""
+
+    column_name: str
+    check_name: str
+    broken: Column
+
+
+def report(rows: DataFrame, findings: Iterable[Finding]) -> DataFrame:
+    """Evaluate the findings in one aggregation over ``rows``, and give each a report row."""
+    tables, columns, names, violations = map(list, zip(*findings))
+    return (
+        rows.agg(F.array(*violations).cast("array<bigint>").alias("violations"))
+        .withColumns({"table_name": F.lit(tables), "column_name": F.lit(columns), "check_name": F.lit(names)})
+        .selectExpr("inline(arrays_zip(table_name, column_name, check_name, violations))")
+        .selectExpr("*", "violations = 0 AS passed")
+    )
+
+
+def enforce(*reports: DataFrame) -> None:
+    """Raise ``ChecksFailed``, naming every failed check, unless all reports pass."""
+    results = map_concurrently(reports[0].sparkSession, lambda rows: rows.collect(), reports)
+    failed = sorted(row for rows in results for row in rows if not row.passed)
+    if failed:
+        raise ChecksFailed([f"{row.table_name}.{row.column_name} {row.check_name} ({row.violations})" for row in failed])
+
+
+def value_rule(
+    column: str,
+    low: Decimal | float | None = None,
+    high: Decimal | float | None = None,
+    allowed: Collection[object] | None = None,
+    decimals: int | None = None,
+) -> Rule:
+    """Values lie within the inclusive bounds, are among the allowed ones and have few enough decimals.
+
+    A null breaks no value rule.
+    """
+    value = as_column(column)
+    faults = [F.lit(False)]
+    if low is not None:
+        faults.append(value < low)
+    if high is not None:
+        faults.append(value > high)
+    if allowed is not None:
+        faults.append(~value.isin(*allowed))
+    if decimals is not None:
+        faults.append(value != F.round(value, decimals))
+    return Rule(column, "values", reduce(or_, faults))
+
+
+def filled_rule(column: str) -> Rule:
+    """The column is never null."""
+    return Rule(column, "filled", as_column(column).isNull())
+
+
+def equation_rule(column: str, expected: Column, tolerance: Decimal = ONE_CENT) -> Rule:
+    """The column equals an expression within the tolerance. A null on either side is a violation."""
+    return Rule(column, "equation", F.coalesce(differs(column, expected, tolerance), F.lit(True)))
+
+
+def calendar_rule(column: str, first_day: date, last_day: date) -> Rule:
+    """The column is filled and falls on a day of the calendar."""
+    return Rule(column, "calendar", F.coalesce(~F.to_date(column).between(first_day, last_day), F.lit(True)))
+
+
+def format_rule(column: str, pattern: str, nullable: bool = True) -> Rule:
+    """The whole text matches the pattern."""
+    return Rule(column, "format", F.coalesce(~full_match(as_column(column), pattern), F.lit(not nullable)))
+
+
+def coverage_rule(indicator: str) -> Rule:
+    """The lookup behind a join indicator found a partner."""
+    return Rule(indicator, "coverage", F.col(indicator) != MATCHED)
+
+
+def check_rows(rows: DataFrame, table: str, rules: Iterable[Rule]) -> DataFrame:
+    """Count the rows that break each rule, in one scan."""
+    return report(rows, (Finding(table, rule.column_name, rule.check_name, F.count_if(rule.broken)) for rule in rules))
+
+
+def rule_statistics(rows: DataFrame, table: str, rules: Iterable[Rule]) -> DataFrame:
+    """Like ``check_rows``, but also says how many values were ``checked`` and how many were null."""
+    figures = (
+        {
+            "table_name": table,
+            "column_name": rule.column_name,
+            "checked": F.count(rule.column_name),
+            "null_count": F.count_if(F.isnull(rule.column_name)),
+            "violations": F.count_if(rule.broken),
+        }
+        for rule in rules
+    )
+    return rows.select(as_rows(figures)).selectExpr("*", "violations = 0 AS passed")
+
+
+def check_key(rows: DataFrame, table: str, key: str) -> DataFrame:
+    """The key is filled and unique. Each null and each row beyond the first of a value is a violation."""
+    return report(rows, [Finding(table, key, "key", F.count("*") - F.count_distinct(key))])
+
+
+def check_row_count(rows: DataFrame, table: str, expected: int | DataFrame) -> DataFrame:
+    """The table has a given number of rows, or as many as another table; this catches a join that fans out."""
+    wanted = expected.agg(F.count("*")).scalar() if isinstance(expected, DataFrame) else F.lit(expected)
+    return report(rows, [Finding(table, WHOLE_TABLE, "row_count", F.abs(F.count("*") - wanted))])
+
+
+def check_total(
+    rows: DataFrame, table: str, column: str, source: DataFrame, source_column: str, tolerance: Decimal = ONE_CENT
+) -> DataFrame:
+    """A measure adds up to the same total as in the table it was derived from."""
+    wanted = source.agg(sum_or_zero(source_column)).scalar()
+    return report(rows, [Finding(table, column, "total", differs(sum_or_zero(column), wanted, tolerance).cast("int"))])
+
+
+def check_unchanged(rows: DataFrame, table: str, source: DataFrame, columns: Sequence[str], amount: str) -> DataFrame:
+    """The table kept its source's row count, its sum of ``amount`` and its values of ``columns``."""
+    findings = [
+        Finding(table, WHOLE_TABLE, "row_count", F.expr("sum(abs(row_difference))")),
+        Finding(table, amount, "total", F.count_if(F.abs("total_difference") > ONE_CENT)),
+        Finding(table, ",".join(columns), "unchanged", F.expr("sum(only_in_source + only_in_candidate)")),
+    ]
+    return report(reconcile(source, rows, columns, amount), findings)
+
+
+def check_calendar(rows: DataFrame, table: str, column: str, first_day: date, last_day: date) -> DataFrame:
+    """The column holds each day of the range exactly once. Missing days and surplus rows are violations."""
+    present = F.count_distinct(F.when(F.col(column).between(first_day, last_day), F.col(column)))
+    days = (last_day - first_day).days + 1
+    return report(rows, [Finding(table, column, "calendar", (days - present) + (F.count("*") - present))])
+
+
+def check_columns(
+    rows: DataFrame,
+    table: str,
+    required: Collection[str] = (),
+    forbidden: Collection[str] = (),
+    types: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """The schema has the required columns and types, no forbidden column, and only lower-case plain names."""
+    actual = dict(rows.dtypes)
+    faults = {
+        "required_columns": sum(name not in actual for name in required),
+        "forbidden_columns": sum(name in actual for name in forbidden),
+        "column_names": sum(not _PLAIN_NAME.fullmatch(name) for name in actual),
+        "column_types": sum(actual.get(name) != wanted for name, wanted in (types or {}).items()),
+    }
+    lines = [
+        {"table_name": table, "column_name": WHOLE_TABLE, "check_name": name, "violations": count, "passed": not count}
+        for name, count in faults.items()
+    ]
+    return small_table(rows.sparkSession, lines, REPORT_SCHEMA)
+
+
+def check_expected(
+    rows: DataFrame,
+    table: str,
+    expected: DataFrame,
+    keys: Sequence[str],
+    tolerances: Mapping[str, Decimal | float] | None = None,
+) -> DataFrame:
+    """The table has exactly the expected keys, and the expected figures within their tolerances."""
+    finding = Finding(table, ",".join(keys), "expected", F.expr("count_if(verdict != 'match')"))
+    return report(compare_with_expected(rows, expected, keys, tolerances), [finding])
+
+
+def audit_rankings(entries: DataFrame, k: int) -> DataFrame:
+    """One row per top-k list in ``entries``, which has the columns ``list_id``, ``rank``, ``item`` and ``score``.
+
+    A list passes if its ranks are exactly 1 to k, its scores never rise, and no item is the list's own subject.
+    """
+    in_rank_order = Window.partitionBy("list_id").orderBy("rank", "item")
+    return (
+        entries.withColumns(
+            {"position": F.row_number().over(in_rank_order), "score_before": F.lag("score").over(in_rank_order)}
+        )
+        .groupBy("list_id")
+        .agg(
+            F.expr("int(count(*)) AS entries"),
+            F.expr(f"count(*) = {k} AND bool_and(rank <=> position) AS ranks_ok"),
+            F.expr("int(count_if(score > score_before)) AS rising_steps"),
+            F.expr("int(count_if(item = list_id)) AS self_entries"),
+        )
+        .withColumn("passed", F.expr("ranks_ok AND rising_steps = 0 AND self_entries = 0"))
+    )
+
+
+def check_ranking(rows: DataFrame, table: str, rank: str, score: str, k: int | None = None) -> DataFrame:
+    """One short list is ranked from 1 without gaps, its scores never rise, and it has ``k`` rows if given."""
+    in_rank_order = Window.orderBy(rank)
+    entries = rows.select(
+        (~F.col(rank).eqNullSafe(F.row_number().over(in_rank_order))).alias("misplaced"),
+        (F.col(score) > F.lag(score).over(in_rank_order)).alias("rising"),
+    )
+    wrong_length = F.lit(0) if k is None else F.abs(F.count("*") - k)
+    findings = [
+        Finding(table, rank, "ranks", F.count_if("misplaced") + wrong_length),
+        Finding(table, score, "never_rising", F.count_if("rising")),
+    ]
+    return report(entries, findings)

@@ -1,0 +1,44 @@
+"""The tiled sparse matrix product behind every product-to-product measure.
+
+Counting the buyers that two products share is multiplying the purchase matrix with its transpose. A self-join
+on the customer would do that by giving a customer's whole basket, squared, to one task. Here a basket is cut
+into tiles of bounded size, and each combination of two tiles is a separate piece of work that any task can take.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyard.operators.joins import join_summary
+from tallyard.session import shuffle_partitions
+
+TILE_SIZE = 512
+
+
+def cooccurrences(entries: DataFrame, basket: Sequence[str], tile_size: int = TILE_SIZE) -> DataFrame:
+    """The terms of the product's upper triangle, to be summed by the caller before they are shuffled.
+
+    ``entries`` has one row per basket and ``product_id``. The result has the ``basket`` columns and the structs
+    ``one`` and ``other``, each with all remaining columns, where ``one`` has the lower product id. Carrying those
+    columns along spares the caller a join of the much larger result with per-product figures.
+    """
+    item = F.struct(*(name for name in entries.columns if name not in basket))
+    wide = entries.groupBy(*basket).agg(F.ceil(F.count("*") / tile_size).cast("int").alias("tiles")).where("tiles > 1")
+    tiles = (
+        join_summary(entries, wide, basket, "left")
+        .fillna(1, ["tiles"])
+        .groupBy(*basket, "tiles", F.expr("pmod(hash(product_id), tiles) AS tile"))
+        .agg(F.collect_list(item).alias("items"))
+        .withColumn("partner", F.expr("explode(sequence(0, tiles - 1))"))
+    )
+    # The tiles are small but their output is large, so the tasks must not be merged by input size.
+    cell, tasks = [*basket, "row", "column"], shuffle_partitions(entries.sparkSession)
+    rows = tiles.selectExpr(*basket, "tile AS row", "partner AS column", "items AS ones").repartition(tasks, *cell)
+    columns = tiles.selectExpr(*basket, "partner AS row", "tile AS column", "items AS others").repartition(tasks, *cell)
+    return (
+        rows.join(columns.hint("merge"), cell)
+        .select(*basket, "others", F.explode("ones").alias("one"))
+        .select(*basket, "one", F.explode("others").alias("other"))
+        .where("one.product_id < other.product_id")
+    )

@@ -1,0 +1,131 @@
+"""A learned demand forecast: the market's trend and season, times each series' share of the market.
+
+Most products sell too rarely to show a season of their own, but together they show it clearly. So the trend and
+the twelve month effects are fitted to the monthly totals, and a product only has to reveal its share. That share
+is a weighted mean of its history, and how fast old months fade is chosen on held-out training months.
+"""
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from datetime import date
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallyard.functions.columns import as_rows, sum_or_zero
+from tallyard.operators.forecast import HORIZON, month_after
+from tallyard.session import small_table
+
+# The share of its weight that a month keeps for each month that passes.
+MEMORY_CHOICES = (0.99, 0.97, 0.94, 0.88, 0.75)
+
+BASELINE_MONTHS = 3
+
+_HELD_OUT_MONTHS = 6
+_MARKET_MEMORY = 0.95
+_MARKET_NOISE = 0.05
+
+
+@dataclass(frozen=True)
+class DemandModel:
+    """What was learned up to the ``cutoff`` month. Months go by their age: 0 is the cutoff, -1 the month after."""
+
+    cutoff: date
+    market_history: Mapping[int, int]
+    market_coefficients: np.ndarray
+    memory: float
+
+    @classmethod
+    def fit(cls, series: DataFrame, keys: Sequence[str], cutoff: date) -> "DemandModel":
+        """Learn from a stored ``monthly_demand`` table. Months after the cutoff are not looked at."""
+        history = _with_age(series, cutoff).where("age >= 0")
+        market = dict(history.groupBy("age").agg(F.sum("units").alias("units")).where("units > 0").collect())
+        return cls(cutoff, market, _fit_market(market), _choose_memory(history, keys, market))
+
+    def market_units(self, age: int) -> float:
+        """The units that all series together are expected to sell in a month."""
+        return float(np.exp(_market_terms([age]) @ self.market_coefficients)[0]) if self.market_history else 0.0
+
+    def predict(self, series: DataFrame, keys: Sequence[str], horizon: int = HORIZON) -> DataFrame:
+        """One row per series with history and coming ``month``: predicted, actual and recent-average units."""
+        steps = range(1, horizon + 1)
+        actuals = [F.expr(f"sum(IF(age = {-step}, units, 0)) AS actual_{step}") for step in steps]
+        baseline = F.expr(f"sum(IF(age >= 0 AND age < {BASELINE_MONTHS}, units, 0)) / {BASELINE_MONTHS} AS baseline_units")
+        shares = _shares(_with_age(series, self.cutoff), keys, self.market_history, [self.memory], 0, baseline, *actuals)
+        months = (
+            {
+                "month": month_after(self.cutoff, step),
+                "predicted_units": F.col("share_0") * self.market_units(-step),
+                "actual_units": F.col(f"actual_{step}"),
+            }
+            for step in steps
+        )
+        return shares.select(*keys, as_rows(months), "baseline_units")
+
+
+def _with_age(series: DataFrame, cutoff: date) -> DataFrame:
+    return series.withColumn("age", (cutoff.year - F.year("month")) * 12 + cutoff.month - F.month("month"))
+
+
+def _market_terms(ages: Sequence[int]) -> np.ndarray:
+    """The regressors of log demand: a level, a trend per year and an effect for each month of the year."""
+    ages = np.array(ages, dtype=int)
+    return np.column_stack([np.ones(len(ages)), -ages / 12, np.eye(12)[ages % 12]])
+
+
+def _fit_market(market: Mapping[int, int]) -> np.ndarray:
+    """Reweighted least squares on one total per month, so that a partial month or a freak order hardly counts."""
+    ages = sorted(market)
+    terms, target = _market_terms(ages), np.log([float(market[age]) for age in ages])
+    recency = _MARKET_MEMORY ** np.array(ages, dtype=float)
+    # Trend and season cannot be told apart within a single year, so until then both are held near zero.
+    penalty = np.diag([1e-9] + [1e-3 if len(ages) > 12 else 1e3] * (terms.shape[1] - 1))
+    weights = recency
+    for _ in range(25):
+        coefficients = np.linalg.solve((terms.T * weights) @ terms + penalty, (terms.T * weights) @ target)
+        weights = recency / (1 + ((target - terms @ coefficients) / (4 * _MARKET_NOISE)) ** 2)
+    return coefficients
+
+
+def _shares(
+    series: DataFrame,
+    keys: Sequence[str],
+    market: Mapping[int, int],
+    memories: Sequence[float],
+    newest_age: int,
+    *figures: Column,
+) -> DataFrame:
+    """Per series, ``share_<i>`` of the market under each memory, from its first month up to ``newest_age``."""
+    ages = sorted(age for age in market if age >= newest_age)
+    running = np.cumsum([[market[age] * memory**age for memory in memories] for age in ages], axis=0)
+    market_since = small_table(
+        series.sparkSession,
+        [
+            {"first_age": first_age, "market": units.tolist()}
+            for age, next_age, units in zip(ages, [*ages[1:], None], running)
+            for first_age in range(age, next_age or age + 1)
+        ],
+        "first_age int, market array<double>",
+    )
+    own = (F.expr(f"sum(IF(age >= {newest_age}, units * pow({memory}D, age), 0))") for memory in memories)
+    shares = {f"share_{i}": F.expr(f"greatest(try_divide(own[{i}], market[{i}]), 0)") for i in range(len(memories))}
+    return (
+        series.groupBy(*keys)
+        .agg(F.max("age").alias("first_age"), F.array(*own).alias("own"), *figures)
+        .where(F.col("first_age") >= newest_age)
+        .withColumn("first_age", F.least("first_age", F.lit(max(ages, default=0))))
+        .join(F.broadcast(market_since), "first_age", "left")
+        .withColumns(shares)
+    )
+
+
+def _choose_memory(history: DataFrame, keys: Sequence[str], market: Mapping[int, int]) -> float:
+    """The memory whose shares, taken before the last training months, split those months' market best."""
+    held_out = [float(market.get(age, 0)) for age in range(_HELD_OUT_MONTHS)]
+    overlap = sum_or_zero(F.col("units") * F.get(F.lit(held_out), "age")).alias("overlap")
+    shares = _shares(history, keys, market, MEMORY_CHOICES, _HELD_OUT_MONTHS, overlap)
+    # The squared error of share × market, less the part that is the same for every memory.
+    squares = sum(units**2 for units in held_out)
+    errors = (sum_or_zero(F.expr(f"share_{i} * (share_{i} * {squares}D - 2 * overlap)")) for i in range(len(MEMORY_CHOICES)))
+    return MEMORY_CHOICES[int(np.argmin(shares.agg(*errors).first()))]

@@ -1,0 +1,106 @@
+"""Proving that CSV exports hold what was written to them."""
+
+from collections.abc import Collection
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tallyard.errors import ChecksFailed
+from tallyard.functions.cells import DATE_SHAPE, FRACTION_SHAPE, TIMESTAMP_SHAPE
+from tallyard.functions.columns import quoted
+from tallyard.operators import checks
+from tallyard.session import run_concurrently
+from tallyard.sources import files
+from tallyard.sources.csv_export import export_csv, read_export
+from tallyard.sources.csv_folder import CSV_SUFFIX
+from tallyard.sources.scratch import materialize
+
+_SHAPES = {
+    "boolean": "true|false",
+    "date": DATE_SHAPE,
+    "timestamp": TIMESTAMP_SHAPE + FRACTION_SHAPE,
+    "timestamp_ntz": TIMESTAMP_SHAPE + FRACTION_SHAPE,
+}
+
+
+def export_path(folder: str, table: str) -> str:
+    """Where the export of a table lies in an export folder."""
+    return f"{folder}/{table}{CSV_SUFFIX}"
+
+
+def with_types(text: DataFrame, schema: T.StructType) -> DataFrame:
+    """A reread export with the types of the table that it was written from."""
+    return text.selectExpr(
+        *(f"try_cast({quoted(field.name)} AS {field.dataType.simpleString()}) AS {quoted(field.name)}" for field in schema)
+    )
+
+
+def text_rules(schema: T.StructType) -> list[checks.Rule]:
+    """Rules for a reread export: every value still has its 'type', and dates and booleans their 'format'."""
+    rules = []
+    for field in schema:
+        column, type_name = quoted(field.name), field.dataType.simpleString()
+        if type_name != "string":
+            lost = F.expr(f"{column} IS NOT NULL AND try_cast({column} AS {type_name}) IS NULL")
+            rules.append(checks.Rule(field.name, "type", lost))
+        if type_name in _SHAPES:
+            rules.append(checks.format_rule(field.name, _SHAPES[type_name]))
+    return rules
+
+
+def require_exports(spark: SparkSession, folder: str, tables: Collection[str]) -> None:
+    """Fail unless the folder holds an export of each table and no other CSV export."""
+    found = {entry.name for entry in files.list_folder(spark, folder) if entry.name.lower().endswith(CSV_SUFFIX)}
+    wanted = {table + CSV_SUFFIX for table in tables}
+    problems = [f"missing export {name}" for name in sorted(wanted - found)]
+    problems += [f"extra export {name}" for name in sorted(found - wanted)]
+    if problems:
+        raise ChecksFailed(problems)
+
+
+def compare_columns(source: DataFrame, copy: DataFrame, key: str) -> DataFrame:
+    """One row per column of ``copy``: its counts, and for how many keys it has ``changed`` against the source."""
+    per_column = []
+    for ordinal, (name, type_name) in enumerate(copy.dtypes, start=1):
+        theirs, ours = f"source.{quoted(name)}", f"copy.{quoted(name)}"
+        characters = f"coalesce(sum(length({ours})), 0)" if type_name == "string" else "bigint(NULL)"
+        per_column.append(
+            f"""struct({ordinal} AS ordinal, count(_copied) AS row_count, count(_copied) - count({ours}) AS null_count,
+                {characters} AS char_count, count_if(NOT {theirs} <=> {ours}) AS changed)"""
+        )
+    marked = copy.withColumn("_copied", F.lit(True)).alias("copy")
+    counts = (
+        source.alias("source")
+        .join(marked, F.expr(f"source.{quoted(key)} = copy.{quoted(key)}"), "full")
+        .selectExpr(f"inline(array({', '.join(per_column)}))")
+    )
+    cells = ", ".join(f"{ordinal}, string({quoted(name)})" for ordinal, name in enumerate(copy.columns, start=1))
+    distinct_counts = (
+        copy.selectExpr(f"stack({len(copy.columns)}, {cells}) AS (ordinal, value)")
+        .groupBy("ordinal")
+        .agg(F.count_distinct("value").alias("distinct_count"))
+    )
+    return counts.join(distinct_counts, "ordinal", "left").select(
+        F.element_at(F.lit(copy.columns), F.col("ordinal")).alias("column_name"),
+        "ordinal",
+        "row_count",
+        "null_count",
+        F.zeroifnull("distinct_count").alias("distinct_count"),
+        "char_count",
+        "changed",
+    )
+
+
+def round_trip(rows: DataFrame, table: str, folder: str, key: str) -> DataFrame:
+    """Export a table, read it back, check header, key, types and formats, and compare it column by column."""
+    spark, path = rows.sparkSession, export_path(folder, table)
+    export_csv(rows, path)
+    text = materialize(read_export(spark, path, rows.columns), table)
+    copy = with_types(text, rows.schema)
+    _, comparison = run_concurrently(
+        spark,
+        lambda: checks.enforce(checks.check_rows(text, table, text_rules(rows.schema)), checks.check_key(copy, table, key)),
+        lambda: materialize(compare_columns(rows, copy, key), "comparison"),
+    )
+    return comparison.select(F.lit(table).alias("table_name"), "*")

@@ -1,0 +1,173 @@
+"""Monthly demand and its recursive moving-average forecast, for any number of series in one job."""
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tallyard.functions.columns import as_rows, sum_or_zero
+from tallyard.functions.dates import month_start, start_of_day
+from tallyard.functions.money import AMOUNT, rounded_mean
+from tallyard.operators.grain import Statuses, distinct_lines, distinct_orders, variant_catalog
+from tallyard.operators.joins import union_all
+from tallyard.session import small_table
+from tallyard.sources.retail import Tables
+
+DEMAND_STATUSES = ("paid", "confirmed")
+HORIZON = 3
+
+_FRACTIONAL_UNITS = "decimal(28,10)"
+
+
+@dataclass(frozen=True)
+class MovingAverage:
+    """Each month is predicted as the sum of the last ``window`` values over ``window``, and then joins them.
+
+    The divisor stays the same for a shorter history. ``round_up`` makes every prediction a whole number before
+    it is used again. Months without sales are skipped, unless ``fill_gaps`` counts them as 0.
+    """
+
+    window: int = 3
+    round_up: bool = True
+    fill_gaps: bool = False
+
+    def next_value(self, history: Sequence[str]) -> Column:
+        """The prediction that follows the columns of ``history``, oldest first."""
+        total = " + ".join(history[-self.window :])
+        if self.round_up:
+            return F.expr(f"({total} + pmod(-({total}), {self.window})) DIV {self.window}")
+        return F.expr(f"CAST(CAST({total} AS {_FRACTIONAL_UNITS}) / {self.window} AS {_FRACTIONAL_UNITS})")
+
+
+def month_after(month: date, months: int = 1) -> date:
+    """The first day of the month that lies ``months`` later."""
+    year, index = divmod(month.year * 12 + month.month - 1 + months, 12)
+    return date(year, index + 1, 1)
+
+
+def demand_lines(
+    tables: Tables,
+    before: date,
+    product_name: str | None = None,
+    statuses: Statuses = DEMAND_STATUSES,
+    active_only: bool = True,
+) -> DataFrame:
+    """The order lines that count as demand and were placed before a day, of all products or of one name."""
+    catalog = variant_catalog(tables, active_only)
+    if product_name is not None:
+        catalog = catalog.where(F.col("product_name") == product_name)
+    orders = tables["shop_orders"].where(F.col("placed_at") < start_of_day(before))
+    return (
+        distinct_lines(tables["order_items"], "quantity")
+        .join(catalog, "product_variant_id")
+        .join(distinct_orders(orders, "status", "placed_at", statuses=statuses), "order_id")
+        .select("order_item_id", "order_id", "status", "placed_at", "product_variant_id", "product_id", "product_name", "quantity")
+    )
+
+
+def monthly_demand(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``units`` per series and ``month``. Months without lines are absent."""
+    return lines.groupBy(*keys, month_start("placed_at").alias("month")).agg(sum_or_zero("quantity").alias("units"))
+
+
+def temporal_split(series: DataFrame, cutoff: date, horizon: int = HORIZON) -> DataFrame:
+    """Label the months up to the cutoff 'train' and the next ``horizon`` months 'test'; later ones are dropped."""
+    return series.where(F.col("month") <= month_after(cutoff, horizon)).withColumn(
+        "split", F.when(F.col("month") <= cutoff, "train").otherwise("test")
+    )
+
+
+def moving_average_forecast(
+    series: DataFrame,
+    keys: Sequence[str],
+    cutoff: date,
+    last_cutoff: date | None = None,
+    method: MovingAverage = MovingAverage(),
+    horizon: int = HORIZON,
+) -> DataFrame:
+    """Forecast every series that has history from a cutoff month, or from each month up to ``last_cutoff``.
+
+    One row per series, ``cutoff`` and ``step``, with the predicted ``month``, ``predicted_units``,
+    ``actual_units`` (0 without sales) and ``absolute_error``. Months after a cutoff never affect its predictions.
+
+    A single window gives each month its neighbours. That month is the end of the history for all cutoffs until
+    the series' next month, so one pass serves any number of cutoffs. A window holds one row per month at most.
+    """
+    in_time = Window.partitionBy(*keys).orderBy("month")
+    offsets = range(1 - method.window, horizon + 1)
+    near = {offset: f"near_{index}" for index, offset in enumerate(offsets)}
+    neighbours = {name: F.lead(F.struct("month", "units"), offset).over(in_time) for offset, name in near.items()}
+    first = F.greatest(F.col("month"), F.lit(cutoff))
+    last = F.least(F.add_months(f"{near[1]}.month", -1), F.lit(last_cutoff or cutoff))
+    origins = (
+        series.withColumns(neighbours)
+        .where(first <= last)
+        .withColumn("cutoff", F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))))
+    )
+
+    def units_at(months_after_cutoff: int) -> Column:
+        cases = " ".join(f"WHEN {name}.month THEN {name}.units" for name in near.values())
+        return F.expr(f"CASE add_months(cutoff, {months_after_cutoff}) {cases} ELSE 0 END")
+
+    past = range(1 - method.window, 1)
+    history = [f"value_{index}" for index in range(method.window)]
+    known = [units_at(offset) if method.fill_gaps else F.zeroifnull(f"{near[offset]}.units") for offset in past]
+    origins = origins.withColumns(dict(zip(history, known)))
+    steps = []
+    for step in range(1, horizon + 1):
+        predicted = f"value_{len(history)}"
+        origins = origins.withColumn(predicted, method.next_value(history))
+        history.append(predicted)
+        steps.append({"step": step, "predicted_units": F.col(predicted), "actual_units": units_at(step)})
+    return origins.select(*keys, "cutoff", as_rows(steps)).withColumns(
+        {"month": F.add_months("cutoff", "step"), "absolute_error": F.expr("abs(actual_units - predicted_units)")}
+    )
+
+
+def forecast_accuracy(forecast: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per ``keys``: the number of ``predictions``, both totals, the ``shortfall`` and the summed error."""
+    return forecast.groupBy(*keys).agg(
+        F.count("*").alias("predictions"),
+        F.sum("predicted_units").alias("predicted_total"),
+        F.sum("actual_units").alias("actual_total"),
+        F.expr("sum(actual_units - predicted_units) AS shortfall"),
+        F.sum("absolute_error").alias("total_error"),
+    )
+
+
+def rounded_mae() -> Column:
+    """The mean absolute error of a ``forecast_accuracy`` row, to 2 places."""
+    return rounded_mean(F.col("total_error").cast(_FRACTIONAL_UNITS), "predictions")
+
+
+def compare_methods(series: DataFrame, keys: Sequence[str], cutoff: date, methods: Mapping[str, MovingAverage]) -> DataFrame:
+    """Totals, shortfall and mean absolute error of each series under each named method, to 2 places."""
+    return union_all(
+        forecast_accuracy(moving_average_forecast(series, keys, cutoff, method=method), keys).select(
+            *keys,
+            F.lit(name).alias("method"),
+            F.round("predicted_total", 2).cast(AMOUNT).alias("predicted_total"),
+            "actual_total",
+            F.round("shortfall", 2).cast(AMOUNT).alias("shortfall"),
+            rounded_mae().alias("mae"),
+        )
+        for name, method in methods.items()
+    )
+
+
+def product_forecast(
+    tables: Tables, product_name: str, cutoff: date, method: MovingAverage = MovingAverage(), horizon: int = HORIZON
+) -> DataFrame:
+    """The forecast for one product name, pooling its ids, with the accuracy over the horizon on every row."""
+    keys = ["product_name"]
+    sold = monthly_demand(demand_lines(tables, month_after(cutoff, horizon + 1), product_name), keys)
+    # A zero before all history changes no sum, and gives a product that never sold a forecast too.
+    start = small_table(sold.sparkSession, [{"product_name": product_name, "month": date.min, "units": 0}], sold.schema)
+    forecast = moving_average_forecast(sold.unionByName(start), keys, cutoff, method=method, horizon=horizon)
+    return (
+        forecast.join(forecast_accuracy(forecast, keys), keys)
+        .withColumn("mae", rounded_mae())
+        .select("month", "predicted_units", "actual_units", "absolute_error", "mae", "predicted_total", "actual_total", "shortfall")
+    )

@@ -1,0 +1,167 @@
+"""The gold layer: the twelve tables behind the dashboard, built from valid rows only.
+
+``build`` sets invalid rows aside and stores the tables. ``export`` validates them, writes nothing if that fails,
+and otherwise writes CSV and checks what was written. Independent tables are processed at the same time.
+"""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Row, SparkSession
+
+from tallyard.errors import ChecksFailed
+from tallyard.operators import checks, gold_rules, loyalty, screening, star_schema
+from tallyard.operators.calendars import DASHBOARD_PERIOD, Period, dim_date
+from tallyard.operators.export_audit import export_path, require_exports, text_rules, with_types
+from tallyard.operators.gold_rules import CATALOG_FOREIGN_KEYS, GOLD_FOREIGN_KEYS, GOLD_KEYS
+from tallyard.operators.grain import PAID, has_status
+from tallyard.operators.integrity import KeyCensus
+from tallyard.operators.joins import union_all
+from tallyard.operators.multisets import fingerprint
+from tallyard.operators.purchases import purchase_pairs
+from tallyard.operators.recommendations import LIST_LENGTH, product_recommendations
+from tallyard.session import map_concurrently, run_concurrently, small_table
+from tallyard.sources.csv_export import export_csv, export_size, read_export
+from tallyard.sources.retail import Tables
+from tallyard.sources.scratch import materialize, scratch_path
+
+SET_ASIDE_FOLDER = "set_aside"
+
+MANIFEST_SCHEMA = """table_name string, row_count bigint, column_count int, set_aside bigint, size_bytes bigint,
+    status string, key_column string, path string"""
+
+
+@dataclass(frozen=True)
+class GoldLayer:
+    """The twelve ``tables``, and the ``screened`` dimensions and facts with their invalid rows still in them."""
+
+    spark: SparkSession
+    sources: Tables
+    screened: Tables
+    customer_metrics: DataFrame
+    tables: Tables
+    period: Period
+    min_categories: int
+
+    @classmethod
+    def build(
+        cls,
+        spark: SparkSession,
+        sources: Tables,
+        product_name: str,
+        period: Period = DASHBOARD_PERIOD,
+        min_categories: int = loyalty.MIN_CATEGORIES,
+    ) -> "GoldLayer":
+        """Build the layer, with recommendations for the product of that name. The sources are only read."""
+        screened = _screen_star_schema(spark, sources, period)
+        star = {name: screening.kept(rows) for name, rows in screened.items()}
+        valid = _as_sources(star, sources)
+
+        def loyalty_tables() -> tuple[DataFrame, DataFrame, DataFrame]:
+            metrics = materialize(loyalty.lenient_customer_metrics(valid), "customer-metrics")
+            best = loyalty.best_customers(metrics, min_categories)
+            lists = [loyalty.loyal_customers(valid, best), loyalty.loyal_categories(valid, best)]
+            return metrics, *map_concurrently(spark, materialize, lists)
+
+        def recommendation_table() -> DataFrame:
+            purchases = materialize(purchase_pairs(valid), "purchases")
+            return materialize(product_recommendations(purchases, sources["products"], product_name))
+
+        (metrics, customers, categories), recommendations = run_concurrently(spark, loyalty_tables, recommendation_table)
+        lists = {"aux_loyal_customers": customers, "aux_loyal_categories": categories, "aux_recommendations": recommendations}
+        return cls(spark, sources, screened, metrics, star | lists, period, min_categories)
+
+    def reports(self) -> list[DataFrame]:
+        """The checks of keys, references, calendar, column names, totals and rankings."""
+        tables = self.tables
+        return [
+            KeyCensus(tables, GOLD_KEYS, GOLD_FOREIGN_KEYS).checks(),
+            checks.check_calendar(tables["dim_date"], "dim_date", "date", *self.period),
+            checks.check_rows(tables["fact_orders"], "fact_orders", [gold_rules.order_equation()]),
+            union_all(checks.check_columns(rows, name) for name, rows in tables.items()),
+            *gold_rules.product_checks(self.screened["dim_product"], self.sources),
+            *gold_rules.order_checks(self.screened["fact_orders"], self.sources),
+            *gold_rules.order_item_checks(tables["fact_order_items"]),
+            *gold_rules.customer_metric_checks(self.customer_metrics, _as_sources(tables, self.sources)),
+            *gold_rules.loyalty_checks(tables["aux_loyal_customers"], tables["aux_loyal_categories"], self.min_categories),
+            *gold_rules.recommendation_checks(tables["aux_recommendations"], LIST_LENGTH),
+        ]
+
+    def export(self, output_dir: str) -> DataFrame:
+        """Validate, replace the exports in ``output_dir``, verify them, and return one manifest row per table.
+
+        The rows set aside go to the folder ``set_aside`` inside it, each with its reason.
+        """
+        checks.enforce(*self.reports())
+        manifest = map_concurrently(self.spark, lambda name: self._export_table(name, output_dir), GOLD_KEYS)
+        require_exports(self.spark, output_dir, GOLD_KEYS)
+        reread = {
+            name: with_types(read_export(self.spark, export_path(output_dir, name), rows.columns), rows.schema)
+            for name, rows in self.tables.items()
+        }
+        paid, paid_reread = (tables["fact_orders"].where(has_status(PAID)) for tables in (self.tables, reread))
+        checks.enforce(
+            KeyCensus(reread, GOLD_KEYS, GOLD_FOREIGN_KEYS).checks(),
+            checks.check_row_count(paid_reread, "paid_orders", paid),
+            *(checks.check_total(paid_reread, "paid_orders", amount, paid, amount) for amount in ("total", "discount_amount")),
+        )
+        return small_table(self.spark, manifest, MANIFEST_SCHEMA)
+
+    def _export_table(self, name: str, output_dir: str) -> dict[str, object]:
+        rows, path = self.tables[name], export_path(output_dir, name)
+        sort_key = "ranking_position" if "ranking_position" in rows.columns else GOLD_KEYS[name]
+
+        def export_to(target: str) -> Row:
+            export_csv(rows, target, [sort_key])
+            return fingerprint(read_export(self.spark, target, rows.columns)).first()
+
+        rehearsal, written = map_concurrently(self.spark, export_to, [scratch_path(self.spark, name), path])
+        if rehearsal != written:
+            raise ChecksFailed([f"two exports of {name} differ"])
+        text = read_export(self.spark, path, rows.columns)
+        checks.enforce(checks.check_rows(text, name, text_rules(rows.schema)), checks.check_row_count(rows, name, written.row_count))
+        return {
+            "table_name": name,
+            "row_count": written.row_count,
+            "column_count": len(text.columns),
+            "set_aside": self._export_set_aside(name, f"{output_dir}/{SET_ASIDE_FOLDER}"),
+            "size_bytes": export_size(self.spark, path),
+            "status": "valid",
+            "key_column": GOLD_KEYS[name],
+            "path": path,
+        }
+
+    def _export_set_aside(self, name: str, folder: str) -> int:
+        if all(link.table != name for link in GOLD_FOREIGN_KEYS + CATALOG_FOREIGN_KEYS):
+            return 0
+        invalid = screening.set_aside(self.screened[name])
+        export_csv(invalid, export_path(folder, name))
+        return invalid.count()
+
+
+def _screen_star_schema(spark: SparkSession, sources: Tables, period: Period) -> Tables:
+    star = {
+        "dim_date": dim_date(spark, period),
+        "dim_customer": star_schema.dim_customer(sources),
+        "dim_product": star_schema.dim_product(sources),
+        "dim_location": star_schema.dim_location(sources),
+        "dim_employee": star_schema.dim_employee(sources),
+        "fact_orders": star_schema.fact_orders(sources),
+        "fact_order_items": star_schema.fact_order_items(sources),
+        "fact_returns": star_schema.fact_returns(sources),
+        "fact_return_items": star_schema.fact_return_items(sources),
+    }
+    lookups = {name: sources[name] for name in star_schema.PRODUCT_LOOKUPS}
+    screened = screening.screen(
+        spark,
+        star | lookups,
+        keys=GOLD_KEYS | dict.fromkeys(lookups, "id"),
+        foreign_keys=GOLD_FOREIGN_KEYS + CATALOG_FOREIGN_KEYS,
+        rules={"fact_orders": [gold_rules.order_equation()]},
+    )
+    return {name: screened[name] for name in star}
+
+
+def _as_sources(star: Tables, sources: Tables) -> Tables:
+    """The sources, with the valid orders, lines and variants in place of the raw ones."""
+    replaced = {"shop_orders": "fact_orders", "order_items": "fact_order_items", "product_variants": "dim_product"}
+    return {**sources, **{source: star[name].withColumnRenamed(GOLD_KEYS[name], "id") for source, name in replaced.items()}}

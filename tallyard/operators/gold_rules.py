@@ -1,0 +1,123 @@
+"""What the dashboard's tables must satisfy, stated for the finished tables and for their raw sources."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyard.functions.order_rules import HEADER_AMOUNTS
+from tallyard.operators import checks
+from tallyard.operators.calendars import DASHBOARD_PERIOD, Period
+from tallyard.operators.grain import customer_orders, distinct_orders
+from tallyard.operators.integrity import ForeignKey, KeyCensus
+from tallyard.operators.star_schema import PRODUCT_LOOKUPS
+from tallyard.sources.retail import Tables
+
+GOLD_KEYS = {
+    "dim_date": "date_key",
+    "dim_customer": "customer_id",
+    "dim_product": "product_variant_id",
+    "dim_location": "location_id",
+    "dim_employee": "employee_id",
+    "fact_orders": "order_id",
+    "fact_order_items": "order_item_id",
+    "fact_returns": "return_id",
+    "fact_return_items": "return_item_id",
+    "aux_loyal_customers": "customer_id",
+    "aux_loyal_categories": "category_id",
+    "aux_recommendations": "rank",
+}
+
+GOLD_FOREIGN_KEYS = (
+    ForeignKey("dim_employee", "primary_location_id", "dim_location"),
+    ForeignKey("fact_orders", "customer_id", "dim_customer"),
+    ForeignKey("fact_orders", "location_id", "dim_location"),
+    ForeignKey("fact_orders", "salesperson_id", "dim_employee", nullable=True),
+    ForeignKey("fact_orders", "date_key", "dim_date"),
+    ForeignKey("fact_order_items", "order_id", "fact_orders"),
+    ForeignKey("fact_order_items", "product_variant_id", "dim_product"),
+    ForeignKey("fact_returns", "order_id", "fact_orders"),
+    ForeignKey("fact_returns", "customer_id", "dim_customer", nullable=True),
+    ForeignKey("fact_return_items", "return_id", "fact_returns"),
+    ForeignKey("fact_return_items", "order_item_id", "fact_order_items"),
+)
+
+# The product dimension absorbs these three sources, so its links to them end with the build.
+CATALOG_FOREIGN_KEYS = tuple(ForeignKey("dim_product", f"{entity}_id", table) for table, entity in PRODUCT_LOOKUPS.items())
+
+# The links between the source tables, by table and column.
+SOURCE_FOREIGN_KEYS = {
+    f"{link.table}.{link.column}": link
+    for link in (
+        ForeignKey("employees", "primary_location_id", "locations"),
+        ForeignKey("products", "category_id", "categories"),
+        ForeignKey("products", "brand_id", "brands"),
+        ForeignKey("product_variants", "product_id", "products"),
+        ForeignKey("shop_orders", "customer_id", "customers"),
+        ForeignKey("shop_orders", "location_id", "locations"),
+        ForeignKey("shop_orders", "salesperson_id", "employees", nullable=True),
+        ForeignKey("order_items", "order_id", "shop_orders"),
+        ForeignKey("order_items", "product_variant_id", "product_variants"),
+        ForeignKey("order_returns", "order_id", "shop_orders"),
+        ForeignKey("order_returns", "customer_id", "customers", nullable=True),
+        ForeignKey("return_items", "return_id", "order_returns"),
+        ForeignKey("return_items", "order_item_id", "order_items"),
+    )
+}
+
+# The dashboard never follows this link, so a broken one is worth repairing but does not block publishing.
+EXCHANGE_FOREIGN_KEY = ForeignKey("return_items", "exchange_variant_id", "product_variants", nullable=True)
+
+
+def order_equation() -> checks.Rule:
+    """The total is the subtotal less the discount, within a cent."""
+    return checks.equation_rule("total", F.col("subtotal") - F.col("discount_amount"))
+
+
+def source_report(sources: Tables, period: Period = DASHBOARD_PERIOD) -> DataFrame:
+    """The key, reference, calendar and money checks on the sources as stored, repeats counted each time."""
+    census = KeyCensus(sources, dict.fromkeys(sources, "id"), list(SOURCE_FOREIGN_KEYS.values()))
+    rules = [checks.calendar_rule("placed_at", *period), order_equation()]
+    return census.checks().unionByName(checks.check_rows(sources["shop_orders"], "shop_orders", rules))
+
+
+def product_checks(dim_product: DataFrame, sources: Tables) -> list[DataFrame]:
+    """No lookup repeats a key, and there is exactly one row per variant."""
+    lookups = KeyCensus(sources, dict.fromkeys(PRODUCT_LOOKUPS, "id"), [])
+    return [lookups.checks(), checks.check_row_count(dim_product, "dim_product", sources["product_variants"])]
+
+
+def order_checks(fact_orders: DataFrame, sources: Tables) -> list[DataFrame]:
+    """Order count, revenue and sale times equal those of the source."""
+    source = distinct_orders(sources["shop_orders"], "placed_at", "total", statuses=None)
+    return [checks.check_unchanged(fact_orders, "fact_orders", source, ["order_id", "placed_at"], "total")]
+
+
+def order_item_checks(fact_order_items: DataFrame) -> list[DataFrame]:
+    """No header amount has found its way onto the lines."""
+    return [checks.check_columns(fact_order_items, "fact_order_items", forbidden=HEADER_AMOUNTS)]
+
+
+def customer_metric_checks(metrics: DataFrame, sources: Tables) -> list[DataFrame]:
+    """The revenue of all customers together is that of their paid orders."""
+    orders = customer_orders(sources["shop_orders"], "total")
+    return [checks.check_total(metrics, "customer_metrics", "paid_revenue", orders, "total")]
+
+
+def loyalty_checks(customers: DataFrame, categories: DataFrame, min_categories: int) -> list[DataFrame]:
+    """Both loyalty lists are ranked by their figure, and every listed customer qualifies."""
+    return [
+        checks.check_ranking(customers, "aux_loyal_customers", "ranking_position", "average_ticket"),
+        checks.check_rows(customers, "aux_loyal_customers", [checks.value_rule("category_diversity", low=min_categories)]),
+        checks.check_ranking(categories, "aux_loyal_categories", "ranking_position", "total_quantity"),
+    ]
+
+
+def recommendation_checks(recommendations: DataFrame, k: int) -> list[DataFrame]:
+    """The ranks run from 1 to k, the scores lie within 0 to 1 and never rise, and no product recommends itself."""
+    rules = [
+        checks.value_rule("similarity", low=0, high=1),
+        checks.Rule("recommended_product_id", "not_itself", F.expr("recommended_product_id = reference_product_id")),
+    ]
+    return [
+        checks.check_ranking(recommendations, "aux_recommendations", "rank", "similarity", k),
+        checks.check_rows(recommendations, "aux_recommendations", rules),
+    ]

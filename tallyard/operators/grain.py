@@ -1,0 +1,57 @@
+"""Orders, order lines and catalogue lookups at their proper grain; the analyses start from these.
+
+Revenue belongs to the order header and units to the line. The two are aggregated apart and only then
+combined, so an order's total is never multiplied by its number of lines.
+
+Copies of a row are removed after the needed columns are chosen. That keeps the shuffle narrow, and lets each
+task collapse its own copies first.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallyard.functions.columns import ColumnOrName
+from tallyard.sources.retail import Tables
+
+Statuses = Sequence[str] | None
+
+PAID = ("paid",)
+
+
+def has_status(statuses: Statuses) -> Column:
+    """The status is exactly one of ``statuses``; ``None`` lets every row pass."""
+    return F.lit(True) if statuses is None else F.col("status").isin(*statuses)
+
+
+def distinct_orders(orders: DataFrame, *columns: ColumnOrName, statuses: Statuses = PAID) -> DataFrame:
+    """One row per order in one of ``statuses``: ``order_id`` and the given columns."""
+    return orders.where(has_status(statuses)).select(F.col("id").alias("order_id"), *columns).distinct()
+
+
+def customer_orders(orders: DataFrame, *columns: ColumnOrName, statuses: Statuses = PAID) -> DataFrame:
+    """One row per order that names a customer: ``order_id``, ``customer_id`` and the given columns."""
+    return distinct_orders(orders.where("customer_id IS NOT NULL"), "customer_id", *columns, statuses=statuses)
+
+
+def distinct_lines(order_items: DataFrame, *columns: ColumnOrName) -> DataFrame:
+    """One row per order line: ``order_item_id``, ``order_id``, ``product_variant_id`` and the given columns."""
+    return order_items.select(
+        F.col("id").alias("order_item_id"), "order_id", "product_variant_id", *columns
+    ).distinct()
+
+
+def variant_catalog(tables: Tables, active_only: bool = False) -> DataFrame:
+    """One row per variant whose product exists, with the attributes by which sales are grouped."""
+    variants, products = tables["product_variants"], tables["products"]
+    if active_only:
+        variants, products = variants.where("is_active"), products.where("is_active")
+    return variants.selectExpr("id AS product_variant_id", "product_id", "cost_price").join(
+        products.selectExpr("id AS product_id", "name AS product_name", "category_id", "brand_id"), "product_id"
+    )
+
+
+def names(table: DataFrame, entity: str) -> DataFrame:
+    """A master table as the lookup ``(<entity>_id, <entity>_name)``."""
+    return table.selectExpr(f"id AS {entity}_id", f"name AS {entity}_name")

@@ -1,0 +1,85 @@
+"""Graph algorithms on edge tables: ancestors in a hierarchy, connected components and a restarting walk."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyard.operators.joins import join_summary
+from tallyard.sources.scratch import materialize
+
+_ANCESTORS = """
+    WITH RECURSIVE climb (node, ancestor, parent, path) MAX RECURSION LEVEL 2147483647 AS (
+        SELECT node, node, parent, array(node) FROM {links}
+        UNION ALL
+        SELECT climb.node, above.node, above.parent, array_append(climb.path, above.node)
+        FROM climb JOIN {links} AS above ON above.node = climb.parent
+        WHERE NOT array_contains(climb.path, above.node)
+    )
+    SELECT node, ancestor FROM climb LIMIT ALL"""
+
+
+def ancestors(links: DataFrame) -> DataFrame:
+    """For a hierarchy ``(node, parent)``: each ``node`` with itself and with every ``ancestor``, once each.
+
+    A null or unknown parent ends a path, and so does a cycle.
+    """
+    return materialize(links.sparkSession.sql(_ANCESTORS, links=links), "ancestors")
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """For undirected edges ``(source, target)``: each linked ``node`` with a label of its ``component``.
+
+    Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the neighbour, or itself,
+    with the lowest hash, and the shrunken graph is treated again. The number of passes grows with the logarithm
+    of the component size, not with the length of its chains, and no task ever holds a whole component.
+    """
+    both_ways = edges.selectExpr("stack(2, source, target, target, source) AS (source, target)")
+    graph = materialize(both_ways.distinct(), "graph")
+    merges = []
+    while not merges or not graph.isEmpty():
+        seed = len(merges)
+        merge = (
+            graph.selectExpr("source AS node", "explode(array(source, target)) AS choice")
+            .groupBy("node")
+            .agg(F.expr(f"min_by(choice, xxhash64({seed}, choice)) AS component"))
+        )
+        merges.append(merge)
+        for end in ("source", "target"):
+            graph = join_summary(graph, merge.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("component", end)
+        graph = materialize(graph.where("source != target").distinct(), "graph")
+
+    labels = merges.pop()
+    for merge in reversed(merges):
+        later = labels.toDF("component", "merged_into")
+        labels = join_summary(merge, later, "component", "left").selectExpr(
+            "node", "coalesce(merged_into, component) AS component"
+        )
+    return labels
+
+
+def restarting_walk(edges: DataFrame, side: str, via: str, start: int, steps: int, restart: float) -> DataFrame:
+    """The ``score`` of each ``side`` node after a walk from ``start`` on a bipartite graph with distinct edges.
+
+    In each step the weight of a node is split equally among its ``via`` nodes and theirs among their ``side``
+    nodes; then the share ``restart`` returns to the start. Nothing is pruned, so the scores sum to 1. There
+    are no rows if the start has no edge.
+
+    The edges are stored once with both splitting factors. Every step joins that same table, so Spark reuses
+    its shuffle, and sums weights within each task before it sends them on.
+    """
+    for node in (side, via):
+        edges = join_summary(edges, edges.groupBy(node).agg((1 / F.count("*")).alias(f"share_of_{node}")), node)
+    edges = materialize(edges, "edges")
+    origin = edges.where(F.col(side) == F.lit(start)).select(side).distinct()
+
+    def pass_on(weights: DataFrame, giver: str, taker: str) -> DataFrame:
+        return join_summary(edges, weights, giver).select(taker, F.expr(f"score * share_of_{giver} AS score"))
+
+    def gather(parts: DataFrame, node: str) -> DataFrame:
+        return parts.groupBy(node).agg(F.sum("score").alias("score"))
+
+    weights = origin.withColumn("score", F.lit(1.0))
+    for _ in range(steps):
+        arriving = pass_on(gather(pass_on(weights, side, via), via), via, side)
+        damped = arriving.withColumn("score", F.col("score") * (1 - restart))
+        weights = gather(damped.unionByName(origin.withColumn("score", F.lit(restart))), side)
+    return weights.where("score > 0")

@@ -1,0 +1,105 @@
+"""Keys and foreign keys of a whole set of tables, checked with one scan per table and a single shuffle.
+
+Instead of one join per foreign key, every mention of a key value, as a table's own key or in a column that
+points to it, is counted in a common census. Tasks add up their mentions before the shuffle, so a key that
+fills a third of a table costs no more than any other.
+"""
+
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallyard.functions.columns import as_rows, quoted
+from tallyard.operators.checks import Finding, report
+from tallyard.operators.joins import union_all
+from tallyard.sources.retail import Tables
+
+
+class ForeignKey(NamedTuple):
+    """``table.column`` points to the key of ``parent``."""
+
+    table: str
+    column: str
+    parent: str
+    nullable: bool = False
+
+
+class KeyCensus:
+    """How often each whole-number key value occurs in its own table and in the columns that point to it.
+
+    ``keys`` names the key column of every table that is a parent or whose key should be checked.
+    """
+
+    def __init__(self, tables: Tables, keys: Mapping[str, str], foreign_keys: Sequence[ForeignKey]):
+        self._keys = keys
+        self._owner = {table: number for number, table in enumerate(keys)}
+        # Slot 0 counts a table's own key; the foreign keys that point to one table take the slots from 1.
+        self._slot = {
+            link: 1 + sum(earlier.parent == link.parent for earlier in foreign_keys[:index])
+            for index, link in enumerate(foreign_keys)
+        }
+        names = dict.fromkeys([*keys, *(link.table for link in foreign_keys)])
+        counters = [F.expr("count_if(slot = 0) AS own_rows")]
+        for slot in sorted(set(self._slot.values())):
+            counters.append(F.expr(f"count_if(slot = {slot}) AS rows_{slot}"))
+            counters.append(F.expr(f"min(IF(slot = {slot}, row_key, NULL)) AS first_{slot}"))
+        mentions = union_all(self._mentions(name, tables[name]) for name in names)
+        self._counts = mentions.groupBy("owner", "value").agg(*counters)
+
+    def _mentions(self, name: str, rows: DataFrame) -> DataFrame:
+        columns = [(link.parent, slot, link.column) for link, slot in self._slot.items() if link.table == name]
+        row_key = "NULL"
+        if name in self._keys:
+            columns.append((name, 0, self._keys[name]))
+            row_key = quoted(self._keys[name])
+        cells = ", ".join(f"{self._owner[owner]}, {slot}, bigint({quoted(column)})" for owner, slot, column in columns)
+        return rows.selectExpr(f"bigint({row_key}) AS row_key", f"stack({len(columns)}, {cells}) AS (owner, slot, value)")
+
+    def _total(self, table: str, per_value: str) -> Column:
+        return F.expr(f"coalesce(sum({per_value}) FILTER (WHERE owner = {self._owner[table]}), 0)")
+
+    def checks(self) -> DataFrame:
+        """Report rows: each 'key' is filled and unique, and each 'reference' finds its parent row."""
+        findings = [
+            Finding(table, key, "key", self._total(table, "IF(value IS NULL, own_rows, greatest(own_rows - 1, 0))"))
+            for table, key in self._keys.items()
+        ]
+        for link, slot in self._slot.items():
+            broken = f"IF(value IS NULL, {not link.nullable}, own_rows = 0)"
+            violations = self._total(link.parent, f"IF({broken}, rows_{slot}, 0)")
+            findings.append(Finding(link.table, link.column, "reference", violations))
+        return report(self._counts, findings)
+
+    def missing_ids(self) -> DataFrame:
+        """Each non-null value that its parent lacks, with the number of child rows and their lowest key."""
+        per_link = as_rows(
+            {
+                "parent": self._owner[link.parent],
+                "table_name": link.table,
+                "column_name": link.column,
+                "missing_id": F.col("value"),
+                "row_count": F.col(f"rows_{slot}"),
+                "first_child_id": F.col(f"first_{slot}"),
+            }
+            for link, slot in self._slot.items()
+        )
+        orphans = self._counts.where("value IS NOT NULL AND own_rows = 0")
+        return orphans.select("owner", per_link).where("parent = owner AND row_count > 0").drop("owner", "parent")
+
+    def fan_out(self) -> DataFrame:
+        """What a left join along each foreign key would return, worked out from counts without joining."""
+        partners = "IF(value IS NULL, 0, own_rows)"
+        per_link = as_rows(
+            {
+                "child_table": link.table,
+                "parent_table": link.parent,
+                "child_rows": self._total(link.parent, f"rows_{slot}"),
+                "joined_rows": self._total(link.parent, f"rows_{slot} * greatest({partners}, 1)"),
+                "unmatched_rows": self._total(link.parent, f"IF({partners} = 0, rows_{slot}, 0)"),
+                "repeated_parent_keys": self._total(link.parent, f"int({partners} > 1)"),
+            }
+            for link, slot in self._slot.items()
+        )
+        return self._counts.select(per_link).selectExpr("*", "repeated_parent_keys = 0 AS passed")

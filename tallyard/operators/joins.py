@@ -1,0 +1,77 @@
+"""Joins and unions with guarantees that the built-in ones do not give.
+
+None of them forces a broadcast. Spark broadcasts a side whose size is under its threshold; beyond that it
+shuffles both sides and splits the partitions of hot keys.
+"""
+
+from collections.abc import Iterable, Sequence
+from functools import reduce
+from typing import Literal
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyard.errors import ChecksFailed
+
+MATCHED = "both"
+UNMATCHED = "left_only"
+
+Cardinality = Literal["1:1", "1:m", "m:1"]
+_UNIQUE_SIDES = {"1:1": ("left", "right"), "1:m": ("left",), "m:1": ("right",)}
+
+
+def _key_list(on: str | Sequence[str]) -> list[str]:
+    return [on] if isinstance(on, str) else list(on)
+
+
+def union_all(parts: Iterable[DataFrame]) -> DataFrame:
+    """All rows of tables that have the same column names."""
+    return reduce(lambda united, part: united.unionByName(part), parts)
+
+
+def join_summary(rows: DataFrame, summary: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows to an aggregate by the same key, in a way that lets Spark split the rows of a hot key.
+
+    Spark splits a skewed join only if both sides come straight from a shuffle, and it skips the shuffle of
+    a side that was just grouped by the join key. Passing that key through ``greatest(key, key)`` hides the
+    existing partitioning, so the smaller side is shuffled once more and the split becomes possible.
+    """
+    keys = _key_list(on)
+    return rows.join(summary.withColumns({key: F.greatest(key, key) for key in keys}), keys, how)
+
+
+def checked_join(
+    left: DataFrame,
+    right: DataFrame,
+    on: str | Sequence[str],
+    how: str = "left",
+    cardinality: Cardinality = "m:1",
+) -> DataFrame:
+    """Join after making sure that no "1" side repeats a key, which would silently multiply rows."""
+    keys = _key_list(on)
+    sides = {"left": left, "right": right}
+    for side in _UNIQUE_SIDES[cardinality]:
+        if not sides[side].dropna(subset=keys).groupBy(*keys).count().where("count > 1").isEmpty():
+            raise ChecksFailed([f"the {side} side of a {cardinality} join repeats {', '.join(keys)}"])
+    return left.join(right, keys, how)
+
+
+def join_with_indicator(left: DataFrame, right: DataFrame, on: str | Sequence[str], indicator: str) -> DataFrame:
+    """Left join that says in ``indicator`` whether each row found a partner: 'both' or 'left_only'."""
+    joined = left.join(right.withColumn(indicator, F.lit(True)), _key_list(on), "left")
+    return joined.withColumn(indicator, F.when(F.col(indicator), MATCHED).otherwise(UNMATCHED))
+
+
+def join_suffixed(
+    left: DataFrame,
+    right: DataFrame,
+    left_on: str,
+    right_on: str,
+    suffixes: tuple[str, str] = ("_left", "_right"),
+    how: str = "left",
+) -> DataFrame:
+    """Join on differently named keys; only the column names that both sides use get a suffix."""
+    shared = set(left.columns) & set(right.columns)
+    left_names, right_names = ({name: name + suffix for name in shared} for suffix in suffixes)
+    condition = F.col(left_names.get(left_on, left_on)) == F.col(right_names.get(right_on, right_on))
+    return left.withColumnsRenamed(left_names).join(right.withColumnsRenamed(right_names), condition, how)

@@ -1,0 +1,177 @@
+"""Customer loyalty: a high average ticket together with a wide range of categories.
+
+Two readings exist, and both are in use. The *elite* lists are strict: a category must be in the category
+table, and a customer whose totals are all null has no ticket. The dashboard's *loyal* lists are lenient: any
+category id counts, and a null total counts as 0. On clean data they choose the same customers.
+"""
+
+from typing import Literal
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tallyard.functions.columns import sum_or_zero
+from tallyard.functions.dates import calendar_year
+from tallyard.functions.money import AMOUNT_SUM, mean_sort_key, rounded_mean, unrounded_mean
+from tallyard.operators.grain import PAID, Statuses, customer_orders, names, variant_catalog
+from tallyard.operators.ordering import top_k, top_k_per_group
+from tallyard.operators.star_schema import dim_customer
+from tallyard.sources.retail import Tables
+
+MIN_CATEGORIES = 13
+LIST_LENGTH = 10
+
+CategoryKey = Literal["category_id", "category_name"]
+
+
+def customer_ticket(orders: DataFrame, statuses: Statuses = PAID) -> DataFrame:
+    """Order count, revenue and unrounded average ticket per customer. An order without a total still counts."""
+    return (
+        customer_orders(orders, "total", statuses=statuses)
+        .groupBy("customer_id")
+        .agg(F.count("*").alias("paid_orders"), F.sum("total").alias("paid_revenue"))
+        .withColumn("average_ticket", unrounded_mean("paid_revenue", "paid_orders"))
+    )
+
+
+def _variant_categories(tables: Tables, listed_only: bool) -> DataFrame:
+    variants = variant_catalog(tables).where("category_id IS NOT NULL").select("product_variant_id", "category_id")
+    return variants.join(names(tables["categories"], "category"), "category_id") if listed_only else variants
+
+
+def _categorized_lines(tables: Tables, orders: DataFrame, listed_only: bool) -> DataFrame:
+    """The lines of the given orders with their category. Copies of a line are still there."""
+    return tables["order_items"].join(orders, "order_id").join(_variant_categories(tables, listed_only), "product_variant_id")
+
+
+def category_diversity(tables: Tables, by: CategoryKey = "category_id", listed_only: bool = True) -> DataFrame:
+    """The number of distinct categories, by id or by name, on the paid orders of each customer who has any."""
+    return (
+        _categorized_lines(tables, customer_orders(tables["shop_orders"]), listed_only)
+        .groupBy("customer_id")
+        .agg(F.count_distinct(by).alias("category_diversity"))
+    )
+
+
+def customer_metrics(tables: Tables, by: CategoryKey = "category_id") -> DataFrame:
+    """Strict metrics of every customer who bought from a listed category."""
+    return customer_ticket(tables["shop_orders"]).join(category_diversity(tables, by), "customer_id")
+
+
+def lenient_customer_metrics(tables: Tables) -> DataFrame:
+    """Lenient metrics of every paying customer; without totals or categories they are 0."""
+    return (
+        customer_ticket(tables["shop_orders"])
+        .join(category_diversity(tables, listed_only=False), "customer_id", "left")
+        .fillna(0, ["paid_revenue", "average_ticket", "category_diversity"])
+    )
+
+
+def _qualified(metrics: DataFrame, min_categories: int) -> DataFrame:
+    return metrics.where(F.col("category_diversity") >= min_categories).withColumn(
+        "_ticket", F.when(F.isnotnull("paid_revenue"), mean_sort_key("paid_revenue", "paid_orders"))
+    )
+
+
+def best_customers(metrics: DataFrame, min_categories: int = MIN_CATEGORIES, k: int = LIST_LENGTH) -> DataFrame:
+    """The ``k`` highest exact average tickets among customers with enough categories; ties to the lower id."""
+    order = [F.desc_nulls_last("_ticket"), "customer_id"]
+    return top_k(_qualified(metrics, min_categories), order, k, "ranking_position").drop("_ticket")
+
+
+def _units_by_category(tables: Tables, best: DataFrame, by: CategoryKey, listed_only: bool) -> DataFrame:
+    """What the few best customers bought. Their orders are picked out before anything is shuffled."""
+    own_orders = tables["shop_orders"].join(F.broadcast(best.select("customer_id")), "customer_id", "left_semi")
+    return (
+        _categorized_lines(tables, customer_orders(own_orders), listed_only)
+        .select("id", by, "quantity")
+        .distinct()
+        .groupBy(by)
+        .agg(sum_or_zero("quantity").alias("total_quantity"))
+    )
+
+
+def elite_customers(tables: Tables, min_categories: int = MIN_CATEGORIES, k: int = LIST_LENGTH) -> DataFrame:
+    """The elite with their names. Names are looked up last, so an unlisted customer leaves a gap."""
+    return (
+        F.broadcast(best_customers(customer_metrics(tables), min_categories, k))
+        .join(dim_customer(tables), "customer_id")
+        .orderBy("ranking_position")
+        .limit(k)
+        .select("customer_id", "legal_name", "average_ticket")
+    )
+
+
+def elite_top_category(tables: Tables, min_categories: int = MIN_CATEGORIES, k: int = LIST_LENGTH) -> DataFrame:
+    """The category from which the elite bought the most units. Here categories go by name throughout."""
+    elite = best_customers(customer_metrics(tables, by="category_name"), min_categories, k)
+    units = _units_by_category(tables, elite, "category_name", listed_only=True)
+    return units.orderBy(F.desc("total_quantity"), F.asc_nulls_last("category_name")).limit(1)
+
+
+def loyal_customers(tables: Tables, best: DataFrame) -> DataFrame:
+    """The result of ``best_customers`` for display: ticket rounded, attributes added where they are known."""
+    attributes = dim_customer(tables).join(F.broadcast(best.select("customer_id")), "customer_id", "left_semi")
+    return best.join(F.broadcast(attributes), "customer_id", "left").select(
+        "customer_id",
+        "paid_orders",
+        "paid_revenue",
+        rounded_mean("paid_revenue", "paid_orders").alias("average_ticket"),
+        "category_diversity",
+        *attributes.drop("customer_id").columns,
+        "ranking_position",
+    )
+
+
+def loyal_categories(tables: Tables, best: DataFrame) -> DataFrame:
+    """Every category that the customers of ``best_customers`` bought, ranked by units; ties to the lower id."""
+    by_units = Window.orderBy(F.desc("total_quantity"), "category_id")
+    return (
+        _units_by_category(tables, best, "category_id", listed_only=False)
+        .join(names(tables["categories"], "category"), "category_id", "left")
+        .withColumn("ranking_position", F.row_number().over(by_units))
+    )
+
+
+def loyal_customers_history(
+    tables: Tables, first_year: int, last_year: int, min_categories: int = MIN_CATEGORIES, k: int = LIST_LENGTH
+) -> DataFrame:
+    """The loyal customers as they stood at the end of each year, with their position the year before.
+
+    The facts are read once. They shrink to what each customer added in each year (orders, revenue and
+    categories bought for the first time), and only those increments are carried forward to later years.
+    """
+    dated = tables["shop_orders"].where(calendar_year("placed_at") <= last_year)
+    since = F.greatest(calendar_year("placed_at"), F.lit(first_year)).alias("since")
+    spending = (
+        customer_orders(dated, since, "total")
+        .groupBy("customer_id", "since")
+        .agg(F.count("*").alias("orders"), F.sum("total").alias("revenue"))
+    )
+    new_categories = (
+        _categorized_lines(tables, customer_orders(dated, since), listed_only=False)
+        .groupBy("customer_id", "category_id")
+        .agg(F.min("since").alias("since"))
+    )
+    standings = (
+        spending.unionByName(new_categories, allowMissingColumns=True)
+        .withColumn("year", F.explode(F.sequence("since", F.lit(last_year))))
+        .groupBy("year", "customer_id")
+        .agg(
+            F.sum("orders").alias("paid_orders"),
+            sum_or_zero("revenue").cast(AMOUNT_SUM).alias("paid_revenue"),
+            F.count("category_id").alias("category_diversity"),
+        )
+    )
+    order = [F.desc("_ticket"), "customer_id"]
+    lists = top_k_per_group(_qualified(standings, min_categories), ["year"], order, k, "ranking_position")
+    year_before = Window.partitionBy("customer_id").orderBy("year").rangeBetween(-1, -1)
+    return lists.select(
+        "year",
+        "ranking_position",
+        "customer_id",
+        "paid_orders",
+        rounded_mean("paid_revenue", "paid_orders").alias("average_ticket"),
+        "category_diversity",
+        F.max("ranking_position").over(year_before).alias("previous_position"),
+    )

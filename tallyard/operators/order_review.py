@@ -1,0 +1,97 @@
+"""The quality review of the order table, and the reconciliation of its headers with their lines."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyard.functions import order_rules
+from tallyard.functions.money import differs
+from tallyard.functions.order_rules import HEADER_AMOUNTS, HEADER_TIMES
+from tallyard.operators import outliers, profiling
+from tallyard.operators.grain import distinct_orders
+
+OUTLIER_COLUMNS = ("id", "order_number", *HEADER_AMOUNTS)
+CODED_COLUMNS = ("channel", "status")
+
+
+@dataclass(frozen=True)
+class OrderReview:
+    """A one-row ``summary``, and the ``details`` behind it as tables by name."""
+
+    summary: DataFrame
+    details: dict[str, DataFrame]
+
+
+def money_figures() -> profiling.Figures:
+    """Aggregates: how often the header amounts contradict each other or are negative."""
+    return {
+        "total_mismatches": F.count_if(order_rules.total_mismatch()),
+        "total_above_subtotal": F.count_if(order_rules.total_above_subtotal()),
+        "discount_above_subtotal": F.count_if(order_rules.discount_above_subtotal()),
+        "negative_cells": sum(F.count_if(F.col(amount) < 0) for amount in HEADER_AMOUNTS),
+    }
+
+
+def time_figures() -> profiling.Figures:
+    """Aggregates: missing timestamps, and orders updated before they were created."""
+    return {
+        "missing_timestamps": profiling.null_cells(HEADER_TIMES),
+        "updated_before_created": F.count_if(order_rules.updated_before_created()),
+    }
+
+
+def salesperson_gaps(orders: DataFrame) -> DataFrame:
+    """Orders with and without a salesperson per channel. A gap in the web shop is normal; in a store it is not."""
+    return profiling.null_crosstab(orders, "channel", "salesperson_id").toDF(
+        "channel", "with_salesperson", "without_salesperson"
+    )
+
+
+def review_orders(orders: DataFrame) -> OrderReview:
+    """Review the orders as stored, repeats included. Nothing is removed or corrected."""
+    fences = outliers.exact_fences(orders, "total")
+    repeats = {"repeated_ids": ["id"], "repeated_numbers": ["order_number"], "repeated_rows": orders.columns}
+    summary = profiling.summarize(
+        orders,
+        {"row_count": F.count("*")},
+        outliers.outlier_figures(fences, "total"),
+        {"null_cells": profiling.null_cells(orders.columns)},
+        profiling.duplicate_figures(repeats),
+        money_figures(),
+        time_figures(),
+    )
+    details = {
+        "nulls_per_column": profiling.null_profile(orders),
+        "salesperson_gaps": salesperson_gaps(orders),
+        "extreme_outliers": outliers.extreme_outliers(orders.select(*OUTLIER_COLUMNS), "total", "id", fences=fences),
+        "value_domains": profiling.value_domains(orders, CODED_COLUMNS),
+    }
+    return OrderReview(summary, details)
+
+
+def unreconciled_orders(orders: DataFrame, order_items: DataFrame) -> DataFrame:
+    """The orders whose header and lines do not agree, each with the first ``problem`` that applies."""
+    lines = (
+        order_items.where("order_id IS NOT NULL")
+        .select("id", "order_id", "line_total")
+        .distinct()
+        .groupBy("order_id")
+        .agg(
+            F.count("*").alias("line_count"),
+            F.count("line_total").alias("priced_lines"),
+            F.sum("line_total").alias("lines_total"),
+        )
+    )
+    headers = distinct_orders(orders, "subtotal", statuses=None).withColumn("has_header", F.lit(True))
+    problem = (
+        F.when(F.isnull("has_header"), "no_header")
+        .when(F.isnull("line_count"), "no_lines")
+        .when(F.expr("subtotal IS NULL OR priced_lines < line_count"), "null_amount")
+        .when(differs("subtotal", "lines_total"), "mismatch")
+    )
+    return (
+        headers.join(lines, "order_id", "full")
+        .select("order_id", problem.alias("problem"), "subtotal", F.zeroifnull("line_count").alias("line_count"), "lines_total")
+        .where("problem IS NOT NULL")
+    )

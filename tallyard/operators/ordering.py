@@ -1,0 +1,55 @@
+"""Top-k lists and row numbers that never send a whole table or group through one task."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tallyard.functions.columns import ColumnOrName
+from tallyard.sources.scratch import materialize
+
+
+def top_k(rows: DataFrame, order: Sequence[ColumnOrName], k: int, position: str) -> DataFrame:
+    """The first ``k`` rows, numbered from 1. Each task keeps its own best k, and only those are merged."""
+    return rows.orderBy(*order).limit(k).withColumn(position, F.row_number().over(Window.orderBy(*order)))
+
+
+def top_k_per_group(
+    rows: DataFrame, groups: Sequence[str], order: Sequence[ColumnOrName], k: int, position: str
+) -> DataFrame:
+    """The first ``k`` rows of every group, numbered from 1.
+
+    Spark applies the limit before the shuffle too, so even a huge group sends only k rows from each task.
+    """
+    window = Window.partitionBy(*groups).orderBy(*order)
+    return rows.withColumn(position, F.row_number().over(window)).where(F.col(position) <= k)
+
+
+def with_position(rows: DataFrame, groups: Sequence[str], order: Sequence[ColumnOrName], position: str) -> DataFrame:
+    """Number all rows of each group from 1, as a bigint. A large group is sorted and numbered by many tasks."""
+    runs = rows.repartitionByRange(*groups, *order).sortWithinPartitions(*groups, *order)
+    return number_runs(runs.withColumn("_run", F.spark_partition_id()), groups, ["_run"], position).drop("_run")
+
+
+def number_runs(
+    rows: DataFrame, groups: Sequence[str], run: Sequence[str], position: str, leading: Column | int = 0
+) -> DataFrame:
+    """Number rows that already come in ordered runs, such as the splits of a file, without sorting them.
+
+    The rows of a run must be adjacent and in order within one partition; the ``run`` columns order the runs
+    of a group. The first ``leading`` rows of a run are not counted and get position 0. Only one row per run
+    passes through the window that adds up the run lengths.
+    """
+    keys = [*groups, *run]
+    pinned = materialize(rows.withColumn("_serial", F.monotonically_increasing_id()), "numbered")
+    counted_so_far = F.sum(F.expr("_last - _first + 1")).over(Window.partitionBy(*groups).orderBy(*run))
+    runs = (
+        pinned.groupBy(*keys)
+        .agg((F.min("_serial") + leading).alias("_first"), F.max("_serial").alias("_last"))
+        .select(F.struct(*keys).alias("_key"), "_first", (counted_so_far - F.col("_last")).alias("_shift"))
+    )
+    return (
+        pinned.join(runs, F.struct(*keys) == F.col("_key"))
+        .withColumn(position, F.expr("IF(_serial < _first, 0, _serial + _shift)"))
+        .drop("_serial", "_key", "_first", "_shift")
+    )

@@ -1,0 +1,97 @@
+"""Outliers by the interquartile rule. They are reported for review, never removed."""
+
+from dataclasses import dataclass
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallyard.functions.columns import ColumnOrName, as_column
+from tallyard.functions.dates import calendar_year
+from tallyard.operators.joins import join_summary, union_all
+from tallyard.operators.ordering import top_k
+from tallyard.operators.quantiles import exact_quantiles
+
+FENCE_WIDTH = Decimal("1.5")
+
+
+@dataclass(frozen=True)
+class Fences:
+    """The quartiles of a column and the fences around them; all ``None`` for a column without values."""
+
+    q1: Decimal | None = None
+    q3: Decimal | None = None
+    lower_fence: Decimal | None = None
+    upper_fence: Decimal | None = None
+
+    def is_below(self, value: ColumnOrName) -> Column:
+        """The value lies strictly under the lower fence."""
+        return as_column(value) < F.lit(self.lower_fence)
+
+    def is_outside(self, value: ColumnOrName) -> Column:
+        """The value lies strictly beyond either fence."""
+        return self.is_below(value) | (as_column(value) > F.lit(self.upper_fence))
+
+
+def exact_fences(rows: DataFrame, column: str, width: Decimal = FENCE_WIDTH) -> Fences:
+    """Fences that stand ``width`` interquartile ranges outside the exact quartiles."""
+    quartiles = exact_quantiles(rows, column, [0.25, 0.75])
+    if quartiles is None:
+        return Fences()
+    q1, q3 = quartiles
+    return Fences(q1, q3, q1 - width * (q3 - q1), q3 + width * (q3 - q1))
+
+
+def outlier_figures(fences: Fences, column: str) -> dict[str, Column]:
+    """Aggregates: the quartiles, the fences, the number of outliers and their percentage of all rows."""
+    outliers = F.count_if(fences.is_outside(column))
+    limits = {name: F.lit(value).cast("double") for name, value in vars(fences).items()}
+    return limits | {"outliers": outliers, "outlier_pct": F.try_divide(outliers * 100, F.count("*"))}
+
+
+def iqr_summary(rows: DataFrame, column: str, width: Decimal = FENCE_WIDTH) -> DataFrame:
+    """One row with the quartiles, their distance ``iqr``, the fences and how many rows lie outside them."""
+    figures = outlier_figures(exact_fences(rows, column, width), column)
+    return rows.agg(*(figure.alias(name) for name, figure in figures.items())).withColumn("iqr", F.expr("q3 - q1"))
+
+
+def iqr_outliers(rows: DataFrame, column: str, fences: Fences | None = None) -> DataFrame:
+    """The rows strictly outside the fences, with the ``side`` on which they lie: 'low' or 'high'."""
+    fences = fences or exact_fences(rows, column)
+    side = F.when(fences.is_below(column), "low").otherwise("high")
+    return rows.where(fences.is_outside(column)).withColumn("side", side)
+
+
+def extreme_outliers(rows: DataFrame, column: str, key: str, n: int = 5, fences: Fences | None = None) -> DataFrame:
+    """The ``n`` smallest and the ``n`` largest of all outliers, by ``side`` and ``position``. They may overlap."""
+    outliers = iqr_outliers(rows, column, fences)
+    return union_all(
+        top_k(outliers, [order, key], n, "position").withColumn("side", F.lit(side))
+        for side, order in (("smallest", F.asc(column)), ("largest", F.desc(column)))
+    )
+
+
+def approximate_fences_by_year(
+    rows: DataFrame, column: str, dated_by: str, width: Decimal = FENCE_WIDTH, accuracy: int = 10_000
+) -> DataFrame:
+    """Sketched quartiles and fences for the ``scope`` 'all' and for each year, with exact outlier counts.
+
+    Each quartile is a value of the column whose sorted position is off by at most n / ``accuracy``.
+    """
+    scopes = F.array_compact(F.array(F.lit("all"), calendar_year(dated_by).cast("string")))
+    values = rows.where(F.isnotnull(column)).select(F.col(column).alias("value"), F.explode(scopes).alias("scope"))
+    sketch = F.percentile_approx("value", [0.25, 0.75], accuracy)
+    reach = F.expr("q3 - q1") * width
+    fences = (
+        values.groupBy("scope")
+        .agg(sketch[0].alias("q1"), sketch[1].alias("q3"))
+        .withColumns({"lower_fence": F.col("q1") - reach, "upper_fence": F.col("q3") + reach})
+    )
+    return (
+        join_summary(values, fences, "scope")
+        .groupBy(*fences.columns)
+        .agg(
+            F.count("*").alias("value_count"),
+            F.expr("count_if(value < lower_fence OR value > upper_fence) AS outliers"),
+        )
+    )

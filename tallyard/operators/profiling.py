@@ -1,0 +1,142 @@
+"""Profiles of tables as they are stored: sizes, nulls, repeats, value lists and timestamp quality.
+
+The ``*_figures`` functions return named aggregates rather than tables, so that any number of them can share
+one scan through ``summarize``.
+"""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tallyard.functions.cells import full_match, parse, strip
+from tallyard.functions.columns import as_column, as_rows, quoted
+from tallyard.functions.money import rounded_mean
+from tallyard.operators.joins import union_all
+from tallyard.operators.ordering import with_position
+from tallyard.sources.retail import Tables
+
+Figures = dict[str, Column]
+
+
+def summarize(rows: DataFrame, *figures: Figures) -> DataFrame:
+    """One row with all the given aggregates."""
+    return rows.agg(*(figure.alias(name) for group in figures for name, figure in group.items()))
+
+
+def null_cells(columns: Sequence[str]) -> Column:
+    """Aggregate: the number of nulls in all the given columns together."""
+    per_row = " + ".join(f"int({quoted(name)} IS NULL)" for name in columns)
+    return F.expr(f"coalesce(sum({per_row}), 0)")
+
+
+def surplus_rows(columns: Sequence[str]) -> Column:
+    """Aggregate: rows beyond the first of each combination of values. Three equal rows count 2; nulls are equal."""
+    return F.expr(f"count(*) - count(DISTINCT struct({', '.join(map(quoted, columns))}))")
+
+
+def size_figures(rows: DataFrame, dated_by: str, keep_time: bool = False) -> Figures:
+    """Aggregates: row count, column count and the first and last date, or moment with ``keep_time``."""
+    moment = F.col(dated_by) if keep_time else F.to_date(dated_by)
+    return {
+        "row_count": F.count("*"),
+        "column_count": F.lit(len(rows.columns)),
+        "first_date": F.min(moment),
+        "last_date": F.max(moment),
+    }
+
+
+def amount_figures(column: str) -> Figures:
+    """Aggregates: the greatest and least amount, and the mean to 2 places."""
+    return {
+        f"max_{column}": F.max(column),
+        f"min_{column}": F.min(column),
+        f"mean_{column}": rounded_mean(F.sum(column), F.count(column)),
+    }
+
+
+def duplicate_figures(key_sets: Mapping[str, Sequence[str]]) -> Figures:
+    """Aggregates: under each name, the surplus rows by that set of columns."""
+    return {name: surplus_rows(columns) for name, columns in key_sets.items()}
+
+
+def null_profile(rows: DataFrame, only_with_nulls: bool = True) -> DataFrame:
+    """Type, null count and null percentage of each column. Empty text and placeholders are values."""
+    profile = (
+        rows.selectExpr("count(*) AS row_count", f"array({', '.join(f'count({quoted(c)})' for c in rows.columns)}) AS filled")
+        .select("row_count", F.posexplode("filled"))
+        .select(
+            F.get(F.lit(rows.columns), "pos").alias("column_name"),
+            F.get(F.lit([data_type for _, data_type in rows.dtypes]), "pos").alias("data_type"),
+            "row_count",
+            F.expr("row_count - col AS null_count"),
+        )
+        .withColumn("null_pct", rounded_mean(F.expr("null_count * 100BD"), "row_count", "decimal(5,2)"))
+    )
+    return profile.where("null_count > 0") if only_with_nulls else profile
+
+
+def null_crosstab(rows: DataFrame, by: str, column: str) -> DataFrame:
+    """Per non-null value of ``by``, how many rows have ``column`` ``filled`` and how many have it ``missing``."""
+    return (
+        rows.where(F.isnotnull(by))
+        .groupBy(by)
+        .agg(F.count(column).alias("filled"), F.count_if(F.isnull(column)).alias("missing"))
+    )
+
+
+def value_domains(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each column's distinct non-null values with their ``position`` in sort order and their ``row_count``."""
+    counts = (
+        rows.unpivot([], list(columns), "column_name", "value")
+        .where("value IS NOT NULL")
+        .groupBy("column_name", "value")
+        .agg(F.count("*").alias("row_count"))
+    )
+    return with_position(counts, ["column_name"], ["value"], "position").selectExpr(
+        "column_name", "value", "int(position) AS position", "row_count"
+    )
+
+
+def timestamp_text_quality(rows: DataFrame, shapes: Mapping[str, str], not_before: str) -> DataFrame:
+    """One row per text column in ``shapes``, which gives the pattern that the column should have.
+
+    Counts the cells that are ``blank``, ``invalid`` (unreadable, blanks included) and ``off_format``, and as
+    ``too_early`` the rows in which the column lies before the column ``not_before``.
+    """
+    moment = {name: f"_moment_{index}" for index, name in enumerate({*shapes, not_before})}
+    parsed = rows.withColumns({alias: parse(as_column(name), T.TimestampNTZType()) for name, alias in moment.items()})
+
+    def figures(name: str, shape: str) -> dict[str, object]:
+        filled = strip(as_column(name)) != ""
+        return {
+            "column_name": name,
+            "records": F.count("*"),
+            "blank": F.count("*") - F.count_if(filled),
+            "invalid": F.count("*") - F.count(moment[name]),
+            "off_format": F.count_if(filled & ~full_match(as_column(name), shape)),
+            "too_early": F.expr(f"count_if({moment[name]} < {moment[not_before]})"),
+        }
+
+    return parsed.select(as_rows(figures(name, shape) for name, shape in shapes.items()))
+
+
+def source_summary(tables: Tables, expected_rows: Mapping[str, int], key: str = "id") -> DataFrame:
+    """One row per table: its size against the expected one, if any, its repeated keys and its null cells."""
+
+    def summary(name: str, rows: DataFrame) -> DataFrame:
+        expected = F.lit(expected_rows.get(name)).cast("bigint")
+        figures = {
+            "table_name": F.lit(name),
+            "row_count": F.count("*"),
+            "expected_rows": expected,
+            "count_matches": expected.isNull() | (F.count("*") == expected),
+            "column_count": F.lit(len(rows.columns)),
+            "key_column": F.lit(key),
+            "repeated_keys": surplus_rows([key]),
+            "null_cells": null_cells(rows.columns),
+        }
+        return summarize(rows, figures)
+
+    return union_all(summary(name, rows) for name, rows in tables.items())

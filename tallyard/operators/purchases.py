@@ -1,0 +1,98 @@
+"""Who bought what: the customer-by-product matrix as a sparse table, and finding products by name."""
+
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyard.errors import ProductLookupError
+from tallyard.functions.columns import ColumnOrName
+from tallyard.functions.dates import start_of_day
+from tallyard.operators.grain import PAID, Statuses, customer_orders, variant_catalog
+from tallyard.sources.retail import Tables
+
+PAIR = ["customer_id", "product_id"]
+
+
+def bought_lines(tables: Tables, *order_columns: ColumnOrName, statuses: Statuses = PAID, listed_only: bool = True) -> DataFrame:
+    """Order lines as ``customer_id``, ``product_id`` and columns of the order, with all their repeats.
+
+    Without ``listed_only``, a variant's product counts even if the product table lacks it.
+    """
+    variants = tables["product_variants"].where("product_id IS NOT NULL").withColumnRenamed("id", "product_variant_id")
+    products = (variant_catalog(tables) if listed_only else variants).select("product_variant_id", "product_id")
+    return (
+        tables["order_items"]
+        .select("order_id", "product_variant_id")
+        .join(customer_orders(tables["shop_orders"], *order_columns, statuses=statuses), "order_id")
+        .join(products, "product_variant_id")
+        .drop("order_id", "product_variant_id")
+    )
+
+
+def purchase_pairs(tables: Tables, statuses: Statuses = PAID, listed_only: bool = True) -> DataFrame:
+    """The distinct pairs of ``customer_id`` and ``product_id``. Quantities and repeat purchases do not matter."""
+    return bought_lines(tables, statuses=statuses, listed_only=listed_only).distinct()
+
+
+def purchase_days(tables: Tables) -> DataFrame:
+    """Paid lines as ``customer_id``, ``product_id`` and ``day``, with their repeats; undated ones are left out."""
+    return bought_lines(tables, F.to_date("placed_at").alias("day")).where("day IS NOT NULL")
+
+
+def purchases_around(tables: Tables, day: date) -> DataFrame:
+    """The distinct dated pairs, flagged as bought ``before`` a day, ``since`` that day, or both."""
+    early = (F.col("placed_at") < start_of_day(day)).alias("early")
+    return (
+        bought_lines(tables, early)
+        .where("early IS NOT NULL")
+        .groupBy(*PAIR)
+        .agg(F.expr("bool_or(early) AS before"), F.expr("bool_or(NOT early) AS since"))
+    )
+
+
+def buyer_counts(purchases: DataFrame) -> DataFrame:
+    """The number of ``buyers`` of each product."""
+    return purchases.groupBy("product_id").agg(F.count("*").alias("buyers"))
+
+
+def most_bought(purchases: DataFrame, k: int) -> list[int]:
+    """The ids of the ``k`` products with the most buyers; ties go to the lower id."""
+    return [row.product_id for row in buyer_counts(purchases).orderBy(F.desc("buyers"), "product_id").take(k)]
+
+
+def interaction_matrix(purchases: DataFrame, product_ids: Sequence[int | None]) -> DataFrame:
+    """One row per customer, and a 0-or-1 column ``p1``, ``p2``, ... per given product. ``None`` gives zeros."""
+    cells = (
+        F.max(F.col("product_id").eqNullSafe(product_id).cast("int")).alias(f"p{position}")
+        for position, product_id in enumerate(product_ids, start=1)
+    )
+    return purchases.groupBy("customer_id").agg(*cells)
+
+
+def resolve_product_names(products: DataFrame) -> DataFrame:
+    """One row per exact name with its number of ``matches``; ``product_id`` is null where it is ambiguous."""
+    return (
+        products.where("name IS NOT NULL")
+        .groupBy(F.col("name").alias("product_name"))
+        .agg(
+            F.count("*").alias("matches"),
+            F.expr("count(*) > 1 AS ambiguous"),
+            F.min("id").alias("first_product_id"),
+            F.expr("IF(count(*) = 1, min(id), NULL) AS product_id"),
+        )
+    )
+
+
+def first_product_named(products: DataFrame, name: str) -> int | None:
+    """The lowest id with exactly that name, or ``None``."""
+    return products.where(F.col("name") == name).agg(F.min("id")).first()[0]
+
+
+def only_product_named(products: DataFrame, name: str) -> int:
+    """The id with exactly that name. Fails unless there is exactly one."""
+    match = resolve_product_names(products.where(F.col("name") == name)).first()
+    if match is None or match.ambiguous:
+        raise ProductLookupError(f"expected one product named {name!r}, found {match.matches if match else 0}")
+    return match.product_id

@@ -1,0 +1,83 @@
+"""Exact quantiles without sorting the table or gathering its values.
+
+Spark's ``percentile`` merges every distinct value into one buffer. Here each pass instead counts the values
+into a fixed number of buckets and keeps only the bucket that holds a wanted position. A pass scans one column
+and shuffles nothing but the counts; amounts of up to a few million currency units need two of them.
+"""
+
+from collections.abc import Iterable, Sequence
+from decimal import Decimal
+from math import ceil, floor
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+BUCKETS = 16_384
+
+Number = Decimal | float | int
+
+
+class _Stretch(NamedTuple):
+    """The ``size`` values from ``low`` to ``high``, which follow ``before`` smaller ones in sorted order."""
+
+    before: int
+    size: int
+    low: Number
+    high: Number
+
+    def holds(self, position: int) -> bool:
+        return self.before <= position < self.before + self.size
+
+    def known_value(self, position: int) -> Number | None:
+        if position == self.before or self.low == self.high:
+            return self.low
+        return self.high if position == self.before + self.size - 1 else None
+
+
+def exact_quantiles(rows: DataFrame, column: str, probabilities: Sequence[float]) -> list[Decimal] | None:
+    """Quantiles interpolated linearly at zero-based position p × (n − 1); ``None`` if there are no values.
+
+    Nulls are skipped, and so are NaN and the infinities in a floating-point column.
+    """
+    values = rows.select(F.col(column).alias("value"))
+    if isinstance(values.schema[0].dataType, T.DoubleType | T.FloatType):
+        values = values.where(F.abs("value") < float("inf"))
+    everything = _Stretch(0, *values.agg(F.count("value"), F.min("value"), F.max("value")).first())
+    if everything.size == 0:
+        return None
+    spots = [Decimal(str(probability)) * (everything.size - 1) for probability in probabilities]
+    at = _values_at(values, everything, {bound(spot) for spot in spots for bound in (floor, ceil)})
+    return [at[floor(spot)] + (at[ceil(spot)] - at[floor(spot)]) * (spot % 1) for spot in spots]
+
+
+def _values_at(values: DataFrame, everything: _Stretch, positions: Iterable[int]) -> dict[int, Decimal]:
+    stretches = dict.fromkeys(positions, everything)
+    while unknown := [position for position, stretch in stretches.items() if stretch.known_value(position) is None]:
+        buckets = _subdivide(values, sorted({stretches[position] for position in unknown}))
+        for position in unknown:
+            stretches[position] = next(bucket for bucket in buckets if bucket.holds(position))
+    return {position: Decimal(str(stretch.known_value(position))) for position, stretch in stretches.items()}
+
+
+def _subdivide(values: DataFrame, stretches: Sequence[_Stretch]) -> list[_Stretch]:
+    """Cut each of some disjoint stretches into at most ``BUCKETS + 1`` of equal width, in one scan."""
+    value = F.col("value")
+    slots = []
+    for index, (_, _, low, high) in enumerate(stretches):
+        share = (value - F.lit(low)).cast("double") / float(high - low)
+        slots.append(F.when(value.between(low, high), index * (BUCKETS + 1) + F.floor(share * BUCKETS)))
+    histogram = (
+        values.select(value, F.coalesce(*slots).alias("slot"))
+        .where("slot IS NOT NULL")
+        .groupBy("slot")
+        .agg(F.count("*"), F.min(value), F.max(value))
+    )
+    before = [stretch.before for stretch in stretches]
+    buckets = []
+    for slot, size, low, high in sorted(histogram.collect()):
+        index = slot // (BUCKETS + 1)
+        buckets.append(_Stretch(before[index], size, low, high))
+        before[index] += size
+    return buckets

@@ -1,0 +1,145 @@
+"""Recommendations for products and for customers, built on product similarity.
+
+``purchases`` is a stored table of distinct ``customer_id`` and ``product_id`` pairs, and ``neighbours`` is the
+result of ``similarity.nearest_neighbours``.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyard.errors import ProductLookupError
+from tallyard.operators.grain import names
+from tallyard.operators.graphs import connected_components
+from tallyard.operators.joins import join_summary
+from tallyard.operators.ordering import top_k, top_k_per_group
+from tallyard.operators.purchases import PAIR, only_product_named
+from tallyard.operators.similarity import nearest_neighbours, rank_neighbours, similarity_to
+from tallyard.sources.scratch import materialize
+
+LIST_LENGTH = 5
+
+
+def similar_products(purchases: DataFrame, products: DataFrame, product_id: int | None, k: int = LIST_LENGTH) -> DataFrame:
+    """The ``k`` bought products most similar to one product, by ``rank``. Scores of 0 fill the list."""
+    others = similarity_to(purchases, product_id).where(F.col("product_id") != F.lit(product_id))
+    best = materialize(top_k(others, [F.desc("similarity"), "product_id"], k, "rank"), "best")
+    named = names(products, "product").join(F.broadcast(best), "product_id", "left_semi")
+    return best.join(F.broadcast(named), "product_id", "left").selectExpr("rank", "product_id", "product_name AS name", "similarity")
+
+
+def product_recommendations(purchases: DataFrame, products: DataFrame, product_name: str, k: int = LIST_LENGTH) -> DataFrame:
+    """``similar_products`` for display, with both ids and names. The name must be of exactly one sold product."""
+    product_id = only_product_named(products, product_name)
+    if purchases.where(F.col("product_id") == product_id).isEmpty():
+        raise ProductLookupError(f"nobody has bought {product_name!r}")
+    return similar_products(purchases, products, product_id, k).select(
+        "rank",
+        F.lit(product_id).cast("bigint").alias("reference_product_id"),
+        F.lit(product_name).alias("reference_product_name"),
+        F.col("product_id").alias("recommended_product_id"),
+        F.col("name").alias("recommended_product_name"),
+        "similarity",
+    )
+
+
+def catalog_recommendations(purchases: DataFrame, products: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
+    """The ``k`` most similar products for every bought product.
+
+    A short list is filled with the lowest ids at similarity 0. The lowest k + 1 ids are enough for that, since
+    each one is either a filler, already on the list, or the product itself.
+    """
+    bought = purchases.select("product_id").distinct()
+    lowest_ids = [row.product_id for row in bought.orderBy("product_id").take(k + 1)]
+    fillers = bought.select(
+        "product_id", F.explode(F.lit(lowest_ids).cast("array<bigint>")).alias("other_product_id"), F.lit(0.0).alias("similarity")
+    ).where("product_id != other_product_id")
+    candidates = (
+        nearest_neighbours(purchases, k)
+        .select(*fillers.columns)
+        .unionByName(fillers)
+        .groupBy("product_id", "other_product_id")
+        .agg(F.max("similarity").alias("similarity"))
+    )
+    return (
+        rank_neighbours(candidates, k)
+        .withColumnRenamed("other_product_id", "recommended_product_id")
+        .join(names(products, "recommended_product"), "recommended_product_id", "left")
+        .select("product_id", "rank", "recommended_product_id", "recommended_product_name", "similarity")
+    )
+
+
+def neighbours_of_purchases(purchases: DataFrame, neighbours: DataFrame) -> DataFrame:
+    """One row per purchase and neighbour, with the neighbour as ``product_id``."""
+    return (
+        join_summary(purchases.select(*PAIR), neighbours, "product_id")
+        .drop("product_id")
+        .withColumnRenamed("other_product_id", "product_id")
+    )
+
+
+def customer_recommendations(purchases: DataFrame, neighbours: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
+    """Up to ``k`` unbought products per customer, scored by their summed similarity to what the customer bought.
+
+    Each similarity is rounded to 6 decimal places first, so that the sums, and with them the ties, are exact.
+    """
+    weight = F.expr("CAST(round(shared_buyers / sqrt(double(buyers) * other_buyers), 6) AS decimal(7,6))")
+    candidates = (
+        neighbours_of_purchases(purchases, neighbours.withColumn("weight", weight))
+        .groupBy(*PAIR)
+        .agg(F.sum("weight").cast("decimal(18,6)").alias("score"), F.count("*").alias("support"))
+        .join(purchases, PAIR, "left_anti")
+    )
+    best = top_k_per_group(candidates, ["customer_id"], [F.desc("score"), "product_id"], k, "rank")
+    return best.select("customer_id", "rank", "product_id", "score", "support")
+
+
+def backtest_neighbours(purchases: DataFrame, longest: int = LIST_LENGTH) -> DataFrame:
+    """How often neighbours learned ``before`` a day were bought ``since``, for each list length ``k``.
+
+    ``purchases`` is a stored result of ``purchases_around``. An offer is kept once, with the shortest list that
+    makes it, and counts for that length and all longer ones.
+    """
+    past = purchases.where("before").select(*PAIR)
+    per_length = (
+        neighbours_of_purchases(past, nearest_neighbours(past, longest))
+        .groupBy(*PAIR)
+        .agg(F.min("rank").alias("shortest"))
+        .join(purchases, PAIR, "left")
+        .where("before IS NOT TRUE")
+        .withColumn("k", F.explode(F.sequence("shortest", F.lit(longest))))
+        .groupBy("k", "customer_id")
+        .agg(F.count("*").alias("offers"), F.count_if("since").alias("hits"))
+        .groupBy("k")
+        .agg(
+            F.sum("offers").alias("offers"),
+            F.sum("hits").alias("hits"),
+            F.count("*").alias("customers_offered"),
+            F.expr("count_if(hits > 0) AS customers_hit"),
+        )
+    )
+    lengths = purchases.sparkSession.range(1, longest + 1, numPartitions=1).selectExpr("int(id) AS k")
+    return lengths.join(per_length, "k", "left").fillna(0).withColumn("hit_rate", F.try_divide("hits", "offers"))
+
+
+def product_families(purchases: DataFrame, neighbours: DataFrame) -> DataFrame:
+    """Every bought product with its family: the products it is chained to by mutual recommendations."""
+    links = materialize(
+        neighbours.groupBy(
+            F.least("product_id", "other_product_id").alias("source"),
+            F.greatest("product_id", "other_product_id").alias("target"),
+        )
+        .count()
+        .where("count = 2"),
+        "links",
+    )
+    link_counts = links.selectExpr("explode(array(source, target)) AS product_id").groupBy("product_id").count()
+    members = materialize(
+        purchases.select("product_id")
+        .distinct()
+        .join(link_counts, "product_id", "left")
+        .join(connected_components(links).withColumnRenamed("node", "product_id"), "product_id", "left")
+        .selectExpr("product_id", "coalesce(component, product_id) AS component", "int(coalesce(count, 0)) AS links"),
+        "members",
+    )
+    families = members.groupBy("component").agg(F.min("product_id").alias("family_id"), F.count("*").alias("family_size"))
+    return join_summary(members, families, "component").select("product_id", "family_id", "family_size", "links")

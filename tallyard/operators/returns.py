@@ -1,0 +1,67 @@
+"""Sales net of returns. Returns are summed per order or line first, so that none multiplies a sale."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyard.functions.columns import sum_or_zero
+from tallyard.functions.money import AMOUNT_SUM
+from tallyard.operators.grain import customer_orders, distinct_lines, distinct_orders, has_status, variant_catalog
+from tallyard.operators.joins import join_summary
+from tallyard.sources.retail import Tables
+
+COMPLETED = ("completed",)
+UNITS = "decimal(22,3)"
+
+
+def customer_net_revenue(tables: Tables) -> DataFrame:
+    """Every listed customer's paid revenue less the completed refunds on those orders."""
+    refunds = (
+        tables["order_returns"]
+        .where(has_status(COMPLETED))
+        .select("id", "order_id", "total_refund_amount")
+        .distinct()
+        .groupBy("order_id")
+        .agg(F.count("*").alias("returns"), F.sum("total_refund_amount").alias("refund"))
+    )
+    per_customer = (
+        customer_orders(tables["shop_orders"], "total")
+        .join(refunds, "order_id", "left")
+        .groupBy("customer_id")
+        .agg(
+            F.count("*").alias("paid_orders"),
+            F.sum("total").alias("paid_revenue"),
+            F.sum("returns").alias("completed_returns"),
+            F.sum("refund").cast(AMOUNT_SUM).alias("refunds"),
+        )
+    )
+    return (
+        tables["customers"]
+        .selectExpr("id AS customer_id")
+        .join(per_customer, "customer_id", "left")
+        .fillna(0)
+        .withColumn("net_revenue", F.expr("paid_revenue - refunds").cast(AMOUNT_SUM))
+    )
+
+
+def product_return_rates(tables: Tables) -> DataFrame:
+    """Units sold, returned and exchanged per product. An item counts for the product of the line it returns."""
+    completed = tables["order_returns"].where(has_status(COMPLETED)).selectExpr("id AS return_id").distinct()
+    items = tables["return_items"].select("id", "return_id", "order_item_id", "quantity", "action").distinct()
+    returned = (
+        join_summary(items, completed, "return_id", "left_semi")
+        .groupBy("order_item_id")
+        .agg(F.sum("quantity").alias("returned"), F.expr("sum(IF(action = 'exchange', quantity, 0)) AS exchanged"))
+    )
+    lines = distinct_lines(tables["order_items"], "quantity")
+    return (
+        join_summary(lines, distinct_orders(tables["shop_orders"]), "order_id", "left_semi")
+        .join(variant_catalog(tables), "product_variant_id")
+        .join(returned, "order_item_id", "left")
+        .groupBy("product_id")
+        .agg(
+            sum_or_zero("quantity").alias("sold_units"),
+            sum_or_zero("returned").cast(UNITS).alias("returned_units"),
+            sum_or_zero("exchanged").cast(UNITS).alias("exchanged_units"),
+        )
+        .withColumn("return_rate", F.expr("IF(sold_units > 0, double(returned_units) / sold_units, NULL)"))
+    )

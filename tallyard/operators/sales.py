@@ -1,0 +1,142 @@
+"""The sales figures that the dashboard shows and slices."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tallyard.functions.columns import sum_or_zero
+from tallyard.functions.dates import calendar_year, month_label, month_start
+from tallyard.functions.money import AMOUNT_SUM, rounded_mean
+from tallyard.operators.grain import customer_orders, distinct_lines, distinct_orders, names, variant_catalog
+from tallyard.operators.graphs import ancestors
+from tallyard.sources.retail import Tables
+
+
+def _dated(tables: Tables) -> DataFrame:
+    return tables["shop_orders"].where("placed_at IS NOT NULL")
+
+
+def paid_kpis(orders: DataFrame) -> DataFrame:
+    """One row: the number of paid orders, their revenue, average ticket and discount."""
+    return distinct_orders(orders, "total", "discount_amount").agg(
+        F.count("*").alias("paid_orders"),
+        sum_or_zero("total").alias("paid_revenue"),
+        rounded_mean(sum_or_zero("total"), F.count("*")).alias("average_ticket"),
+        sum_or_zero("discount_amount").alias("paid_discount"),
+    )
+
+
+def dashboard_rollup(tables: Tables) -> DataFrame:
+    """Paid figures for every subset of month, channel and location.
+
+    ``level`` is 4 where the month is rolled up, plus 2 for the channel, plus 1 for the location. It tells a
+    subtotal from a group whose channel or location really is null.
+    """
+    month = month_label("placed_at").alias("year_month")
+    return (
+        distinct_orders(_dated(tables), month, "channel", "location_id", "customer_id", "total", "discount_amount")
+        .cube("year_month", "channel", "location_id")
+        .agg(
+            F.grouping_id().cast("int").alias("level"),
+            F.count("*").alias("paid_orders"),
+            F.count_distinct("customer_id").alias("buyers"),
+            sum_or_zero("total").alias("revenue"),
+            sum_or_zero("discount_amount").alias("discount"),
+        )
+        .join(names(tables["locations"], "location"), "location_id", "left")
+        .select("level", "year_month", "channel", "location_id", "location_name", "paid_orders", "buyers", "revenue", "discount")
+        .withColumn("average_ticket", rounded_mean("revenue", "paid_orders"))
+    )
+
+
+def salesperson_ranking(tables: Tables) -> DataFrame:
+    """Each year's salespeople by paid revenue, with their revenue of the year before."""
+    year, seller = calendar_year("placed_at").alias("year"), F.col("salesperson_id").alias("employee_id")
+    within_year = Window.partitionBy("year").orderBy(F.desc("revenue"), "employee_id")
+    year_before = Window.partitionBy("employee_id").orderBy("year").rangeBetween(-1, -1)
+    return (
+        distinct_orders(_dated(tables), year, seller, "total")
+        .groupBy("year", "employee_id")
+        .agg(F.count("*").alias("paid_orders"), sum_or_zero("total").alias("revenue"))
+        .join(tables["employees"].selectExpr("id AS employee_id", "full_name"), "employee_id")
+        .select(
+            "year",
+            "employee_id",
+            "full_name",
+            "paid_orders",
+            "revenue",
+            rounded_mean("revenue", "paid_orders").alias("average_ticket"),
+            F.row_number().over(within_year).alias("ranking_position"),
+            F.max("revenue").over(year_before).alias("previous_revenue"),
+        )
+    )
+
+
+def category_brand_sales(tables: Tables) -> DataFrame:
+    """Orders, units, line revenue and margin of paid lines per month, category and brand."""
+    return (
+        distinct_lines(tables["order_items"], "quantity", "line_total")
+        .join(distinct_orders(_dated(tables), month_start("placed_at").alias("month")), "order_id")
+        .join(variant_catalog(tables), "product_variant_id")
+        .groupBy("month", "category_id", "brand_id")
+        .agg(
+            F.count_distinct("order_id").alias("order_count"),
+            sum_or_zero("quantity").alias("units"),
+            sum_or_zero("line_total").alias("line_revenue"),
+            sum_or_zero(F.expr("line_total - quantity * cost_price")).alias("margin"),
+        )
+        .join(names(tables["categories"], "category"), "category_id", "left")
+        .join(names(tables["brands"], "brand"), "brand_id", "left")
+        .withColumn("year_month", month_label("month"))
+        .select("year_month", "category_id", "brand_id", "category_name", "brand_name", "order_count", "units", "line_revenue", "margin")
+    )
+
+
+def approximate_category_buyers(tables: Tables, sketch_bits: int = 14) -> DataFrame:
+    """Estimated distinct paying customers per category and ``period``: each month, each year and 'all'.
+
+    The lines feed one Theta sketch per category and month, and the longer periods are unions of those. A
+    sketch keeps the 2 ** ``sketch_bits`` smallest hashes, so it is exact up to that many buyers, has a standard
+    error of 0.8% beyond at the default size, and depends on neither repeats nor row order.
+    """
+    monthly = (
+        tables["order_items"]
+        .join(customer_orders(_dated(tables), month_start("placed_at").alias("month")), "order_id")
+        .join(variant_catalog(tables).where("category_id IS NOT NULL"), "product_variant_id")
+        .groupBy("category_id", "month")
+        .agg(F.theta_sketch_agg("customer_id", sketch_bits).alias("sketch"))
+    )
+    periods = F.array(month_label("month"), F.date_format("month", "yyyy"), F.lit("all"))
+    return (
+        monthly.withColumn("period", F.explode(periods))
+        .groupBy("category_id", "period")
+        .agg(F.theta_sketch_estimate(F.theta_union_agg("sketch", sketch_bits)).alias("buyers"))
+    )
+
+
+def category_tree_rollup(tables: Tables) -> DataFrame:
+    """Paid units, line revenue and buyers of every category together with all categories below it.
+
+    Lines shrink to one row per category and customer before they are repeated for each ancestor.
+    """
+    tree = ancestors(tables["categories"].selectExpr("id AS node", "parent_category_id AS parent"))
+    shape = (
+        tree.selectExpr("stack(2, node, 1, 0, ancestor, 0, 1) AS (category_id, above, below)")
+        .groupBy("category_id")
+        .agg(F.expr("int(sum(above) - 1) AS depth"), F.expr("int(sum(below)) AS subtree_size"))
+    )
+    sales = (
+        distinct_lines(tables["order_items"], "quantity", "line_total")
+        .join(distinct_orders(tables["shop_orders"], "customer_id"), "order_id")
+        .join(variant_catalog(tables), "product_variant_id")
+        .groupBy(F.col("category_id").alias("node"), "customer_id")
+        .agg(F.sum("quantity").alias("units"), F.sum("line_total").alias("revenue"))
+        .join(tree, "node")
+        .groupBy(F.col("ancestor").alias("category_id"))
+        .agg(
+            F.expr("sum(IF(node = ancestor, units, 0)) AS own_units"),
+            F.sum("units").alias("subtree_units"),
+            F.sum("revenue").cast(AMOUNT_SUM).alias("subtree_revenue"),
+            F.count_distinct("customer_id").alias("subtree_buyers"),
+        )
+    )
+    return shape.join(sales, "category_id", "left").fillna(0)

@@ -1,0 +1,63 @@
+"""Setting invalid rows aside, together with every row that depends on them."""
+
+from collections.abc import Mapping, Sequence
+from graphlib import TopologicalSorter
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyard.operators.checks import Rule
+from tallyard.operators.integrity import ForeignKey
+from tallyard.session import map_concurrently
+from tallyard.sources.retail import Tables
+from tallyard.sources.scratch import materialize
+
+REASON = "set_aside_reason"
+
+
+def kept(screened: DataFrame) -> DataFrame:
+    """The valid rows of a screened table, in its original columns."""
+    return screened.where(F.isnull(REASON)).drop(REASON)
+
+
+def set_aside(screened: DataFrame) -> DataFrame:
+    """The invalid rows of a screened table, with the reason."""
+    return screened.where(F.isnotnull(REASON))
+
+
+def screen(
+    spark: SparkSession,
+    tables: Tables,
+    keys: Mapping[str, str],
+    foreign_keys: Sequence[ForeignKey],
+    rules: Mapping[str, Sequence[Rule]],
+) -> dict[str, DataFrame]:
+    """Every table with a ``set_aside_reason`` column, which is null for valid rows. Keys must be unique.
+
+    A row is invalid if it breaks one of its table's rules, or if a foreign key is null without being allowed to,
+    is unknown, or points to an invalid row. Parents are therefore screened and stored before their children.
+    """
+    screened: dict[str, DataFrame] = {}
+
+    def screen_table(name: str) -> DataFrame:
+        rows, reasons = tables[name], []
+        for link in (link for link in foreign_keys if link.table == name):
+            found = f"_found_{link.column}"
+            parent_keys = kept(screened[link.parent]).select(F.col(keys[link.parent]).alias(found))
+            rows = rows.join(parent_keys, F.col(link.column) == F.col(found), "left")
+            if_null = None if link.nullable else f"{link.column} is null"
+            if_unknown = f"{link.column} is no valid row of {link.parent}"
+            reasons.append(F.when(F.isnull(link.column), if_null).when(F.isnull(found), if_unknown))
+        for rule in rules.get(name, ()):
+            reasons.append(F.when(rule.broken, f"{rule.column_name} fails the {rule.check_name} check"))
+        if not reasons:
+            return rows.withColumn(REASON, F.lit(None).cast("string"))
+        reason = F.nullif(F.concat_ws("; ", *reasons), F.lit(""))
+        return materialize(rows.select(*tables[name].columns, reason.alias(REASON)), name)
+
+    order = TopologicalSorter({name: {link.parent for link in foreign_keys if link.table == name} for name in tables})
+    order.prepare()
+    while ready := order.get_ready():
+        screened.update(zip(ready, map_concurrently(spark, screen_table, ready)))
+        order.done(*ready)
+    return screened

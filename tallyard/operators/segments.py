@@ -1,0 +1,27 @@
+"""Customer segments by k-means on the loyalty metrics."""
+
+from collections.abc import Sequence
+
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+SEGMENT_METRICS = ("paid_orders", "average_ticket", "category_diversity")
+
+
+def _standardized_logs(rows: DataFrame, metrics: Sequence[str]) -> DataFrame:
+    """Add ``features``. The logarithm keeps a few resellers from claiming the segments for themselves."""
+    logs = [F.log1p(F.greatest(metric, F.lit(0))) for metric in metrics]
+    moments = rows.agg(*(F.struct(F.avg(value), F.stddev_pop(value)) for value in logs)).first()
+    scaled = ((value - mean) / spread if spread else F.lit(0.0) for value, (mean, spread) in zip(logs, moments))
+    return rows.withColumn("features", array_to_vector(F.array(*scaled)))
+
+
+def with_segments(rows: DataFrame, metrics: Sequence[str] = SEGMENT_METRICS, segments: int = 5, seed: int = 0) -> DataFrame:
+    """Add a ``segment`` from 0 to each row of a stored table of metrics. The numbers themselves mean nothing."""
+    if rows.isEmpty():
+        return rows.withColumn("segment", F.lit(0))
+    points = _standardized_logs(rows, metrics)
+    model = KMeans(k=segments, seed=seed, maxIter=100, tol=5e-3, predictionCol="segment").fit(points)
+    return model.transform(points).drop("features")

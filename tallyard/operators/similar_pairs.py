@@ -1,0 +1,79 @@
+"""Finding strongly similar products without comparing the products of any basket with each other.
+
+MinHash bands (Broder, 1997) propose pairs whose buyers overlap a lot, and a sample of each product's buyers
+then measures the proposed pairs. Work per product is bounded, however many buyers it has and however much
+those buyers bought.
+"""
+
+from math import ceil, log
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyard.operators.cooccurrence import cooccurrences
+from tallyard.operators.joins import join_summary
+from tallyard.operators.purchases import buyer_counts
+from tallyard.operators.similarity import cosine
+from tallyard.session import shuffle_partitions
+from tallyard.sources.scratch import materialize
+
+SAMPLE_SIZE = 2048
+
+_HASH_RANGE = 2**62
+
+
+def _buyer_samples(purchases: DataFrame, sample_size: int) -> DataFrame:
+    """Per product, the hashed ids of all its buyers, or of about ``sample_size`` if it has more.
+
+    Every product keeps the hashes below its own ``rate``, so two samples cover the same customers up to the
+    lower of their rates.
+    """
+    hashed = purchases.select("product_id", F.pmod(F.xxhash64("customer_id"), F.lit(_HASH_RANGE)).alias("buyer"))
+    return (
+        join_summary(hashed, buyer_counts(purchases), "product_id")
+        .withColumn("rate", F.least(F.lit(1.0), sample_size / F.col("buyers")))
+        .where(F.col("buyer") <= F.col("rate") * _HASH_RANGE)
+        .groupBy("product_id", "buyers", "rate")
+        .agg(F.collect_list("buyer").alias("sample"))
+    )
+
+
+def _band_count(threshold: float, recall: float) -> int:
+    """Bands of two hashes needed to propose even the least likely qualifying pair with the given probability.
+
+    A cosine of t means a Jaccard index of at least t², and a band matches with the square of that.
+    """
+    return 1 if threshold >= 1 else ceil(log(1 - recall) / log(1 - threshold**4))
+
+
+def _proposed_pairs(samples: DataFrame, threshold: float, recall: float) -> DataFrame:
+    minimum = "array_min(transform(sample, buyer -> xxhash64(buyer, {seed})))".format
+    buckets = samples.repartition(shuffle_partitions(samples.sparkSession), "product_id").selectExpr(
+        "product_id", "buyers", "sample", f"explode(sequence(1, {_band_count(threshold, recall)})) AS band"
+    ).selectExpr("product_id", "buyers", f"xxhash64({minimum(seed='band')}, {minimum(seed='-band')}) AS bucket")
+    return (
+        cooccurrences(materialize(buckets, "buckets"), ["bucket"])
+        .where(f"least(one.buyers, other.buyers) >= floor({threshold**2}D * greatest(one.buyers, other.buyers))")
+        .selectExpr("one.product_id", "other.product_id AS other_product_id")
+        .distinct()
+    )
+
+
+def similar_pairs(
+    purchases: DataFrame, threshold: float = 0.4, recall: float = 0.95, sample_size: int = SAMPLE_SIZE
+) -> DataFrame:
+    """Pairs with a cosine of at least ``threshold``, each found with a probability of at least ``recall``.
+
+    The ``similarity`` is exact unless one of the two products has more than ``sample_size`` buyers.
+    """
+    samples = materialize(_buyer_samples(purchases, sample_size), "buyer-samples")
+    others = samples.toDF(*(f"other_{name}" for name in samples.columns))
+    shared = "least(size(array_intersect(sample, other_sample)) / least(rate, other_rate), buyers, other_buyers)"
+    return (
+        _proposed_pairs(samples, threshold, recall)
+        .join(samples, "product_id")
+        .join(others, "other_product_id")
+        .withColumn("shared_buyers", F.expr(shared))
+        .select("product_id", "other_product_id", cosine())
+        .where(F.round("similarity", 12) >= threshold)
+    )

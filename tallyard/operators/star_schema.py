@@ -1,0 +1,80 @@
+"""The dimensions and facts of the dashboard. They rename and join, but never clean or filter values."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyard.functions.dates import date_key
+from tallyard.operators.joins import UNMATCHED, join_with_indicator
+from tallyard.sources.retail import AUDIT_COLUMNS, Tables
+
+PRODUCT_LOOKUPS = {"products": "product", "categories": "category", "brands": "brand"}
+JOIN_INDICATORS = tuple(f"{entity}_join" for entity in PRODUCT_LOOKUPS.values())
+
+
+def _keyed(rows: DataFrame, key: str) -> DataFrame:
+    return rows.drop(*AUDIT_COLUMNS).withColumnRenamed("id", key)
+
+
+def dim_customer(tables: Tables) -> DataFrame:
+    """One row per customer, inactive ones included."""
+    return _keyed(tables["customers"], "customer_id")
+
+
+def dim_location(tables: Tables) -> DataFrame:
+    """One row per store or warehouse."""
+    return _keyed(tables["locations"], "location_id")
+
+
+def dim_employee(tables: Tables) -> DataFrame:
+    """One row per employee. Former staff stay, because their sales are still in the facts."""
+    days = {name: F.to_date(name) for name in ("hire_date", "termination_date")}
+    return _keyed(tables["employees"], "employee_id").withColumns(days)
+
+
+def _variants_with_lookups(tables: Tables) -> DataFrame:
+    rows = _keyed(tables["product_variants"], "product_variant_id").withColumnRenamed("is_active", "is_active_variant")
+    for table, entity in PRODUCT_LOOKUPS.items():
+        key = f"{entity}_id"
+        own_names = {"name": f"{entity}_name", "is_active": f"is_active_{entity}"}
+        joined = join_with_indicator(rows, _keyed(tables[table], key).withColumnsRenamed(own_names), key, f"{entity}_join")
+        rows = joined.select(*dict.fromkeys([*rows.columns, *joined.columns]))
+    return rows
+
+
+def dim_product(tables: Tables) -> DataFrame:
+    """One row per variant with its product, category and brand; null where a lookup finds nothing."""
+    return _variants_with_lookups(tables).drop(*JOIN_INDICATORS)
+
+
+def uncovered_variants(tables: Tables) -> DataFrame:
+    """The variants for which the product, category or brand lookup fails, with an indicator for each."""
+    return (
+        _variants_with_lookups(tables)
+        .where(F.lit(UNMATCHED).isin(*map(F.col, JOIN_INDICATORS)))
+        .select("product_variant_id", "product_id", *JOIN_INDICATORS)
+    )
+
+
+def order_facts(orders: DataFrame) -> DataFrame:
+    """Order rows, of a table or a stream, in the shape of the fact table: dated by the sale, not the arrival."""
+    return _keyed(orders, "order_id").withColumn("date_key", date_key("placed_at"))
+
+
+def fact_orders(tables: Tables) -> DataFrame:
+    """One row per order, in every status."""
+    return order_facts(tables["shop_orders"]).distinct()
+
+
+def fact_order_items(tables: Tables) -> DataFrame:
+    """One row per order line. It has no header amounts, so summing it cannot multiply revenue."""
+    return tables["order_items"].withColumnRenamed("id", "order_item_id").distinct()
+
+
+def fact_returns(tables: Tables) -> DataFrame:
+    """One row per return. The audit timestamps stay, since a return has no other date."""
+    return tables["order_returns"].withColumnRenamed("id", "return_id").distinct()
+
+
+def fact_return_items(tables: Tables) -> DataFrame:
+    """One row per returned or exchanged item."""
+    return tables["return_items"].withColumnRenamed("id", "return_item_id").distinct()

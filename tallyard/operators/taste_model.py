@@ -1,0 +1,70 @@
+"""A learned recommender: how likely a customer is to buy a product, given what they have bought so far.
+
+This is the item-based model with conditional probabilities of Deshpande and Karypis (2004). Unlike a factor
+model it is sparse, so serving it joins purchases to a short list per product instead of scoring every customer
+against the whole catalogue.
+"""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyard.operators.ordering import top_k_per_group, with_position
+from tallyard.operators.purchases import PAIR, buyer_counts
+from tallyard.operators.recommendations import LIST_LENGTH, neighbours_of_purchases
+from tallyard.operators.similarity import nearest_neighbours
+from tallyard.session import shuffle_partitions
+from tallyard.sources.scratch import materialize
+
+NEIGHBOURS_PER_PRODUCT = 20
+
+_PLACES_PER_ROW = 1024
+
+
+@dataclass(frozen=True)
+class TasteModel:
+    """``weights`` holds P(bought ``other_product_id`` | bought ``product_id``); ``popularity`` the buyer counts."""
+
+    weights: DataFrame
+    popularity: DataFrame
+
+    @classmethod
+    def fit(cls, purchases: DataFrame, neighbours_per_product: int = NEIGHBOURS_PER_PRODUCT) -> "TasteModel":
+        """Learn from a stored table of distinct purchases, keeping the closest neighbours of each product."""
+        neighbours = nearest_neighbours(purchases, neighbours_per_product)
+        # As a decimal, the weight adds up to the same score in any order.
+        weight = "CAST(shared_buyers / buyers AS decimal(8,7)) AS weight"
+        weights = neighbours.selectExpr("product_id", "other_product_id", "other_buyers AS buyers", weight)
+        return cls(materialize(weights, "taste-weights"), buyer_counts(purchases))
+
+    def recommend(self, purchases: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
+        """The ``k`` best unbought products per customer. Where the weights reach too few, best sellers follow."""
+        scored = (
+            neighbours_of_purchases(purchases, self.weights)
+            .groupBy(*PAIR)
+            .agg(F.sum("weight").cast("double").alias("score"), F.max("buyers").alias("buyers"))
+            .join(purchases, PAIR, "left_anti")
+        )
+        best = materialize(_ranked(scored, k), "taste-lists")
+        unfilled = purchases.groupBy("customer_id").count().join(best.where(F.col("rank") == k), "customer_id", "left_anti")
+        if not unfilled.isEmpty():
+            fillers = self._best_sellers(unfilled, k).join(purchases, PAIR, "left_anti").join(best, PAIR, "left_anti")
+            best = _ranked(best.drop("rank").unionByName(fillers), k)
+        return best.select("customer_id", "rank", "product_id", "score")
+
+    def _best_sellers(self, basket_sizes: DataFrame, k: int) -> DataFrame:
+        """The first n + k best sellers for a customer who bought n products; at least k of them are unbought."""
+        chart = with_position(self.popularity, [], [F.desc("buyers"), "product_id"], "place")
+        return (
+            basket_sizes.selectExpr("customer_id", f"count + {k} AS last")
+            .withColumn("first", F.expr(f"explode(sequence(1, last, {_PLACES_PER_ROW}))"))
+            .repartition(shuffle_partitions(chart.sparkSession), "customer_id", "first")
+            .withColumn("place", F.expr(f"explode(sequence(first, least(first + {_PLACES_PER_ROW - 1}, last)))"))
+            .join(chart, "place")
+            .select(*PAIR, F.lit(0.0).alias("score"), "buyers")
+        )
+
+
+def _ranked(candidates: DataFrame, k: int) -> DataFrame:
+    return top_k_per_group(candidates, ["customer_id"], [F.desc("score"), F.desc("buyers"), "product_id"], k, "rank")

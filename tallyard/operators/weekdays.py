@@ -1,0 +1,86 @@
+"""Store sales by day and by weekday.
+
+An average over the days with sales flatters a weekday on which the shop often sells nothing. These averages
+divide by all calendar days instead. Empty days are counted, not generated, so no store-by-day grid is built.
+"""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tallyard.functions import dates
+from tallyard.functions.columns import sum_or_zero
+from tallyard.functions.money import AMOUNT_SUM, rounded_mean
+from tallyard.operators.calendars import DASHBOARD_PERIOD, REPORTING_PERIOD, Period
+from tallyard.operators.grain import PAID, Statuses, distinct_orders
+
+STORE_CHANNEL = "pos"
+
+
+def daily_sales(orders: DataFrame, *keys: str, channel: str = STORE_CHANNEL, statuses: Statuses = None) -> DataFrame:
+    """Order count and sales of a channel per day of sale, and per ``keys``. Days without orders are absent."""
+    dated = orders.where((F.col("channel") == channel) & F.isnotnull("placed_at"))
+    return (
+        distinct_orders(dated, *keys, F.to_date("placed_at").alias("sales_date"), "total", statuses=statuses)
+        .groupBy(*keys, "sales_date")
+        .agg(F.count("*").alias("order_count"), sum_or_zero("total").alias("sales_total"))
+    )
+
+
+def _calendar_days(orders: DataFrame, period: Period) -> DataFrame:
+    """How often each weekday occurs from the first to the last order of any channel, within the period."""
+    return (
+        orders.agg(F.to_date(F.min("placed_at")).alias("first"), F.to_date(F.max("placed_at")).alias("last"))
+        .withColumn("day", F.explode(F.sequence(F.lit(period.first_day), F.lit(period.last_day))))
+        .where("day BETWEEN first AND last")
+        .groupBy(dates.iso_weekday("day").alias("day_of_week"))
+        .agg(F.count("*").alias("calendar_days"))
+    )
+
+
+def _weekday_averages(calendar_days: DataFrame, daily: DataFrame, *keys: str) -> DataFrame:
+    sales = daily.groupBy(*keys, dates.iso_weekday("sales_date").alias("day_of_week")).agg(
+        F.count("*").alias("days_with_sales"), F.sum("sales_total").cast(AMOUNT_SUM).alias("sales")
+    )
+    return calendar_days.join(sales, [*keys, "day_of_week"], "left").select(
+        *keys,
+        "day_of_week",
+        "calendar_days",
+        F.expr("calendar_days - coalesce(days_with_sales, 0) AS days_without_sales"),
+        rounded_mean(F.zeroifnull("sales"), "calendar_days", AMOUNT_SUM).alias("average_sales"),
+    )
+
+
+def _in_period(daily: DataFrame, period: Period) -> DataFrame:
+    return daily.where(F.col("sales_date").between(*period))
+
+
+def weekday_sales(
+    orders: DataFrame, channel: str = STORE_CHANNEL, statuses: Statuses = None, period: Period = REPORTING_PERIOD
+) -> DataFrame:
+    """Average daily sales of a channel per weekday, weakest first."""
+    daily = _in_period(daily_sales(orders, channel=channel, statuses=statuses), period)
+    return (
+        _weekday_averages(_calendar_days(orders, period), daily)
+        .withColumn("day_name", dates.day_name(F.col("day_of_week")))
+        .select("day_of_week", "day_name", "calendar_days", "days_without_sales", "average_sales")
+        .orderBy("average_sales", "day_of_week")
+    )
+
+
+def weekday_sales_by_store(
+    orders: DataFrame,
+    locations: DataFrame,
+    channel: str = STORE_CHANNEL,
+    statuses: Statuses = PAID,
+    period: Period = DASHBOARD_PERIOD,
+) -> DataFrame:
+    """Average daily sales per store and weekday, with ``weakest_rank`` 1 on each store's weakest day."""
+    store_weekdays = locations.where("location_type = 'store'").selectExpr(
+        "id AS location_id", "explode(sequence(1, 7)) AS day_of_week"
+    )
+    calendar_days = store_weekdays.join(_calendar_days(orders, period), "day_of_week")
+    daily = _in_period(daily_sales(orders, "location_id", channel=channel, statuses=statuses), period)
+    weakest_first = Window.partitionBy("location_id").orderBy("average_sales", "day_of_week")
+    return _weekday_averages(calendar_days, daily, "location_id").withColumn(
+        "weakest_rank", F.row_number().over(weakest_first)
+    )
