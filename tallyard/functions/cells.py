@@ -1,4 +1,4 @@
-"""Recognising and converting the text of a cell.
+"""SQL expressions that recognise and convert the text of a cell. Each function takes and returns SQL.
 
 Spark's casts are too forgiving for this: they read '2024-01' and '-1234' as timestamps, '1d' as a number and
 'y' as a boolean. So every cast is guarded by a pattern for the accepted spelling.
@@ -6,10 +6,10 @@ Spark's casts are too forgiving for this: they read '2024-01' and '-1234' as tim
 
 from enum import StrEnum
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyard.functions.columns import literal
+
 
 class CellType(StrEnum):
     """What a cell, or a whole column, can be stored as."""
@@ -36,14 +36,15 @@ DECIMAL_TEXT = r"[+-]?(\d++\.?\d*+|\.\d++)"
 NUMBER_TEXT = rf"{DECIMAL_TEXT}([eE][+-]?\d++)?|[+-]?(?i:nan|inf|infinity)"
 
 
-def strip(text: Column) -> Column:
+def strip(text: str) -> str:
     """The text without outer white space of any kind; Spark's ``trim`` would leave tabs."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return f"btrim({text}, {literal(WHITE_SPACE)})"
 
 
-def full_match(text: Column, pattern: str) -> Column:
+def full_match(text: str, pattern: str) -> str:
     """Whether the whole text, not just a part of it, matches the pattern."""
-    return text.rlike(rf"\A(?:{pattern})\z")
+    anchored = rf"\A(?:{pattern})\z"
+    return f"({text} RLIKE {literal(anchored)})"
 
 
 def _spelling(data_type: T.DataType) -> str:
@@ -58,33 +59,34 @@ def _spelling(data_type: T.DataType) -> str:
     raise TypeError(f"text cells cannot be read as {data_type.simpleString()}")
 
 
-def parse_stripped(text: Column, data_type: T.DataType) -> Column:
+def parse_stripped(text: str, data_type: T.DataType) -> str:
     """Stripped text as a value of a type other than string; null if it is blank or unreadable."""
-    value = text.try_cast(data_type)
+    value = f"try_cast({text} AS {data_type.simpleString()})"
     if isinstance(data_type, T.DoubleType | T.FloatType):
         # A signed 'nan' is the one accepted spelling that Spark does not cast.
-        value = F.coalesce(value, F.lit("NaN").cast(data_type))
-    return F.when(full_match(text, _spelling(data_type)), value)
+        value = f"coalesce({value}, CAST('NaN' AS {data_type.simpleString()}))"
+    return f"IF({full_match(text, _spelling(data_type))}, {value}, NULL)"
 
 
-def parse(text: Column, data_type: T.DataType) -> Column:
+def parse(text: str, data_type: T.DataType) -> str:
     """Text as a value of ``data_type``. Strings stay as they are; for other types white space is ignored."""
     return text if isinstance(data_type, T.StringType) else parse_stripped(strip(text), data_type)
 
 
-def cell_type(text: Column) -> Column:
+def cell_type(text: str) -> str:
     """The narrowest ``CellType`` of stripped text. Codes with a leading zero, like '007', stay text."""
-    is_code = text.startswith("0") & (text != "0") & ~text.contains(".")
-    whole_number_type = (
-        F.when(text.try_cast("int").isNotNull(), CellType.INTEGER.value)
-        .when(text.try_cast("bigint").isNotNull(), CellType.BIGINT.value)
-        .otherwise(CellType.NUMERIC.value)
-    )
-    return (
-        F.when(text.isNull() | (text == ""), CellType.BLANK.value)
-        .when(~is_code & full_match(text, INTEGER_TEXT), whole_number_type)
-        .when(parse_stripped(text, T.TimestampNTZType()).isNotNull(), CellType.TIMESTAMP.value)
-        .when(~is_code & full_match(text, NUMBER_TEXT), CellType.NUMERIC.value)
-        .when(full_match(text, BOOLEAN_TEXT), CellType.BOOLEAN.value)
-        .otherwise(CellType.TEXT.value)
-    )
+    is_code = f"(startswith({text}, '0') AND {text} != '0' AND NOT contains({text}, '.'))"
+    return f"""
+        CASE
+            WHEN {text} IS NULL OR {text} = '' THEN '{CellType.BLANK}'
+            WHEN NOT {is_code} AND {full_match(text, INTEGER_TEXT)} THEN
+                CASE
+                    WHEN try_cast({text} AS int) IS NOT NULL THEN '{CellType.INTEGER}'
+                    WHEN try_cast({text} AS bigint) IS NOT NULL THEN '{CellType.BIGINT}'
+                    ELSE '{CellType.NUMERIC}'
+                END
+            WHEN {parse_stripped(text, T.TimestampNTZType())} IS NOT NULL THEN '{CellType.TIMESTAMP}'
+            WHEN NOT {is_code} AND {full_match(text, NUMBER_TEXT)} THEN '{CellType.NUMERIC}'
+            WHEN {full_match(text, BOOLEAN_TEXT)} THEN '{CellType.BOOLEAN}'
+            ELSE '{CellType.TEXT}'
+        END"""

@@ -1,11 +1,21 @@
-"""Helpers for naming columns and for turning figures into report rows."""
+"""Helpers for naming columns and for turning figures into report rows.
 
+Expressions that are repeated for every column of a wide table are written as SQL text throughout the library.
+Spark parses such a text in one call, whereas each ``Column`` method is a call into the JVM of its own.
+"""
+
+import re
 from collections.abc import Iterable, Mapping
+from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
+Constant = str | bool | int | float | Decimal | date | None
+
+_NEEDS_ESCAPE = re.compile(r"[^ -~]|['\\$]")
 
 
 def quoted(name: str) -> str:
@@ -13,18 +23,35 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def literal(value: Constant) -> str:
+    """A constant as Spark SQL. Text is escaped, so it may come from anywhere."""
+    if value is None:
+        return "NULL"
+    if isinstance(value, str):
+        return "'" + _NEEDS_ESCAPE.sub(lambda found: f"\\U{ord(found[0]):08x}", value) + "'"
+    if isinstance(value, date):
+        return f"DATE '{value}'"
+    if isinstance(value, float):
+        return f"double('{value}')"
+    return f"{value}BD" if isinstance(value, Decimal) else str(value)
+
+
+def literals(values: Iterable[Constant]) -> str:
+    """Constants as a comma-separated list in Spark SQL."""
+    return ", ".join(map(literal, values))
+
+
 def as_column(column: ColumnOrName) -> Column:
     """The column itself, or the top-level column of that exact name."""
-    return F.col(quoted(column)) if isinstance(column, str) else column
+    return F.expr(quoted(column)) if isinstance(column, str) else column
 
 
-def sum_or_zero(column: ColumnOrName) -> Column:
-    """Aggregate: a sum that is 0, not null, when there are no values."""
-    return F.coalesce(F.sum(column), F.lit(0))
+def sum_or_zero(expression: str) -> Column:
+    """Aggregate: the sum of a column or SQL expression; 0, not null, when there are no values."""
+    return F.expr(f"coalesce(sum({expression}), 0)")
 
 
-def as_rows(rows: Iterable[Mapping[str, object]]) -> Column:
-    """Generator: one output row per mapping. Values are columns of the input row, or constants."""
-    return F.inline(
-        F.array(*(F.struct(*(F.lit(value).alias(name) for name, value in row.items())) for row in rows))
-    )
+def as_rows(rows: Iterable[Mapping[str, str]]) -> str:
+    """SQL for a generator that gives one output row per mapping of column names to SQL expressions."""
+    structs = (", ".join(f"{expression} AS {name}" for name, expression in row.items()) for row in rows)
+    return "inline(array(" + ", ".join(f"struct({fields})" for fields in structs) + "))"

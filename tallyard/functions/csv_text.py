@@ -1,42 +1,40 @@
-"""Splitting CSV records that are held as text.
+"""SQL expressions that split CSV records held as text. Each function takes and returns SQL.
 
 The dialect: commas separate fields, a field may stand in double quotes, quotes inside are doubled, and a
 backslash is plain text. Unlike ``from_csv``, these expressions need no schema, so a single job can cover
 files of different widths, and they tell how many fields a record really has.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from tallyard.functions.columns import ColumnOrName, as_column
+from tallyard.functions.columns import literal
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 # One field and the comma after it. Possessive quantifiers keep very long fields from exhausting the stack.
 _FIELD = r'\G((?:"(?:[^"]++|"")*+")?+[^,]*+),'
 
+_QUOTE = literal('"')
+_DOUBLED_QUOTE = literal('""')
+
 
-def raw_fields(record: ColumnOrName) -> Column:
+def raw_fields(record: str) -> str:
     """The fields of a record as an array, each still in its quotes."""
-    record = as_column(record)
-    quote_aware = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD), 1)
-    return F.when(record.contains('"'), quote_aware).otherwise(F.split(record, ","))
+    quote_aware = f"regexp_extract_all(concat({record}, ','), {literal(_FIELD)}, 1)"
+    return f"IF(contains({record}, {_QUOTE}), {quote_aware}, split({record}, ','))"
 
 
-def field_value(field: Column) -> Column:
+def field_value(field: str) -> str:
     """The text that a raw field stands for. An empty field is null; a quoted empty field is empty text."""
-    length = F.length(field)
-    is_quoted = field.startswith('"') & field.endswith('"') & (length > 1)
-    inside = F.replace(F.substring(field, 2, length - 2), F.lit('""'), F.lit('"'))
-    return F.when(is_quoted, inside).when(field != "", field)
+    is_quoted = f"startswith({field}, {_QUOTE}) AND endswith({field}, {_QUOTE}) AND length({field}) > 1"
+    inside = f"replace(substring({field}, 2, length({field}) - 2), {_DOUBLED_QUOTE}, {_QUOTE})"
+    return f"CASE WHEN {is_quoted} THEN {inside} WHEN {field} != '' THEN {field} END"
 
 
-def header_names(header: ColumnOrName) -> Column:
+def header_names(header: str) -> str:
     """The column names of a header line, unquoted and without a byte-order mark."""
-    fields = raw_fields(F.regexp_replace(header, f"^{BYTE_ORDER_MARK}", ""))
-    return F.transform(fields, lambda field: F.coalesce(field_value(field), F.lit("")))
+    fields = raw_fields(f"regexp_replace({header}, {literal('^' + BYTE_ORDER_MARK)}, '')")
+    return f"transform({fields}, field -> coalesce({field_value('field')}, ''))"
 
 
-def quote_count(text: ColumnOrName) -> Column:
+def quote_count(text: str) -> str:
     """How many double quotes the text holds. An odd number opens or closes a field that spans lines."""
-    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
+    return f"(octet_length({text}) - octet_length(replace({text}, {_QUOTE})))"

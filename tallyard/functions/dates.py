@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyard.functions.columns import ColumnOrName
+from tallyard.functions.columns import ColumnOrName, literals
 
 # Portuguese names shown in reports: weekdays from Monday, months from January.
 DAY_NAMES = (
@@ -50,9 +50,9 @@ def iso_weekday(day: ColumnOrName) -> Column:
 
 def day_name(weekday: Column) -> Column:
     """The report name of an ISO weekday number."""
-    return F.element_at(F.lit(list(DAY_NAMES)), weekday)
+    return F.element_at(F.expr(f"array({literals(DAY_NAMES)})"), weekday)
 
 
 def month_name(month: Column) -> Column:
     """The report name of a month number."""
-    return F.element_at(F.lit(list(MONTH_NAMES)), month)
+    return F.element_at(F.expr(f"array({literals(MONTH_NAMES)})"), month)

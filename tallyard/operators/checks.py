@@ -8,17 +8,15 @@ import re
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from datetime import date
 from decimal import Decimal
-from functools import reduce
-from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyard.errors import ChecksFailed
 from tallyard.functions.cells import full_match
-from tallyard.functions.columns import as_column, as_rows, sum_or_zero
-from tallyard.functions.money import ONE_CENT, differs
+from tallyard.functions.columns import Constant, as_rows, literal, literals, quoted
+from tallyard.functions.money import ONE_CENT
 from tallyard.operators.joins import MATCHED
 from tallyard.operators.multisets import compare_with_expected, reconcile
 from tallyard.session import map_concurrently, small_table
@@ -30,31 +28,34 @@ _PLAIN_NAME = re.compile(r"(?!unnamed)[a-z0-9_]+")
 
 
 class Finding(NamedTuple):
-    """A named check and the aggregate that counts its violations."""
+    """A named check and the SQL aggregate that counts its violations."""
 
     table_name: str
     column_name: str
     check_name: str
-    violations: Column
+    violations: str
 
 
 class Rule(NamedTuple):
-    """A named condition under which a single row is wrong."""
+    """A named SQL condition under which a single row is wrong."""
 
     column_name: str
     check_name: str
-    broken: Column
+    broken: str
 
 
 def report(rows: DataFrame, findings: Iterable[Finding]) -> DataFrame:
     """Evaluate the findings in one aggregation over ``rows``, and give each a report row."""
-    tables, columns, names, violations = map(list, zip(*findings))
-    return (
-        rows.agg(F.array(*violations).cast("array<bigint>").alias("violations"))
-        .withColumns({"table_name": F.lit(tables), "column_name": F.lit(columns), "check_name": F.lit(names)})
-        .selectExpr("inline(arrays_zip(table_name, column_name, check_name, violations))")
-        .selectExpr("*", "violations = 0 AS passed")
+    lines = (
+        {
+            "table_name": literal(finding.table_name),
+            "column_name": literal(finding.column_name),
+            "check_name": literal(finding.check_name),
+            "violations": f"bigint(coalesce({finding.violations}, 0))",
+        }
+        for finding in findings
     )
+    return rows.selectExpr(as_rows(lines)).selectExpr("*", "violations = 0 AS passed")
 
 
 def enforce(*reports: DataFrame) -> None:
@@ -67,107 +68,111 @@ def enforce(*reports: DataFrame) -> None:
 
 def value_rule(
     column: str,
-    low: Decimal | float | None = None,
-    high: Decimal | float | None = None,
-    allowed: Collection[object] | None = None,
+    low: Constant = None,
+    high: Constant = None,
+    allowed: Collection[Constant] | None = None,
     decimals: int | None = None,
 ) -> Rule:
     """Values lie within the inclusive bounds, are among the allowed ones and have few enough decimals.
 
     A null breaks no value rule.
     """
-    value = as_column(column)
-    faults = [F.lit(False)]
+    value, faults = quoted(column), ["false"]
     if low is not None:
-        faults.append(value < low)
+        faults.append(f"{value} < {literal(low)}")
     if high is not None:
-        faults.append(value > high)
+        faults.append(f"{value} > {literal(high)}")
     if allowed is not None:
-        faults.append(~value.isin(*allowed))
+        faults.append(f"{value} NOT IN ({literals(allowed)})")
     if decimals is not None:
-        faults.append(value != F.round(value, decimals))
-    return Rule(column, "values", reduce(or_, faults))
+        faults.append(f"{value} != round({value}, {decimals})")
+    return Rule(column, "values", " OR ".join(faults))
 
 
 def filled_rule(column: str) -> Rule:
     """The column is never null."""
-    return Rule(column, "filled", as_column(column).isNull())
+    return Rule(column, "filled", f"{quoted(column)} IS NULL")
 
 
-def equation_rule(column: str, expected: Column, tolerance: Decimal = ONE_CENT) -> Rule:
-    """The column equals an expression within the tolerance. A null on either side is a violation."""
-    return Rule(column, "equation", F.coalesce(differs(column, expected, tolerance), F.lit(True)))
+def equation_rule(column: str, expected: str, tolerance: Decimal = ONE_CENT) -> Rule:
+    """The column equals a SQL expression within the tolerance. A null on either side is a violation."""
+    return Rule(column, "equation", f"(abs({quoted(column)} - ({expected})) <= {tolerance}) IS NOT TRUE")
 
 
 def calendar_rule(column: str, first_day: date, last_day: date) -> Rule:
     """The column is filled and falls on a day of the calendar."""
-    return Rule(column, "calendar", F.coalesce(~F.to_date(column).between(first_day, last_day), F.lit(True)))
+    inside = f"to_date({quoted(column)}) BETWEEN {literal(first_day)} AND {literal(last_day)}"
+    return Rule(column, "calendar", f"({inside}) IS NOT TRUE")
 
 
 def format_rule(column: str, pattern: str, nullable: bool = True) -> Rule:
     """The whole text matches the pattern."""
-    return Rule(column, "format", F.coalesce(~full_match(as_column(column), pattern), F.lit(not nullable)))
+    return Rule(column, "format", f"NOT coalesce({full_match(quoted(column), pattern)}, {nullable})")
 
 
 def coverage_rule(indicator: str) -> Rule:
     """The lookup behind a join indicator found a partner."""
-    return Rule(indicator, "coverage", F.col(indicator) != MATCHED)
+    return Rule(indicator, "coverage", f"{quoted(indicator)} != '{MATCHED}'")
 
 
 def check_rows(rows: DataFrame, table: str, rules: Iterable[Rule]) -> DataFrame:
     """Count the rows that break each rule, in one scan."""
-    return report(rows, (Finding(table, rule.column_name, rule.check_name, F.count_if(rule.broken)) for rule in rules))
+    return report(rows, (Finding(table, column, name, f"count_if({broken})") for column, name, broken in rules))
 
 
 def rule_statistics(rows: DataFrame, table: str, rules: Iterable[Rule]) -> DataFrame:
     """Like ``check_rows``, but also says how many values were ``checked`` and how many were null."""
     figures = (
         {
-            "table_name": table,
-            "column_name": rule.column_name,
-            "checked": F.count(rule.column_name),
-            "null_count": F.count_if(F.isnull(rule.column_name)),
-            "violations": F.count_if(rule.broken),
+            "table_name": literal(table),
+            "column_name": literal(rule.column_name),
+            "checked": f"count({quoted(rule.column_name)})",
+            "null_count": f"count_if({quoted(rule.column_name)} IS NULL)",
+            "violations": f"count_if({rule.broken})",
         }
         for rule in rules
     )
-    return rows.select(as_rows(figures)).selectExpr("*", "violations = 0 AS passed")
+    return rows.selectExpr(as_rows(figures)).selectExpr("*", "violations = 0 AS passed")
 
 
 def check_key(rows: DataFrame, table: str, key: str) -> DataFrame:
     """The key is filled and unique. Each null and each row beyond the first of a value is a violation."""
-    return report(rows, [Finding(table, key, "key", F.count("*") - F.count_distinct(key))])
+    return report(rows, [Finding(table, key, "key", f"count(*) - count(DISTINCT {quoted(key)})")])
 
 
 def check_row_count(rows: DataFrame, table: str, expected: int | DataFrame) -> DataFrame:
     """The table has a given number of rows, or as many as another table; this catches a join that fans out."""
-    wanted = expected.agg(F.count("*")).scalar() if isinstance(expected, DataFrame) else F.lit(expected)
-    return report(rows, [Finding(table, WHOLE_TABLE, "row_count", F.abs(F.count("*") - wanted))])
+    if isinstance(expected, DataFrame):
+        balance = rows.selectExpr("1 AS sign").union(expected.selectExpr("-1"))
+        return report(balance, [Finding(table, WHOLE_TABLE, "row_count", "abs(sum(sign))")])
+    return report(rows, [Finding(table, WHOLE_TABLE, "row_count", f"abs(count(*) - {expected})")])
 
 
-def check_total(
-    rows: DataFrame, table: str, column: str, source: DataFrame, source_column: str, tolerance: Decimal = ONE_CENT
+def check_totals(
+    rows: DataFrame, table: str, source: DataFrame, measures: Sequence[str], tolerance: Decimal = ONE_CENT
 ) -> DataFrame:
-    """A measure adds up to the same total as in the table it was derived from."""
-    wanted = source.agg(sum_or_zero(source_column)).scalar()
-    return report(rows, [Finding(table, column, "total", differs(sum_or_zero(column), wanted, tolerance).cast("int"))])
+    """Each measure adds up to the same total as in the table that it was derived from."""
+    balance = rows.select(*measures).union(source.selectExpr(*(f"-{quoted(name)}" for name in measures)))
+    findings = (Finding(table, name, "total", f"int(abs(sum({quoted(name)})) > {tolerance})") for name in measures)
+    return report(balance, findings)
 
 
 def check_unchanged(rows: DataFrame, table: str, source: DataFrame, columns: Sequence[str], amount: str) -> DataFrame:
     """The table kept its source's row count, its sum of ``amount`` and its values of ``columns``."""
     findings = [
-        Finding(table, WHOLE_TABLE, "row_count", F.expr("sum(abs(row_difference))")),
-        Finding(table, amount, "total", F.count_if(F.abs("total_difference") > ONE_CENT)),
-        Finding(table, ",".join(columns), "unchanged", F.expr("sum(only_in_source + only_in_candidate)")),
+        Finding(table, WHOLE_TABLE, "row_count", "sum(abs(row_difference))"),
+        Finding(table, amount, "total", f"count_if(abs(total_difference) > {ONE_CENT})"),
+        Finding(table, ",".join(columns), "unchanged", "sum(only_in_source + only_in_candidate)"),
     ]
     return report(reconcile(source, rows, columns, amount), findings)
 
 
 def check_calendar(rows: DataFrame, table: str, column: str, first_day: date, last_day: date) -> DataFrame:
     """The column holds each day of the range exactly once. Missing days and surplus rows are violations."""
-    present = F.count_distinct(F.when(F.col(column).between(first_day, last_day), F.col(column)))
+    outside = calendar_rule(column, first_day, last_day).broken
+    present = f"count(DISTINCT IF({outside}, NULL, {quoted(column)}))"
     days = (last_day - first_day).days + 1
-    return report(rows, [Finding(table, column, "calendar", (days - present) + (F.count("*") - present))])
+    return report(rows, [Finding(table, column, "calendar", f"({days} - {present}) + (count(*) - {present})")])
 
 
 def check_columns(
@@ -200,7 +205,7 @@ def check_expected(
     tolerances: Mapping[str, Decimal | float] | None = None,
 ) -> DataFrame:
     """The table has exactly the expected keys, and the expected figures within their tolerances."""
-    finding = Finding(table, ",".join(keys), "expected", F.expr("count_if(verdict != 'match')"))
+    finding = Finding(table, ",".join(keys), "expected", "count_if(verdict != 'match')")
     return report(compare_with_expected(rows, expected, keys, tolerances), [finding])
 
 
@@ -227,14 +232,13 @@ def audit_rankings(entries: DataFrame, k: int) -> DataFrame:
 
 def check_ranking(rows: DataFrame, table: str, rank: str, score: str, k: int | None = None) -> DataFrame:
     """One short list is ranked from 1 without gaps, its scores never rise, and it has ``k`` rows if given."""
-    in_rank_order = Window.orderBy(rank)
-    entries = rows.select(
-        (~F.col(rank).eqNullSafe(F.row_number().over(in_rank_order))).alias("misplaced"),
-        (F.col(score) > F.lag(score).over(in_rank_order)).alias("rising"),
+    entries = rows.selectExpr(
+        f"NOT {rank} <=> row_number() OVER (ORDER BY {rank}) AS misplaced",
+        f"{score} > lag({score}) OVER (ORDER BY {rank}) AS rising",
     )
-    wrong_length = F.lit(0) if k is None else F.abs(F.count("*") - k)
+    wrong_length = 0 if k is None else f"abs(count(*) - {k})"
     findings = [
-        Finding(table, rank, "ranks", F.count_if("misplaced") + wrong_length),
-        Finding(table, score, "never_rising", F.count_if("rising")),
+        Finding(table, rank, "ranks", f"count_if(misplaced) + {wrong_length}"),
+        Finding(table, score, "never_rising", "count_if(rising)"),
     ]
     return report(entries, findings)

@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.functions.columns import as_rows, sum_or_zero
+from tallyard.functions.columns import as_rows, literal, literals, sum_or_zero
 from tallyard.operators.forecast import HORIZON, month_after
 from tallyard.session import small_table
 
@@ -55,13 +55,13 @@ class DemandModel:
         shares = _shares(_with_age(series, self.cutoff), keys, self.market_history, [self.memory], 0, baseline, *actuals)
         months = (
             {
-                "month": month_after(self.cutoff, step),
-                "predicted_units": F.col("share_0") * self.market_units(-step),
-                "actual_units": F.col(f"actual_{step}"),
+                "month": literal(month_after(self.cutoff, step)),
+                "predicted_units": f"share_0 * {literal(self.market_units(-step))}",
+                "actual_units": f"actual_{step}",
             }
             for step in steps
         )
-        return shares.select(*keys, as_rows(months), "baseline_units")
+        return shares.selectExpr(*keys, as_rows(months), "baseline_units")
 
 
 def _with_age(series: DataFrame, cutoff: date) -> DataFrame:
@@ -123,9 +123,9 @@ def _shares(
 def _choose_memory(history: DataFrame, keys: Sequence[str], market: Mapping[int, int]) -> float:
     """The memory whose shares, taken before the last training months, split those months' market best."""
     held_out = [float(market.get(age, 0)) for age in range(_HELD_OUT_MONTHS)]
-    overlap = sum_or_zero(F.col("units") * F.get(F.lit(held_out), "age")).alias("overlap")
+    overlap = sum_or_zero(f"units * get(array({literals(held_out)}), age)").alias("overlap")
     shares = _shares(history, keys, market, MEMORY_CHOICES, _HELD_OUT_MONTHS, overlap)
     # The squared error of share × market, less the part that is the same for every memory.
     squares = sum(units**2 for units in held_out)
-    errors = (sum_or_zero(F.expr(f"share_{i} * (share_{i} * {squares}D - 2 * overlap)")) for i in range(len(MEMORY_CHOICES)))
+    errors = (sum_or_zero(f"share_{i} * (share_{i} * {squares}D - 2 * overlap)") for i in range(len(MEMORY_CHOICES)))
     return MEMORY_CHOICES[int(np.argmin(shares.agg(*errors).first()))]

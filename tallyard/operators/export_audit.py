@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from tallyard.errors import ChecksFailed
 from tallyard.functions.cells import DATE_SHAPE, FRACTION_SHAPE, TIMESTAMP_SHAPE
-from tallyard.functions.columns import quoted
+from tallyard.functions.columns import literals, quoted
 from tallyard.operators import checks
 from tallyard.session import run_concurrently
 from tallyard.sources import files
@@ -42,7 +42,7 @@ def text_rules(schema: T.StructType) -> list[checks.Rule]:
     for field in schema:
         column, type_name = quoted(field.name), field.dataType.simpleString()
         if type_name != "string":
-            lost = F.expr(f"{column} IS NOT NULL AND try_cast({column} AS {type_name}) IS NULL")
+            lost = f"{column} IS NOT NULL AND try_cast({column} AS {type_name}) IS NULL"
             rules.append(checks.Rule(field.name, "type", lost))
         if type_name in _SHAPES:
             rules.append(checks.format_rule(field.name, _SHAPES[type_name]))
@@ -81,12 +81,12 @@ def compare_columns(source: DataFrame, copy: DataFrame, key: str) -> DataFrame:
         .groupBy("ordinal")
         .agg(F.count_distinct("value").alias("distinct_count"))
     )
-    return counts.join(distinct_counts, "ordinal", "left").select(
-        F.element_at(F.lit(copy.columns), F.col("ordinal")).alias("column_name"),
+    return counts.join(distinct_counts, "ordinal", "left").selectExpr(
+        f"elt(ordinal, {literals(copy.columns)}) AS column_name",
         "ordinal",
         "row_count",
         "null_count",
-        F.zeroifnull("distinct_count").alias("distinct_count"),
+        "coalesce(distinct_count, 0) AS distinct_count",
         "char_count",
         "changed",
     )

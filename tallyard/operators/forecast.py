@@ -4,10 +4,10 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.functions.columns import as_rows, sum_or_zero
+from tallyard.functions.columns import as_rows, literal, sum_or_zero
 from tallyard.functions.dates import month_start, start_of_day
 from tallyard.functions.money import AMOUNT, rounded_mean
 from tallyard.operators.grain import Statuses, distinct_lines, distinct_orders, variant_catalog
@@ -33,12 +33,12 @@ class MovingAverage:
     round_up: bool = True
     fill_gaps: bool = False
 
-    def next_value(self, history: Sequence[str]) -> Column:
-        """The prediction that follows the columns of ``history``, oldest first."""
+    def next_value(self, history: Sequence[str]) -> str:
+        """SQL for the prediction that follows the columns of ``history``, oldest first."""
         total = " + ".join(history[-self.window :])
         if self.round_up:
-            return F.expr(f"({total} + pmod(-({total}), {self.window})) DIV {self.window}")
-        return F.expr(f"CAST(CAST({total} AS {_FRACTIONAL_UNITS}) / {self.window} AS {_FRACTIONAL_UNITS})")
+            return f"({total} + pmod(-({total}), {self.window})) DIV {self.window}"
+        return f"CAST(CAST({total} AS {_FRACTIONAL_UNITS}) / {self.window} AS {_FRACTIONAL_UNITS})"
 
 
 def month_after(month: date, months: int = 1) -> date:
@@ -95,34 +95,32 @@ def moving_average_forecast(
     A single window gives each month its neighbours. That month is the end of the history for all cutoffs until
     the series' next month, so one pass serves any number of cutoffs. A window holds one row per month at most.
     """
-    in_time = Window.partitionBy(*keys).orderBy("month")
-    offsets = range(1 - method.window, horizon + 1)
-    near = {offset: f"near_{index}" for index, offset in enumerate(offsets)}
-    neighbours = {name: F.lead(F.struct("month", "units"), offset).over(in_time) for offset, name in near.items()}
-    first = F.greatest(F.col("month"), F.lit(cutoff))
-    last = F.least(F.add_months(f"{near[1]}.month", -1), F.lit(last_cutoff or cutoff))
+    near = {offset: f"near_{index}" for index, offset in enumerate(range(1 - method.window, horizon + 1))}
+    in_time = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY month)"
+    first = f"greatest(month, {literal(cutoff)})"
+    last = f"least(add_months({near[1]}.month, -1), {literal(last_cutoff or cutoff)})"
     origins = (
-        series.withColumns(neighbours)
-        .where(first <= last)
-        .withColumn("cutoff", F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))))
+        series.selectExpr("*", *(f"lead(struct(month, units), {offset}) {in_time} AS {near[offset]}" for offset in near))
+        .where(f"{first} <= {last}")
+        .selectExpr("*", f"explode(sequence({first}, {last}, INTERVAL 1 MONTH)) AS cutoff")
     )
 
-    def units_at(months_after_cutoff: int) -> Column:
+    def units_at(months_after_cutoff: int) -> str:
         cases = " ".join(f"WHEN {name}.month THEN {name}.units" for name in near.values())
-        return F.expr(f"CASE add_months(cutoff, {months_after_cutoff}) {cases} ELSE 0 END")
+        return f"CASE add_months(cutoff, {months_after_cutoff}) {cases} ELSE 0 END"
 
-    past = range(1 - method.window, 1)
     history = [f"value_{index}" for index in range(method.window)]
-    known = [units_at(offset) if method.fill_gaps else F.zeroifnull(f"{near[offset]}.units") for offset in past]
-    origins = origins.withColumns(dict(zip(history, known)))
+    past = range(1 - method.window, 1)
+    known = [units_at(offset) if method.fill_gaps else f"coalesce({near[offset]}.units, 0)" for offset in past]
+    origins = origins.selectExpr("*", *(f"{value} AS {name}" for name, value in zip(history, known)))
     steps = []
     for step in range(1, horizon + 1):
         predicted = f"value_{len(history)}"
-        origins = origins.withColumn(predicted, method.next_value(history))
+        origins = origins.selectExpr("*", f"{method.next_value(history)} AS {predicted}")
         history.append(predicted)
-        steps.append({"step": step, "predicted_units": F.col(predicted), "actual_units": units_at(step)})
-    return origins.select(*keys, "cutoff", as_rows(steps)).withColumns(
-        {"month": F.add_months("cutoff", "step"), "absolute_error": F.expr("abs(actual_units - predicted_units)")}
+        steps.append({"step": literal(step), "predicted_units": predicted, "actual_units": units_at(step)})
+    return origins.selectExpr(*keys, "cutoff", as_rows(steps)).selectExpr(
+        "*", "add_months(cutoff, step) AS month", "abs(actual_units - predicted_units) AS absolute_error"
     )
 
 

@@ -98,11 +98,13 @@ class GoldLayer:
             name: with_types(read_export(self.spark, export_path(output_dir, name), rows.columns), rows.schema)
             for name, rows in self.tables.items()
         }
-        paid, paid_reread = (tables["fact_orders"].where(has_status(PAID)) for tables in (self.tables, reread))
+        paid, paid_reread = (
+            tables["fact_orders"].where(has_status(PAID)).selectExpr("1 AS orders", "total", "discount_amount")
+            for tables in (self.tables, reread)
+        )
         checks.enforce(
             KeyCensus(reread, GOLD_KEYS, GOLD_FOREIGN_KEYS).checks(),
-            checks.check_row_count(paid_reread, "paid_orders", paid),
-            *(checks.check_total(paid_reread, "paid_orders", amount, paid, amount) for amount in ("total", "discount_amount")),
+            checks.check_totals(paid_reread, "paid_orders", paid, paid.columns),
         )
         return small_table(self.spark, manifest, MANIFEST_SCHEMA)
 

@@ -1,7 +1,6 @@
 """What the dashboard's tables must satisfy, stated for the finished tables and for their raw sources."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyard.functions.order_rules import HEADER_AMOUNTS
 from tallyard.operators import checks
@@ -69,7 +68,7 @@ EXCHANGE_FOREIGN_KEY = ForeignKey("return_items", "exchange_variant_id", "produc
 
 def order_equation() -> checks.Rule:
     """The total is the subtotal less the discount, within a cent."""
-    return checks.equation_rule("total", F.col("subtotal") - F.col("discount_amount"))
+    return checks.equation_rule("total", "subtotal - discount_amount")
 
 
 def source_report(sources: Tables, period: Period = DASHBOARD_PERIOD) -> DataFrame:
@@ -98,8 +97,8 @@ def order_item_checks(fact_order_items: DataFrame) -> list[DataFrame]:
 
 def customer_metric_checks(metrics: DataFrame, sources: Tables) -> list[DataFrame]:
     """The revenue of all customers together is that of their paid orders."""
-    orders = customer_orders(sources["shop_orders"], "total")
-    return [checks.check_total(metrics, "customer_metrics", "paid_revenue", orders, "total")]
+    orders = customer_orders(sources["shop_orders"], "total").withColumnRenamed("total", "paid_revenue")
+    return [checks.check_totals(metrics, "customer_metrics", orders, ["paid_revenue"])]
 
 
 def loyalty_checks(customers: DataFrame, categories: DataFrame, min_categories: int) -> list[DataFrame]:
@@ -115,7 +114,7 @@ def recommendation_checks(recommendations: DataFrame, k: int) -> list[DataFrame]
     """The ranks run from 1 to k, the scores lie within 0 to 1 and never rise, and no product recommends itself."""
     rules = [
         checks.value_rule("similarity", low=0, high=1),
-        checks.Rule("recommended_product_id", "not_itself", F.expr("recommended_product_id = reference_product_id")),
+        checks.Rule("recommended_product_id", "not_itself", "recommended_product_id = reference_product_id"),
     ]
     return [
         checks.check_ranking(recommendations, "aux_recommendations", "rank", "similarity", k),

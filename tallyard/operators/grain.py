@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.functions.columns import ColumnOrName
+from tallyard.functions.columns import ColumnOrName, literals
 from tallyard.sources.retail import Tables
 
 Statuses = Sequence[str] | None
@@ -22,12 +22,12 @@ PAID = ("paid",)
 
 def has_status(statuses: Statuses) -> Column:
     """The status is exactly one of ``statuses``; ``None`` lets every row pass."""
-    return F.lit(True) if statuses is None else F.col("status").isin(*statuses)
+    return F.expr("true" if statuses is None else f"status IN ({literals(statuses)})")
 
 
 def distinct_orders(orders: DataFrame, *columns: ColumnOrName, statuses: Statuses = PAID) -> DataFrame:
     """One row per order in one of ``statuses``: ``order_id`` and the given columns."""
-    return orders.where(has_status(statuses)).select(F.col("id").alias("order_id"), *columns).distinct()
+    return orders.where(has_status(statuses)).select(F.expr("id AS order_id"), *columns).distinct()
 
 
 def customer_orders(orders: DataFrame, *columns: ColumnOrName, statuses: Statuses = PAID) -> DataFrame:
@@ -37,9 +37,7 @@ def customer_orders(orders: DataFrame, *columns: ColumnOrName, statuses: Statuse
 
 def distinct_lines(order_items: DataFrame, *columns: ColumnOrName) -> DataFrame:
     """One row per order line: ``order_item_id``, ``order_id``, ``product_variant_id`` and the given columns."""
-    return order_items.select(
-        F.col("id").alias("order_item_id"), "order_id", "product_variant_id", *columns
-    ).distinct()
+    return order_items.select(F.expr("id AS order_item_id"), "order_id", "product_variant_id", *columns).distinct()
 
 
 def variant_catalog(tables: Tables, active_only: bool = False) -> DataFrame:

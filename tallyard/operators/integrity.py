@@ -8,10 +8,10 @@ fills a third of a table costs no more than any other.
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.functions.columns import as_rows, quoted
+from tallyard.functions.columns import as_rows, literal, quoted
 from tallyard.operators.checks import Finding, report
 from tallyard.operators.joins import union_all
 from tallyard.sources.retail import Tables
@@ -57,8 +57,8 @@ class KeyCensus:
         cells = ", ".join(f"{self._owner[owner]}, {slot}, bigint({quoted(column)})" for owner, slot, column in columns)
         return rows.selectExpr(f"bigint({row_key}) AS row_key", f"stack({len(columns)}, {cells}) AS (owner, slot, value)")
 
-    def _total(self, table: str, per_value: str) -> Column:
-        return F.expr(f"coalesce(sum({per_value}) FILTER (WHERE owner = {self._owner[table]}), 0)")
+    def _total(self, table: str, per_value: str) -> str:
+        return f"coalesce(sum({per_value}) FILTER (WHERE owner = {self._owner[table]}), 0)"
 
     def checks(self) -> DataFrame:
         """Report rows: each 'key' is filled and unique, and each 'reference' finds its parent row."""
@@ -76,25 +76,25 @@ class KeyCensus:
         """Each non-null value that its parent lacks, with the number of child rows and their lowest key."""
         per_link = as_rows(
             {
-                "parent": self._owner[link.parent],
-                "table_name": link.table,
-                "column_name": link.column,
-                "missing_id": F.col("value"),
-                "row_count": F.col(f"rows_{slot}"),
-                "first_child_id": F.col(f"first_{slot}"),
+                "parent": literal(self._owner[link.parent]),
+                "table_name": literal(link.table),
+                "column_name": literal(link.column),
+                "missing_id": "value",
+                "row_count": f"rows_{slot}",
+                "first_child_id": f"first_{slot}",
             }
             for link, slot in self._slot.items()
         )
         orphans = self._counts.where("value IS NOT NULL AND own_rows = 0")
-        return orphans.select("owner", per_link).where("parent = owner AND row_count > 0").drop("owner", "parent")
+        return orphans.selectExpr("owner", per_link).where("parent = owner AND row_count > 0").drop("owner", "parent")
 
     def fan_out(self) -> DataFrame:
         """What a left join along each foreign key would return, worked out from counts without joining."""
         partners = "IF(value IS NULL, 0, own_rows)"
         per_link = as_rows(
             {
-                "child_table": link.table,
-                "parent_table": link.parent,
+                "child_table": literal(link.table),
+                "parent_table": literal(link.parent),
                 "child_rows": self._total(link.parent, f"rows_{slot}"),
                 "joined_rows": self._total(link.parent, f"rows_{slot} * greatest({partners}, 1)"),
                 "unmatched_rows": self._total(link.parent, f"IF({partners} = 0, rows_{slot}, 0)"),
@@ -102,4 +102,4 @@ class KeyCensus:
             }
             for link, slot in self._slot.items()
         )
-        return self._counts.select(per_link).selectExpr("*", "repeated_parent_keys = 0 AS passed")
+        return self._counts.selectExpr(per_link).selectExpr("*", "repeated_parent_keys = 0 AS passed")

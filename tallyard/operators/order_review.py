@@ -36,7 +36,7 @@ def money_figures() -> profiling.Figures:
 def time_figures() -> profiling.Figures:
     """Aggregates: missing timestamps, and orders updated before they were created."""
     return {
-        "missing_timestamps": profiling.null_cells(HEADER_TIMES),
+        **profiling.null_figures({"missing_timestamps": HEADER_TIMES}),
         "updated_before_created": F.count_if(order_rules.updated_before_created()),
     }
 
@@ -56,7 +56,7 @@ def review_orders(orders: DataFrame) -> OrderReview:
         orders,
         {"row_count": F.count("*")},
         outliers.outlier_figures(fences, "total"),
-        {"null_cells": profiling.null_cells(orders.columns)},
+        profiling.null_figures({"null_cells": orders.columns}),
         profiling.duplicate_figures(repeats),
         money_figures(),
         time_figures(),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyard.functions.cells import full_match, parse, strip
-from tallyard.functions.columns import as_column, as_rows, quoted
+from tallyard.functions.columns import as_rows, literal, quoted
 from tallyard.functions.money import rounded_mean
 from tallyard.operators.joins import union_all
 from tallyard.operators.ordering import with_position
@@ -25,15 +25,13 @@ def summarize(rows: DataFrame, *figures: Figures) -> DataFrame:
     return rows.agg(*(figure.alias(name) for group in figures for name, figure in group.items()))
 
 
-def null_cells(columns: Sequence[str]) -> Column:
-    """Aggregate: the number of nulls in all the given columns together."""
+def _null_cells(columns: Sequence[str]) -> str:
     per_row = " + ".join(f"int({quoted(name)} IS NULL)" for name in columns)
-    return F.expr(f"coalesce(sum({per_row}), 0)")
+    return f"coalesce(sum({per_row}), 0)"
 
 
-def surplus_rows(columns: Sequence[str]) -> Column:
-    """Aggregate: rows beyond the first of each combination of values. Three equal rows count 2; nulls are equal."""
-    return F.expr(f"count(*) - count(DISTINCT struct({', '.join(map(quoted, columns))}))")
+def _surplus_rows(columns: Sequence[str]) -> str:
+    return f"count(*) - count(DISTINCT struct({', '.join(map(quoted, columns))}))"
 
 
 def size_figures(rows: DataFrame, dated_by: str, keep_time: bool = False) -> Figures:
@@ -57,22 +55,27 @@ def amount_figures(column: str) -> Figures:
 
 
 def duplicate_figures(key_sets: Mapping[str, Sequence[str]]) -> Figures:
-    """Aggregates: under each name, the surplus rows by that set of columns."""
-    return {name: surplus_rows(columns) for name, columns in key_sets.items()}
+    """Aggregates: per named set of columns, the rows beyond the first of each value. Nulls equal each other."""
+    return {name: F.expr(_surplus_rows(columns)) for name, columns in key_sets.items()}
+
+
+def null_figures(column_sets: Mapping[str, Sequence[str]]) -> Figures:
+    """Aggregates: per named set of columns, the nulls in all of them together."""
+    return {name: F.expr(_null_cells(columns)) for name, columns in column_sets.items()}
 
 
 def null_profile(rows: DataFrame, only_with_nulls: bool = True) -> DataFrame:
     """Type, null count and null percentage of each column. Empty text and placeholders are values."""
-    profile = (
-        rows.selectExpr("count(*) AS row_count", f"array({', '.join(f'count({quoted(c)})' for c in rows.columns)}) AS filled")
-        .select("row_count", F.posexplode("filled"))
-        .select(
-            F.get(F.lit(rows.columns), "pos").alias("column_name"),
-            F.get(F.lit([data_type for _, data_type in rows.dtypes]), "pos").alias("data_type"),
-            "row_count",
-            F.expr("row_count - col AS null_count"),
-        )
-        .withColumn("null_pct", rounded_mean(F.expr("null_count * 100BD"), "row_count", "decimal(5,2)"))
+    per_column = (
+        {"column_name": literal(name), "data_type": literal(data_type), "null_count": f"count_if({quoted(name)} IS NULL)"}
+        for name, data_type in rows.dtypes
+    )
+    profile = rows.selectExpr("count(*) AS row_count", as_rows(per_column)).selectExpr(
+        "column_name",
+        "data_type",
+        "row_count",
+        "null_count",
+        "CAST(round(try_divide(null_count * 100BD, row_count), 2) AS decimal(5,2)) AS null_pct",
     )
     return profile.where("null_count > 0") if only_with_nulls else profile
 
@@ -105,38 +108,37 @@ def timestamp_text_quality(rows: DataFrame, shapes: Mapping[str, str], not_befor
     Counts the cells that are ``blank``, ``invalid`` (unreadable, blanks included) and ``off_format``, and as
     ``too_early`` the rows in which the column lies before the column ``not_before``.
     """
-    moment = {name: f"_moment_{index}" for index, name in enumerate({*shapes, not_before})}
-    parsed = rows.withColumns({alias: parse(as_column(name), T.TimestampNTZType()) for name, alias in moment.items()})
+    moment = {name: f"_moment_{index}" for index, name in enumerate(dict.fromkeys([*shapes, not_before]))}
+    parsed = rows.selectExpr("*", *(f"{parse(quoted(name), T.TimestampNTZType())} AS {moment[name]}" for name in moment))
 
-    def figures(name: str, shape: str) -> dict[str, object]:
-        filled = strip(as_column(name)) != ""
+    def figures(name: str, shape: str) -> dict[str, str]:
+        filled = f"{strip(quoted(name))} != ''"
         return {
-            "column_name": name,
-            "records": F.count("*"),
-            "blank": F.count("*") - F.count_if(filled),
-            "invalid": F.count("*") - F.count(moment[name]),
-            "off_format": F.count_if(filled & ~full_match(as_column(name), shape)),
-            "too_early": F.expr(f"count_if({moment[name]} < {moment[not_before]})"),
+            "column_name": literal(name),
+            "records": "count(*)",
+            "blank": f"count(*) - count_if({filled})",
+            "invalid": f"count(*) - count({moment[name]})",
+            "off_format": f"count_if(NOT {full_match(quoted(name), shape)} AND {filled})",
+            "too_early": f"count_if({moment[name]} < {moment[not_before]})",
         }
 
-    return parsed.select(as_rows(figures(name, shape) for name, shape in shapes.items()))
+    return parsed.selectExpr(as_rows(figures(name, shape) for name, shape in shapes.items()))
 
 
 def source_summary(tables: Tables, expected_rows: Mapping[str, int], key: str = "id") -> DataFrame:
     """One row per table: its size against the expected one, if any, its repeated keys and its null cells."""
 
     def summary(name: str, rows: DataFrame) -> DataFrame:
-        expected = F.lit(expected_rows.get(name)).cast("bigint")
-        figures = {
-            "table_name": F.lit(name),
-            "row_count": F.count("*"),
-            "expected_rows": expected,
-            "count_matches": expected.isNull() | (F.count("*") == expected),
-            "column_count": F.lit(len(rows.columns)),
-            "key_column": F.lit(key),
-            "repeated_keys": surplus_rows([key]),
-            "null_cells": null_cells(rows.columns),
-        }
-        return summarize(rows, figures)
+        expected = f"bigint({literal(expected_rows.get(name))})"
+        return rows.selectExpr(
+            f"{literal(name)} AS table_name",
+            "count(*) AS row_count",
+            f"{expected} AS expected_rows",
+            f"coalesce(count(*) = {expected}, true) AS count_matches",
+            f"{len(rows.columns)} AS column_count",
+            f"{literal(key)} AS key_column",
+            f"{_surplus_rows([key])} AS repeated_keys",
+            f"{_null_cells(rows.columns)} AS null_cells",
+        )
 
     return union_all(summary(name, rows) for name, rows in tables.items())

@@ -82,7 +82,7 @@ def category_brand_sales(tables: Tables) -> DataFrame:
             F.count_distinct("order_id").alias("order_count"),
             sum_or_zero("quantity").alias("units"),
             sum_or_zero("line_total").alias("line_revenue"),
-            sum_or_zero(F.expr("line_total - quantity * cost_price")).alias("margin"),
+            sum_or_zero("line_total - quantity * cost_price").alias("margin"),
         )
         .join(names(tables["categories"], "category"), "category_id", "left")
         .join(names(tables["brands"], "brand"), "brand_id", "left")

@@ -49,7 +49,7 @@ def screen(
             if_unknown = f"{link.column} is no valid row of {link.parent}"
             reasons.append(F.when(F.isnull(link.column), if_null).when(F.isnull(found), if_unknown))
         for rule in rules.get(name, ()):
-            reasons.append(F.when(rule.broken, f"{rule.column_name} fails the {rule.check_name} check"))
+            reasons.append(F.when(F.expr(rule.broken), f"{rule.column_name} fails the {rule.check_name} check"))
         if not reasons:
             return rows.withColumn(REASON, F.lit(None).cast("string"))
         reason = F.nullif(F.concat_ws("; ", *reasons), F.lit(""))

@@ -7,11 +7,13 @@ one job covers all files, and a file that dwarfs the others is still spread over
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import chain
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.errors import SourceError
+from tallyard.functions.columns import literal, literals
 from tallyard.functions.csv_text import header_names, quote_count
 from tallyard.operators.joins import union_all
 from tallyard.operators.ordering import number_runs, with_position
@@ -44,7 +46,7 @@ class CsvFolder:
     """The files of a lines table whose names end in .csv, in any case."""
 
     def __init__(self, lines: DataFrame):
-        self.lines = lines.where(F.lower("file_name").endswith(CSV_SUFFIX))
+        self.lines = lines.where(f"endswith(lower(file_name), '{CSV_SUFFIX}')")
 
     @classmethod
     def from_lines_table(cls, spark: SparkSession, path: str) -> "CsvFolder":
@@ -99,7 +101,7 @@ class CsvFolder:
     def records(self, *chosen: CsvFile) -> DataFrame:
         """The lines below the header, of the chosen files or else of all."""
         header_ids = {file.name: file.header_line_id for file in chosen or self.files}
-        return self.lines.where(F.col("file_name").isin(*header_ids) & (F.col("line_id") > _of_file(header_ids)))
+        return self.lines.where(f"file_name IN ({literals(header_ids)}) AND line_id > {_of_file(header_ids)}")
 
     def staged(self, *chosen: CsvFile) -> DataFrame:
         """Records with their ``ordinal`` in the file: from 1, without gaps, however the file is split."""
@@ -107,20 +109,19 @@ class CsvFolder:
         records = self.records(*chosen)
         if all(file.last_line_id - file.header_line_id == file.record_count for file in chosen):
             header_id = _of_file({file.name: file.header_line_id for file in chosen})
-            numbered = records.withColumn("ordinal", F.col("line_id") - header_id)
+            numbered = records.withColumn("ordinal", F.expr(f"line_id - {header_id}"))
         else:
             numbered = with_position(records, ["file_name"], ["line_id"], "ordinal")
         return numbered.select("file_name", "ordinal", "line_text")
 
     def _header_lines(self, header_ids: Mapping[str, int]) -> DataFrame:
         # The list of ids reaches the scan, which then skips every row group without a header.
-        is_header = F.col("line_id").isin(*header_ids.values()) & (F.col("line_id") == _of_file(header_ids))
-        return self.lines.where(is_header).select("file_name", header_names("line_text").alias("header"))
+        is_header = f"line_id IN ({literals(header_ids.values())}) AND line_id = {_of_file(header_ids)}"
+        return self.lines.where(is_header).selectExpr("file_name", f"{header_names('line_text')} AS header")
 
 
-def _of_file(values: Mapping[str, int]) -> Column:
-    by_name = F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))
-    return F.try_element_at(by_name, F.col("file_name"))
+def _of_file(values: Mapping[str, int]) -> str:
+    return f"try_element_at(map({literals(chain.from_iterable(values.items()))}), file_name)"
 
 
 def read_lines(spark: SparkSession, paths: Mapping[str, str], multiline: bool = True) -> DataFrame:
@@ -136,23 +137,23 @@ def read_lines(spark: SparkSession, paths: Mapping[str, str], multiline: bool =
     lines = lines.select("file_name", "line_id", "line_text")
     if multiline:
         lines = _join_quoted_lines(lines)
-    text = F.col("line_text")
-    return lines.withColumn("line_text", F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text))
+    without_return = r"IF(endswith(line_text, '\r'), left(line_text, length(line_text) - 1), line_text)"
+    return lines.withColumn("line_text", F.expr(without_return))
 
 
 def _split_lines(spark: SparkSession, name: str, path: str) -> DataFrame:
-    return spark.read.text(files.literal_pattern(path), lineSep="\n", recursiveFileLookup=True).select(
-        F.lit(name).alias("file_name"),
-        F.col("_metadata.file_path").alias("part"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("value").alias("line_text"),
+    return spark.read.text(files.literal_pattern(path), lineSep="\n", recursiveFileLookup=True).selectExpr(
+        f"{literal(name)} AS file_name",
+        "_metadata.file_path AS part",
+        "_metadata.file_block_start AS split_start",
+        "value AS line_text",
     )
 
 
 def _join_quoted_lines(lines: DataFrame) -> DataFrame:
     """Lines with an odd number of quotes open and close a record in turn; everything between belongs to it."""
     key = ["file_name", "line_id"]
-    turning = lines.where((F.col("line_id") > 0) & (quote_count("line_text") % 2 == 1)).select(*key)
+    turning = lines.where(f"line_id > 0 AND {quote_count('line_text')} % 2 = 1").select(*key)
     if turning.isEmpty():
         return lines
     spans = (

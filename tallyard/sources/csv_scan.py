@@ -3,13 +3,12 @@
 from collections.abc import Sequence
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import types as T
 
 from tallyard.errors import SourceError
 from tallyard.functions.cells import parse, strip
-from tallyard.functions.columns import as_column
+from tallyard.functions.columns import literal, literals, quoted
 from tallyard.functions.csv_text import BYTE_ORDER_MARK
 
 
@@ -49,16 +48,14 @@ def scan_csv(
     header = {name.removeprefix(BYTE_ORDER_MARK): name for name in cells.columns}
     if missing := [field.name for field in fields if field.name not in header]:
         raise SourceError(f"the header of {path} lacks {', '.join(missing)}")
-    return cells.select(
-        *(_read_cell(as_column(header[field.name]), field, null_tokens, strict).alias(field.name) for field in fields)
-    )
+    return cells.selectExpr(*(_read_cell(quoted(header[field.name]), field, null_tokens, strict) for field in fields))
 
 
-def _read_cell(text: Column, field: T.StructField, null_tokens: Sequence[str], strict: bool) -> Column:
+def _read_cell(text: str, field: T.StructField, null_tokens: Sequence[str], strict: bool) -> str:
     if null_tokens:
-        text = F.when(~text.isin(*null_tokens), text)
+        text = f"IF({text} IN ({literals(null_tokens)}), NULL, {text})"
     value = parse(text, field.dataType)
-    if not strict or isinstance(field.dataType, T.StringType):
-        return value
-    complaint = F.concat(F.lit(f"{field.name} is not a valid {field.dataType.simpleString()}: "), text)
-    return F.coalesce(value, F.when(strip(text) != "", F.raise_error(complaint)))
+    if strict and not isinstance(field.dataType, T.StringType):
+        complaint = literal(f"{field.name} is not a valid {field.dataType.simpleString()}: ")
+        value = f"coalesce({value}, IF({strip(text)} != '', raise_error({complaint} || {text}), NULL))"
+    return f"{value} AS {quoted(field.name)}"

@@ -46,11 +46,12 @@ def daily_sales(orders: DataFrame, folder: str) -> StreamJob:
     """Keep orders and sales per day and channel. A late order corrects the day on which it was placed."""
 
     def figures(batch: DataFrame) -> DataFrame:
-        return batch.groupBy(F.to_date("placed_at").alias("sales_date"), "channel").agg(
+        flagged = batch.withColumn("is_paid", has_status(PAID))
+        return flagged.groupBy(F.to_date("placed_at").alias("sales_date"), "channel").agg(
             F.count("*").alias("order_count"),
             sum_or_zero("total").alias("sales_total"),
-            F.count_if(has_status(PAID)).alias("paid_orders"),
-            sum_or_zero(F.when(has_status(PAID), F.col("total"))).alias("paid_revenue"),
+            F.count_if("is_paid").alias("paid_orders"),
+            sum_or_zero("IF(is_paid, total, NULL)").alias("paid_revenue"),
         )
 
     dated = orders.where("placed_at IS NOT NULL AND channel IS NOT NULL")

@@ -1,11 +1,14 @@
 """Helpers for comparing results with DuckDB and for building small inputs."""
 
+import io
 import math
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tallyard.session import small_table
 from tallyard.sources.retail import SCHEMAS
@@ -57,3 +60,16 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
 def shop(spark: SparkSession, **tables: Sequence[Mapping[str, object]]) -> dict[str, DataFrame]:
     """Source tables from rows that name only the columns that matter. Tables that are not given are empty."""
     return {name: small_table(spark, tables.get(name, []), schema) for name, schema in SCHEMAS.items()}
+
+
+def table(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
+    """A DataFrame from tuples."""
+    row_type = StructType.fromDDL(schema)
+    return small_table(spark, [dict(zip(row_type.names, row)) for row in rows], row_type)
+
+
+def physical_plan(result: DataFrame) -> str:
+    """The physical plan as text; after an action it is the plan that actually ran."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
