@@ -19,6 +19,9 @@ from tallyard.session import small_table
 # A task that commits and is then lost with its executor runs again and leaves its rows twice.
 STAGING_ATTEMPTS = 3
 
+# The standard SQLSTATE classes "data exception" and "integrity constraint violation".
+_REJECTION_STATES = ("22", "23")
+
 
 def _identifier(name: str) -> str:
     return '"' + name.replace('"', '""') + '"'
@@ -32,6 +35,20 @@ def _first_row(statement, query: str) -> list[int]:
     return row
 
 
+@contextmanager
+def _rejections_as_refusals() -> Iterator[None]:
+    """Report values that the database will not take as ``WriteRefused``. Other errors pass unchanged."""
+    try:
+        yield
+    except Py4JJavaError as error:
+        cause = error.java_exception
+        while cause is not None:
+            if "getSQLState" in dir(cause) and (cause.getSQLState() or "").startswith(_REJECTION_STATES):
+                raise WriteRefused(f"the database rejected the rows: {cause.getMessage()}") from error
+            cause = cause.getCause()
+        raise
+
+
 @dataclass(frozen=True)
 class Database:
     """A database with double-quoted identifiers and ``LOCK TABLE``, such as PostgreSQL or Derby."""
@@ -103,7 +120,9 @@ class DatabaseTable:
         return self._reader().load().schema if self.exists() else None
 
     def count(self) -> int:
-        """The number of rows, counted by the database."""
+        """The number of rows, counted by the database; 0 if the table does not exist."""
+        if not self.exists():
+            return 0
         with self._database.transaction() as statement:
             return self._count(statement)
 
@@ -121,7 +140,7 @@ class DatabaseTable:
     def append(self, rows: DataFrame, rows_before: int, expected_rows: int) -> int:
         """Add exactly ``expected_rows`` rows in one transaction, if the table still has ``rows_before``."""
         for _ in range(STAGING_ATTEMPTS):
-            with self._staged(rows) as staging:
+            with _rejections_as_refusals(), self._staged(rows) as staging:
                 written = staging.count()
                 if written == expected_rows:
                     self._move_rows(staging, rows_before)
@@ -142,14 +161,11 @@ class DatabaseTable:
                 statement.execute(f"DROP TABLE {staging._sql_name}")
 
     def _move_rows(self, staging: "DatabaseTable", rows_before: int) -> None:
-        try:
-            with self._database.transaction() as statement:
-                statement.execute(f"LOCK TABLE {self._sql_name} IN EXCLUSIVE MODE")
-                if self._count(statement) != rows_before:
-                    raise WriteRefused(f"{self._name} changed during the load")
-                statement.execute(f"INSERT INTO {self._sql_name} SELECT * FROM {staging._sql_name}")
-        except Py4JJavaError as error:
-            raise WriteRefused(f"the database rejected the rows: {error.java_exception.getMessage()}") from error
+        with self._database.transaction() as statement:
+            statement.execute(f"LOCK TABLE {self._sql_name} IN EXCLUSIVE MODE")
+            if self._count(statement) != rows_before:
+                raise WriteRefused(f"{self._name} changed during the load")
+            statement.execute(f"INSERT INTO {self._sql_name} SELECT * FROM {staging._sql_name}")
 
     def _count(self, statement) -> int:
         return _first_row(statement, f"SELECT COUNT(*) FROM {self._sql_name}")[0]

@@ -7,11 +7,12 @@ and return tables rows with one ``id`` are copies of each other. Any other value
 from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tallyard.errors import SourceError
 from tallyard.sources import files
 from tallyard.sources.csv_scan import scan_csv
-from tallyard.sources.stored_table import BATCH_COLUMN
+from tallyard.sources.stored_table import StoredTable
 
 Tables = Mapping[str, DataFrame]
 
@@ -85,7 +86,15 @@ class RetailTables(Tables):
     def _open(self, name: str, schema: str) -> DataFrame:
         for stem in (name, ALIASES.get(name, name)):
             if files.exists(self._spark, path := parquet_path(self._data_dir, stem)):
-                return self._spark.read.schema(schema).parquet(path).drop(BATCH_COLUMN)
+                return self._read_parquet(path, schema)
             if files.exists(self._spark, path := f"{self._data_dir}/{stem}.csv"):
                 return scan_csv(self._spark, path, schema, multiline=True, strict=True)
         raise SourceError(f"{self._data_dir} holds neither {name}.parquet nor {name}.csv")
+
+    def _read_parquet(self, path: str, schema: str) -> DataFrame:
+        loaded = StoredTable(self._spark, path)
+        if loaded.schema() is None:
+            return self._spark.read.schema(schema).parquet(path)
+        # A table that was loaded from CSV has inferred types, which may be narrower than the declared ones.
+        rows = loaded.read()
+        return rows.select(*(rows[field.name].cast(field.dataType) for field in StructType.fromDDL(schema)))

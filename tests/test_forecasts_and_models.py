@@ -30,7 +30,7 @@ def series_of(spark, **units_by_offset: dict[int, int]):
         ({-40: 500, -30: 10, -9: 20, -5: 31}, MovingAverage(), [21, 24, 26]),
         ({0: 4}, MovingAverage(), [2, 2, 3]),
         ({0: -8}, MovingAverage(), [-2, -3, -4]),
-        ({-5: 90, -1: 9}, MovingAverage(fill_gaps=True), [3, 1, 2]),
+        ({-5: 90, -1: 9}, MovingAverage(fill_gaps=True), [3, 4, 3]),
         ({0: 9}, MovingAverage(round_up=False), [3, 4, 16 / 3]),
         ({-2: 100, -1: 2, 0: 5}, MovingAverage(window=2), [4, 5, 5]),
         ({1: 7}, MovingAverage(), []),

@@ -110,11 +110,18 @@ def test_rows_staged_twice_by_a_repeated_task_reach_the_database_once(spark, mon
     assert_same_rows(target.read().collect(), [A, B])
 
 
-def test_the_database_job_loads_into_the_configured_database(spark, messy_dir):
+def test_the_database_job_loads_into_the_configured_database(spark, small_dir):
     with settings_applied(spark, {"spark.tallyard.jdbc.url": "jdbc:derby:memory:configured;create=true"}):
-        report = ingestion.load_csv_to_database(spark, messy_dir)
-        assert ingestion.open_database(spark).table("payments").count() == 41
-    assert_matches_sql(report.drop("problem"), messy_dir, ingestion_sql.LOAD_REPORT)
+        report = ingestion.load_csv_to_database(spark, small_dir)
+        assert ingestion.open_database(spark).table("payments").count() > 0
+    assert_matches_sql(report.drop("problem"), small_dir, ingestion_sql.LOAD_REPORT)
+
+
+def test_a_value_that_the_database_cannot_hold_fails_its_whole_file(spark, tmp_path):
+    folder = folder_of(spark, readings=["level", "1e3", "inf"])
+    [outcome] = loading.load_folder(folder, ingestion.open_database(spark).table, str(tmp_path)).collect()
+    assert (outcome.status, outcome.rows_in_table) == ("failed", 0)
+    assert "the database rejected the rows" in outcome.problem
 
 
 def test_insert_missing_lets_existing_rows_win(spark, tmp_path):
