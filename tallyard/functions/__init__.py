@@ -1 +1 @@
-"""Column expressions. All of them are built from Spark's own functions and run inside the JVM."""
+"""Expressions and small helpers that work on single columns, or on the rows inside one task."""

@@ -1,0 +1,95 @@
+"""The two steps that run as NumPy on the Arrow batches of a task. Spark partitions, shuffles and merges around them.
+
+The module travels with the tasks, so executors need NumPy and PyArrow but not this package.
+"""
+
+import sys
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def add_up_tiles(batches: Iterable[pa.RecordBatch], best: int | None) -> Iterator[pa.RecordBatch]:
+    """Count how often each other product occurs in the tiles sent to a product, from rows sorted by product and lane.
+
+    The rows of one lane are always counted together, even where they straddle two batches.
+    """
+    unfinished = []
+    for batch in batches:
+        rows = pa.concat_batches([*unfinished, batch])
+        product, lane = rows["product_id"].to_numpy(), rows["lane"].to_numpy()
+        last = int(np.argmax((product == product[-1]) & (lane == lane[-1])))
+        if last:
+            yield _count_partners(rows.slice(0, last), best)
+        unfinished = [rows.slice(last)]
+    for rows in unfinished:
+        yield _count_partners(rows, best)
+
+
+def _count_partners(rows: pa.RecordBatch, best: int | None) -> pa.RecordBatch:
+    _, first_row, product = np.unique(rows["product_id"].to_numpy(), return_index=True, return_inverse=True)
+    others = rows["other_product_id"].flatten().dictionary_encode()
+    codes = others.indices.to_numpy()
+    owners = np.repeat(first_row[product] << 32, rows["other_product_id"].value_lengths().to_numpy())
+    cells, baskets = np.unique(owners | codes, return_counts=True)
+    row, code = cells >> 32, cells & 0xFFFFFFFF
+
+    def of_other(column: str) -> np.ndarray:
+        by_code = np.empty(len(others.dictionary), np.int64)
+        by_code[codes] = rows[column].flatten().to_numpy()
+        return by_code[code]
+
+    hubs = np.zeros(len(cells), np.int8)
+    if "hubs" in rows.column_names:
+        hubs = np.bitwise_count(rows["hubs"].to_numpy()[row] & of_other("other_hubs")).view(np.int8)
+    other, other_buyers = others.dictionary.to_numpy()[code], of_other("other_buyers")
+    kept = slice(None) if best is None else _strongest(row, (baskets + hubs) ** 2 / other_buyers, other, best)
+    return pa.record_batch(
+        {
+            "product_id": rows["product_id"].to_numpy()[row[kept]],
+            "buyers": rows["buyers"].to_numpy()[row[kept]],
+            "other_product_id": other[kept],
+            "other_buyers": other_buyers[kept],
+            "shared_baskets": baskets[kept],
+            "shared_hubs": hubs[kept],
+        }
+    )
+
+
+def _strongest(row: np.ndarray, strength: np.ndarray, tie_break: np.ndarray, best: int) -> np.ndarray:
+    """The positions of the ``best`` strongest cells of each row; ``row`` is sorted."""
+    row_start = np.maximum.accumulate(np.where(np.diff(row, prepend=-1), np.arange(len(row)), 0))
+    # A fast sort on rounded strengths finds each row's cut-off, and only what reaches it is ordered exactly.
+    rough = (row << 32) - strength.astype(np.float32).view(np.int32)
+    close = np.flatnonzero(rough <= np.sort(rough)[np.minimum(row_start + best, len(row)) - 1])
+    close = close[np.lexsort((tie_break[close], -strength[close], row[close]))]
+    return close[np.arange(len(close)) - np.searchsorted(row[close], row[close]) < best]
+
+
+def local_leaders(batches: Iterable[pa.RecordBatch], max_edges: int) -> Iterator[pa.RecordBatch]:
+    """Give each node the node of lowest priority that it is connected to within a stretch of ``max_edges`` edges."""
+    stretch = []
+    for batch in batches:
+        stretch.append(batch)
+        if sum(map(len, stretch)) >= max_edges:
+            yield _leaders(pa.concat_batches(stretch))
+            stretch = []
+    if stretch:
+        yield _leaders(pa.concat_batches(stretch))
+
+
+def _leaders(edges: pa.RecordBatch) -> pa.RecordBatch:
+    nodes, first, ends = np.unique(np.r_[edges["source"], edges["target"]], return_index=True, return_inverse=True)
+    priority = np.r_[edges["source_priority"], edges["target_priority"]][first]
+    order = np.argsort(priority, kind="stable")
+    nodes, priority, ends = nodes[order], priority[order], np.argsort(order)[ends].reshape(2, -1)
+    leader = np.arange(len(nodes))
+    while (leader[ends[0]] != leader[ends[1]]).any():
+        np.minimum.at(leader, leader[ends].max(axis=0), leader[ends].min(axis=0))
+        while (leader[leader] != leader).any():
+            leader = leader[leader]
+    return pa.record_batch({"node": nodes, "leader": nodes[leader], "priority": priority[leader]})

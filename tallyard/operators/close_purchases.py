@@ -1,0 +1,57 @@
+"""Product similarity that counts a customer only if they bought both products at about the same time.
+
+Time is cut into blocks of ``max_days`` + 1 days. Two purchases in one block are then always close, and any other
+close pair lies in adjacent blocks, so a purchase is never compared with the rest of a customer's history.
+However often a product was bought in a block it enters once, with its first and its last day. Busy blocks are
+cut into tiles, and each combination of two tiles is a piece of work that any task can take.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyard.operators.cooccurrence import PAIR_COLUMNS, with_tiles
+from tallyard.operators.joins import join_summary
+from tallyard.operators.purchases import PAIR, buyer_counts
+from tallyard.operators.similarity import cosine
+from tallyard.session import shuffle_partitions
+from tallyard.sources.scratch import materialize
+
+
+def _block_tiles(purchase_days: DataFrame, block_days: int) -> DataFrame:
+    blocks = materialize(
+        purchase_days.groupBy(*PAIR, F.expr(f"floor(unix_date(day) / {block_days}) AS block")).agg(
+            F.expr("min(day) AS first_day"), F.expr("max(day) AS last_day")
+        ),
+        "blocks",
+    )
+    busiest = blocks.groupBy("customer_id", "block").count().groupBy("customer_id").agg(F.expr("max(count) AS count"))
+    products = buyer_counts(blocks.select(*PAIR).distinct())
+    return (
+        join_summary(with_tiles(blocks, busiest, ["customer_id"]), products, "product_id")
+        .groupBy("customer_id", "block", "tile", "tiles")
+        .agg(F.expr("collect_list(struct(product_id, buyers, first_day, last_day)) AS items"))
+    )
+
+
+def time_window_similarity(purchase_days: DataFrame, max_days: int = 30) -> DataFrame:
+    """For each two products, lower id first: the ``close_buyers`` who bought both at most ``max_days`` apart."""
+    tiles = materialize(_block_tiles(purchase_days, max_days + 1), "tiles")
+    tiles = tiles.selectExpr("*", "explode(sequence(0, tiles - 1)) AS partner")
+    cell, tasks = ["customer_id", "block", "tile", "partner"], shuffle_partitions(tiles.sparkSession)
+    earlier = tiles.selectExpr("*", "explode(array(0, 1)) AS gap").withColumn("block", F.expr("block + gap"))
+    later = tiles.selectExpr("customer_id", "block", "partner AS tile", "tile AS partner", "items AS later_items")
+    a, b = "a.product_id, a.buyers", "b.product_id, b.buyers"
+    # The tiles are small and their output is large, so tasks must not be merged by the size of their input.
+    return (
+        earlier.repartition(tasks, *cell)
+        .join(later.repartition(tasks, *cell).hint("merge"), cell)
+        .selectExpr("customer_id", "gap", "later_items", "explode(items) AS a")
+        .selectExpr("customer_id", "gap", "a", "explode(later_items) AS b")
+        .where(f"IF(gap = 0, a.product_id < b.product_id, datediff(b.first_day, a.last_day) <= {max_days})")
+        .where("a.product_id != b.product_id")
+        .selectExpr("customer_id", f"IF(a.product_id < b.product_id, array({a}, {b}), array({b}, {a})) AS pair")
+        .selectExpr("customer_id", *(f"pair[{index}] AS {name}" for index, name in enumerate(PAIR_COLUMNS)))
+        .groupBy(*PAIR_COLUMNS)
+        .agg(F.expr("count(DISTINCT customer_id) AS close_buyers"))
+        .select("product_id", "other_product_id", "close_buyers", cosine(shared="close_buyers"))
+    )

@@ -1,44 +1,97 @@
-"""The tiled sparse matrix product behind every product-to-product measure.
+"""Counting the baskets that products share, without turning any basket into pairs of rows.
 
-Counting the buyers that two products share is multiplying the purchase matrix with its transpose. A self-join
-on the customer would do that by giving a customer's whole basket, squared, to one task. Here a basket is cut
-into tiles of bounded size, and each combination of two tiles is a separate piece of work that any task can take.
+The counts are the purchase matrix times its transpose, and they are computed one row of that product at a time
+(Gustavson, 1978). A basket is packed into tiles, which are arrays of bounded length. Each product is sent the
+tiles of the baskets it lies in, and adding them up gives its whole row inside one task, where the row can be cut
+to its best entries at once. A product in very many baskets is dealt out to several lanes whose counts are summed.
+So neither a huge basket nor a best seller gives any task more than a bounded amount of work.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyard.functions.sparse_rows import add_up_tiles
 from tallyard.operators.joins import join_summary
 from tallyard.session import shuffle_partitions
+from tallyard.sources.scratch import materialize
 
 TILE_SIZE = 512
+TILES_PER_LANE = 16_384
 
+PAIR_COLUMNS = ["product_id", "buyers", "other_product_id", "other_buyers"]
 
-def cooccurrences(entries: DataFrame, basket: Sequence[str], tile_size: int = TILE_SIZE) -> DataFrame:
-    """The terms of the product's upper triangle, to be summed by the caller before they are shuffled.
+_COUNTS_SCHEMA = ", ".join(f"{name} bigint" for name in PAIR_COLUMNS) + ", shared_baskets bigint, shared_hubs tinyint"
 
-    ``entries`` has one row per basket and ``product_id``. The result has the ``basket`` columns and the structs
-    ``one`` and ``other``, each with all remaining columns, where ``one`` has the lower product id. Carrying those
-    columns along spares the caller a join of the much larger result with per-product figures.
+
+def with_tiles(entries: DataFrame, sizes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add the number of ``tiles`` that the ``count`` in ``sizes`` calls for, and the ``tile`` of each product."""
+    wide = sizes.where(f"count > {TILE_SIZE}").selectExpr(*key, f"int(ceil(count / {TILE_SIZE})) AS needed")
+    return join_summary(entries, wide, key, "left").selectExpr(
+        *entries.columns, "coalesce(needed, 1) AS tiles", "coalesce(pmod(hash(product_id), needed), 0) AS tile"
+    )
+
+
+def shared_buyers(
+    entries: DataFrame, figures: Mapping[str, str] | None = None, best: int | None = None, seekers: str = "true"
+) -> DataFrame:
+    """``PAIR_COLUMNS`` and ``shared_buyers`` for the products that share a basket, each with itself included.
+
+    ``entries`` is a stored table of distinct pairs of ``basket`` and ``product_id``. ``figures`` are SQL aggregates
+    over a product's entries, including any whose basket is null. ``buyers`` is their number unless given. ``hubs``
+    is a bit mask of further baskets, which count as shared wherever both products have the bit.
+
+    Only the products whose figures meet the SQL condition ``seekers`` get rows. With ``best``, a product's rows
+    are sure to include only that many of its partners: those of highest cosine, ties to the lower id.
     """
-    item = F.struct(*(name for name in entries.columns if name not in basket))
-    wide = entries.groupBy(*basket).agg(F.ceil(F.count("*") / tile_size).cast("int").alias("tiles")).where("tiles > 1")
+    figures = {"buyers": "count(*)", **(figures or {})}
+    carried = ["product_id", *(name for name in ("buyers", "hubs") if name in figures)]
+    deliveries = _deliveries(_packed(entries, figures), carried).where(seekers)
+
+    def add_up(rows: DataFrame, keep: int | None) -> DataFrame:
+        return (
+            rows.select("lane", *carried, *(f"other_{name}" for name in carried))
+            .repartition(shuffle_partitions(entries.sparkSession), "product_id", "lane")
+            .sortWithinPartitions("product_id", "lane")
+            .mapInArrow(partial(add_up_tiles, best=keep), _COUNTS_SCHEMA)
+        )
+
+    whole_rows = add_up(deliveries.where("lanes = 1"), best)
+    split_rows = add_up(deliveries.where("lanes > 1"), None).groupBy(*PAIR_COLUMNS, "shared_hubs")
+    counts = whole_rows.unionByName(split_rows.agg(F.expr("sum(shared_baskets) AS shared_baskets")))
+    return counts.selectExpr(*PAIR_COLUMNS, "shared_baskets + shared_hubs AS shared_buyers")
+
+
+def _packed(entries: DataFrame, figures: Mapping[str, str]) -> DataFrame:
+    """One stored row per tile, whose ``items`` are its products with their figures and numbers of lanes."""
+    sizes = entries.where("basket IS NOT NULL").groupBy("basket").count()
+    entries = with_tiles(entries, sizes, ["basket"])
+    products = entries.groupBy("product_id").agg(
+        F.expr(f"ceil(sum(tiles) / {TILES_PER_LANE}) AS lanes"),
+        *(F.expr(f"{aggregate} AS {name}") for name, aggregate in figures.items()),
+    )
+    placed = entries.where("basket IS NOT NULL").select("basket", "tile", "tiles", "product_id")
     tiles = (
-        join_summary(entries, wide, basket, "left")
-        .fillna(1, ["tiles"])
-        .groupBy(*basket, "tiles", F.expr("pmod(hash(product_id), tiles) AS tile"))
-        .agg(F.collect_list(item).alias("items"))
-        .withColumn("partner", F.expr("explode(sequence(0, tiles - 1))"))
+        join_summary(placed, products, "product_id")
+        .repartition(shuffle_partitions(entries.sparkSession), "basket", "tile")
+        .groupBy("basket", "tile", "tiles")
+        .agg(F.expr(f"collect_list(struct({', '.join(products.columns)})) AS items"))
+    )
+    return materialize(tiles, "tiles")
+
+
+def _deliveries(tiles: DataFrame, carried: Sequence[str]) -> DataFrame:
+    """One row per product and tile of its baskets. Only a basket of several tiles needs a join for that."""
+    contents = [f"items.{name} AS other_{name}" for name in carried]
+    single, several = tiles.where("tiles = 1"), tiles.where("tiles > 1")
+    exchanged = several.selectExpr("basket", "explode(sequence(0, tiles - 1)) AS tile", "items").join(
+        several.selectExpr("basket", "tile", *contents), ["basket", "tile"]
     )
-    # The tiles are small but their output is large, so the tasks must not be merged by input size.
-    cell, tasks = [*basket, "row", "column"], shuffle_partitions(entries.sparkSession)
-    rows = tiles.selectExpr(*basket, "tile AS row", "partner AS column", "items AS ones").repartition(tasks, *cell)
-    columns = tiles.selectExpr(*basket, "partner AS row", "tile AS column", "items AS others").repartition(tasks, *cell)
     return (
-        rows.join(columns.hint("merge"), cell)
-        .select(*basket, "others", F.explode("ones").alias("one"))
-        .select(*basket, "one", F.explode("others").alias("other"))
-        .where("one.product_id < other.product_id")
+        single.selectExpr("basket", "tile", "items", *contents)
+        .unionByName(exchanged)
+        .selectExpr("* EXCEPT (items)", "inline(items)")
+        .selectExpr("*", "pmod(hash(basket, tile), lanes) AS lane")
     )

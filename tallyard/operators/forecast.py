@@ -55,12 +55,13 @@ def demand_lines(
     active_only: bool = True,
 ) -> DataFrame:
     """The order lines that count as demand and were placed before a day, of all products or of one name."""
-    catalog = variant_catalog(tables, active_only)
+    lines, catalog = tables["order_items"], variant_catalog(tables, active_only)
     if product_name is not None:
-        catalog = catalog.where(F.col("product_name") == product_name)
+        catalog = catalog.where(f"product_name = {literal(product_name)}")
+        lines = lines.join(catalog, "product_variant_id", "left_semi")
     orders = tables["shop_orders"].where(F.col("placed_at") < start_of_day(before))
     return (
-        distinct_lines(tables["order_items"], "quantity")
+        distinct_lines(lines, "quantity")
         .join(catalog, "product_variant_id")
         .join(distinct_orders(orders, "status", "placed_at", statuses=statuses), "order_id")
         .select("order_item_id", "order_id", "status", "placed_at", "product_variant_id", "product_id", "product_name", "quantity")

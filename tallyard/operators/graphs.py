@@ -1,11 +1,18 @@
 """Graph algorithms on edge tables: ancestors in a hierarchy, connected components and a restarting walk."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyard.functions.columns import literal
+from tallyard.functions.sparse_rows import local_leaders
 from tallyard.operators.joins import join_summary
 from tallyard.sources.scratch import materialize
 
+EDGES_AT_HAND = 1_000_000
+STEPS_BETWEEN_SAVES = 2
+
 _ANCESTORS = """
     WITH RECURSIVE climb (node, ancestor, parent, path) MAX RECURSION LEVEL 2147483647 AS (
         SELECT node, node, parent, array(node) FROM {links}
@@ -26,60 +33,61 @@ def ancestors(links: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For undirected edges ``(source, target)``: each linked ``node`` with a label of its ``component``.
+    """For a stored table of undirected edges ``(source, target)``: each ``node`` with its ``component``.
 
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the neighbour, or itself,
-    with the lowest hash, and the shrunken graph is treated again. The number of passes grows with the logarithm
-    of the component size, not with the length of its chains, and no task ever holds a whole component.
+    Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the node of lowest hash that
+    it can see, and the shrunken graph is treated again. A node sees its neighbours, and whatever else it is
+    connected to by the bounded stretch of edges that a task has at hand. The number of passes grows at most with
+    the logarithm of a component's size, and not with the length of its chains.
     """
-    both_ways = edges.selectExpr("stack(2, source, target, target, source) AS (source, target)")
-    graph = materialize(both_ways.distinct(), "graph")
-    merges = []
+    graph, merges = edges.select("source", "target"), []
     while not merges or not graph.isEmpty():
-        seed = len(merges)
-        merge = (
-            graph.selectExpr("source AS node", "explode(array(source, target)) AS choice")
+        priorities = (f"xxhash64({len(merges)}, {end}) AS {end}_priority" for end in graph.columns)
+        merge = materialize(
+            graph.selectExpr("*", *priorities)
+            .mapInArrow(partial(local_leaders, max_edges=EDGES_AT_HAND), "node bigint, leader bigint, priority bigint")
             .groupBy("node")
-            .agg(F.expr(f"min_by(choice, xxhash64({seed}, choice)) AS component"))
+            .agg(F.expr("min_by(leader, priority) AS component")),
+            "merges",
         )
         merges.append(merge)
         for end in ("source", "target"):
-            graph = join_summary(graph, merge.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("component", end)
+            graph = graph.join(merge.toDF(end, f"new_{end}"), end)
+        graph = graph.selectExpr("least(new_source, new_target) AS source", "greatest(new_source, new_target) AS target")
         graph = materialize(graph.where("source != target").distinct(), "graph")
 
     labels = merges.pop()
     for merge in reversed(merges):
         later = labels.toDF("component", "merged_into")
-        labels = join_summary(merge, later, "component", "left").selectExpr(
-            "node", "coalesce(merged_into, component) AS component"
-        )
+        labels = merge.join(later, "component", "left").selectExpr("node", "coalesce(merged_into, component) AS component")
     return labels
 
 
-def restarting_walk(edges: DataFrame, side: str, via: str, start: int, steps: int, restart: float) -> DataFrame:
+def restarting_walk(edges: DataFrame, side: str, via: str, start: int | None, steps: int, restart: float) -> DataFrame:
     """The ``score`` of each ``side`` node after a walk from ``start`` on a bipartite graph with distinct edges.
 
     In each step the weight of a node is split equally among its ``via`` nodes and theirs among their ``side``
     nodes; then the share ``restart`` returns to the start. Nothing is pruned, so the scores sum to 1. There
     are no rows if the start has no edge.
 
-    The edges are stored once with both splitting factors. Every step joins that same table, so Spark reuses
-    its shuffle, and sums weights within each task before it sends them on.
+    The edges are stored once with both splitting factors, and tasks sum their weights before they send them on.
+    The weights are saved every few steps, which keeps the plan small and limits what a lost executor costs.
     """
-    for node in (side, via):
-        edges = join_summary(edges, edges.groupBy(node).agg((1 / F.count("*")).alias(f"share_of_{node}")), node)
-    edges = materialize(edges, "edges")
-    origin = edges.where(F.col(side) == F.lit(start)).select(side).distinct()
+    shares = {node: edges.groupBy(node).agg(F.expr(f"1 / count(*) AS share_of_{node}")) for node in (side, via)}
+    edges = materialize(join_summary(join_summary(edges, shares[side], side), shares[via], via), "edges")
+    has_edges = not edges.where(f"{side} = {literal(start)}").isEmpty()
+    origin = edges.sparkSession.range(int(has_edges), numPartitions=1).selectExpr(f"bigint({literal(start)}) AS {side}")
 
-    def pass_on(weights: DataFrame, giver: str, taker: str) -> DataFrame:
-        return join_summary(edges, weights, giver).select(taker, F.expr(f"score * share_of_{giver} AS score"))
+    def pass_on(weights: DataFrame, giver: str, taker: str, share: float) -> DataFrame:
+        return join_summary(edges, weights, giver).selectExpr(taker, f"score * share_of_{giver} * {share}D AS score")
 
     def gather(parts: DataFrame, node: str) -> DataFrame:
-        return parts.groupBy(node).agg(F.sum("score").alias("score"))
-
-    weights = origin.withColumn("score", F.lit(1.0))
-    for _ in range(steps):
-        arriving = pass_on(gather(pass_on(weights, side, via), via), via, side)
-        damped = arriving.withColumn("score", F.col("score") * (1 - restart))
-        weights = gather(damped.unionByName(origin.withColumn("score", F.lit(restart))), side)
+        return parts.groupBy(node).agg(F.expr("sum(score) AS score"))
+
+    weights, restarted = (origin.selectExpr(side, f"{score}D AS score") for score in (1, restart))
+    for step in range(1, steps + 1):
+        held = gather(pass_on(weights, side, via, 1), via)
+        weights = gather(pass_on(held, via, side, 1 - restart).union(restarted), side)
+        if step % STEPS_BETWEEN_SAVES == 0 and step < steps:
+            weights = materialize(weights, "weights")
     return weights.where("score > 0")

@@ -10,7 +10,7 @@ from math import ceil, log
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.operators.cooccurrence import cooccurrences
+from tallyard.operators.cooccurrence import shared_buyers
 from tallyard.operators.joins import join_summary
 from tallyard.operators.purchases import buyer_counts
 from tallyard.operators.similarity import cosine
@@ -21,6 +21,11 @@ SAMPLE_SIZE = 2048
 
 _HASH_RANGE = 2**62
 
+_BAND = "xxhash64(min(xxhash64(buyer + {0})), min(xxhash64(buyer - {0})))"
+
+# More aggregates than this in one step would outgrow what Spark compiles into a tight loop.
+_BANDS_AT_ONCE = 20
+
 
 def _buyer_samples(purchases: DataFrame, sample_size: int) -> DataFrame:
     """Per product, the hashed ids of all its buyers, or of about ``sample_size`` if it has more.
@@ -46,16 +51,29 @@ def _band_count(threshold: float, recall: float) -> int:
     return 1 if threshold >= 1 else ceil(log(1 - recall) / log(1 - threshold**4))
 
 
+def _crowded_buckets(samples: DataFrame, bands: int) -> DataFrame:
+    """For each band, the ``basket`` that a product's two smallest hashes name, unless it is alone there."""
+    buckets = (
+        samples.repartition(shuffle_partitions(samples.sparkSession), "product_id")
+        .selectExpr("product_id", "buyers", "explode(sample) AS buyer")
+        .selectExpr("*", f"explode(sequence(0, {bands - 1}, {_BANDS_AT_ONCE})) AS first_band")
+        .withColumn("buyer", F.xxhash64("buyer", "first_band"))
+        .groupBy("product_id", "buyers", "first_band")
+        .agg(F.expr(f"array({', '.join(map(_BAND.format, range(1, _BANDS_AT_ONCE + 1)))}) AS buckets"))
+        .selectExpr("product_id", "buyers", "explode(buckets) AS basket")
+    )
+    buckets = materialize(buckets, "buckets")
+    return join_summary(buckets, buckets.groupBy("basket").count().where("count > 1"), "basket", "left_semi")
+
+
 def _proposed_pairs(samples: DataFrame, threshold: float, recall: float) -> DataFrame:
-    minimum = "array_min(transform(sample, buyer -> xxhash64(buyer, {seed})))".format
-    buckets = samples.repartition(shuffle_partitions(samples.sparkSession), "product_id").selectExpr(
-        "product_id", "buyers", "sample", f"explode(sequence(1, {_band_count(threshold, recall)})) AS band"
-    ).selectExpr("product_id", "buyers", f"xxhash64({minimum(seed='band')}, {minimum(seed='-band')}) AS bucket")
+    """The pairs that share a bucket, less those whose numbers of buyers are too unequal to reach the threshold."""
+    buckets = materialize(_crowded_buckets(samples, _band_count(threshold, recall)), "crowded-buckets")
     return (
-        cooccurrences(materialize(buckets, "buckets"), ["bucket"])
-        .where(f"least(one.buyers, other.buyers) >= floor({threshold**2}D * greatest(one.buyers, other.buyers))")
-        .selectExpr("one.product_id", "other.product_id AS other_product_id")
-        .distinct()
+        shared_buyers(buckets, {"buyers": "max(buyers)"})
+        .where("product_id < other_product_id")
+        .where(f"least(buyers, other_buyers) >= floor({threshold**2}D * greatest(buyers, other_buyers))")
+        .select("product_id", "other_product_id")
     )
 
 
@@ -73,7 +91,8 @@ def similar_pairs(
         _proposed_pairs(samples, threshold, recall)
         .join(samples, "product_id")
         .join(others, "other_product_id")
-        .withColumn("shared_buyers", F.expr(shared))
+        # As a generator, the costly intersection is not repeated inside the filter.
+        .withColumn("shared_buyers", F.expr(f"explode(array({shared}))"))
         .select("product_id", "other_product_id", cosine())
         .where(F.round("similarity", 12) >= threshold)
     )

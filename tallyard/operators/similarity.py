@@ -8,16 +8,17 @@ follows from counts and needs no dense matrix. ``purchases`` is always a table o
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.operators.cooccurrence import TILE_SIZE, cooccurrences
+from tallyard.functions.columns import literals
+from tallyard.operators import cooccurrence
+from tallyard.operators.cooccurrence import PAIR_COLUMNS, shared_buyers
 from tallyard.operators.joins import join_summary
 from tallyard.operators.ordering import top_k_per_group
-from tallyard.operators.purchases import PAIR, buyer_counts
 from tallyard.sources.scratch import materialize
 
 # The customers that are handled as hubs are the bits of one bigint.
 MAX_HUBS = 63
 
-_PAIR_COUNTS = ["product_id", "buyers", "other_product_id", "other_buyers"]
+_HUB_MASK = "bit_or(IF(hub > 0, shiftleft(1L, hub - 1), 0L))"
 
 
 def cosine(shared: str = "shared_buyers", buyers: str = "buyers", other_buyers: str = "other_buyers") -> Column:
@@ -25,24 +26,14 @@ def cosine(shared: str = "shared_buyers", buyers: str = "buyers", other_buyers:
     return F.expr(f"sqrt(double({shared}) * {shared} / (double({buyers}) * {other_buyers}))").alias("similarity")
 
 
-def _flatten(pairs: DataFrame, *more: str) -> DataFrame:
-    return pairs.selectExpr(
-        "one.product_id", "one.buyers", "other.product_id AS other_product_id", "other.buyers AS other_buyers", *more
-    )
-
+def _baskets(purchases: DataFrame) -> DataFrame:
+    return purchases.selectExpr("customer_id AS basket", "product_id")
 
-def _both_ways(pairs: DataFrame) -> DataFrame:
-    one, other = "product_id, buyers", "other_product_id, other_buyers"
-    return pairs.selectExpr(f"stack(2, {one}, {other}, {other}, {one}) AS ({one}, {other})", "shared_buyers")
 
-
-def item_similarity(purchases: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
+def item_similarity(purchases: DataFrame) -> DataFrame:
     """The whole sparse similarity matrix: every ordered pair with a shared buyer, the diagonal included."""
-    products = buyer_counts(purchases)
-    terms = cooccurrences(join_summary(purchases, products, "product_id"), ["customer_id"], tile_size)
-    pairs = _flatten(terms).groupBy(*_PAIR_COUNTS).agg(F.count("*").alias("shared_buyers"))
-    diagonal = products.selectExpr("*", "product_id AS other_product_id", "buyers AS other_buyers", "buyers AS shared_buyers")
-    return _both_ways(pairs).unionByName(diagonal).select("product_id", "other_product_id", "shared_buyers", cosine())
+    counts = shared_buyers(_baskets(purchases))
+    return counts.select("product_id", "other_product_id", "shared_buyers", cosine())
 
 
 def similarity_to(purchases: DataFrame, product_id: int | None) -> DataFrame:
@@ -66,7 +57,7 @@ def rank_neighbours(candidates: DataFrame, k: int) -> DataFrame:
     return top_k_per_group(candidates, ["product_id"], [F.desc("similarity"), "other_product_id"], k, "rank")
 
 
-def nearest_neighbours(purchases: DataFrame, k: int, tile_size: int = TILE_SIZE) -> DataFrame:
+def nearest_neighbours(purchases: DataFrame, k: int) -> DataFrame:
     """Exactly the up to ``k`` most similar other products that share a buyer with each product.
 
     Columns: ``product_id``, ``buyers``, ``other_product_id``, ``other_buyers``, ``shared_buyers``, ``similarity``
@@ -77,28 +68,27 @@ def nearest_neighbours(purchases: DataFrame, k: int, tile_size: int = TILE_SIZE)
     products. Two products share as many hubs as their masks share bits, which completes the counts of the pairs
     found in ordinary baskets. Pairs that share nothing but hubs come from ``_hub_candidates``.
     """
-    widest = purchases.groupBy("customer_id").count().where(F.col("count") > tile_size).orderBy(F.desc("count"))
-    hubs = [row.customer_id for row in widest.take(MAX_HUBS)]
-    hub_number = F.array_position(F.lit(hubs).cast("array<bigint>"), F.col("customer_id")).cast("int")
-    marked = purchases.withColumn("hub", hub_number)
-    products = marked.groupBy("product_id").agg(
-        F.count("*").alias("buyers"), F.expr("bit_or(IF(hub > 0, shiftleft(1L, hub - 1), 0L)) AS hubs")
-    )
-    ordinary = join_summary(marked.where("hub = 0").select(*PAIR), products, "product_id")
-    pairs = (
-        _flatten(cooccurrences(ordinary, ["customer_id"], tile_size), "bit_count(one.hubs & other.hubs) AS shared_hubs")
-        .groupBy(*_PAIR_COUNTS)
-        .agg(F.expr("count(*) + max(shared_hubs) AS shared_buyers"))
-    )
-    best = rank_neighbours(_both_ways(pairs).select("*", cosine()), k)
-    if not hubs:
-        return best
-    candidates = best.select(*_PAIR_COUNTS, "shared_buyers").unionByName(_hub_candidates(products, k, tile_size))
-    merged = candidates.groupBy(*_PAIR_COUNTS).agg(F.max("shared_buyers").alias("shared_buyers"))
-    return rank_neighbours(merged.select("*", cosine()), k)
-
-
-def _hub_candidates(products: DataFrame, k: int, tile_size: int) -> DataFrame:
+    wide = purchases.groupBy("customer_id").count().where(f"count > {cooccurrence.TILE_SIZE}")
+    hubs = [row.customer_id for row in wide.orderBy(F.desc("count")).take(MAX_HUBS)]
+    if hubs:
+        entries = purchases.selectExpr(
+            "product_id",
+            f"int(array_position(array({literals(hubs)}), customer_id)) AS hub",
+            "IF(hub = 0, customer_id, NULL) AS basket",
+        )
+        masks = entries.groupBy("product_id").agg(F.expr("count(*) AS buyers"), F.expr(f"{_HUB_MASK} AS hubs"))
+        candidates = (
+            shared_buyers(entries, {"hubs": _HUB_MASK}, best=k + 1)
+            .unionByName(_hub_candidates(materialize(masks.where("hubs != 0"), "hub-masks"), k))
+            .groupBy(*PAIR_COLUMNS)
+            .agg(F.expr("max(shared_buyers) AS shared_buyers"))
+        )
+    else:
+        candidates = shared_buyers(_baskets(purchases), best=k + 1)
+    return rank_neighbours(candidates.where("product_id != other_product_id").select("*", cosine()), k)
+
+
+def _hub_candidates(products: DataFrame, k: int) -> DataFrame:
     """For each product, the partners that would be its best ``k`` if only shared hubs counted.
 
     Products with the same mask share the same hubs with any third product, so the ones with the fewest buyers
@@ -106,48 +96,13 @@ def _hub_candidates(products: DataFrame, k: int, tile_size: int) -> DataFrame:
     only these are compared. The best partners of a mask's first product then serve every product of that mask.
     A partner that also shares ordinary buyers is undercounted here, but the ordinary pairs hold its true count.
     """
-    products = materialize(products.where("hubs != 0"), "hub-products")
-    contenders = top_k_per_group(products, ["hubs"], ["buyers", "product_id"], k + 1, "place")
-    by_hub = contenders.withColumn("hub", F.expr(f"explode(filter(sequence(0, {MAX_HUBS - 1}), i -> getbit(hubs, i) = 1))"))
-    others = (
-        cooccurrences(by_hub, ["hub"], tile_size)
-        .where("one.hubs & other.hubs & (shiftleft(1L, hub) - 1) = 0")
-        .selectExpr("stack(2, one, other, other, one) AS (one, other)")
-        .where("one.place = 1")
-        .selectExpr("one.hubs", "other.product_id", "other.buyers", "bit_count(one.hubs & other.hubs)")
-    )
-    itself = contenders.where("place = 1").selectExpr("hubs", "product_id", "buyers", "bit_count(hubs)")
-    partners = others.union(itself).toDF("hubs", "other_product_id", "other_buyers", "shared_buyers")
-    strongest = [F.expr("shared_buyers * shared_buyers / other_buyers").desc(), "other_product_id"]
-    lists = top_k_per_group(partners, ["hubs"], strongest, k + 1, "place")
-    return join_summary(products, lists, "hubs").where("product_id != other_product_id").select(*_PAIR_COUNTS, "shared_buyers")
-
-
-def time_window_similarity(purchase_days: DataFrame, max_days: int = 30, tile_size: int = TILE_SIZE) -> DataFrame:
-    """Similarity that counts a customer only if they bought both products at most ``max_days`` apart.
-
-    Time is cut into blocks of ``max_days`` + 1 days, so two purchases in one block are always close, and any
-    other close pair lies in adjacent blocks. A basket is a block together with the next. However often a product
-    was bought there, it enters once: with its first day, and with the day up to which its own block reaches.
-    """
-    blocks = materialize(
-        purchase_days.withColumn("day", F.unix_date("day"))
-        .groupBy(*PAIR, F.floor(F.col("day") / (max_days + 1)).alias("block"))
-        .agg(F.min("day").alias("first_day"), (F.max("day") + max_days).alias("reach")),
-        "blocks",
-    )
-    entries = (
-        blocks.selectExpr(*PAIR, "first_day", "stack(2, block, reach, block - 1, NULL) AS (block, reach)")
-        .groupBy(*PAIR, "block")
-        .agg(F.min("first_day").alias("first_day"), F.max("reach").alias("reach"))
-    )
-    products = buyer_counts(blocks.select(*PAIR).distinct())
-    close = cooccurrences(join_summary(entries, products, "product_id"), ["customer_id", "block"], tile_size).where(
-        "other.first_day <= one.reach OR one.first_day <= other.reach"
-    )
-    return (
-        _flatten(close, "customer_id")
-        .groupBy(*_PAIR_COUNTS)
-        .agg(F.count_distinct("customer_id").alias("close_buyers"))
-        .select("product_id", "other_product_id", "close_buyers", cosine(shared="close_buyers"))
+    contenders = materialize(top_k_per_group(products, ["hubs"], ["buyers", "product_id"], k + 1, "place"), "contenders")
+    bits = f"filter(sequence(0, {MAX_HUBS - 1}), bit -> getbit(hubs, bit) = 1)"
+    entries = contenders.selectExpr("*", f"explode({bits}) AS basket")
+    partners = shared_buyers(entries, {"buyers": "max(buyers)", "place": "max(place)"}, k + 1, seekers="place = 1")
+    by_mask = (
+        rank_neighbours(partners.select("*", cosine()), k + 1)
+        .join(contenders.select("product_id", "hubs"), "product_id")
+        .select("hubs", "other_product_id", "other_buyers", "shared_buyers")
     )
+    return join_summary(products, by_mask, "hubs").drop("hubs")

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyard.operators import graphs, purchases, recommendations, similar_pairs, similarity
+from tallyard.operators import close_purchases, graphs, purchases, recommendations, similar_pairs, similarity
 from tallyard.operators.purchases import PAIR
 from tallyard.operators.recommendations import LIST_LENGTH
 from tallyard.operators.taste_model import TasteModel
@@ -44,7 +44,7 @@ def item_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def time_window_similarity(spark: SparkSession, data_dir: str, max_days: int = 30) -> DataFrame:
     """Product similarity that counts only purchases made close in time."""
-    return similarity.time_window_similarity(purchases.purchase_days(RetailTables(spark, data_dir)), max_days)
+    return close_purchases.time_window_similarity(purchases.purchase_days(RetailTables(spark, data_dir)), max_days)
 
 
 def approx_similar_pairs(spark: SparkSession, data_dir: str, threshold: float = 0.4) -> DataFrame:

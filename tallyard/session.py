@@ -2,7 +2,7 @@
 
 import json
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
@@ -68,13 +68,18 @@ def settings_applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
-def map_concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
-    """Submit one independent Spark action per item at the same time, so small jobs share the cluster."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-        return [future.result() for future in futures]
+@contextmanager
+def concurrent_actions(spark: SparkSession, at_once: int = MAX_CONCURRENT_ACTIONS) -> Iterator[Callable[..., Future]]:
+    """Yield a function that starts ``action(*arguments)`` in a thread with the caller's job group and pool."""
+    with ThreadPoolExecutor(at_once) as pool:
+        yield lambda action, *arguments: pool.submit(inheritable_thread_target(spark)(action), *arguments)
+
+
+def map_concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """Run one independent Spark action per item at the same time, so that small jobs share the cluster."""
+    with concurrent_actions(spark) as submit:
+        futures = [submit(action, item) for item in items]
+    return [future.result() for future in futures]
 
 
 def run_concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:

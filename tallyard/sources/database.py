@@ -7,6 +7,7 @@ inside the database then moves the rows over. No row passes through the applicat
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import partial
 from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
@@ -15,9 +16,7 @@ from pyspark.sql import types as T
 
 from tallyard.errors import WriteRefused
 from tallyard.session import small_table
-
-# A task that commits and is then lost with its executor runs again and leaves its rows twice.
-STAGING_ATTEMPTS = 3
+from tallyard.sources.stored_table import StagedRows
 
 # The standard SQLSTATE classes "data exception" and "integrity constraint violation".
 _REJECTION_STATES = ("22", "23")
@@ -137,28 +136,18 @@ class DatabaseTable:
                 return reader.options(partitionColumn=name, lowerBound=low, upperBound=high).load()
         return reader.load()
 
-    def append(self, rows: DataFrame, rows_before: int, expected_rows: int) -> int:
-        """Add exactly ``expected_rows`` rows in one transaction, if the table still has ``rows_before``."""
-        for _ in range(STAGING_ATTEMPTS):
-            with _rejections_as_refusals(), self._staged(rows) as staging:
-                written = staging.count()
-                if written == expected_rows:
-                    self._move_rows(staging, rows_before)
-                    return written
-            if written < expected_rows:
-                break
-        raise WriteRefused(f"expected {expected_rows} new rows, but {written} were staged")
-
     @contextmanager
-    def _staged(self, rows: DataFrame) -> Iterator["DatabaseTable"]:
+    def stage(self, rows: DataFrame, rows_before: int) -> Iterator[StagedRows]:
+        """Write rows to a new staging table. The commit is one transaction, refused unless the count is unchanged."""
         staging = self._database.table(f"staging_{uuid4().hex}")
-        staging.create(rows.schema)
         try:
-            staging._write(rows, "append")
-            yield staging
+            with _rejections_as_refusals():
+                staging._write(rows, "errorifexists")
+                yield StagedRows(staging.count(), partial(self._move_rows, staging, rows_before))
         finally:
-            with self._database.transaction() as statement:
-                statement.execute(f"DROP TABLE {staging._sql_name}")
+            if staging.exists():
+                with self._database.transaction() as statement:
+                    statement.execute(f"DROP TABLE {staging._sql_name}")
 
     def _move_rows(self, staging: "DatabaseTable", rows_before: int) -> None:
         with self._database.transaction() as statement:

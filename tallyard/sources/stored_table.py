@@ -6,19 +6,29 @@ needs a file system with atomic folder renames, such as HDFS or a hierarchical o
 """
 
 import json
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
+from functools import partial
+from typing import NamedTuple
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from tallyard.errors import SourceError, WriteRefused
+from tallyard.errors import SourceError
 from tallyard.session import small_table
 from tallyard.sources import files
 
 BATCH_COLUMN = "_batch"
 
 
+class StagedRows(NamedTuple):
+    """Rows that are written but not yet part of their table. They are discarded unless ``commit`` is called."""
+
+    row_count: int
+    commit: Callable[[], None]
+
+
 class StoredTable:
     """A folder with a saved schema and numbered batches. Any Parquet reader can open it."""
 
@@ -72,20 +82,23 @@ class StoredTable:
             rows.write.parquet(draft)
             files.publish(self.spark, draft, self._batch_path(number))
 
-    def append(self, rows: DataFrame, rows_before: int, expected_rows: int | None = None) -> int:
-        """Add rows to a table that was seen with ``rows_before`` rows, and return how many were added.
+    @contextmanager
+    def stage(self, rows: DataFrame, rows_before: int) -> Iterator[StagedRows]:
+        """Write rows out of sight, for a table that was seen with ``rows_before`` rows.
 
-        The batch is numbered by that count, so of two jobs that saw the same table only one can append.
-        Nothing is added unless exactly ``expected_rows`` were written.
+        The batch is numbered by that count, so of two jobs that saw the same table only one can commit.
         """
         with files.draft_folder(self.spark, self.path) as draft:
             rows.write.parquet(draft)
             written = self.spark.read.schema(rows.schema).parquet(f"{draft}/*.parquet").count()
-            if expected_rows not in (None, written):
-                raise WriteRefused(f"expected {expected_rows} new rows, but {written} were usable")
-            if written:
-                files.publish(self.spark, draft, self._batch_path(rows_before))
-        return written
+            yield StagedRows(written, partial(files.publish, self.spark, draft, self._batch_path(rows_before)))
+
+    def append(self, rows: DataFrame, rows_before: int) -> int:
+        """Stage and commit rows in one go, and return how many there were."""
+        with self.stage(rows, rows_before) as staged:
+            if staged.row_count:
+                staged.commit()
+            return staged.row_count
 
     def _batch_path(self, number: int) -> str:
         return f"{self.path}/{BATCH_COLUMN}={number}"

@@ -37,7 +37,9 @@ def open_table(request, spark, tmp_path):
 
 def holding(spark, target, rows):
     target.create(StructType.fromDDL(SCHEMA))
-    target.append(table(spark, SCHEMA, rows), rows_before=0, expected_rows=len(rows))
+    if rows:
+        with target.stage(table(spark, SCHEMA, rows), rows_before=0) as staged:
+            staged.commit()
     return target
 
 
@@ -55,8 +57,8 @@ def test_a_load_resumes_after_the_rows_that_are_there(spark, open_table, loaded)
         ([A, A, B], FILE, "differs from the first 3"),
         ([A, B, B, C, C], FILE, "only 4 records"),
         ([A], ["name,Amount", *FILE[1:]], "differ at column 2"),
-        ([A], [*FILE, "d,1,surplus"], "expected 4 new rows, but 3"),
-        ([A], [*FILE, "d,plenty"], "expected 4 new rows, but 3"),
+        ([A], [*FILE, "d,1,surplus"], "1 of 4 new records do not fit"),
+        ([A], [*FILE, "d,plenty"], "1 of 4 new records do not fit"),
     ],
 )
 def test_a_refused_load_leaves_the_table_unchanged(spark, tmp_path, loaded, lines, complaint):
@@ -75,7 +77,8 @@ def test_a_folder_load_stops_at_the_first_bad_file_and_goes_on_after_the_repair(
     }
 
     def load():
-        report = loading.load_folder(folder_of(spark, **files), open_table, str(tmp_path))
+        files_at_once = 3 if isinstance(open_table("a"), StoredTable) else 1
+        report = loading.load_folder(folder_of(spark, **files), open_table, str(tmp_path), files_at_once)
         return rows_of(report, "table_name", "status", "rows_in_table", "bad_records")
 
     assert load() == [("a", "loaded", 1, 0), ("b", "failed", 0, 2), ("c", "not_reached", 0, 0)]
@@ -92,22 +95,23 @@ def test_a_folder_load_stops_at_the_first_bad_file_and_goes_on_after_the_repair(
 
 def test_of_two_loads_that_saw_the_same_table_only_one_appends(spark, open_table):
     target = holding(spark, open_table("stock"), [A])
-    with pytest.raises(WriteRefused):
-        target.append(table(spark, SCHEMA, [A]), rows_before=0, expected_rows=1)
+    with pytest.raises(WriteRefused), target.stage(table(spark, SCHEMA, [A]), rows_before=0) as staged:
+        staged.commit()
     assert target.count() == 1
 
 
 def test_rows_staged_twice_by_a_repeated_task_reach_the_database_once(spark, monkeypatch):
-    write, repeats = DatabaseTable._write, [2]
+    target = holding(spark, ingestion.open_database(spark).table("stock"), [])
+    write, attempts = DatabaseTable._write, []
 
-    def write_with_one_repeat(self, rows, mode):
-        for _ in range(repeats.pop() if repeats and mode == "append" else 1):
-            write(self, rows, mode)
+    def write_twice_at_first(self, rows, mode):
+        write(self, rows if attempts else rows.union(rows), mode)
+        attempts.append(self)
 
-    monkeypatch.setattr(DatabaseTable, "_write", write_with_one_repeat)
-    target = holding(spark, ingestion.open_database(spark).table("stock"), [A, B])
-    assert not repeats
-    assert_same_rows(target.read().collect(), [A, B])
+    monkeypatch.setattr(DatabaseTable, "_write", write_twice_at_first)
+    assert loading.load_file(folder_of(spark, stock=FILE), "stock.csv", target) == 4
+    assert [staging.exists() for staging in attempts] == [False, False]
+    assert_same_rows(target.read().collect(), [A, B, B, C])
 
 
 def test_the_database_job_loads_into_the_configured_database(spark, small_dir):

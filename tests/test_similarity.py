@@ -10,10 +10,11 @@ from itertools import combinations, permutations
 import pytest
 
 from tallyard.errors import ProductLookupError
-from tallyard.operators import graphs, recommendations, similarity
+from tallyard.operators import close_purchases, cooccurrence, graphs, recommendations, similarity
 from tallyard.operators.similar_pairs import similar_pairs
 from tallyard.plans import recommending, recommending_sql
 from tallyard.plans.defaults import FEATURED_PRODUCT
+from tallyard.session import settings_applied
 from tests.support import assert_same_rows, rows_of, run_sql, table
 
 Buyers = dict[int, set[int]]
@@ -48,10 +49,20 @@ def brute_force_neighbours(buyers: Buyers, k: int) -> list[tuple]:
     return rows
 
 
-@pytest.mark.parametrize(("resellers", "tile_size", "k"), [(0, 512, 5), (1, 8, 5), (4, 8, 1), (4, 3, 3), (70, 8, 5)])
-def test_nearest_neighbours_are_exact_with_and_without_hubs(spark, resellers, tile_size, k):
+@pytest.fixture
+def tiny_bounds(spark, monkeypatch):
+    """Shrink every bound, so that small data takes the paths that large data would."""
+    monkeypatch.setattr(cooccurrence, "TILE_SIZE", 4)
+    monkeypatch.setattr(cooccurrence, "TILES_PER_LANE", 4)
+    monkeypatch.setattr(graphs, "EDGES_AT_HAND", 14)
+    with settings_applied(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        yield
+
+
+@pytest.mark.parametrize(("resellers", "k"), [(0, 1), (1, 5), (2, 1), (4, 3), (70, 5)])
+def test_nearest_neighbours_are_exact_with_any_number_of_hubs(spark, tiny_bounds, resellers, k):
     buyers = random_buyers(resellers + k, resellers)
-    found = similarity.nearest_neighbours(purchases_of(spark, buyers), k, tile_size)
+    found = similarity.nearest_neighbours(purchases_of(spark, buyers), k)
     columns = ("product_id", "rank", "other_product_id", "shared_buyers", "similarity")
     assert_same_rows(rows_of(found, *columns), brute_force_neighbours(buyers, k))
 
@@ -63,7 +74,7 @@ def test_a_customer_who_bought_the_whole_catalogue_is_not_expanded_into_pairs(sp
     assert counts == {0: 99_999, 1: 99_999, 2: 2}
 
 
-def test_tiles_cover_every_pair_exactly_once(spark):
+def test_tiles_cover_every_pair_exactly_once(spark, tiny_bounds):
     buyers = random_buyers(5, resellers=3)
     expected = [
         (one, other, len(buyers[one] & buyers[other]), cosine(buyers, one, other))
@@ -71,11 +82,11 @@ def test_tiles_cover_every_pair_exactly_once(spark):
         for other in buyers
         if buyers[one] & buyers[other]
     ]
-    assert_same_rows(similarity.item_similarity(purchases_of(spark, buyers), tile_size=6).collect(), expected)
+    assert_same_rows(similarity.item_similarity(purchases_of(spark, buyers)).collect(), expected)
 
 
 @pytest.mark.parametrize("max_days", [0, 30])
-def test_only_purchases_close_in_time_count(spark, max_days):
+def test_only_purchases_close_in_time_count(spark, tiny_bounds, max_days):
     chance = random.Random(max_days)
     days = [date(1969, 10, 1) + timedelta(offset) for offset in range(0, 400)]
     lines = [(chance.choice([0, 0, *range(8)]), chance.randrange(25), chance.choice(days)) for _ in range(200)]
@@ -86,7 +97,7 @@ def test_only_purchases_close_in_time_count(spark, max_days):
             close[one, other].add(customer)
     expected = [(a, b, len(both), len(both) / math.sqrt(len(buyers[a]) * len(buyers[b]))) for (a, b), both in close.items()]
     purchase_days = table(spark, "customer_id bigint, product_id bigint, day date", lines)
-    assert_same_rows(similarity.time_window_similarity(purchase_days, max_days, tile_size=3).collect(), expected)
+    assert_same_rows(close_purchases.time_window_similarity(purchase_days, max_days).collect(), expected)
 
 
 def test_hashing_finds_nearly_all_strong_pairs_and_no_weak_one(spark, medium_dir):
@@ -123,7 +134,7 @@ def test_zero_scores_fill_a_list_and_unsold_products_never_appear(spark):
         assert graphs.restarting_walk(purchases, "product_id", "customer_id", target, 1, 0.15).isEmpty()
 
 
-def test_components_follow_chains_of_any_length(spark):
+def test_components_follow_chains_of_any_length(spark, tiny_bounds):
     nodes = random.Random(2).sample(range(-1000, 1000), 406)
     chain, ring, pair = nodes[:400], nodes[400:404], nodes[404:]
     edges = [*zip(chain, chain[1:]), *zip(ring, ring[1:] + ring[:1]), tuple(pair), tuple(pair[::-1])]
