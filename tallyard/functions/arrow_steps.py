@@ -1,4 +1,4 @@
-"""The two steps that run as NumPy on the Arrow batches of a task. Spark partitions, shuffles and merges around them.
+"""The few steps that run as NumPy on a task's Arrow batches. Spark partitions, shuffles and merges around them.
 
 The module travels with the tasks, so executors need NumPy and PyArrow but not this package.
 """
@@ -13,6 +13,12 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def without_copies(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Keep one row per key within each batch."""
+    for batch in batches:
+        yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
+
+
 def add_up_tiles(batches: Iterable[pa.RecordBatch], best: int | None) -> Iterator[pa.RecordBatch]:
     """Count how often each other product occurs in the tiles sent to a product, from rows sorted by product and lane.
 

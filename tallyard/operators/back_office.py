@@ -1,0 +1,61 @@
+"""Setting the loaded payment and stock files against orders and forecasts."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyard.functions.columns import sum_or_zero
+from tallyard.functions.money import AMOUNT_SUM, differs
+from tallyard.operators.grain import distinct_orders, has_status
+
+PAYMENTS_SCHEMA = "id bigint, order_id bigint, amount decimal(18,2), status string"
+STOCK_SCHEMA = "product_variant_id bigint, location_id bigint, quantity_on_hand decimal(18,3), updated_at timestamp_ntz"
+
+SETTLED = ("settled",)
+NOT_DUE = ("cancelled", "draft")
+
+
+def unbalanced_payments(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """The orders whose settled payments do not fit them, each with the first ``problem`` that applies.
+
+    Only orders with a settled payment are looked at, since a payment file may cover just some of them.
+    """
+    settled = (
+        payments.where(has_status(SETTLED))
+        .distinct()
+        .groupBy("order_id")
+        .agg(F.count("*").alias("payments"), sum_or_zero("amount").cast(AMOUNT_SUM).alias("settled_amount"))
+    )
+    headers = distinct_orders(orders, "status", "total", statuses=None).withColumn("has_header", F.lit(True))
+    problem = (
+        F.when(F.isnull("has_header"), "unknown_order")
+        .when(has_status(NOT_DUE), "order_not_due")
+        .when(F.isnull("total"), "no_total")
+        .when(differs("settled_amount", "total"), F.expr("IF(settled_amount > total, 'overpaid', 'underpaid')"))
+    )
+    return (
+        settled.join(headers, "order_id", "left")
+        .select("order_id", problem.alias("problem"), "status", "total", "payments", "settled_amount")
+        .where("problem IS NOT NULL")
+    )
+
+
+def stock_cover(forecast: DataFrame, stock: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per forecast product: the units expected over the horizon, those on hand, and how many to order.
+
+    The latest count of each variant and location holds. A negative count is taken as an empty shelf.
+    """
+    on_hand = (
+        stock.where("quantity_on_hand IS NOT NULL")
+        .groupBy("product_variant_id", "location_id")
+        .agg(F.expr("max(struct(updated_at, quantity_on_hand)).quantity_on_hand AS counted"))
+        .join(catalog, "product_variant_id")
+        .groupBy("product_id")
+        .agg(F.expr("sum(greatest(counted, 0)) AS units_on_hand"))
+    )
+    return (
+        forecast.groupBy("product_id")
+        .agg(F.sum("predicted_units").alias("forecast_units"))
+        .join(on_hand, "product_id", "left")
+        .fillna(0)
+        .withColumn("units_to_order", F.expr("bigint(ceil(greatest(forecast_units - units_on_hand, 0)))"))
+    )

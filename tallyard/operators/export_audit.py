@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyard.errors import ChecksFailed
+from tallyard.errors import ChecksFailed, SourceError
 from tallyard.functions.cells import DATE_SHAPE, FRACTION_SHAPE, TIMESTAMP_SHAPE
 from tallyard.functions.columns import literals, quoted
 from tallyard.operators import checks
-from tallyard.session import run_concurrently
-from tallyard.sources import files
-from tallyard.sources.csv_export import export_csv, read_export
-from tallyard.sources.csv_folder import CSV_SUFFIX
+from tallyard.operators.multisets import fingerprints
+from tallyard.session import run_concurrently, small_table
+from tallyard.sources.csv_export import export_csv, export_size, read_export
+from tallyard.sources.csv_folder import CSV_SUFFIX, csv_paths
+from tallyard.sources.csv_scan import csv_reader
 from tallyard.sources.scratch import materialize
 
 _SHAPES = {
@@ -49,9 +50,21 @@ def text_rules(schema: T.StructType) -> list[checks.Rule]:
     return rules
 
 
+def describe_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per CSV export in a folder, measured on the files: its size and the fingerprint of its content."""
+    if not (paths := csv_paths(spark, folder)):
+        raise SourceError(f"no CSV export in {folder}")
+    texts = {name: read_export(spark, path, csv_reader(spark).csv(path).columns) for name, path in paths.items()}
+    sizes = [
+        {"name": name, "column_count": len(texts[name].columns), "size_bytes": export_size(spark, path)}
+        for name, path in paths.items()
+    ]
+    return small_table(spark, sizes, "name string, column_count int, size_bytes bigint").join(fingerprints(texts), "name")
+
+
 def require_exports(spark: SparkSession, folder: str, tables: Collection[str]) -> None:
     """Fail unless the folder holds an export of each table and no other CSV export."""
-    found = {entry.name for entry in files.list_folder(spark, folder) if entry.name.lower().endswith(CSV_SUFFIX)}
+    found = set(csv_paths(spark, folder))
     wanted = {table + CSV_SUFFIX for table in tables}
     problems = [f"missing export {name}" for name in sorted(wanted - found)]
     problems += [f"extra export {name}" for name in sorted(found - wanted)]

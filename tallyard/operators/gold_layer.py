@@ -4,7 +4,9 @@
 and otherwise writes CSV and checks what was written. Independent tables are processed at the same time.
 """
 
+from collections import Counter
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
@@ -16,9 +18,10 @@ from tallyard.operators.gold_rules import CATALOG_FOREIGN_KEYS, GOLD_FOREIGN_KEY
 from tallyard.operators.grain import PAID, has_status
 from tallyard.operators.integrity import KeyCensus
 from tallyard.operators.joins import union_all
-from tallyard.operators.multisets import fingerprint
+from tallyard.operators.multisets import fingerprints
 from tallyard.operators.purchases import purchase_pairs
 from tallyard.operators.recommendations import LIST_LENGTH, product_recommendations
+from tallyard.operators.screening import REASON
 from tallyard.session import map_concurrently, run_concurrently, small_table
 from tallyard.sources.csv_export import export_csv, export_size, read_export
 from tallyard.sources.retail import Tables
@@ -26,8 +29,10 @@ from tallyard.sources.scratch import materialize, scratch_path
 
 SET_ASIDE_FOLDER = "set_aside"
 
-MANIFEST_SCHEMA = """table_name string, row_count bigint, column_count int, set_aside bigint, size_bytes bigint,
-    status string, key_column string, path string"""
+MANIFEST_SCHEMA = """
+    table_name string, row_count bigint, column_count int, set_aside bigint, size_bytes bigint, status string"""
+
+_SCREENED_LINKS = GOLD_FOREIGN_KEYS + CATALOG_FOREIGN_KEYS
 
 
 @dataclass(frozen=True)
@@ -92,52 +97,69 @@ class GoldLayer:
         The rows set aside go to the folder ``set_aside`` inside it, each with its reason.
         """
         checks.enforce(*self.reports())
-        manifest = map_concurrently(self.spark, lambda name: self._export_table(name, output_dir), GOLD_KEYS)
-        require_exports(self.spark, output_dir, GOLD_KEYS)
-        reread = {
-            name: with_types(read_export(self.spark, export_path(output_dir, name), rows.columns), rows.schema)
-            for name, rows in self.tables.items()
-        }
-        paid, paid_reread = (
-            tables["fact_orders"].where(has_status(PAID)).selectExpr("1 AS orders", "total", "discount_amount")
-            for tables in (self.tables, reread)
-        )
-        checks.enforce(
-            KeyCensus(reread, GOLD_KEYS, GOLD_FOREIGN_KEYS).checks(),
-            checks.check_totals(paid_reread, "paid_orders", paid, paid.columns),
+        second_dir = scratch_path(self.spark, "second-export")
+        writes = [partial(self._write, name, folder) for name in self.tables for folder in (output_dir, second_dir)]
+        for name in {link.table for link in _SCREENED_LINKS}:
+            path = export_path(f"{output_dir}/{SET_ASIDE_FOLDER}", name)
+            writes.append(partial(export_csv, screening.set_aside(self.screened[name]), path))
+        counts, *_ = run_concurrently(self.spark, self._row_counts, *writes)
+
+        require_exports(self.spark, output_dir, self.tables)
+        written, written_again, _ = run_concurrently(
+            self.spark,
+            partial(self._fingerprints, output_dir),
+            partial(self._fingerprints, second_dir),
+            lambda: checks.enforce(*self._export_reports(output_dir)),
         )
+        problems = [f"two exports of {name} differ" for name in written if written[name] != written_again[name]]
+        problems += [f"{name} lost or gained rows" for name in written if written[name].row_count != counts[name, True]]
+        if problems:
+            raise ChecksFailed(problems)
+        manifest = [
+            {
+                "table_name": name,
+                "row_count": written[name].row_count,
+                "column_count": len(rows.columns),
+                "set_aside": counts[name, False],
+                "size_bytes": export_size(self.spark, export_path(output_dir, name)),
+                "status": "valid",
+            }
+            for name, rows in self.tables.items()
+        ]
         return small_table(self.spark, manifest, MANIFEST_SCHEMA)
 
-    def _export_table(self, name: str, output_dir: str) -> dict[str, object]:
-        rows, path = self.tables[name], export_path(output_dir, name)
+    def _write(self, name: str, folder: str) -> None:
+        rows = self.tables[name]
         sort_key = "ranking_position" if "ranking_position" in rows.columns else GOLD_KEYS[name]
+        export_csv(rows, export_path(folder, name), [sort_key])
+
+    def _row_counts(self) -> Counter[tuple[str, bool]]:
+        """The number of rows by table and by whether they are valid."""
+        flags = union_all(
+            rows.selectExpr(f"'{name}' AS name", f"{REASON if name in self.screened else 'NULL'} IS NULL AS valid")
+            for name, rows in {**self.tables, **self.screened}.items()
+        )
+        return Counter({(name, valid): count for name, valid, count in flags.groupBy("name", "valid").count().collect()})
+
+    def _reread(self, folder: str) -> Tables:
+        return {name: read_export(self.spark, export_path(folder, name), rows.columns) for name, rows in self.tables.items()}
 
-        def export_to(target: str) -> Row:
-            export_csv(rows, target, [sort_key])
-            return fingerprint(read_export(self.spark, target, rows.columns)).first()
-
-        rehearsal, written = map_concurrently(self.spark, export_to, [scratch_path(self.spark, name), path])
-        if rehearsal != written:
-            raise ChecksFailed([f"two exports of {name} differ"])
-        text = read_export(self.spark, path, rows.columns)
-        checks.enforce(checks.check_rows(text, name, text_rules(rows.schema)), checks.check_row_count(rows, name, written.row_count))
-        return {
-            "table_name": name,
-            "row_count": written.row_count,
-            "column_count": len(text.columns),
-            "set_aside": self._export_set_aside(name, f"{output_dir}/{SET_ASIDE_FOLDER}"),
-            "size_bytes": export_size(self.spark, path),
-            "status": "valid",
-            "key_column": GOLD_KEYS[name],
-            "path": path,
-        }
-
-    def _export_set_aside(self, name: str, folder: str) -> int:
-        if all(link.table != name for link in GOLD_FOREIGN_KEYS + CATALOG_FOREIGN_KEYS):
-            return 0
-        invalid = screening.set_aside(self.screened[name])
-        export_csv(invalid, export_path(folder, name))
-        return invalid.count()
+    def _fingerprints(self, folder: str) -> dict[str, Row]:
+        return {row.name: row for row in fingerprints(self._reread(folder)).collect()}
+
+    def _export_reports(self, folder: str) -> list[DataFrame]:
+        """The checks of types, date formats, keys, references and paid totals on the files; reading checks headers."""
+        texts = self._reread(folder)
+        typed = {name: with_types(texts[name], rows.schema) for name, rows in self.tables.items()}
+        paid, paid_in_files = (
+            tables["fact_orders"].where(has_status(PAID)).selectExpr("1 AS orders", "total", "discount_amount")
+            for tables in (self.tables, typed)
+        )
+        return [
+            union_all(checks.check_rows(texts[name], name, text_rules(rows.schema)) for name, rows in self.tables.items()),
+            KeyCensus(typed, GOLD_KEYS, GOLD_FOREIGN_KEYS).checks(),
+            checks.check_totals(paid_in_files, "paid_orders", paid, paid.columns),
+        ]
 
 
 def _screen_star_schema(spark: SparkSession, sources: Tables, period: Period) -> Tables:
@@ -157,7 +179,7 @@ def _screen_star_schema(spark: SparkSession, sources: Tables, period: Period) ->
         spark,
         star | lookups,
         keys=GOLD_KEYS | dict.fromkeys(lookups, "id"),
-        foreign_keys=GOLD_FOREIGN_KEYS + CATALOG_FOREIGN_KEYS,
+        foreign_keys=_SCREENED_LINKS,
         rules={"fact_orders": [gold_rules.order_equation()]},
     )
     return {name: screened[name] for name in star}

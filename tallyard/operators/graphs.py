@@ -5,8 +5,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyard.functions.arrow_steps import local_leaders
 from tallyard.functions.columns import literal
-from tallyard.functions.sparse_rows import local_leaders
 from tallyard.operators.joins import join_summary
 from tallyard.sources.scratch import materialize
 

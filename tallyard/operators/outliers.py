@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyard.functions.columns import ColumnOrName, as_column
 from tallyard.functions.dates import calendar_year
-from tallyard.operators.joins import join_summary, union_all
+from tallyard.operators.joins import union_all
 from tallyard.operators.ordering import top_k
 from tallyard.operators.quantiles import exact_quantiles
 
@@ -87,8 +87,9 @@ def approximate_fences_by_year(
         .agg(sketch[0].alias("q1"), sketch[1].alias("q3"))
         .withColumns({"lower_fence": F.col("q1") - reach, "upper_fence": F.col("q3") + reach})
     )
+    # There is one row of fences per calendar year, however many values there are.
     return (
-        join_summary(values, fences, "scope")
+        values.join(F.broadcast(fences), "scope")
         .groupBy(*fences.columns)
         .agg(
             F.count("*").alias("value_count"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyard.functions import dates
 from tallyard.functions.columns import sum_or_zero
 from tallyard.functions.money import AMOUNT_SUM, rounded_mean
-from tallyard.operators.calendars import DASHBOARD_PERIOD, REPORTING_PERIOD, Period
+from tallyard.operators.calendars import DASHBOARD_PERIOD, REPORTING_PERIOD, Period, dim_date
 from tallyard.operators.grain import PAID, Statuses, distinct_orders
 
 STORE_CHANNEL = "pos"
@@ -26,6 +26,14 @@ def daily_sales(orders: DataFrame, *keys: str, channel: str = STORE_CHANNEL, sta
     )
 
 
+def sales_on_calendar(
+    orders: DataFrame, channel: str = STORE_CHANNEL, statuses: Statuses = PAID, period: Period = DASHBOARD_PERIOD
+) -> DataFrame:
+    """The date dimension with each day's orders and sales of a channel; a day without any shows 0."""
+    daily = daily_sales(orders, channel=channel, statuses=statuses).withColumnRenamed("sales_date", "date")
+    return dim_date(orders.sparkSession, period).join(daily, "date", "left").fillna(0, ["order_count", "sales_total"])
+
+
 def _calendar_days(orders: DataFrame, period: Period) -> DataFrame:
     """How often each weekday occurs from the first to the last order of any channel, within the period."""
     return (

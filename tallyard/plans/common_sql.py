@@ -4,10 +4,13 @@ from collections.abc import Iterable
 
 from tallyard.sources.retail import SCHEMAS
 
-# Per source table, the Spark type of each column.
-SOURCE_COLUMNS = {
-    table: dict(column.split() for column in " ".join(schema.split()).split(", ")) for table, schema in SCHEMAS.items()
-}
+
+def column_types(schema: str) -> dict[str, str]:
+    """The Spark type of each column of a schema that is written as text."""
+    return dict(column.split() for column in " ".join(schema.split()).split(", "))
+
+
+SOURCE_COLUMNS = {table: column_types(schema) for table, schema in SCHEMAS.items()}
 
 ORDERS = "orders AS (SELECT DISTINCT * FROM shop_orders)"
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyard.operators.export_audit import export_path, round_trip
+from tallyard.operators.export_audit import describe_exports, export_path, round_trip
 from tallyard.operators.joins import union_all
 from tallyard.session import map_concurrently
 from tallyard.sources.csv_export import export_csv
@@ -28,3 +28,8 @@ def export_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None
     return union_all(
         map_concurrently(spark, lambda name: round_trip(tables[name].distinct(), name, folder, "id"), ROUND_TRIP_TABLES)
     )
+
+
+def export_manifest(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Rows, columns, size and content fingerprint of each CSV export in a folder, to compare one run with another."""
+    return describe_exports(spark, export_dir)

@@ -4,10 +4,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyard.operators import forecast
+from tallyard.operators import back_office, forecast
 from tallyard.operators.demand_model import DemandModel
 from tallyard.operators.forecast import HORIZON, MovingAverage, month_after
+from tallyard.operators.grain import variant_catalog
+from tallyard.operators.records import read_columns
 from tallyard.plans.defaults import FORECAST_PRODUCT, LAST_TRAINING_MONTH
+from tallyard.plans.ingestion import open_csv_folder
 from tallyard.sources.retail import RetailTables
 from tallyard.sources.scratch import materialize
 
@@ -64,3 +67,12 @@ def learned_demand_forecast(spark: SparkSession, data_dir: str, cutoff: date = L
     """A forecast with trend and season for every product, beside the three-month average that it should beat."""
     series = materialize(monthly_demand(spark, data_dir, cutoff), "monthly-demand")
     return DemandModel.fit(series, BY_PRODUCT, cutoff).predict(series, BY_PRODUCT)
+
+
+def stock_cover(
+    spark: SparkSession, data_dir: str, cutoff: date = LAST_TRAINING_MONTH, file_name: str = "stock_levels.csv"
+) -> DataFrame:
+    """Each product's forecast for the horizon against its stock on hand, and the units to order."""
+    stock = read_columns(open_csv_folder(spark, data_dir), file_name, back_office.STOCK_SCHEMA)
+    catalog = variant_catalog(RetailTables(spark, data_dir), active_only=True)
+    return back_office.stock_cover(catalog_demand_forecast(spark, data_dir, cutoff), stock, catalog)

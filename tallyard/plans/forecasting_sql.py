@@ -1,7 +1,9 @@
 """The results of the moving-average jobs as DuckDB SQL."""
 
+from tallyard.operators.back_office import STOCK_SCHEMA
 from tallyard.plans.common_sql import DEMAND, union_all
 from tallyard.plans.defaults import FORECAST_PRODUCT
+from tallyard.plans.ingestion_sql import typed_file
 
 DEMAND_LINES = f"""
     WITH {DEMAND}
@@ -76,3 +78,16 @@ ROLLING_FORECAST_BACKTEST = f"""
     SELECT cutoff, step, count(*) AS series, sum(predicted)::BIGINT AS predicted_total,
            sum(actual)::BIGINT AS actual_total, sum(error) / count(*) AS mae
     FROM ({_forecast(_BY_ID, _TWO_YEARS)}) GROUP BY cutoff, step"""
+
+STOCK_COVER = f"""
+    WITH counts AS (
+        FROM ({typed_file("stock_levels.csv", STOCK_SCHEMA)}) WHERE quantity_on_hand IS NOT NULL
+        QUALIFY 1 = row_number() OVER (
+            PARTITION BY product_variant_id, location_id ORDER BY updated_at DESC NULLS LAST, quantity_on_hand DESC)),
+    stock AS (
+        SELECT product_id, sum(quantity_on_hand) AS units FROM counts JOIN product_variants ON id = product_variant_id
+        WHERE is_active AND quantity_on_hand > 0 GROUP BY product_id)
+    SELECT product_id, sum(predicted_units)::BIGINT AS forecast_units,
+           coalesce(any_value(units), 0)::DECIMAL(28,3) AS units_on_hand,
+           ceil(greatest(forecast_units - units_on_hand, 0))::BIGINT AS units_to_order
+    FROM ({CATALOG_DEMAND_FORECAST}) LEFT JOIN stock USING (product_id) GROUP BY product_id"""

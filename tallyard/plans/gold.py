@@ -3,15 +3,21 @@
 A table is checked before it is returned, and a failed check raises ``ChecksFailed``.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyard.operators import checks, gold_rules, loyalty, recommendations, star_schema
+from tallyard.operators.calendars import REPORTING_PERIOD, Period, extend_reporting_calendar
 from tallyard.operators.gold_layer import GoldLayer
 from tallyard.operators.gold_rules import GOLD_KEYS
+from tallyard.operators.incremental import insert_missing
 from tallyard.operators.purchases import purchase_pairs
 from tallyard.plans.defaults import FEATURED_PRODUCT
 from tallyard.sources.retail import RetailTables
 from tallyard.sources.scratch import materialize, scratch_path
+from tallyard.sources.stored_table import StoredTable
 
 
 def _checked(rows: DataFrame, name: str, *more_checks: DataFrame) -> DataFrame:
@@ -24,7 +30,7 @@ def gold_layer_build(
 ) -> DataFrame:
     """Build all twelve tables from the valid rows, validate them, export them as CSV and verify the exports."""
     layer = GoldLayer.build(spark, RetailTables(spark, data_dir), product_name)
-    return layer.export(output_dir or scratch_path(spark, "gold")).drop("key_column", "path")
+    return layer.export(output_dir or scratch_path(spark, "gold"))
 
 
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,3 +106,23 @@ def aux_recommendations(
     rows = materialize(recommendations.product_recommendations(purchases, tables["products"], product_name, k))
     checks.enforce(*gold_rules.recommendation_checks(rows, k))
     return rows
+
+
+def extend_calendar(
+    spark: SparkSession,
+    table_dir: str,
+    first_day: date = REPORTING_PERIOD.first_day,
+    last_day: date = REPORTING_PERIOD.last_day,
+) -> DataFrame:
+    """Create the stored reporting calendar, or insert the days that it lacks, and return it."""
+    table = StoredTable(spark, table_dir)
+    extend_reporting_calendar(table, Period(first_day, last_day))
+    return table.read()
+
+
+def load_new_orders(spark: SparkSession, data_dir: str, table_dir: str, load_batch: int) -> DataFrame:
+    """Insert the orders that a stored fact table lacks, marked with the number of this load, and return it."""
+    table = StoredTable(spark, table_dir)
+    batch = star_schema.order_facts(RetailTables(spark, data_dir)["shop_orders"])
+    insert_missing(table, batch.withColumn("load_batch", F.lit(load_batch)), ["order_id"])
+    return table.read()

@@ -1,6 +1,6 @@
 """The results of the ingestion jobs as DuckDB SQL over the table ``csv_lines``."""
 
-from tallyard.plans.common_sql import union_all
+from tallyard.plans.common_sql import column_types, union_all
 
 # Every line split into ``fields``; the header is line 0 of its file, and an unquoted empty field is null.
 CSV_CELLS = r"""
@@ -26,6 +26,20 @@ CELL_AS_TIMESTAMP = r"""
     CASE WHEN regexp_full_match(text, '\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d+)?)?)?')
          THEN try_cast(text AS TIMESTAMP) END"""
 
+
+def typed_file(file_name: str, schema: str) -> str:
+    """A query for some columns of one file, with the types of a Spark schema."""
+
+    def value(data_type: str) -> str:
+        if data_type in ("int", "bigint"):
+            return rf"CASE WHEN regexp_full_match(text, '[+-]?\d+') THEN try_cast(text AS {data_type}) END"
+        return {"string": "raw", "timestamp_ntz": CELL_AS_TIMESTAMP}.get(data_type, f"try_cast(text AS {data_type})")
+
+    columns = column_types(schema).items()
+    values = ", ".join(f"max({value(kind)}) FILTER (column_name = '{name}') AS {name}" for name, kind in columns)
+    return f"WITH {CSV_CELLS} SELECT {values} FROM cells WHERE file_name = '{file_name}' GROUP BY line"
+
+
 _TYPED_CELLS = rf"""{CSV_CELLS},
     typed AS (
         SELECT *, CASE
@@ -74,6 +88,13 @@ LOAD_REPORT = f"""
            if(status = 'loaded', records, 0) AS rows_in_table, if(status = 'failed', bad, 0) AS bad_records
     FROM outcomes"""
 
+REJECTED_RECORDS = f"""
+    WITH {CSV_CELLS}
+    SELECT file_name, line AS ordinal, len(fields) || ' fields instead of ' || width AS fault, line_text
+    FROM split JOIN numbered USING (file_name, line)
+    JOIN (SELECT file_name, count(*) AS width FROM header GROUP BY ALL) USING (file_name)
+    WHERE len(fields) != width"""
+
 _TIME_SHAPES = {
     "placed_at": r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d",
     "expected_delivery_at": r"\d{4}-\d\d-\d\d",

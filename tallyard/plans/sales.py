@@ -17,6 +17,11 @@ def daily_sales(spark: SparkSession, data_dir: str, channel: str = STORE_CHANNEL
     return weekdays.daily_sales(RetailTables(spark, data_dir)["shop_orders"], channel=channel)
 
 
+def calendar_daily_sales(spark: SparkSession, data_dir: str, channel: str = STORE_CHANNEL) -> DataFrame:
+    """Paid store sales for every day of the dashboard's calendar, so that a chart shows the empty days too."""
+    return weekdays.sales_on_calendar(RetailTables(spark, data_dir)["shop_orders"], channel)
+
+
 def weekday_sales(spark: SparkSession, data_dir: str, channel: str = STORE_CHANNEL) -> DataFrame:
     """Average daily store sales per weekday, weakest first, with days without sales counted as 0."""
     return weekdays.weekday_sales(RetailTables(spark, data_dir)["shop_orders"], channel)

@@ -1,6 +1,6 @@
 """The results of the sales jobs as DuckDB SQL."""
 
-from tallyard.functions.dates import DAY_NAMES
+from tallyard.functions.dates import DAY_NAMES, MONTH_NAMES
 from tallyard.plans.common_sql import ORDERS, PAID, SOLD, rounded_mean
 
 _REVENUE = "coalesce(sum(total), 0)::DECIMAL(28,2)"
@@ -17,6 +17,17 @@ DAILY_SALES = f"""
     SELECT placed_at::DATE AS sales_date, count(*) AS order_count, {_REVENUE} AS sales_total
     FROM orders WHERE channel = 'pos' AND placed_at IS NOT NULL GROUP BY ALL"""
 
+CALENDAR_DAILY_SALES = f"""
+    WITH {PAID}
+    SELECT d AS date, strftime(d, '%Y%m%d')::INT AS date_key, year(d)::INT AS year, dayofyear(d)::INT AS day_of_year,
+           day(d)::INT AS day_of_month, isodow(d)::INT AS iso_day_of_week,
+           lower({list(DAY_NAMES)}[isodow(d)]) AS day_name_pt, week(d)::INT AS week_of_year, month(d)::INT AS month,
+           strftime(d, '%Y-%m') AS year_month, {list(MONTH_NAMES)}[month(d)] AS month_name, quarter(d)::INT AS quarter,
+           'Q' || quarter(d) AS quarter_name, ((quarter(d) + 1) // 2)::INT AS semester, 'T' || quarter(d) AS trimestre,
+           isodow(d) > 5 AS is_weekend, count(id) AS order_count, {_REVENUE} AS sales_total
+    FROM (SELECT range::DATE AS d FROM range(DATE '2020-01-01', DATE '2028-01-01', INTERVAL 1 DAY))
+    LEFT JOIN (FROM paid WHERE channel = 'pos') ON placed_at::DATE = d GROUP BY d"""
+
 
 def _days(first_day: str) -> str:
     return f"""days AS (

@@ -5,12 +5,14 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyard.errors import ChecksFailed
-from tallyard.operators import checks, gold_rules, order_review, star_schema
+from tallyard.operators import back_office, checks, gold_rules, order_review, star_schema
 from tallyard.operators.gold_layer import GoldLayer
 from tallyard.operators.gold_rules import EXCHANGE_FOREIGN_KEY, SOURCE_FOREIGN_KEYS
 from tallyard.operators.integrity import ForeignKey, KeyCensus
 from tallyard.operators.joins import union_all
+from tallyard.operators.records import read_columns
 from tallyard.plans.defaults import FEATURED_PRODUCT
+from tallyard.plans.ingestion import open_csv_folder
 from tallyard.sources.retail import RetailTables
 from tallyard.sources.scratch import materialize, scratch_path
 
@@ -83,3 +85,9 @@ def order_line_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders whose header and lines do not agree."""
     tables = RetailTables(spark, data_dir)
     return order_review.unreconciled_orders(tables["shop_orders"], tables["order_items"])
+
+
+def payment_reconciliation(spark: SparkSession, data_dir: str, file_name: str = "payments.csv") -> DataFrame:
+    """The orders that are overpaid, underpaid, unknown or not due, going by the settled payments of a file."""
+    payments = read_columns(open_csv_folder(spark, data_dir), file_name, back_office.PAYMENTS_SCHEMA)
+    return back_office.unbalanced_payments(RetailTables(spark, data_dir)["shop_orders"], payments)

@@ -1,6 +1,8 @@
 """The results of the validation jobs as DuckDB SQL."""
 
+from tallyard.operators.back_office import PAYMENTS_SCHEMA
 from tallyard.plans.common_sql import ORDERS, union_all
+from tallyard.plans.ingestion_sql import typed_file
 from tallyard.sources.retail import SCHEMAS
 
 # Child table, column and parent table.
@@ -95,3 +97,16 @@ ORDER_LINE_RECONCILIATION = f"""
            subtotal, count(i.id) AS line_count, sum(line_total)::DECIMAL(28,2) AS lines_total
     FROM orders o FULL JOIN lines i ON i.order_id = o.id
     GROUP BY coalesce(o.id, i.order_id), subtotal HAVING problem IS NOT NULL"""
+
+PAYMENT_RECONCILIATION = f"""
+    WITH {ORDERS},
+    settled AS (
+        SELECT order_id, count(*) AS payments, coalesce(sum(amount), 0)::DECIMAL(28,2) AS settled_amount
+        FROM (SELECT DISTINCT * FROM ({typed_file("payments.csv", PAYMENTS_SCHEMA)}))
+        WHERE status = 'settled' GROUP BY order_id)
+    SELECT order_id,
+           CASE WHEN id IS NULL THEN 'unknown_order' WHEN status IN ('cancelled', 'draft') THEN 'order_not_due'
+                WHEN total IS NULL THEN 'no_total' WHEN settled_amount > total + 0.01 THEN 'overpaid'
+                WHEN settled_amount < total - 0.01 THEN 'underpaid' END AS problem,
+           status, total, payments, settled_amount
+    FROM settled LEFT JOIN orders ON id = order_id WHERE problem IS NOT NULL"""

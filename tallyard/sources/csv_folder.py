@@ -56,9 +56,7 @@ class CsvFolder:
     @classmethod
     def read(cls, spark: SparkSession, path: str, multiline: bool = True) -> "CsvFolder":
         """Read the CSV files at the top of a folder. Fails if there is none, or if one is empty."""
-        entries = files.list_folder(spark, path)
-        paths = {entry.name: entry.path for entry in entries if entry.name.lower().endswith(CSV_SUFFIX)}
-        if not paths:
+        if not (paths := csv_paths(spark, path)):
             raise SourceError(f"no CSV file in {path}")
         folder = cls(read_lines(spark, paths, multiline))
         if empty := sorted(set(paths) - {file.name for file in folder.files}):
@@ -124,6 +122,11 @@ def _of_file(values: Mapping[str, int]) -> str:
     return f"try_element_at(map({literals(chain.from_iterable(values.items()))}), file_name)"
 
 
+def csv_paths(spark: SparkSession, folder: str) -> dict[str, str]:
+    """The paths of the CSV files at the top of a folder, by name."""
+    return {entry.name: entry.path for entry in files.list_folder(spark, folder) if entry.name.lower().endswith(CSV_SUFFIX)}
+
+
 def read_lines(spark: SparkSession, paths: Mapping[str, str], multiline: bool = True) -> DataFrame:
     """Read files, given by name and path, into a lines table with one row per record.
 

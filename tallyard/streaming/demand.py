@@ -9,7 +9,7 @@ from tallyard.operators.forecast import DEMAND_STATUSES
 from tallyard.operators.grain import has_status
 from tallyard.operators.incremental import within_key_range
 from tallyard.sources.stored_table import StoredTable
-from tallyard.streaming.job import StreamJob, store_batch
+from tallyard.streaming.job import StreamJob, collapse_copies, store_batch
 from tallyard.streaming.running_totals import RunningTotals
 
 
@@ -34,7 +34,8 @@ def monthly_demand(orders: DataFrame, order_items: DataFrame, catalog: DataFrame
         F.lit(True).alias("is_header"), "id", F.col("id").alias("order_id"), month_start("placed_at").alias("month")
     )
     lines = order_items.selectExpr("false AS is_header", "id", "order_id", "product_variant_id", "quantity")
-    events = headers.unionByName(lines, allowMissingColumns=True).dropDuplicates(["is_header", "id"]).drop("id")
+    both = collapse_copies(headers, "id").unionByName(collapse_copies(lines, "id"), allowMissingColumns=True)
+    events = both.dropDuplicates(["is_header", "id"]).drop("id")
 
     def figures(matched: DataFrame) -> DataFrame:
         return (

@@ -2,10 +2,12 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tallyard.functions.arrow_steps import without_copies
 from tallyard.session import settings_applied
 from tallyard.sources import files
 from tallyard.sources.retail import SCHEMAS, parquet_path
@@ -32,6 +34,14 @@ def arrivals(spark: SparkSession, data_dir: str, table: str, max_bytes: int = MA
     return spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", max_bytes).parquet(path)
 
 
+def collapse_copies(rows: DataFrame, key: str) -> DataFrame:
+    """Drop the copies that a task finds close together, as the map side that streaming deduplication lacks.
+
+    Without it, a row that is repeated millions of times would send every copy to the one task that owns its key.
+    """
+    return rows.mapInArrow(partial(without_copies, key=key), rows.schema)
+
+
 def store_batch(table: StoredTable, rows: DataFrame, batch_id: int) -> None:
     """Store the rows of a micro-batch under its id, unless Spark is repeating a batch that was stored already."""
     if batch_id in table.batches():

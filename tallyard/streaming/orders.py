@@ -18,12 +18,12 @@ from tallyard.operators.star_schema import order_facts
 from tallyard.sources import files
 from tallyard.sources.scratch import materialize
 from tallyard.sources.stored_table import StoredTable
-from tallyard.streaming.job import StreamJob
+from tallyard.streaming.job import StreamJob, collapse_copies
 from tallyard.streaming.running_totals import RunningTotals
 
 
-def _first_arrivals(orders: DataFrame, *columns: str) -> DataFrame:
-    return orders.select("id", *columns).dropDuplicates(["id"])
+def _first_arrivals(rows: DataFrame, key: str = "id") -> DataFrame:
+    return collapse_copies(rows, key).dropDuplicates([key])
 
 
 def _totals_job(
@@ -37,7 +37,7 @@ def _totals_job(
 def fact_orders(orders: DataFrame, folder: str) -> StreamJob:
     """Append each order to the order fact table. The file sink's own log hides the files of unfinished batches."""
     spark, table = orders.sparkSession, f"{folder}/table"
-    facts = order_facts(orders).dropDuplicates(["order_id"])
+    facts = _first_arrivals(order_facts(orders), "order_id")
     writer = facts.writeStream.format("parquet").option("path", table)
     return StreamJob(spark, folder, writer, lambda: spark.read.schema(facts.schema).parquet(table))
 
@@ -54,8 +54,8 @@ def daily_sales(orders: DataFrame, folder: str) -> StreamJob:
             sum_or_zero("IF(is_paid, total, NULL)").alias("paid_revenue"),
         )
 
-    dated = orders.where("placed_at IS NOT NULL AND channel IS NOT NULL")
-    return _totals_job(_first_arrivals(dated, "placed_at", "channel", "status", "total"), folder, figures, ["sales_date", "channel"])
+    dated = orders.dropna(subset=["placed_at", "channel"]).select("id", "placed_at", "channel", "status", "total")
+    return _totals_job(_first_arrivals(dated), folder, figures, ["sales_date", "channel"])
 
 
 def customer_ticket(orders: DataFrame, folder: str) -> StreamJob:
@@ -68,10 +68,11 @@ def customer_ticket(orders: DataFrame, folder: str) -> StreamJob:
             F.max("placed_at").alias("last_placed_at"),
         )
 
-    paid = _first_arrivals(orders.where(has_status(PAID) & F.isnotnull("customer_id")), "customer_id", "total", "placed_at")
-    job = _totals_job(paid, folder, figures, ["customer_id"], latest=["last_placed_at"])
+    paid = orders.where(has_status(PAID) & F.isnotnull("customer_id")).select("id", "customer_id", "total", "placed_at")
+    job = _totals_job(_first_arrivals(paid), folder, figures, ["customer_id"], latest=["last_placed_at"])
     ticket = rounded_mean("paid_revenue", "paid_orders").alias("average_ticket")
-    return replace(job, result=lambda: job.result().select("customer_id", "paid_orders", "paid_revenue", ticket, "last_placed_at"))
+    columns = ["customer_id", "paid_orders", "paid_revenue", ticket, "last_placed_at"]
+    return replace(job, result=lambda: job.result().select(*columns))
 
 
 def broken_rules(orders: DataFrame, customers: DataFrame, fences: Fences) -> DataFrame:

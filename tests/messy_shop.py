@@ -157,6 +157,9 @@ def _csv_lines(chance: random.Random) -> Rows:
     def when() -> str:
         return chance.choice(["2024-02-29", "2024-03-01 10:00:00", " 2024-03-01T10:00 ", "", '""'])
 
+    def payment() -> str:
+        return chance.choice(["10,settled", "10.00,settled", "25.56,settled", ",settled", "47.10,N/A"])
+
     contents = {
         "Bins.CSV": ['﻿"id",CPF,shelf no.,big,huge,mixed,flag,nothing', "1,123,4,2147483648,1,1,true,"]
         + ['2,456, 5 ,7,9223372036854775808,1e3,FALSE,""'],
@@ -165,9 +168,11 @@ def _csv_lines(chance: random.Random) -> Rows:
         "header_only.csv": ["a,b"],
         "notes.csv.bak": ["a,b", "1"],
         "payments.csv": ["﻿id,order_id,method,installments,amount,status,paid_at,created_at,updated_at"]
-        + [f"{n // 2}, {n % 3} ,{anything(1)},1,{n}.50,N/A,{when()},{when()},{when()}" for n in range(41)],
+        + [f"{n // 2}, {n // 2 * 37} ,{anything(1)},1,{payment()},{when()},{when()},{when()}" for n in range(41)],
         "purchase_orders.csv": ["id,placed_at,expected_delivery_at,created_at,updated_at"]
         + [anything(chance.choice([3, 5, 5, 5, 6])) for _ in range(200)],
+        "stock_levels.csv": ["location_id,product_variant_id,updated_at,quantity_on_hand"]
+        + [f"{n % 2},{n % 45},{when()},{chance.choice(['2', '0.5', '-3', '40', '', 'N/A'])}" for n in range(200)],
         "stock_movements.csv": ["id,quantity,notes,occurred_at"]
         + [f"{n % 4},{chance.choice(['5', '5.000', '-2.5'])},{chance.choice(['', 'x'])},2024-01-01" for n in range(31)],
     }

@@ -110,13 +110,13 @@ def test_expected_figures_are_compared_by_key_within_a_tolerance(spark):
 
 
 def test_fingerprints_depend_on_the_multiset_of_rows_alone(spark):
-    def fingerprint(rows, partitions=1):
-        return multisets.fingerprint(table(spark, "a string, b string", rows).repartition(partitions)).first().fingerprint
-
     base = [("x", None), ("ab", "c")]
-    assert fingerprint(base) == fingerprint(base[::-1], partitions=3)
     variants = [base, [], base + [base[0]] * 2, [(None, "x"), base[1]], [("x", ""), base[1]], [base[0], ("a", "bc")]]
-    assert len(set(map(fingerprint, variants))) == len(variants)
+    tables = {str(index): table(spark, "a string, b string", rows) for index, rows in enumerate(variants)}
+    tables["reordered"] = table(spark, "a string, b string", base[::-1]).repartition(3)
+    found = dict(rows_of(multisets.fingerprints(tables), "name", "fingerprint"))
+    assert found["reordered"] == found["0"]
+    assert len(set(found.values())) == len(variants)
 
 
 def test_reconcile_allows_one_cent(spark):

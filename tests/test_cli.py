@@ -19,6 +19,14 @@ def test_refusals_and_failed_checks_give_a_failing_exit_status(spark, messy_dir,
     assert "no CSV file" in capsys.readouterr().err
 
 
+def test_stored_tables_can_be_kept_up_from_the_command_line(spark, messy_dir, tmp_path):
+    calendar, facts = str(tmp_path / "calendar"), str(tmp_path / "facts")
+    assert cli.main(["extend_calendar", calendar, "--last-day", "2019-01-31"]) == 0
+    assert spark.read.parquet(calendar).count() == 31
+    assert [cli.main(["load_new_orders", messy_dir, facts, load]) for load in ("1", "2")] == [0, 0]
+    assert spark.read.parquet(facts).groupBy("load_batch").count().collect() == [(1, 702)]
+
+
 def test_every_job_is_listed_in_the_readme():
     readme = (Path(cli.__file__).parents[1] / "README.md").read_text()
     assert [name for name in cli.jobs() if f"`{name}`" not in readme] == []

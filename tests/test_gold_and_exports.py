@@ -11,7 +11,7 @@ from tallyard.operators import checks, export_audit, screening
 from tallyard.operators.gold_layer import GoldLayer
 from tallyard.operators.gold_rules import GOLD_KEYS
 from tallyard.operators.integrity import ForeignKey
-from tallyard.plans import gold, gold_sql, validation
+from tallyard.plans import exports, gold, gold_sql, validation
 from tallyard.plans.defaults import FEATURED_PRODUCT
 from tallyard.session import settings_applied
 from tallyard.sources.csv_export import export_csv
@@ -72,6 +72,8 @@ def test_the_gate_publishes_clean_sources_with_the_same_content(spark, built, tm
 
     assert all(check.passed for check in validation.gold_validation_gate(spark, clean_dir, str(again)).collect())
     assert not read_parts(again / "set_aside" / "fact_orders.csv")
+    first, second = (exports.export_manifest(spark, str(folder)).drop("size_bytes") for folder in (output, again))
+    assert len(set(rows_of(first)) & set(rows_of(second))) == 12
     for name in GOLD_KEYS:
         assert read_parts(again / f"{name}.csv") == read_parts(output / f"{name}.csv")
     for name, sql, column in [
