@@ -5,6 +5,7 @@ The module travels with the tasks, so executors need NumPy and PyArrow but not t
 
 import sys
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,11 +13,28 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_ROWS_AT_ONCE = 1024
+
+
+def _numbers(column: pa.Array) -> np.ndarray:
+    """A view of a column without nulls. Unlike ``to_numpy``, it does not make each new worker import pandas."""
+    return np.from_dlpack(column)
+
+
+def _column(numbers: np.ndarray) -> pa.Array:
+    """Whole numbers as a bigint column, again without pandas."""
+    return pa.Array.from_buffers(pa.int64(), len(numbers), [None, pa.py_buffer(np.ascontiguousarray(numbers, np.int64))])
+
+
+def _batch(**columns: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(list(map(_column, columns.values())), list(columns))
+
 
 def without_copies(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     """Keep one row per key within each batch."""
     for batch in batches:
-        yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
+        _, first_rows = np.unique(_numbers(batch[key]), return_index=True)
+        yield batch if len(first_rows) == len(batch) else batch.take(_column(first_rows))
 
 
 def add_up_tiles(batches: Iterable[pa.RecordBatch], best: int | None) -> Iterator[pa.RecordBatch]:
@@ -27,42 +45,42 @@ def add_up_tiles(batches: Iterable[pa.RecordBatch], best: int | None) -> Iterato
     unfinished = []
     for batch in batches:
         rows = pa.concat_batches([*unfinished, batch])
-        product, lane = rows["product_id"].to_numpy(), rows["lane"].to_numpy()
-        last = int(np.argmax((product == product[-1]) & (lane == lane[-1])))
-        if last:
-            yield _count_partners(rows.slice(0, last), best)
-        unfinished = [rows.slice(last)]
+        product, lane = _numbers(rows["product_id"]), _numbers(rows["lane"])
+        starts = np.flatnonzero(np.r_[True, (product[1:] != product[:-1]) | (lane[1:] != lane[:-1])])
+        # A few lanes at a time keep the working arrays within the processor's cache.
+        cuts = np.union1d(starts[np.unique(starts // _ROWS_AT_ONCE, return_index=True)[1]], starts[-1:])
+        for start, end in pairwise(cuts.tolist()):
+            yield _count_partners(rows.slice(start, end - start), best)
+        unfinished = [rows.slice(int(starts[-1]))]
     for rows in unfinished:
         yield _count_partners(rows, best)
 
 
 def _count_partners(rows: pa.RecordBatch, best: int | None) -> pa.RecordBatch:
-    _, first_row, product = np.unique(rows["product_id"].to_numpy(), return_index=True, return_inverse=True)
-    others = rows["other_product_id"].flatten().dictionary_encode()
-    codes = others.indices.to_numpy()
-    owners = np.repeat(first_row[product] << 32, rows["other_product_id"].value_lengths().to_numpy())
-    cells, baskets = np.unique(owners | codes, return_counts=True)
+    """Each (product, other product) becomes one 64-bit cell number, so that counting them is a single sort."""
+    products, others = _numbers(rows["product_id"]), rows["other_product_id"].flatten().dictionary_encode()
+    codes = _numbers(others.indices)
+    first_rows = np.repeat(np.searchsorted(products, products), _numbers(rows["other_product_id"].value_lengths()))
+    cells, baskets = np.unique(first_rows << 32 | codes, return_counts=True)
     row, code = cells >> 32, cells & 0xFFFFFFFF
 
     def of_other(column: str) -> np.ndarray:
         by_code = np.empty(len(others.dictionary), np.int64)
-        by_code[codes] = rows[column].flatten().to_numpy()
+        by_code[codes] = _numbers(rows[column].flatten())
         return by_code[code]
 
-    hubs = np.zeros(len(cells), np.int8)
+    hubs = np.zeros(len(cells), np.uint8)
     if "hubs" in rows.column_names:
-        hubs = np.bitwise_count(rows["hubs"].to_numpy()[row] & of_other("other_hubs")).view(np.int8)
-    other, other_buyers = others.dictionary.to_numpy()[code], of_other("other_buyers")
+        hubs = np.bitwise_count(_numbers(rows["hubs"])[row] & of_other("other_hubs"))
+    other, other_buyers = _numbers(others.dictionary)[code], of_other("other_buyers")
     kept = slice(None) if best is None else _strongest(row, (baskets + hubs) ** 2 / other_buyers, other, best)
-    return pa.record_batch(
-        {
-            "product_id": rows["product_id"].to_numpy()[row[kept]],
-            "buyers": rows["buyers"].to_numpy()[row[kept]],
-            "other_product_id": other[kept],
-            "other_buyers": other_buyers[kept],
-            "shared_baskets": baskets[kept],
-            "shared_hubs": hubs[kept],
-        }
+    return _batch(
+        product_id=products[row[kept]],
+        buyers=_numbers(rows["buyers"])[row[kept]],
+        other_product_id=other[kept],
+        other_buyers=other_buyers[kept],
+        shared_baskets=baskets[kept],
+        shared_hubs=hubs[kept],
     )
 
 
@@ -89,8 +107,11 @@ def local_leaders(batches: Iterable[pa.RecordBatch], max_edges: int) -> Iterator
 
 
 def _leaders(edges: pa.RecordBatch) -> pa.RecordBatch:
-    nodes, first, ends = np.unique(np.r_[edges["source"], edges["target"]], return_index=True, return_inverse=True)
-    priority = np.r_[edges["source_priority"], edges["target_priority"]][first]
+    def at_both_ends(suffix: str) -> np.ndarray:
+        return np.r_[_numbers(edges[f"source{suffix}"]), _numbers(edges[f"target{suffix}"])]
+
+    nodes, first, ends = np.unique(at_both_ends(""), return_index=True, return_inverse=True)
+    priority = at_both_ends("_priority")[first]
     order = np.argsort(priority, kind="stable")
     nodes, priority, ends = nodes[order], priority[order], np.argsort(order)[ends].reshape(2, -1)
     leader = np.arange(len(nodes))
@@ -98,4 +119,4 @@ def _leaders(edges: pa.RecordBatch) -> pa.RecordBatch:
         np.minimum.at(leader, leader[ends].max(axis=0), leader[ends].min(axis=0))
         while (leader[leader] != leader).any():
             leader = leader[leader]
-    return pa.record_batch({"node": nodes, "leader": nodes[leader], "priority": priority[leader]})
+    return _batch(node=nodes, leader=nodes[leader], priority=priority[leader])

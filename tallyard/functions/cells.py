@@ -37,8 +37,11 @@ NUMBER_TEXT = rf"{DECIMAL_TEXT}([eE][+-]?\d++)?|[+-]?(?i:nan|inf|infinity)"
 
 
 def strip(text: str) -> str:
-    """The text without outer white space of any kind; Spark's ``trim`` would leave tabs."""
-    return f"btrim({text}, {literal(WHITE_SPACE)})"
+    """The text of a column without outer white space of any kind; Spark's ``trim`` would leave tabs."""
+    # Trimming by a list of characters is slow, and needless where both ends are visible ASCII.
+    ends = (text, f"string(substring(binary({text}), -1))")
+    is_bare = " AND ".join(f"{end} BETWEEN '!' AND '~'" for end in ends)
+    return f"IF({is_bare}, {text}, btrim({text}, {literal(WHITE_SPACE)}))"
 
 
 def full_match(text: str, pattern: str) -> str:

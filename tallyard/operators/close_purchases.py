@@ -9,7 +9,7 @@ cut into tiles, and each combination of two tiles is a piece of work that any ta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.operators.cooccurrence import PAIR_COLUMNS, with_tiles
+from tallyard.operators.cooccurrence import PAIR_COLUMNS, wide_baskets, with_tiles
 from tallyard.operators.joins import join_summary
 from tallyard.operators.purchases import PAIR, buyer_counts
 from tallyard.operators.similarity import cosine
@@ -24,10 +24,11 @@ def _block_tiles(purchase_days: DataFrame, block_days: int) -> DataFrame:
         ),
         "blocks",
     )
-    busiest = blocks.groupBy("customer_id", "block").count().groupBy("customer_id").agg(F.expr("max(count) AS count"))
+    wide = wide_baskets(blocks.groupBy("customer_id", "block").count())
+    busiest = wide.groupBy("customer_id").agg(F.expr("max(count) AS count"))
     products = buyer_counts(blocks.select(*PAIR).distinct())
     return (
-        join_summary(with_tiles(blocks, busiest, ["customer_id"]), products, "product_id")
+        join_summary(with_tiles(blocks, busiest, "customer_id"), products, "product_id")
         .groupBy("customer_id", "block", "tile", "tiles")
         .agg(F.expr("collect_list(struct(product_id, buyers, first_day, last_day)) AS items"))
     )

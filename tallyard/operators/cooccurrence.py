@@ -23,13 +23,17 @@ TILES_PER_LANE = 16_384
 
 PAIR_COLUMNS = ["product_id", "buyers", "other_product_id", "other_buyers"]
 
-_COUNTS_SCHEMA = ", ".join(f"{name} bigint" for name in PAIR_COLUMNS) + ", shared_baskets bigint, shared_hubs tinyint"
+_COUNTS_SCHEMA = ", ".join(f"{name} bigint" for name in [*PAIR_COLUMNS, "shared_baskets", "shared_hubs"])
 
 
-def with_tiles(entries: DataFrame, sizes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Add the number of ``tiles`` that the ``count`` in ``sizes`` calls for, and the ``tile`` of each product."""
-    wide = sizes.where(f"count > {TILE_SIZE}").selectExpr(*key, f"int(ceil(count / {TILE_SIZE})) AS needed")
-    return join_summary(entries, wide, key, "left").selectExpr(
+def wide_baskets(sizes: DataFrame) -> DataFrame:
+    """The few baskets whose ``count`` exceeds one tile. They are stored, so that Spark knows how few they are."""
+    return materialize(sizes.where(f"count > {TILE_SIZE}"), "wide-baskets")
+
+
+def with_tiles(entries: DataFrame, sizes: DataFrame, key: str = "basket", how: str = "left") -> DataFrame:
+    """Add the number of ``tiles`` of each entry's basket, 1 if ``sizes`` lacks it, and the ``tile`` of its product."""
+    return entries.join(sizes.selectExpr(key, f"int(ceil(count / {TILE_SIZE})) AS needed"), key, how).selectExpr(
         *entries.columns, "coalesce(needed, 1) AS tiles", "coalesce(pmod(hash(product_id), needed), 0) AS tile"
     )
 
@@ -39,9 +43,9 @@ def shared_buyers(
 ) -> DataFrame:
     """``PAIR_COLUMNS`` and ``shared_buyers`` for the products that share a basket, each with itself included.
 
-    ``entries`` is a stored table of distinct pairs of ``basket`` and ``product_id``. ``figures`` are SQL aggregates
-    over a product's entries, including any whose basket is null. ``buyers`` is their number unless given. ``hubs``
-    is a bit mask of further baskets, which count as shared wherever both products have the bit.
+    ``entries`` are distinct pairs of ``basket`` and ``product_id``, passed through ``with_tiles``. ``figures`` are SQL
+    aggregates over a product's entries, including any whose basket is null. ``buyers`` is their number unless given.
+    ``hubs`` is a bit mask of further baskets, which count as shared wherever both products have the bit.
 
     Only the products whose figures meet the SQL condition ``seekers`` get rows. With ``best``, a product's rows
     are sure to include only that many of its partners: those of highest cosine, ties to the lower id.
@@ -66,8 +70,6 @@ def shared_buyers(
 
 def _packed(entries: DataFrame, figures: Mapping[str, str]) -> DataFrame:
     """One stored row per tile, whose ``items`` are its products with their figures and numbers of lanes."""
-    sizes = entries.where("basket IS NOT NULL").groupBy("basket").count()
-    entries = with_tiles(entries, sizes, ["basket"])
     products = entries.groupBy("product_id").agg(
         F.expr(f"ceil(sum(tiles) / {TILES_PER_LANE}) AS lanes"),
         *(F.expr(f"{aggregate} AS {name}") for name, aggregate in figures.items()),

@@ -19,6 +19,9 @@ DEMAND_STATUSES = ("paid", "confirmed")
 HORIZON = 3
 
 _FRACTIONAL_UNITS = "decimal(28,10)"
+_DEMAND_LINE_COLUMNS = (
+    "order_item_id", "order_id", "status", "placed_at", "product_variant_id", "product_id", "product_name", "quantity",
+)
 
 
 @dataclass(frozen=True)
@@ -62,9 +65,9 @@ def demand_lines(
     orders = tables["shop_orders"].where(F.col("placed_at") < start_of_day(before))
     return (
         distinct_lines(lines, "quantity")
-        .join(catalog, "product_variant_id")
         .join(distinct_orders(orders, "status", "placed_at", statuses=statuses), "order_id")
-        .select("order_item_id", "order_id", "status", "placed_at", "product_variant_id", "product_id", "product_name", "quantity")
+        .join(catalog, "product_variant_id")
+        .select(*_DEMAND_LINE_COLUMNS)
     )
 
 

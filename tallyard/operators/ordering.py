@@ -49,7 +49,7 @@ def number_runs(
         .select(F.struct(*keys).alias("_key"), "_first", (counted_so_far - F.col("_last")).alias("_shift"))
     )
     return (
-        pinned.join(runs, F.struct(*keys) == F.col("_key"))
+        pinned.join(materialize(runs, "runs"), F.struct(*keys) == F.col("_key"))
         .withColumn(position, F.expr("IF(_serial < _first, 0, _serial + _shift)"))
         .drop("_serial", "_key", "_first", "_shift")
     )

@@ -1,6 +1,6 @@
 """Recommendations for products and for customers, built on product similarity.
 
-``purchases`` is a stored table of distinct ``customer_id`` and ``product_id`` pairs, and ``neighbours`` is the
+``purchases`` is a stored table of distinct ``customer_id`` and ``product_id`` pairs, and ``neighbours`` is a stored
 result of ``similarity.nearest_neighbours``.
 """
 
@@ -70,11 +70,8 @@ def catalog_recommendations(purchases: DataFrame, products: DataFrame, k: int =
 
 def neighbours_of_purchases(purchases: DataFrame, neighbours: DataFrame) -> DataFrame:
     """One row per purchase and neighbour, with the neighbour as ``product_id``."""
-    return (
-        join_summary(purchases.select(*PAIR), neighbours, "product_id")
-        .drop("product_id")
-        .withColumnRenamed("other_product_id", "product_id")
-    )
+    joined = purchases.select(*PAIR).join(neighbours, "product_id")
+    return joined.drop("product_id").withColumnRenamed("other_product_id", "product_id")
 
 
 def customer_recommendations(purchases: DataFrame, neighbours: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
@@ -101,7 +98,7 @@ def backtest_neighbours(purchases: DataFrame, longest: int = LIST_LENGTH) -> Dat
     """
     past = purchases.where("before").select(*PAIR)
     per_length = (
-        neighbours_of_purchases(past, nearest_neighbours(past, longest))
+        neighbours_of_purchases(past, materialize(nearest_neighbours(past, longest), "neighbours"))
         .groupBy(*PAIR)
         .agg(F.min("rank").alias("shortest"))
         .join(purchases, PAIR, "left")

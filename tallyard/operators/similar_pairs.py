@@ -10,7 +10,7 @@ from math import ceil, log
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.operators.cooccurrence import shared_buyers
+from tallyard.operators.cooccurrence import shared_buyers, with_tiles
 from tallyard.operators.joins import join_summary
 from tallyard.operators.purchases import buyer_counts
 from tallyard.operators.similarity import cosine
@@ -63,12 +63,13 @@ def _crowded_buckets(samples: DataFrame, bands: int) -> DataFrame:
         .selectExpr("product_id", "buyers", "explode(buckets) AS basket")
     )
     buckets = materialize(buckets, "buckets")
-    return join_summary(buckets, buckets.groupBy("basket").count().where("count > 1"), "basket", "left_semi")
+    sizes = materialize(buckets.groupBy("basket").count().where("count > 1"), "bucket-sizes")
+    return materialize(with_tiles(buckets, sizes, how="inner"), "crowded-buckets")
 
 
 def _proposed_pairs(samples: DataFrame, threshold: float, recall: float) -> DataFrame:
     """The pairs that share a bucket, less those whose numbers of buyers are too unequal to reach the threshold."""
-    buckets = materialize(_crowded_buckets(samples, _band_count(threshold, recall)), "crowded-buckets")
+    buckets = _crowded_buckets(samples, _band_count(threshold, recall))
     return (
         shared_buyers(buckets, {"buyers": "max(buyers)"})
         .where("product_id < other_product_id")

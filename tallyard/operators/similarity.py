@@ -9,8 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.functions.columns import literals
-from tallyard.operators import cooccurrence
-from tallyard.operators.cooccurrence import PAIR_COLUMNS, shared_buyers
+from tallyard.operators.cooccurrence import PAIR_COLUMNS, shared_buyers, wide_baskets, with_tiles
 from tallyard.operators.joins import join_summary
 from tallyard.operators.ordering import top_k_per_group
 from tallyard.sources.scratch import materialize
@@ -26,13 +25,15 @@ def cosine(shared: str = "shared_buyers", buyers: str = "buyers", other_buyers:
     return F.expr(f"sqrt(double({shared}) * {shared} / (double({buyers}) * {other_buyers}))").alias("similarity")
 
 
-def _baskets(purchases: DataFrame) -> DataFrame:
-    return purchases.selectExpr("customer_id AS basket", "product_id")
+def _baskets(purchases: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each customer's purchases as a basket, and the baskets that are wider than a tile."""
+    entries = purchases.selectExpr("customer_id AS basket", "product_id")
+    return entries, wide_baskets(entries.groupBy("basket").count())
 
 
 def item_similarity(purchases: DataFrame) -> DataFrame:
     """The whole sparse similarity matrix: every ordered pair with a shared buyer, the diagonal included."""
-    counts = shared_buyers(_baskets(purchases))
+    counts = shared_buyers(with_tiles(*_baskets(purchases)))
     return counts.select("product_id", "other_product_id", "shared_buyers", cosine())
 
 
@@ -68,23 +69,19 @@ def nearest_neighbours(purchases: DataFrame, k: int) -> DataFrame:
     products. Two products share as many hubs as their masks share bits, which completes the counts of the pairs
     found in ordinary baskets. Pairs that share nothing but hubs come from ``_hub_candidates``.
     """
-    wide = purchases.groupBy("customer_id").count().where(f"count > {cooccurrence.TILE_SIZE}")
-    hubs = [row.customer_id for row in wide.orderBy(F.desc("count")).take(MAX_HUBS)]
-    if hubs:
-        entries = purchases.selectExpr(
-            "product_id",
-            f"int(array_position(array({literals(hubs)}), customer_id)) AS hub",
-            "IF(hub = 0, customer_id, NULL) AS basket",
-        )
+    entries, wide = _baskets(purchases)
+    if hubs := [row.basket for row in wide.orderBy(F.desc("count")).take(MAX_HUBS)]:
+        entries = entries.withColumn("hub", F.expr(f"int(array_position(array({literals(hubs)}), basket))"))
+        ordinary = with_tiles(entries.withColumn("basket", F.expr("IF(hub = 0, basket, NULL)")), wide)
         masks = entries.groupBy("product_id").agg(F.expr("count(*) AS buyers"), F.expr(f"{_HUB_MASK} AS hubs"))
         candidates = (
-            shared_buyers(entries, {"hubs": _HUB_MASK}, best=k + 1)
+            shared_buyers(ordinary, {"hubs": _HUB_MASK}, best=k + 1)
             .unionByName(_hub_candidates(materialize(masks.where("hubs != 0"), "hub-masks"), k))
             .groupBy(*PAIR_COLUMNS)
             .agg(F.expr("max(shared_buyers) AS shared_buyers"))
         )
     else:
-        candidates = shared_buyers(_baskets(purchases), best=k + 1)
+        candidates = shared_buyers(with_tiles(entries, wide), best=k + 1)
     return rank_neighbours(candidates.where("product_id != other_product_id").select("*", cosine()), k)
 
 
@@ -96,9 +93,11 @@ def _hub_candidates(products: DataFrame, k: int) -> DataFrame:
     only these are compared. The best partners of a mask's first product then serve every product of that mask.
     A partner that also shares ordinary buyers is undercounted here, but the ordinary pairs hold its true count.
     """
-    contenders = materialize(top_k_per_group(products, ["hubs"], ["buyers", "product_id"], k + 1, "place"), "contenders")
+    contenders = top_k_per_group(products, ["hubs"], ["buyers", "product_id"], k + 1, "place")
+    contenders = materialize(contenders, "contenders")
     bits = f"filter(sequence(0, {MAX_HUBS - 1}), bit -> getbit(hubs, bit) = 1)"
     entries = contenders.selectExpr("*", f"explode({bits}) AS basket")
+    entries = with_tiles(entries, wide_baskets(entries.groupBy("basket").count()))
     partners = shared_buyers(entries, {"buyers": "max(buyers)", "place": "max(place)"}, k + 1, seekers="place = 1")
     by_mask = (
         rank_neighbours(partners.select("*", cosine()), k + 1)

@@ -78,7 +78,8 @@ def catalog_recommendations(spark: SparkSession, data_dir: str, k: int = LIST_LE
 def customer_recommendations(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:
     """New products for each customer, from the nearest neighbours of what they bought."""
     bought = _stored_purchases(RetailTables(spark, data_dir))
-    return recommendations.customer_recommendations(bought, similarity.nearest_neighbours(bought, k), k)
+    neighbours = materialize(similarity.nearest_neighbours(bought, k), "neighbours")
+    return recommendations.customer_recommendations(bought, neighbours, k)
 
 
 def recommendation_backtest(spark: SparkSession, data_dir: str, first_test_day: date = FIRST_TEST_DAY) -> DataFrame:

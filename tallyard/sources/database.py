@@ -5,19 +5,23 @@ inside the database then moves the rows over. No row passes through the applicat
 """
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
 from functools import partial
+from urllib.parse import urlsplit
 from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import types as T
 
-from tallyard.errors import WriteRefused
-from tallyard.session import small_table
+from tallyard.errors import ConfigurationError, WriteRefused
+from tallyard.session import runs_in_one_process, small_table
+from tallyard.sources.scratch import scratch_path
 from tallyard.sources.stored_table import StagedRows
 
+SETTINGS_PREFIX = "spark.tallyard.jdbc."
+
 # The standard SQLSTATE classes "data exception" and "integrity constraint violation".
 _REJECTION_STATES = ("22", "23")
 
@@ -164,3 +168,29 @@ class DatabaseTable:
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         rows.write.format("jdbc").options(**self._database.options(self._name)).mode(mode).save()
+
+
+@contextmanager
+def open_database(spark: SparkSession) -> Iterator[Database]:
+    """The database that the ``spark.tallyard.jdbc.*`` settings describe: ``url``, and ``user`` or the like.
+
+    Without a URL, a local session gets an empty embedded Derby database in scratch space, to try things out. Only
+    its own process can see that one, so it is of no use on a cluster.
+    """
+    settings = {
+        name.removeprefix(SETTINGS_PREFIX): value
+        for name, value in spark.conf.getAll.items()
+        if name.startswith(SETTINGS_PREFIX)
+    }
+    if "url" in settings:
+        yield Database(spark, settings.pop("url"), settings)
+        return
+    if not runs_in_one_process(spark):
+        raise ConfigurationError(f"set {SETTINGS_PREFIX}url to a database that every executor can reach")
+    url = "jdbc:derby:" + urlsplit(scratch_path(spark, "database")).path
+    try:
+        yield Database(spark, f"{url};create=true")
+    finally:
+        # Derby confirms a shutdown by failing the connection that asked for it.
+        with suppress(Py4JJavaError), Database(spark, f"{url};shutdown=true").transaction():
+            pass

@@ -93,7 +93,7 @@ class RetailTables(Tables):
 
     def _read_parquet(self, path: str, schema: str) -> DataFrame:
         loaded = StoredTable(self._spark, path)
-        if loaded.schema() is None:
+        if not files.is_folder(self._spark, path) or loaded.schema() is None:
             return self._spark.read.schema(schema).parquet(path)
         # A table that was loaded from CSV has inferred types, which may be narrower than the declared ones.
         rows = loaded.read()

@@ -14,7 +14,7 @@ from tallyard.operators.incremental import insert_missing
 from tallyard.plans import ingestion, ingestion_sql
 from tallyard.session import settings_applied
 from tallyard.sources.csv_folder import LINES_SCHEMA, CsvFolder
-from tallyard.sources.database import DatabaseTable
+from tallyard.sources.database import DatabaseTable, open_database
 from tallyard.sources.stored_table import StoredTable
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, table
 
@@ -28,10 +28,16 @@ def folder_of(spark, **files: list[str]) -> CsvFolder:
     return CsvFolder(table(spark, LINES_SCHEMA, reversed(lines)))
 
 
+@pytest.fixture
+def database(spark):
+    with open_database(spark) as embedded:
+        yield embedded
+
+
 @pytest.fixture(params=["parquet", "database"])
 def open_table(request, spark, tmp_path):
     if request.param == "database":
-        return ingestion.open_database(spark).table
+        return request.getfixturevalue("database").table
     return partial(StoredTable.in_warehouse, spark, str(tmp_path / "warehouse"))
 
 
@@ -100,8 +106,8 @@ def test_of_two_loads_that_saw_the_same_table_only_one_appends(spark, open_table
     assert target.count() == 1
 
 
-def test_rows_staged_twice_by_a_repeated_task_reach_the_database_once(spark, monkeypatch):
-    target = holding(spark, ingestion.open_database(spark).table("stock"), [])
+def test_rows_staged_twice_by_a_repeated_task_reach_the_database_once(spark, database, monkeypatch):
+    target = holding(spark, database.table("stock"), [])
     write, attempts = DatabaseTable._write, []
 
     def write_twice_at_first(self, rows, mode):
@@ -117,13 +123,14 @@ def test_rows_staged_twice_by_a_repeated_task_reach_the_database_once(spark, mon
 def test_the_database_job_loads_into_the_configured_database(spark, small_dir):
     with settings_applied(spark, {"spark.tallyard.jdbc.url": "jdbc:derby:memory:configured;create=true"}):
         report = ingestion.load_csv_to_database(spark, small_dir)
-        assert ingestion.open_database(spark).table("payments").count() > 0
+        with open_database(spark) as configured:
+            assert configured.table("payments").count() > 0
     assert_matches_sql(report.drop("problem"), small_dir, ingestion_sql.LOAD_REPORT)
 
 
-def test_a_value_that_the_database_cannot_hold_fails_its_whole_file(spark, tmp_path):
+def test_a_value_that_the_database_cannot_hold_fails_its_whole_file(spark, database, tmp_path):
     folder = folder_of(spark, readings=["level", "1e3", "inf"])
-    [outcome] = loading.load_folder(folder, ingestion.open_database(spark).table, str(tmp_path)).collect()
+    [outcome] = loading.load_folder(folder, database.table, str(tmp_path)).collect()
     assert (outcome.status, outcome.rows_in_table) == ("failed", 0)
     assert "the database rejected the rows" in outcome.problem
 
