@@ -23,7 +23,8 @@ def _numbers(column: pa.Array) -> np.ndarray:
 
 def _column(numbers: np.ndarray) -> pa.Array:
     """Whole numbers as a bigint column, again without pandas."""
-    return pa.Array.from_buffers(pa.int64(), len(numbers), [None, pa.py_buffer(np.ascontiguousarray(numbers, np.int64))])
+    values = pa.py_buffer(np.ascontiguousarray(numbers, np.int64))
+    return pa.Array.from_buffers(pa.int64(), len(numbers), [None, values])
 
 
 def _batch(**columns: np.ndarray) -> pa.RecordBatch:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyard.functions import dates
+from tallyard.functions.columns import literals
 from tallyard.operators import checks
 from tallyard.operators.incremental import insert_missing
 from tallyard.sources.stored_table import StoredTable
@@ -90,7 +91,7 @@ def extend_reporting_calendar(table: StoredTable, period: Period = REPORTING_PER
     checks.enforce(
         checks.check_key(stored, "calendar", "date_key"),
         checks.check_key(stored, "calendar", "date"),
-        checks.check_rows(stored, "calendar", (checks.filled_rule(name) for name in stored.columns if name != "month_year")),
+        checks.check_rows(stored, "calendar", map(checks.filled_rule, stored.drop("month_year").columns)),
     )
     return added
 
@@ -114,8 +115,5 @@ def calendar_gaps(days: DataFrame, series: Sequence[str], day: str, period: Peri
             F.expr("count_if(step != 1) AS broken_steps"),
             F.max("step").alias("longest_step"),
         )
-        .withColumn(
-            "passed",
-            (F.col("first_day") == period.first_day) & (F.col("last_day") == period.last_day) & F.expr("broken_steps = 0"),
-        )
+        .withColumn("passed", F.expr(f"(first_day, last_day, broken_steps) = ({literals(period)}, 0L)"))
     )

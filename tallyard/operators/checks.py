@@ -63,7 +63,7 @@ def enforce(*reports: DataFrame) -> None:
     results = map_concurrently(reports[0].sparkSession, lambda rows: rows.collect(), reports)
     failed = sorted(row for rows in results for row in rows if not row.passed)
     if failed:
-        raise ChecksFailed([f"{row.table_name}.{row.column_name} {row.check_name} ({row.violations})" for row in failed])
+        raise ChecksFailed([f"{table}.{column} {check} ({count})" for table, column, check, count, _ in failed])
 
 
 def value_rule(

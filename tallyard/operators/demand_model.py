@@ -51,8 +51,10 @@ class DemandModel:
         """One row per series with history and coming ``month``: predicted, actual and recent-average units."""
         steps = range(1, horizon + 1)
         actuals = [F.expr(f"sum(IF(age = {-step}, units, 0)) AS actual_{step}") for step in steps]
-        baseline = F.expr(f"sum(IF(age >= 0 AND age < {BASELINE_MONTHS}, units, 0)) / {BASELINE_MONTHS} AS baseline_units")
-        shares = _shares(_with_age(series, self.cutoff), keys, self.market_history, [self.memory], 0, baseline, *actuals)
+        recent = f"age BETWEEN 0 AND {BASELINE_MONTHS - 1}"
+        baseline = F.expr(f"sum(IF({recent}, units, 0)) / {BASELINE_MONTHS} AS baseline_units")
+        aged = _with_age(series, self.cutoff)
+        shares = _shares(aged, keys, self.market_history, [self.memory], 0, baseline, *actuals)
         months = (
             {
                 "month": literal(month_after(self.cutoff, step)),

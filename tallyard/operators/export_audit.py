@@ -32,8 +32,9 @@ def export_path(folder: str, table: str) -> str:
 
 def with_types(text: DataFrame, schema: T.StructType) -> DataFrame:
     """A reread export with the types of the table that it was written from."""
+    types = {field.name: field.dataType for field in schema}
     return text.selectExpr(
-        *(f"try_cast({quoted(field.name)} AS {field.dataType.simpleString()}) AS {quoted(field.name)}" for field in schema)
+        *(f"try_cast({quoted(name)} AS {kind.simpleString()}) AS {quoted(name)}" for name, kind in types.items())
     )
 
 
@@ -59,7 +60,8 @@ def describe_exports(spark: SparkSession, folder: str) -> DataFrame:
         {"name": name, "column_count": len(texts[name].columns), "size_bytes": export_size(spark, path)}
         for name, path in paths.items()
     ]
-    return small_table(spark, sizes, "name string, column_count int, size_bytes bigint").join(fingerprints(texts), "name")
+    described = small_table(spark, sizes, "name string, column_count int, size_bytes bigint")
+    return described.join(fingerprints(texts), "name")
 
 
 def require_exports(spark: SparkSession, folder: str, tables: Collection[str]) -> None:
@@ -111,9 +113,10 @@ def round_trip(rows: DataFrame, table: str, folder: str, key: str) -> DataFrame:
     export_csv(rows, path)
     text = materialize(read_export(spark, path, rows.columns), table)
     copy = with_types(text, rows.schema)
+    reports = [checks.check_rows(text, table, text_rules(rows.schema)), checks.check_key(copy, table, key)]
     _, comparison = run_concurrently(
         spark,
-        lambda: checks.enforce(checks.check_rows(text, table, text_rules(rows.schema)), checks.check_key(copy, table, key)),
+        lambda: checks.enforce(*reports),
         lambda: materialize(compare_columns(rows, copy, key), "comparison"),
     )
     return comparison.select(F.lit(table).alias("table_name"), "*")

@@ -101,10 +101,11 @@ def moving_average_forecast(
     """
     near = {offset: f"near_{index}" for index, offset in enumerate(range(1 - method.window, horizon + 1))}
     in_time = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY month)"
+    neighbours = (f"lead(struct(month, units), {offset}) {in_time} AS {name}" for offset, name in near.items())
     first = f"greatest(month, {literal(cutoff)})"
     last = f"least(add_months({near[1]}.month, -1), {literal(last_cutoff or cutoff)})"
     origins = (
-        series.selectExpr("*", *(f"lead(struct(month, units), {offset}) {in_time} AS {near[offset]}" for offset in near))
+        series.selectExpr("*", *neighbours)
         .where(f"{first} <= {last}")
         .selectExpr("*", f"explode(sequence({first}, {last}, INTERVAL 1 MONTH)) AS cutoff")
     )
@@ -144,7 +145,9 @@ def rounded_mae() -> Column:
     return rounded_mean(F.col("total_error").cast(_FRACTIONAL_UNITS), "predictions")
 
 
-def compare_methods(series: DataFrame, keys: Sequence[str], cutoff: date, methods: Mapping[str, MovingAverage]) -> DataFrame:
+def compare_methods(
+    series: DataFrame, keys: Sequence[str], cutoff: date, methods: Mapping[str, MovingAverage]
+) -> DataFrame:
     """Totals, shortfall and mean absolute error of each series under each named method, to 2 places."""
     return union_all(
         forecast_accuracy(moving_average_forecast(series, keys, cutoff, method=method), keys).select(
@@ -168,8 +171,9 @@ def product_forecast(
     # A zero before all history changes no sum, and gives a product that never sold a forecast too.
     start = small_table(sold.sparkSession, [{"product_name": product_name, "month": date.min, "units": 0}], sold.schema)
     forecast = moving_average_forecast(sold.unionByName(start), keys, cutoff, method=method, horizon=horizon)
+    per_month = ["month", "predicted_units", "actual_units", "absolute_error"]
     return (
         forecast.join(forecast_accuracy(forecast, keys), keys)
         .withColumn("mae", rounded_mae())
-        .select("month", "predicted_units", "actual_units", "absolute_error", "mae", "predicted_total", "actual_total", "shortfall")
+        .select(*per_month, "mae", "predicted_total", "actual_total", "shortfall")
     )

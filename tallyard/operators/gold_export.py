@@ -1,0 +1,112 @@
+"""Publishing the gold layer as CSV: validate first, then write, then verify what the files really hold."""
+
+from collections import Counter
+from functools import partial
+
+from pyspark.sql import DataFrame, Row, SparkSession
+
+from tallyard.errors import ChecksFailed
+from tallyard.operators import checks
+from tallyard.operators.export_audit import export_path, require_exports, text_rules, with_types
+from tallyard.operators.gold_layer import GoldLayer
+from tallyard.operators.gold_rules import GOLD_FOREIGN_KEYS, GOLD_KEYS, SCREENED_FOREIGN_KEYS
+from tallyard.operators.grain import PAID, has_status
+from tallyard.operators.integrity import KeyCensus
+from tallyard.operators.joins import union_all
+from tallyard.operators.multisets import fingerprints
+from tallyard.operators.screening import REASON, set_aside
+from tallyard.session import run_concurrently, small_table
+from tallyard.sources.csv_export import export_csv, export_size, read_export
+from tallyard.sources.retail import Tables
+from tallyard.sources.scratch import scratch_path
+
+SET_ASIDE_FOLDER = "set_aside"
+
+MANIFEST_SCHEMA = """
+    table_name string, row_count bigint, column_count int, set_aside bigint, size_bytes bigint, status string"""
+
+
+def export_gold_layer(spark: SparkSession, layer: GoldLayer, output_dir: str) -> DataFrame:
+    """Replace the exports in ``output_dir`` and return one manifest row per table.
+
+    Nothing is written unless the layer passes its checks. A second export goes to scratch space, and must have the
+    same content. The rows set aside go to the folder ``set_aside``, each with its reason.
+    """
+    checks.enforce(*layer.reports)
+
+    second_dir = scratch_path(spark, "second-export")
+    writes = [
+        partial(export_csv, rows, export_path(folder, name), [_sort_key(name, rows)])
+        for name, rows in layer.tables.items()
+        for folder in (output_dir, second_dir)
+    ]
+    for name in {link.table for link in SCREENED_FOREIGN_KEYS}:
+        path = export_path(f"{output_dir}/{SET_ASIDE_FOLDER}", name)
+        writes.append(partial(export_csv, set_aside(layer.screened[name]), path))
+    (kept, lost), *_ = run_concurrently(spark, partial(_row_counts, layer), *writes)
+
+    written = _verify_files(spark, layer.tables, kept, output_dir, second_dir)
+    manifest = [
+        {
+            "table_name": name,
+            "row_count": written[name].row_count,
+            "column_count": len(rows.columns),
+            "set_aside": lost[name],
+            "size_bytes": export_size(spark, export_path(output_dir, name)),
+            "status": "valid",
+        }
+        for name, rows in layer.tables.items()
+    ]
+    return small_table(spark, manifest, MANIFEST_SCHEMA)
+
+
+def _sort_key(name: str, rows: DataFrame) -> str:
+    return "ranking_position" if "ranking_position" in rows.columns else GOLD_KEYS[name]
+
+
+def _row_counts(layer: GoldLayer) -> tuple[Counter[str], Counter[str]]:
+    """Per table, the number of rows kept and the number set aside."""
+    flags = union_all(
+        rows.selectExpr(f"'{name}' AS name", f"{REASON if name in layer.screened else 'NULL'} IS NULL AS valid")
+        for name, rows in {**layer.tables, **layer.screened}.items()
+    )
+    kept, lost = Counter(), Counter()
+    for name, valid, count in flags.groupBy("name", "valid").count().collect():
+        (kept if valid else lost)[name] = count
+    return kept, lost
+
+
+def _verify_files(
+    spark: SparkSession, tables: Tables, row_counts: Counter[str], folder: str, second_folder: str
+) -> dict[str, Row]:
+    """Reread both exports, which also checks their headers, and return each table's row count and fingerprint."""
+    require_exports(spark, folder, tables)
+    texts, second_texts = (
+        {name: read_export(spark, export_path(place, name), rows.columns) for name, rows in tables.items()}
+        for place in (folder, second_folder)
+    )
+    written, written_again, _ = run_concurrently(
+        spark,
+        lambda: {row.name: row for row in fingerprints(texts).collect()},
+        lambda: {row.name: row for row in fingerprints(second_texts).collect()},
+        lambda: checks.enforce(*_file_reports(tables, texts)),
+    )
+    problems = [f"two exports of {name} differ" for name in tables if written[name] != written_again[name]]
+    problems += [f"{name} lost or gained rows" for name in tables if written[name].row_count != row_counts[name]]
+    if problems:
+        raise ChecksFailed(problems)
+    return written
+
+
+def _file_reports(tables: Tables, texts: Tables) -> list[DataFrame]:
+    """The checks of types, date formats, keys, references and paid totals on the reread exports."""
+    typed = {name: with_types(texts[name], rows.schema) for name, rows in tables.items()}
+    paid, paid_in_files = (
+        version["fact_orders"].where(has_status(PAID)).selectExpr("1 AS orders", "total", "discount_amount")
+        for version in (tables, typed)
+    )
+    return [
+        union_all(checks.check_rows(texts[name], name, text_rules(rows.schema)) for name, rows in tables.items()),
+        KeyCensus(typed, GOLD_KEYS, GOLD_FOREIGN_KEYS).checks(),
+        checks.check_totals(paid_in_files, "paid_orders", paid, paid.columns),
+    ]

@@ -1,168 +1,73 @@
-"""The gold layer: the twelve tables behind the dashboard, built from valid rows only.
+"""The gold layer: the twelve tables behind the dashboard, built from valid rows only."""
 
-``build`` sets invalid rows aside and stores the tables. ``export`` validates them, writes nothing if that fails,
-and otherwise writes CSV and checks what was written. Independent tables are processed at the same time.
-"""
-
-from collections import Counter
 from dataclasses import dataclass
-from functools import partial
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from tallyard.errors import ChecksFailed
 from tallyard.operators import checks, gold_rules, loyalty, screening, star_schema
 from tallyard.operators.calendars import DASHBOARD_PERIOD, Period, dim_date
-from tallyard.operators.export_audit import export_path, require_exports, text_rules, with_types
-from tallyard.operators.gold_rules import CATALOG_FOREIGN_KEYS, GOLD_FOREIGN_KEYS, GOLD_KEYS
-from tallyard.operators.grain import PAID, has_status
+from tallyard.operators.gold_rules import GOLD_FOREIGN_KEYS, GOLD_KEYS, SCREENED_FOREIGN_KEYS
 from tallyard.operators.integrity import KeyCensus
 from tallyard.operators.joins import union_all
-from tallyard.operators.multisets import fingerprints
 from tallyard.operators.purchases import purchase_pairs
 from tallyard.operators.recommendations import LIST_LENGTH, product_recommendations
-from tallyard.operators.screening import REASON
-from tallyard.session import map_concurrently, run_concurrently, small_table
-from tallyard.sources.csv_export import export_csv, export_size, read_export
+from tallyard.session import map_concurrently, run_concurrently
 from tallyard.sources.retail import Tables
-from tallyard.sources.scratch import materialize, scratch_path
-
-SET_ASIDE_FOLDER = "set_aside"
-
-MANIFEST_SCHEMA = """
-    table_name string, row_count bigint, column_count int, set_aside bigint, size_bytes bigint, status string"""
-
-_SCREENED_LINKS = GOLD_FOREIGN_KEYS + CATALOG_FOREIGN_KEYS
+from tallyard.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
 class GoldLayer:
-    """The twelve ``tables``, and the ``screened`` dimensions and facts with their invalid rows still in them."""
+    """The twelve ``tables``, and the ``screened`` dimensions and facts with their invalid rows still in them.
+
+    ``reports`` are the checks of keys, references, calendar, column names, totals and rankings.
+    """
 
-    spark: SparkSession
-    sources: Tables
-    screened: Tables
-    customer_metrics: DataFrame
     tables: Tables
-    period: Period
-    min_categories: int
-
-    @classmethod
-    def build(
-        cls,
-        spark: SparkSession,
-        sources: Tables,
-        product_name: str,
-        period: Period = DASHBOARD_PERIOD,
-        min_categories: int = loyalty.MIN_CATEGORIES,
-    ) -> "GoldLayer":
-        """Build the layer, with recommendations for the product of that name. The sources are only read."""
-        screened = _screen_star_schema(spark, sources, period)
-        star = {name: screening.kept(rows) for name, rows in screened.items()}
-        valid = _as_sources(star, sources)
-
-        def loyalty_tables() -> tuple[DataFrame, DataFrame, DataFrame]:
-            metrics = materialize(loyalty.lenient_customer_metrics(valid), "customer-metrics")
-            best = loyalty.best_customers(metrics, min_categories)
-            lists = [loyalty.loyal_customers(valid, best), loyalty.loyal_categories(valid, best)]
-            return metrics, *map_concurrently(spark, materialize, lists)
-
-        def recommendation_table() -> DataFrame:
-            purchases = materialize(purchase_pairs(valid), "purchases")
-            return materialize(product_recommendations(purchases, sources["products"], product_name))
-
-        (metrics, customers, categories), recommendations = run_concurrently(spark, loyalty_tables, recommendation_table)
-        lists = {"aux_loyal_customers": customers, "aux_loyal_categories": categories, "aux_recommendations": recommendations}
-        return cls(spark, sources, screened, metrics, star | lists, period, min_categories)
-
-    def reports(self) -> list[DataFrame]:
-        """The checks of keys, references, calendar, column names, totals and rankings."""
-        tables = self.tables
-        return [
-            KeyCensus(tables, GOLD_KEYS, GOLD_FOREIGN_KEYS).checks(),
-            checks.check_calendar(tables["dim_date"], "dim_date", "date", *self.period),
-            checks.check_rows(tables["fact_orders"], "fact_orders", [gold_rules.order_equation()]),
-            union_all(checks.check_columns(rows, name) for name, rows in tables.items()),
-            *gold_rules.product_checks(self.screened["dim_product"], self.sources),
-            *gold_rules.order_checks(self.screened["fact_orders"], self.sources),
-            *gold_rules.order_item_checks(tables["fact_order_items"]),
-            *gold_rules.customer_metric_checks(self.customer_metrics, _as_sources(tables, self.sources)),
-            *gold_rules.loyalty_checks(tables["aux_loyal_customers"], tables["aux_loyal_categories"], self.min_categories),
-            *gold_rules.recommendation_checks(tables["aux_recommendations"], LIST_LENGTH),
-        ]
-
-    def export(self, output_dir: str) -> DataFrame:
-        """Validate, replace the exports in ``output_dir``, verify them, and return one manifest row per table.
-
-        The rows set aside go to the folder ``set_aside`` inside it, each with its reason.
-        """
-        checks.enforce(*self.reports())
-        second_dir = scratch_path(self.spark, "second-export")
-        writes = [partial(self._write, name, folder) for name in self.tables for folder in (output_dir, second_dir)]
-        for name in {link.table for link in _SCREENED_LINKS}:
-            path = export_path(f"{output_dir}/{SET_ASIDE_FOLDER}", name)
-            writes.append(partial(export_csv, screening.set_aside(self.screened[name]), path))
-        counts, *_ = run_concurrently(self.spark, self._row_counts, *writes)
-
-        require_exports(self.spark, output_dir, self.tables)
-        written, written_again, _ = run_concurrently(
-            self.spark,
-            partial(self._fingerprints, output_dir),
-            partial(self._fingerprints, second_dir),
-            lambda: checks.enforce(*self._export_reports(output_dir)),
-        )
-        problems = [f"two exports of {name} differ" for name in written if written[name] != written_again[name]]
-        problems += [f"{name} lost or gained rows" for name in written if written[name].row_count != counts[name, True]]
-        if problems:
-            raise ChecksFailed(problems)
-        manifest = [
-            {
-                "table_name": name,
-                "row_count": written[name].row_count,
-                "column_count": len(rows.columns),
-                "set_aside": counts[name, False],
-                "size_bytes": export_size(self.spark, export_path(output_dir, name)),
-                "status": "valid",
-            }
-            for name, rows in self.tables.items()
-        ]
-        return small_table(self.spark, manifest, MANIFEST_SCHEMA)
-
-    def _write(self, name: str, folder: str) -> None:
-        rows = self.tables[name]
-        sort_key = "ranking_position" if "ranking_position" in rows.columns else GOLD_KEYS[name]
-        export_csv(rows, export_path(folder, name), [sort_key])
-
-    def _row_counts(self) -> Counter[tuple[str, bool]]:
-        """The number of rows by table and by whether they are valid."""
-        flags = union_all(
-            rows.selectExpr(f"'{name}' AS name", f"{REASON if name in self.screened else 'NULL'} IS NULL AS valid")
-            for name, rows in {**self.tables, **self.screened}.items()
-        )
-        return Counter({(name, valid): count for name, valid, count in flags.groupBy("name", "valid").count().collect()})
-
-    def _reread(self, folder: str) -> Tables:
-        return {name: read_export(self.spark, export_path(folder, name), rows.columns) for name, rows in self.tables.items()}
-
-    def _fingerprints(self, folder: str) -> dict[str, Row]:
-        return {row.name: row for row in fingerprints(self._reread(folder)).collect()}
-
-    def _export_reports(self, folder: str) -> list[DataFrame]:
-        """The checks of types, date formats, keys, references and paid totals on the files; reading checks headers."""
-        texts = self._reread(folder)
-        typed = {name: with_types(texts[name], rows.schema) for name, rows in self.tables.items()}
-        paid, paid_in_files = (
-            tables["fact_orders"].where(has_status(PAID)).selectExpr("1 AS orders", "total", "discount_amount")
-            for tables in (self.tables, typed)
-        )
-        return [
-            union_all(checks.check_rows(texts[name], name, text_rules(rows.schema)) for name, rows in self.tables.items()),
-            KeyCensus(typed, GOLD_KEYS, GOLD_FOREIGN_KEYS).checks(),
-            checks.check_totals(paid_in_files, "paid_orders", paid, paid.columns),
-        ]
-
-
-def _screen_star_schema(spark: SparkSession, sources: Tables, period: Period) -> Tables:
+    screened: Tables
+    reports: list[DataFrame]
+
+
+def build_gold_layer(
+    spark: SparkSession,
+    sources: Tables,
+    product_name: str,
+    period: Period = DASHBOARD_PERIOD,
+    min_categories: int = loyalty.MIN_CATEGORIES,
+) -> GoldLayer:
+    """Build and store the layer, with recommendations for the product of that name. The sources are only read."""
+    screened = _screened_star_schema(spark, sources, period)
+    tables = {name: screening.kept(rows) for name, rows in screened.items()}
+    valid = _as_sources(tables, sources)
+
+    def loyalty_tables() -> list[DataFrame]:
+        metrics = materialize(loyalty.lenient_customer_metrics(valid), "customer-metrics")
+        best = loyalty.best_customers(metrics, min_categories)
+        lists = [loyalty.loyal_customers(valid, best), loyalty.loyal_categories(valid, best)]
+        return [metrics, *map_concurrently(spark, materialize, lists)]
+
+    def recommendation_table() -> DataFrame:
+        purchases = materialize(purchase_pairs(valid), "purchases")
+        return materialize(product_recommendations(purchases, sources["products"], product_name))
+
+    (metrics, customers, categories), recommended = run_concurrently(spark, loyalty_tables, recommendation_table)
+    tables |= {"aux_loyal_customers": customers, "aux_loyal_categories": categories, "aux_recommendations": recommended}
+    reports = [
+        KeyCensus(tables, GOLD_KEYS, GOLD_FOREIGN_KEYS).checks(),
+        checks.check_calendar(tables["dim_date"], "dim_date", "date", *period),
+        checks.check_rows(tables["fact_orders"], "fact_orders", [gold_rules.ORDER_EQUATION]),
+        union_all(checks.check_columns(rows, name) for name, rows in tables.items()),
+        *gold_rules.product_checks(screened["dim_product"], sources),
+        *gold_rules.order_checks(screened["fact_orders"], sources),
+        *gold_rules.order_item_checks(tables["fact_order_items"]),
+        *gold_rules.customer_metric_checks(metrics, valid),
+        *gold_rules.loyalty_checks(customers, categories, min_categories),
+        *gold_rules.recommendation_checks(recommended, LIST_LENGTH),
+    ]
+    return GoldLayer(tables, screened, reports)
+
+
+def _screened_star_schema(spark: SparkSession, sources: Tables, period: Period) -> Tables:
     star = {
         "dim_date": dim_date(spark, period),
         "dim_customer": star_schema.dim_customer(sources),
@@ -179,8 +84,8 @@ def _screen_star_schema(spark: SparkSession, sources: Tables, period: Period) ->
         spark,
         star | lookups,
         keys=GOLD_KEYS | dict.fromkeys(lookups, "id"),
-        foreign_keys=_SCREENED_LINKS,
-        rules={"fact_orders": [gold_rules.order_equation()]},
+        foreign_keys=SCREENED_FOREIGN_KEYS,
+        rules={"fact_orders": [gold_rules.ORDER_EQUATION]},
     )
     return {name: screened[name] for name in star}
 
@@ -188,4 +93,5 @@ def _screen_star_schema(spark: SparkSession, sources: Tables, period: Period) ->
 def _as_sources(star: Tables, sources: Tables) -> Tables:
     """The sources, with the valid orders, lines and variants in place of the raw ones."""
     replaced = {"shop_orders": "fact_orders", "order_items": "fact_order_items", "product_variants": "dim_product"}
-    return {**sources, **{source: star[name].withColumnRenamed(GOLD_KEYS[name], "id") for source, name in replaced.items()}}
+    valid = {source: star[name].withColumnRenamed(GOLD_KEYS[name], "id") for source, name in replaced.items()}
+    return {**sources, **valid}

@@ -39,8 +39,11 @@ GOLD_FOREIGN_KEYS = (
     ForeignKey("fact_return_items", "order_item_id", "fact_order_items"),
 )
 
-# The product dimension absorbs these three sources, so its links to them end with the build.
-CATALOG_FOREIGN_KEYS = tuple(ForeignKey("dim_product", f"{entity}_id", table) for table, entity in PRODUCT_LOOKUPS.items())
+# The product dimension absorbs three sources, so its links to them matter only while rows are screened.
+SCREENED_FOREIGN_KEYS = (
+    *GOLD_FOREIGN_KEYS,
+    *(ForeignKey("dim_product", f"{entity}_id", table) for table, entity in PRODUCT_LOOKUPS.items()),
+)
 
 # The links between the source tables, by table and column.
 SOURCE_FOREIGN_KEYS = {
@@ -65,16 +68,13 @@ SOURCE_FOREIGN_KEYS = {
 # The dashboard never follows this link, so a broken one is worth repairing but does not block publishing.
 EXCHANGE_FOREIGN_KEY = ForeignKey("return_items", "exchange_variant_id", "product_variants", nullable=True)
 
-
-def order_equation() -> checks.Rule:
-    """The total is the subtotal less the discount, within a cent."""
-    return checks.equation_rule("total", "subtotal - discount_amount")
+ORDER_EQUATION = checks.equation_rule("total", "subtotal - discount_amount")
 
 
 def source_report(sources: Tables, period: Period = DASHBOARD_PERIOD) -> DataFrame:
     """The key, reference, calendar and money checks on the sources as stored, repeats counted each time."""
     census = KeyCensus(sources, dict.fromkeys(sources, "id"), list(SOURCE_FOREIGN_KEYS.values()))
-    rules = [checks.calendar_rule("placed_at", *period), order_equation()]
+    rules = [checks.calendar_rule("placed_at", *period), ORDER_EQUATION]
     return census.checks().unionByName(checks.check_rows(sources["shop_orders"], "shop_orders", rules))
 
 
@@ -103,9 +103,10 @@ def customer_metric_checks(metrics: DataFrame, sources: Tables) -> list[DataFram
 
 def loyalty_checks(customers: DataFrame, categories: DataFrame, min_categories: int) -> list[DataFrame]:
     """Both loyalty lists are ranked by their figure, and every listed customer qualifies."""
+    qualifies = checks.value_rule("category_diversity", low=min_categories)
     return [
         checks.check_ranking(customers, "aux_loyal_customers", "ranking_position", "average_ticket"),
-        checks.check_rows(customers, "aux_loyal_customers", [checks.value_rule("category_diversity", low=min_categories)]),
+        checks.check_rows(customers, "aux_loyal_customers", [qualifies]),
         checks.check_ranking(categories, "aux_loyal_categories", "ranking_position", "total_quantity"),
     ]
 

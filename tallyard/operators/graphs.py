@@ -53,13 +53,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merges.append(merge)
         for end in ("source", "target"):
             graph = graph.join(merge.toDF(end, f"new_{end}"), end)
-        graph = graph.selectExpr("least(new_source, new_target) AS source", "greatest(new_source, new_target) AS target")
+        ends = "new_source, new_target"
+        graph = graph.selectExpr(f"least({ends}) AS source", f"greatest({ends}) AS target")
         graph = materialize(graph.where("source != target").distinct(), "graph")
 
     labels = merges.pop()
     for merge in reversed(merges):
         later = labels.toDF("component", "merged_into")
-        labels = merge.join(later, "component", "left").selectExpr("node", "coalesce(merged_into, component) AS component")
+        labels = merge.join(later, "component", "left").selectExpr(
+            "node", "coalesce(merged_into, component) AS component"
+        )
     return labels
 
 

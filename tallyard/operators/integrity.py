@@ -55,7 +55,8 @@ class KeyCensus:
             columns.append((name, 0, self._keys[name]))
             row_key = quoted(self._keys[name])
         cells = ", ".join(f"{self._owner[owner]}, {slot}, bigint({quoted(column)})" for owner, slot, column in columns)
-        return rows.selectExpr(f"bigint({row_key}) AS row_key", f"stack({len(columns)}, {cells}) AS (owner, slot, value)")
+        mentions = f"stack({len(columns)}, {cells}) AS (owner, slot, value)"
+        return rows.selectExpr(f"bigint({row_key}) AS row_key", mentions)
 
     def _total(self, table: str, per_value: str) -> str:
         return f"coalesce(sum({per_value}) FILTER (WHERE owner = {self._owner[table]}), 0)"

@@ -41,7 +41,8 @@ def _variant_categories(tables: Tables, listed_only: bool) -> DataFrame:
 
 def _categorized_lines(tables: Tables, orders: DataFrame, listed_only: bool) -> DataFrame:
     """The lines of the given orders with their category. Copies of a line are still there."""
-    return tables["order_items"].join(orders, "order_id").join(_variant_categories(tables, listed_only), "product_variant_id")
+    categories = _variant_categories(tables, listed_only)
+    return tables["order_items"].join(orders, "order_id").join(categories, "product_variant_id")
 
 
 def category_diversity(tables: Tables, by: CategoryKey = "category_id", listed_only: bool = True) -> DataFrame:

@@ -92,6 +92,7 @@ def unreconciled_orders(orders: DataFrame, order_items: DataFrame) -> DataFrame:
     )
     return (
         headers.join(lines, "order_id", "full")
-        .select("order_id", problem.alias("problem"), "subtotal", F.zeroifnull("line_count").alias("line_count"), "lines_total")
+        .select("order_id", problem.alias("problem"), "subtotal", "line_count", "lines_total")
+        .fillna(0, ["line_count"])
         .where("problem IS NOT NULL")
     )

@@ -67,7 +67,11 @@ def null_figures(column_sets: Mapping[str, Sequence[str]]) -> Figures:
 def null_profile(rows: DataFrame, only_with_nulls: bool = True) -> DataFrame:
     """Type, null count and null percentage of each column. Empty text and placeholders are values."""
     per_column = (
-        {"column_name": literal(name), "data_type": literal(data_type), "null_count": f"count_if({quoted(name)} IS NULL)"}
+        {
+            "column_name": literal(name),
+            "data_type": literal(data_type),
+            "null_count": f"count_if({quoted(name)} IS NULL)",
+        }
         for name, data_type in rows.dtypes
     )
     profile = rows.selectExpr("count(*) AS row_count", as_rows(per_column)).selectExpr(
@@ -109,7 +113,8 @@ def timestamp_text_quality(rows: DataFrame, shapes: Mapping[str, str], not_befor
     ``too_early`` the rows in which the column lies before the column ``not_before``.
     """
     moment = {name: f"_moment_{index}" for index, name in enumerate(dict.fromkeys([*shapes, not_before]))}
-    parsed = rows.selectExpr("*", *(f"{parse(quoted(name), T.TimestampNTZType())} AS {moment[name]}" for name in moment))
+    moments = (f"{parse(quoted(name), T.TimestampNTZType())} AS {alias}" for name, alias in moment.items())
+    parsed = rows.selectExpr("*", *moments)
 
     def figures(name: str, shape: str) -> dict[str, str]:
         filled = f"{strip(quoted(name))} != ''"

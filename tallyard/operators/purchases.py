@@ -15,7 +15,9 @@ from tallyard.sources.retail import Tables
 PAIR = ["customer_id", "product_id"]
 
 
-def bought_lines(tables: Tables, *order_columns: ColumnOrName, statuses: Statuses = PAID, listed_only: bool = True) -> DataFrame:
+def bought_lines(
+    tables: Tables, *order_columns: ColumnOrName, statuses: Statuses = PAID, listed_only: bool = True
+) -> DataFrame:
     """Order lines as ``customer_id``, ``product_id`` and columns of the order, with all their repeats.
 
     Without ``listed_only``, a variant's product counts even if the product table lacks it.

@@ -19,15 +19,21 @@ from tallyard.sources.scratch import materialize
 LIST_LENGTH = 5
 
 
-def similar_products(purchases: DataFrame, products: DataFrame, product_id: int | None, k: int = LIST_LENGTH) -> DataFrame:
+def similar_products(
+    purchases: DataFrame, products: DataFrame, product_id: int | None, k: int = LIST_LENGTH
+) -> DataFrame:
     """The ``k`` bought products most similar to one product, by ``rank``. Scores of 0 fill the list."""
     others = similarity_to(purchases, product_id).where(F.col("product_id") != F.lit(product_id))
     best = materialize(top_k(others, [F.desc("similarity"), "product_id"], k, "rank"), "best")
     named = names(products, "product").join(F.broadcast(best), "product_id", "left_semi")
-    return best.join(F.broadcast(named), "product_id", "left").selectExpr("rank", "product_id", "product_name AS name", "similarity")
+    return best.join(F.broadcast(named), "product_id", "left").selectExpr(
+        "rank", "product_id", "product_name AS name", "similarity"
+    )
 
 
-def product_recommendations(purchases: DataFrame, products: DataFrame, product_name: str, k: int = LIST_LENGTH) -> DataFrame:
+def product_recommendations(
+    purchases: DataFrame, products: DataFrame, product_name: str, k: int = LIST_LENGTH
+) -> DataFrame:
     """``similar_products`` for display, with both ids and names. The name must be of exactly one sold product."""
     product_id = only_product_named(products, product_name)
     if purchases.where(F.col("product_id") == product_id).isEmpty():
@@ -51,7 +57,9 @@ def catalog_recommendations(purchases: DataFrame, products: DataFrame, k: int =
     bought = purchases.select("product_id").distinct()
     lowest_ids = [row.product_id for row in bought.orderBy("product_id").take(k + 1)]
     fillers = bought.select(
-        "product_id", F.explode(F.lit(lowest_ids).cast("array<bigint>")).alias("other_product_id"), F.lit(0.0).alias("similarity")
+        "product_id",
+        F.explode(F.lit(lowest_ids).cast("array<bigint>")).alias("other_product_id"),
+        F.lit(0.0).alias("similarity"),
     ).where("product_id != other_product_id")
     candidates = (
         nearest_neighbours(purchases, k)
@@ -138,5 +146,7 @@ def product_families(purchases: DataFrame, neighbours: DataFrame) -> DataFrame:
         .selectExpr("product_id", "coalesce(component, product_id) AS component", "int(coalesce(count, 0)) AS links"),
         "members",
     )
-    families = members.groupBy("component").agg(F.min("product_id").alias("family_id"), F.count("*").alias("family_size"))
+    families = members.groupBy("component").agg(
+        F.min("product_id").alias("family_id"), F.count("*").alias("family_size")
+    )
     return join_summary(members, families, "component").select("product_id", "family_id", "family_size", "links")

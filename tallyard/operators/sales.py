@@ -32,9 +32,10 @@ def dashboard_rollup(tables: Tables) -> DataFrame:
     subtotal from a group whose channel or location really is null.
     """
     month = month_label("placed_at").alias("year_month")
+    slices = ["year_month", "channel", "location_id"]
     return (
         distinct_orders(_dated(tables), month, "channel", "location_id", "customer_id", "total", "discount_amount")
-        .cube("year_month", "channel", "location_id")
+        .cube(*slices)
         .agg(
             F.grouping_id().cast("int").alias("level"),
             F.count("*").alias("paid_orders"),
@@ -43,7 +44,7 @@ def dashboard_rollup(tables: Tables) -> DataFrame:
             sum_or_zero("discount_amount").alias("discount"),
         )
         .join(names(tables["locations"], "location"), "location_id", "left")
-        .select("level", "year_month", "channel", "location_id", "location_name", "paid_orders", "buyers", "revenue", "discount")
+        .select("level", *slices, "location_name", "paid_orders", "buyers", "revenue", "discount")
         .withColumn("average_ticket", rounded_mean("revenue", "paid_orders"))
     )
 
@@ -73,6 +74,7 @@ def salesperson_ranking(tables: Tables) -> DataFrame:
 
 def category_brand_sales(tables: Tables) -> DataFrame:
     """Orders, units, line revenue and margin of paid lines per month, category and brand."""
+    labels = ["category_id", "brand_id", "category_name", "brand_name"]
     return (
         distinct_lines(tables["order_items"], "quantity", "line_total")
         .join(distinct_orders(_dated(tables), month_start("placed_at").alias("month")), "order_id")
@@ -87,7 +89,7 @@ def category_brand_sales(tables: Tables) -> DataFrame:
         .join(names(tables["categories"], "category"), "category_id", "left")
         .join(names(tables["brands"], "brand"), "brand_id", "left")
         .withColumn("year_month", month_label("month"))
-        .select("year_month", "category_id", "brand_id", "category_name", "brand_name", "order_count", "units", "line_revenue", "margin")
+        .select("year_month", *labels, "order_count", "units", "line_revenue", "margin")
     )
 
 

@@ -18,7 +18,9 @@ def _standardized_logs(rows: DataFrame, metrics: Sequence[str]) -> DataFrame:
     return rows.withColumn("features", array_to_vector(F.array(*scaled)))
 
 
-def with_segments(rows: DataFrame, metrics: Sequence[str] = SEGMENT_METRICS, segments: int = 5, seed: int = 0) -> DataFrame:
+def with_segments(
+    rows: DataFrame, metrics: Sequence[str] = SEGMENT_METRICS, segments: int = 5, seed: int = 0
+) -> DataFrame:
     """Add a ``segment`` from 0 to each row of a stored table of metrics. The numbers themselves mean nothing."""
     if rows.isEmpty():
         return rows.withColumn("segment", F.lit(0))

@@ -36,7 +36,8 @@ def _variants_with_lookups(tables: Tables) -> DataFrame:
     for table, entity in PRODUCT_LOOKUPS.items():
         key = f"{entity}_id"
         own_names = {"name": f"{entity}_name", "is_active": f"is_active_{entity}"}
-        joined = join_with_indicator(rows, _keyed(tables[table], key).withColumnsRenamed(own_names), key, f"{entity}_join")
+        lookup = _keyed(tables[table], key).withColumnsRenamed(own_names)
+        joined = join_with_indicator(rows, lookup, key, f"{entity}_join")
         rows = joined.select(*dict.fromkeys([*rows.columns, *joined.columns]))
     return rows
 

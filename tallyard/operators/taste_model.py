@@ -47,7 +47,7 @@ class TasteModel:
             .join(purchases, PAIR, "left_anti")
         )
         best = materialize(_ranked(scored, k), "taste-lists")
-        unfilled = purchases.groupBy("customer_id").count().join(best.where(F.col("rank") == k), "customer_id", "left_anti")
+        unfilled = purchases.groupBy("customer_id").count().join(best.where(f"rank = {k}"), "customer_id", "left_anti")
         if not unfilled.isEmpty():
             fillers = self._best_sellers(unfilled, k).join(purchases, PAIR, "left_anti").join(best, PAIR, "left_anti")
             best = _ranked(best.drop("rank").unionByName(fillers), k)

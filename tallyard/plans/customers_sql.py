@@ -19,7 +19,8 @@ CUSTOMER_METRICS = f"""
 
 ELITE_CUSTOMERS = f"""
     WITH {_METRICS},
-    elite AS (FROM metrics WHERE category_diversity >= 13 ORDER BY ticket_in_cents DESC NULLS LAST, customer_id LIMIT 10)
+    elite AS (
+        FROM metrics WHERE category_diversity >= 13 ORDER BY ticket_in_cents DESC NULLS LAST, customer_id LIMIT 10)
     SELECT customer_id, legal_name, average_ticket FROM elite JOIN customers ON id = customer_id"""
 
 ELITE_TOP_CATEGORY = f"""
@@ -33,7 +34,8 @@ LOYAL_CUSTOMERS_HISTORY = f"""
     WITH {SOLD},
     years AS (SELECT range::INT AS year FROM range(2020, 2027)),
     lists AS (
-        SELECT *, row_number() OVER (PARTITION BY year ORDER BY (revenue * 100)::BIGINT / paid_orders DESC, customer_id)::INT
+        SELECT *, (revenue * 100)::BIGINT / paid_orders AS ticket_in_cents,
+                  row_number() OVER (PARTITION BY year ORDER BY ticket_in_cents DESC, customer_id)::INT
                       AS ranking_position
         FROM (SELECT year, customer_id, count(*) AS paid_orders, coalesce(sum(total), 0) AS revenue
               FROM paid JOIN years ON year(placed_at) <= year GROUP BY ALL)

@@ -14,12 +14,16 @@ from tallyard.sources.scratch import scratch_path
 ROUND_TRIP_TABLES = ("shop_orders", "products", "customers", "order_returns")
 
 
-def export_sorted_csv(spark: SparkSession, data_dir: str, table: str = "shop_orders", output_dir: str | None = None) -> DataFrame:
+def export_sorted_csv(
+    spark: SparkSession, data_dir: str, table: str = "shop_orders", output_dir: str | None = None
+) -> DataFrame:
     """Export a table sorted by id, replacing an earlier export, and return its records as they stand in the files."""
     path = export_path(output_dir or scratch_path(spark, "export"), table)
     export_csv(RetailTables(spark, data_dir)[table].distinct(), path, sort_by=["id"], whole_seconds=True)
     records = CsvFolder(read_lines(spark, {f"{table}.csv": path})).staged()
-    return records.selectExpr("bigint(substring_index(line_text, ',', 1)) AS id", "ordinal AS position", "line_text AS record")
+    return records.selectExpr(
+        "bigint(substring_index(line_text, ',', 1)) AS id", "ordinal AS position", "line_text AS record"
+    )
 
 
 def export_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -48,7 +48,8 @@ def catalog_demand_forecast(spark: SparkSession, data_dir: str, cutoff: date = L
 
 def catalog_forecast_accuracy(spark: SparkSession, data_dir: str, cutoff: date = LAST_TRAINING_MONTH) -> DataFrame:
     """The accuracy of the moving average for every product name, by rounding and by treatment of empty months."""
-    series = forecast.monthly_demand(demand_lines(spark, data_dir, cutoff).where("product_name IS NOT NULL"), ["product_name"])
+    named = demand_lines(spark, data_dir, cutoff).where("product_name IS NOT NULL")
+    series = forecast.monthly_demand(named, ["product_name"])
     return forecast.compare_methods(series, ["product_name"], cutoff, METHODS)
 
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tallyard.operators import checks, gold_rules, loyalty, recommendations, star_schema
 from tallyard.operators.calendars import REPORTING_PERIOD, Period, extend_reporting_calendar
-from tallyard.operators.gold_layer import GoldLayer
+from tallyard.operators.gold_export import export_gold_layer
+from tallyard.operators.gold_layer import build_gold_layer
 from tallyard.operators.gold_rules import GOLD_KEYS
 from tallyard.operators.incremental import insert_missing
 from tallyard.operators.purchases import purchase_pairs
@@ -29,8 +30,8 @@ def gold_layer_build(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, product_name: str = FEATURED_PRODUCT
 ) -> DataFrame:
     """Build all twelve tables from the valid rows, validate them, export them as CSV and verify the exports."""
-    layer = GoldLayer.build(spark, RetailTables(spark, data_dir), product_name)
-    return layer.export(output_dir or scratch_path(spark, "gold"))
+    layer = build_gold_layer(spark, RetailTables(spark, data_dir), product_name)
+    return export_gold_layer(spark, layer, output_dir or scratch_path(spark, "gold"))
 
 
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +71,8 @@ def fact_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The return facts: one row per return."""
-    return _checked(materialize(star_schema.fact_returns(RetailTables(spark, data_dir)), "fact_returns"), "fact_returns")
+    rows = materialize(star_schema.fact_returns(RetailTables(spark, data_dir)), "fact_returns")
+    return _checked(rows, "fact_returns")
 
 
 def fact_return_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +96,8 @@ def aux_loyal_categories(
 ) -> DataFrame:
     """Every category that the loyal customers bought, ranked by units."""
     tables = RetailTables(spark, data_dir)
-    return loyalty.loyal_categories(tables, loyalty.best_customers(loyalty.lenient_customer_metrics(tables), min_categories, k))
+    best = loyalty.best_customers(loyalty.lenient_customer_metrics(tables), min_categories, k)
+    return loyalty.loyal_categories(tables, best)
 
 
 def aux_recommendations(

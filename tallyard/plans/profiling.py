@@ -44,7 +44,8 @@ def orders_quality_report(spark: SparkSession, data_dir: str, output_dir: str |
     """The quality of the orders in one row. The detail tables behind it are written to ``output_dir`` as CSV."""
     review = order_review.review_orders(_orders(spark, data_dir))
     output_dir = output_dir or scratch_path(spark, "order-review")
-    map_concurrently(spark, lambda name: export_csv(review.details[name], export_path(output_dir, name)), review.details)
+    paths = {name: export_path(output_dir, name) for name in review.details}
+    map_concurrently(spark, lambda name: export_csv(review.details[name], paths[name]), paths)
     return review.summary
 
 

@@ -9,7 +9,8 @@ _TICKET = rounded_mean(_REVENUE, "count(*)")
 
 PAID_KPIS = f"""
     WITH {PAID}
-    SELECT count(*) AS paid_orders, {_REVENUE} AS paid_revenue, {_TICKET} AS average_ticket, {_DISCOUNT} AS paid_discount
+    SELECT count(*) AS paid_orders, {_REVENUE} AS paid_revenue, {_TICKET} AS average_ticket,
+           {_DISCOUNT} AS paid_discount
     FROM paid"""
 
 DAILY_SALES = f"""

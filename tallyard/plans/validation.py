@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyard.errors import ChecksFailed
 from tallyard.operators import back_office, checks, gold_rules, order_review, star_schema
-from tallyard.operators.gold_layer import GoldLayer
+from tallyard.operators.gold_export import export_gold_layer
+from tallyard.operators.gold_layer import build_gold_layer
 from tallyard.operators.gold_rules import EXCHANGE_FOREIGN_KEY, SOURCE_FOREIGN_KEYS
 from tallyard.operators.integrity import ForeignKey, KeyCensus
 from tallyard.operators.joins import union_all
@@ -48,7 +49,8 @@ def gold_validation_gate(
     except ChecksFailed as refusal:
         log.warning("the gold layer was not published: %s", refusal)
     else:
-        GoldLayer.build(spark, sources, product_name).export(output_dir or scratch_path(spark, "gold"))
+        layer = build_gold_layer(spark, sources, product_name)
+        export_gold_layer(spark, layer, output_dir or scratch_path(spark, "gold"))
     return report
 
 

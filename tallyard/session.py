@@ -16,11 +16,13 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_ACTIONS = 8
 
-# Joins count on adaptive execution to split hot keys and to broadcast a side only once its size is known.
 SESSION_DEFAULTS = {
+    # Joins count on adaptive execution to split hot keys and to broadcast a side only once its size is known.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM does not compile longer methods, which parsing a wide CSV record would otherwise produce.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

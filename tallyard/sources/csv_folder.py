@@ -124,7 +124,8 @@ def _of_file(values: Mapping[str, int]) -> str:
 
 def csv_paths(spark: SparkSession, folder: str) -> dict[str, str]:
     """The paths of the CSV files at the top of a folder, by name."""
-    return {entry.name: entry.path for entry in files.list_folder(spark, folder) if entry.name.lower().endswith(CSV_SUFFIX)}
+    entries = files.list_folder(spark, folder)
+    return {entry.name: entry.path for entry in entries if entry.name.lower().endswith(CSV_SUFFIX)}
 
 
 def read_lines(spark: SparkSession, paths: Mapping[str, str], multiline: bool = True) -> DataFrame:

@@ -19,7 +19,9 @@ MAX_BYTES_PER_BATCH = 16 * 2**30
 # A copy of a row may arrive any time later, so ids are remembered without a watermark. That state outgrows the
 # heap, and RocksDB keeps it on disk. Settings that the session already has are left as they are.
 STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }

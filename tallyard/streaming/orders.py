@@ -27,7 +27,11 @@ def _first_arrivals(rows: DataFrame, key: str = "id") -> DataFrame:
 
 
 def _totals_job(
-    rows: DataFrame, folder: str, figures: Callable[[DataFrame], DataFrame], keys: Sequence[str], latest: Sequence[str] = ()
+    rows: DataFrame,
+    folder: str,
+    figures: Callable[[DataFrame], DataFrame],
+    keys: Sequence[str],
+    latest: Sequence[str] = (),
 ) -> StreamJob:
     totals = RunningTotals(rows.sparkSession, f"{folder}/table", figures(rows).schema, keys, latest)
     writer = rows.writeStream.foreachBatch(lambda batch, batch_id: totals.add(figures(batch), batch_id))
@@ -87,7 +91,8 @@ def broken_rules(orders: DataFrame, customers: DataFrame, fences: Fences) -> Dat
     }
     return (
         orders.join(customers.selectExpr("id AS customer_id", "true AS known"), "customer_id", "left")
-        .select(F.col("id").alias("order_id"), F.explode(F.array(*(F.when(broken, name) for name, broken in rules.items()))).alias("rule"), "total")
+        .withColumn("rule", F.explode(F.array(*(F.when(broken, name) for name, broken in rules.items()))))
+        .selectExpr("id AS order_id", "rule", "total")
         .where("rule IS NOT NULL")
     )
 

@@ -20,7 +20,9 @@ class RunningTotals:
     batch stores the full figures instead, so a reader never has to combine more than 32 batches.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], latest: Sequence[str] = ()):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], latest: Sequence[str] = ()
+    ):
         self._table = StoredTable(spark, path)
         self._table.create(schema)
         self._keys = keys

@@ -86,13 +86,16 @@ def generate(seed: int = 11) -> dict[str, Rows]:
             return chance.random() < 0.9
         if kind == "timestamp_ntz":
             return moment()
-        return Decimal(chance.randint(-500, 12000)).scaleb(-int(kind[-2])) if "decimal" in kind else chance.randint(-3, 9)
+        if kind.startswith("decimal"):
+            return Decimal(chance.randint(-500, 12000)).scaleb(-int(kind[-2]))
+        return chance.randint(-3, 9)
 
     def table(name: str, size: int, copies: int = 0, **makers) -> Rows:
         def cell(column: str, kind: str) -> object:
             return None if chance.random() < 0.04 else makers[column]() if column in makers else any_value(kind)
 
-        rows = [{column: cell(column, kind) for column, kind in COLUMNS[name].items()} | {"id": n} for n in range(-2, size)]
+        columns = COLUMNS[name].items()
+        rows = [{column: cell(column, kind) for column, kind in columns} | {"id": n} for n in range(-2, size)]
         return rows + chance.choices(rows, k=copies)
 
     def some_id(size: int):
@@ -161,13 +164,13 @@ def _csv_lines(chance: random.Random) -> Rows:
         return chance.choice(["10,settled", "10.00,settled", "25.56,settled", ",settled", "47.10,N/A"])
 
     contents = {
-        "Bins.CSV": ['﻿"id",CPF,shelf no.,big,huge,mixed,flag,nothing', "1,123,4,2147483648,1,1,true,"]
+        "Bins.CSV": ['\ufeff"id",CPF,shelf no.,big,huge,mixed,flag,nothing', "1,123,4,2147483648,1,1,true,"]
         + ['2,456, 5 ,7,9223372036854775808,1e3,FALSE,""'],
         "cells.csv": [",".join(f"c{index}" for index in range(len(AWKWARD_CELLS))), ",".join(AWKWARD_CELLS)],
-        "goods_receipts.csv": ["﻿notes,id,purchase_order_id,received_at"] + [anything(4) for _ in range(80)],
+        "goods_receipts.csv": ["\ufeffnotes,id,purchase_order_id,received_at"] + [anything(4) for _ in range(80)],
         "header_only.csv": ["a,b"],
         "notes.csv.bak": ["a,b", "1"],
-        "payments.csv": ["﻿id,order_id,method,installments,amount,status,paid_at,created_at,updated_at"]
+        "payments.csv": ["\ufeffid,order_id,method,installments,amount,status,paid_at,created_at,updated_at"]
         + [f"{n // 2}, {n // 2 * 37} ,{anything(1)},1,{payment()},{when()},{when()},{when()}" for n in range(41)],
         "purchase_orders.csv": ["id,placed_at,expected_delivery_at,created_at,updated_at"]
         + [anything(chance.choice([3, 5, 5, 5, 6])) for _ in range(200)],

@@ -32,7 +32,7 @@ def violations(report) -> list[int]:
         (checks.value_rule("x", decimals=2), "decimal(9,3)", ["1.250"], ["1.255"]),
         (checks.filled_rule("x"), "string", [""], [None]),
         (checks.equation_rule("x", "7 - 2"), "decimal(9,2)", ["5.01", "4.99"], ["5.02", None]),
-        (checks.calendar_rule("x", DAYS[0], DAYS[1]), "timestamp_ntz", ["2024-02-02T23:59:59"], ["2024-02-03T00:00", None]),
+        (checks.calendar_rule("x", *DAYS[:2]), "timestamp_ntz", ["2024-02-02T23:59:59"], ["2024-02-03T00:00", None]),
         (checks.format_rule("x", DATE_SHAPE), "string", ["2024-13-45", None], ["2024-01-01\n", "1/1/24"]),
         (checks.format_rule("x", DATE_SHAPE, nullable=False), "string", ["2024-01-01"], [None]),
         (checks.coverage_rule("x"), "string", ["both"], ["left_only"]),
@@ -60,7 +60,8 @@ def test_the_census_finds_orphans_nulls_and_fan_out(spark):
     census = KeyCensus(tables, {"parent": "id", "child": "id"}, links)
     assert violations(census.checks()) == [1, 0, 3, 1]
     assert sorted(rows_of(census.missing_ids())) == [("child", "loose", 8, 1, 11), ("child", "strict", 9, 2, 11)]
-    assert rows_of(census.fan_out(), "child_rows", "joined_rows", "unmatched_rows", "passed") == [(4, 5, 3, False), (4, 5, 2, False)]
+    fan_out = rows_of(census.fan_out(), "child_rows", "joined_rows", "unmatched_rows", "passed")
+    assert fan_out == [(4, 5, 3, False), (4, 5, 2, False)]
 
 
 def test_totals_and_columns_must_survive_a_transformation(spark):
@@ -103,8 +104,8 @@ def test_expected_figures_are_compared_by_key_within_a_tolerance(spark):
     schema = "key int, score double"
     actual = table(spark, schema, [(None, 1.0), (1, None), (2, 0.5004), (3, 0.6), (4, None), (5, 1.0)])
     expected = table(spark, schema, [(None, 1.0), (1, None), (2, 0.5), (3, 0.5), (4, 0.0), (6, 1.0)])
-    verdicts = dict(rows_of(multisets.compare_with_expected(actual, expected, ["key"], {"score": 0.001}), "key", "verdict"))
-    assert verdicts == {None: "match", 1: "match", 2: "match", 3: "differs", 4: "differs", 5: "unexpected", 6: "missing"}
+    compared = multisets.compare_with_expected(actual, expected, ["key"], {"score": 0.001}).orderBy("key")
+    assert [row.verdict for row in compared.collect()] == ["match"] * 3 + ["differs"] * 2 + ["unexpected", "missing"]
     assert violations(checks.check_expected(actual, "t", expected, ["key"])) == [5]
     assert violations(checks.check_expected(actual, "t", actual, ["key"])) == [0]
 
@@ -150,9 +151,10 @@ def test_joining_a_summary_splits_a_hot_key_among_tasks(spark):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
-    rows = spark.range(60_000, numPartitions=4).selectExpr("IF(id % 3 = 0, -1, id % 999) AS key", "xxhash64(id) AS load")
+    rows = spark.range(0, 60_000, 1, 4).selectExpr("IF(id % 3 = 0, -1, id % 999) AS key", "xxhash64(id) AS load")
     with settings_applied(spark, at_scale):
-        joined = joins.join_summary(rows, rows.groupBy("key").count(), "key").agg(F.count("*"), F.max("load"), F.max("count"))
+        joined = joins.join_summary(rows, rows.groupBy("key").count(), "key")
+        joined = joined.agg(F.count("*"), F.max("load"), F.max("count"))
         assert joined.collect()[0][::2] == (60_000, 20_000)
         assert "skew=true" in physical_plan(joined)
 

@@ -50,7 +50,7 @@ def test_columns_get_the_narrowest_type_that_fits_every_cell(spark, tmp_path):
 
 def test_saved_definitions_are_in_name_order_and_can_be_run_twice(spark, tmp_path):
     (tmp_path / "zones.csv").write_text("id,shelf no\n1,2.5\n")
-    (tmp_path / "aisles.CSV").write_text("﻿opened\n2024-01-01\n")
+    (tmp_path / "aisles.CSV").write_text("\ufeffopened\n2024-01-01\n")
     (tmp_path / "aisles.csv.bak").write_text("ignored\n")
     ingestion.infer_csv_schemas(spark, str(tmp_path), schema_dir=str(tmp_path / "schemas"))
     statements = (tmp_path / "schemas" / "schema.sql").read_text().split(";")[:-1]
@@ -61,7 +61,9 @@ def test_saved_definitions_are_in_name_order_and_can_be_run_twice(spark, tmp_pat
     assert spark.table("aisles").dtypes == [("opened", "timestamp_ntz")]
 
 
-@pytest.mark.parametrize("files", [{}, {"a.txt": "x\n"}, {"a.csv": ""}, {"a.csv": "x\n", "b.csv": ""}, {"a.csv": "\n1\n"}])
+@pytest.mark.parametrize(
+    "files", [{}, {"a.txt": "x\n"}, {"a.csv": ""}, {"a.csv": "x\n", "b.csv": ""}, {"a.csv": "\n1\n"}]
+)
 def test_a_folder_without_csv_files_or_a_file_without_header_fails(spark, tmp_path, files):
     for name, text in files.items():
         (tmp_path / name).write_text(text)
@@ -87,7 +89,7 @@ def test_any_text_is_safe_as_a_sql_literal(spark):
 
 def test_ordinals_follow_the_file_however_it_is_split(spark, tmp_path):
     records = [f'{n},"first\r\n\nthird, ""{n}"""' if n % 7 == 0 else f"{n},{'x' * (n % 40)}" for n in range(1, 400)]
-    (tmp_path / "long [v1].csv").write_bytes("\r\n".join(["﻿id,note", *records, ""]).encode())
+    (tmp_path / "long [v1].csv").write_bytes("\r\n".join(["\ufeffid,note", *records, ""]).encode())
     (tmp_path / "short.csv").write_text("id\n1\n1\n")
     with settings_applied(spark, SMALL_SPLITS):
         folder = CsvFolder.read(spark, str(tmp_path))
@@ -112,7 +114,8 @@ def test_a_folder_of_parts_is_one_file_in_name_order(spark, tmp_path):
 @pytest.mark.parametrize("multiline", [False, True])
 def test_scan_picks_columns_by_name_and_keeps_text_as_it_is(spark, tmp_path, multiline):
     path = tmp_path / "receipts.csv"
-    lines = ["﻿id,skipped,at,note", ' 1 ,x,2018-11-04 00:30," a,""b""\\"', '2.0,x,2024-02-30,""', "3,x,2024-01-02,", "4"]
+    header = "\ufeffid,skipped,at,note"
+    lines = [header, ' 1 ,x,2018-11-04 00:30," a,""b""\\"', '2.0,x,2024-02-30,""', "3,x,2024-01-02,", "4"]
     path.write_text("\n".join([*lines, "5,x,,N/A,surplus"]))
     assert rows_of(scan_csv(spark, str(path), "note string, id bigint, at timestamp_ntz", multiline=multiline)) == [
         (' a,"b"\\', 1, datetime(2018, 11, 4, 0, 30)),

@@ -19,7 +19,11 @@ DECEMBER = date(2025, 12, 1)
 
 
 def series_of(spark, **units_by_offset: dict[int, int]):
-    rows = [(name, month_after(DECEMBER, offset), n) for name, units in units_by_offset.items() for offset, n in units.items()]
+    rows = [
+        (name, month_after(DECEMBER, offset), units)
+        for name, history in units_by_offset.items()
+        for offset, units in history.items()
+    ]
     return table(spark, "name string, month date, units bigint", rows)
 
 
@@ -81,7 +85,8 @@ def test_the_demand_model_recovers_trend_and_season_despite_a_freak_month_and_ig
 def test_the_demand_model_copes_with_hardly_any_history(spark):
     assert learned_units(spark, a={1: 5}) == []
     assert learned_units(spark, a={-3: -5, 0: 0}) == [("a", 0.0)] * 3
-    assert [units for _, units in learned_units(spark, a={0: 6}, b={-9: 0})] == pytest.approx([6] * 3 + [0] * 3, rel=1e-3)
+    one_month = learned_units(spark, a={0: 6}, b={-9: 0})
+    assert [units for _, units in one_month] == pytest.approx([6] * 3 + [0] * 3, rel=1e-3)
 
 
 def test_learned_recommendations_beat_the_best_sellers_on_later_purchases(spark, medium_dir):

@@ -8,7 +8,8 @@ import pytest
 
 from tallyard.errors import ChecksFailed, WriteRefused
 from tallyard.operators import checks, export_audit, screening
-from tallyard.operators.gold_layer import GoldLayer
+from tallyard.operators.gold_export import export_gold_layer
+from tallyard.operators.gold_layer import build_gold_layer
 from tallyard.operators.gold_rules import GOLD_KEYS
 from tallyard.operators.integrity import ForeignKey
 from tallyard.plans import exports, gold, gold_sql, validation
@@ -82,7 +83,8 @@ def test_the_gate_publishes_clean_sources_with_the_same_content(spark, built, tm
         ("aux_recommendations", gold_sql.FEATURED_RECOMMENDATIONS + " ORDER BY rank", "recommended_product_id"),
     ]:
         columns, rows = run_sql(clean_dir, sql)
-        assert [int(record[column]) for record in read_parts(output / f"{name}.csv")] == [row[columns.index(column)] for row in rows]
+        exported = [int(record[column]) for record in read_parts(output / f"{name}.csv")]
+        assert exported == [row[columns.index(column)] for row in rows]
 
 
 def test_the_gate_names_its_failures_and_publishes_nothing(spark, messy_dir, tmp_path, caplog):
@@ -95,7 +97,7 @@ def test_a_layer_that_fails_validation_exports_nothing(spark, messy_dir, tmp_pat
     sources = dict(RetailTables(spark, messy_dir))
     sources["locations"] = sources["locations"].union(sources["locations"])
     with pytest.raises(ChecksFailed, match=r"dim_location.location_id key.*fact_orders.total total"):
-        GoldLayer.build(spark, sources, FEATURED_PRODUCT).export(str(tmp_path))
+        export_gold_layer(spark, build_gold_layer(spark, sources, FEATURED_PRODUCT), str(tmp_path))
     assert not list(tmp_path.iterdir())
 
 
@@ -106,8 +108,10 @@ def test_a_row_set_aside_takes_its_children_with_it(spark):
         "returns": table(spark, "id int, line_id int", [(20, 10), (21, 11), (22, None)]),
     }
     links = [ForeignKey("returns", "line_id", "lines", nullable=True), ForeignKey("lines", "order_id", "orders")]
-    screened = screening.screen(spark, tables, dict.fromkeys(tables, "id"), links, {"orders": [checks.value_rule("total", low=0)]})
-    reasons = {row.id: row.set_aside_reason for rows in screened.values() for row in screening.set_aside(rows).collect()}
+    rules = {"orders": [checks.value_rule("total", low=0)]}
+    screened = screening.screen(spark, tables, dict.fromkeys(tables, "id"), links, rules)
+    invalid = (screening.set_aside(rows).collect() for rows in screened.values())
+    reasons = {row.id: row.set_aside_reason for rows in invalid for row in rows}
     assert reasons == {
         2: "total fails the values check",
         11: "order_id is no valid row of orders",

@@ -30,7 +30,8 @@ def sorted_quantile(values: list[Decimal], probability: float) -> Decimal:
 @given(values=st.lists(AMOUNTS, min_size=1, max_size=40))
 def test_exact_quantiles_equal_those_of_the_sorted_values(spark, values):
     rows = table(spark, "amount decimal(18,2)", zip([*values, None]))
-    assert quantiles.exact_quantiles(rows, "amount", PROBABILITIES) == [sorted_quantile(values, p) for p in PROBABILITIES]
+    expected = [sorted_quantile(values, probability) for probability in PROBABILITIES]
+    assert quantiles.exact_quantiles(rows, "amount", PROBABILITIES) == expected
 
 
 def test_quantiles_narrow_down_over_many_passes_despite_ties_and_a_far_outlier(spark, monkeypatch):
@@ -44,7 +45,8 @@ def test_quantiles_narrow_down_over_many_passes_despite_ties_and_a_far_outlier(s
 
 def test_fences_are_interpolated_and_a_value_on_the_fence_is_no_outlier(spark):
     summary = outliers.iqr_summary(table(spark, "n int", zip([1, 2, 3, 10, None])), "n").first()
-    assert summary.asDict() == dict(q1=1.75, q3=4.75, lower_fence=-2.75, upper_fence=9.25, outliers=1, outlier_pct=20, iqr=3)
+    assert (summary.q1, summary.q3, summary.iqr) == (1.75, 4.75, 3)
+    assert (summary.lower_fence, summary.upper_fence, summary.outliers, summary.outlier_pct) == (-2.75, 9.25, 1, 20)
     on_the_fence = table(spark, "n int", zip([-2, 2, 3, 4, 7]))
     assert rows_of(outliers.iqr_outliers(on_the_fence, "n")) == [(-2, "low")]
 
@@ -64,7 +66,8 @@ def test_sketched_quartiles_lie_within_a_thousandth_of_their_position(spark, med
             first, last = bisect_left(values, quartile) + 1, bisect_right(values, quartile)
             assert first <= last and first - slack <= share * len(values) <= last + slack
         reach = (scope.q3 - scope.q1) * Decimal("1.5")
-        assert (scope.value_count, scope.lower_fence, scope.upper_fence) == (len(values), scope.q1 - reach, scope.q3 + reach)
+        assert scope.value_count == len(values)
+        assert (scope.lower_fence, scope.upper_fence) == (scope.q1 - reach, scope.q3 + reach)
         assert scope.outliers == sum(not scope.lower_fence <= value <= scope.upper_fence for value in values)
 
 
@@ -96,5 +99,6 @@ def test_repeats_count_as_surplus_rows_and_nulls_equal_each_other(spark):
 
 
 def test_a_null_share_that_rounds_to_zero_is_still_listed(spark):
-    rows = spark.range(30_000).selectExpr("id", "nullif(id, 7) AS rare", "IF(id % 800 = 0, NULL, id) AS half_way")
-    assert rows_of(profiling.null_profile(rows), "column_name", "null_pct") == [("rare", 0), ("half_way", Decimal("0.13"))]
+    rows = spark.range(32_000).selectExpr("id", "nullif(id, 7) AS rare", "IF(id % 800 = 0, NULL, id) AS half_way")
+    shares = rows_of(profiling.null_profile(rows), "column_name", "null_pct")
+    assert shares == [("rare", 0), ("half_way", Decimal("0.13"))]

@@ -45,7 +45,8 @@ def brute_force_neighbours(buyers: Buyers, k: int) -> list[tuple]:
     for product, own in buyers.items():
         shared = {other: len(own & theirs) for other, theirs in buyers.items() if other != product and own & theirs}
         best = sorted(shared, key=lambda other: (-Fraction(shared[other] ** 2, len(buyers[other])), other))[:k]
-        rows += [(product, rank, other, shared[other], cosine(buyers, product, other)) for rank, other in enumerate(best, 1)]
+        for rank, other in enumerate(best, start=1):
+            rows.append((product, rank, other, shared[other], cosine(buyers, product, other)))
     return rows
 
 
@@ -95,7 +96,10 @@ def test_only_purchases_close_in_time_count(spark, tiny_bounds, max_days):
         buyers[one].add(customer)
         if customer == other_customer and one < other and abs((day - other_day).days) <= max_days:
             close[one, other].add(customer)
-    expected = [(a, b, len(both), len(both) / math.sqrt(len(buyers[a]) * len(buyers[b]))) for (a, b), both in close.items()]
+    expected = [
+        (one, other, len(both), len(both) / math.sqrt(len(buyers[one]) * len(buyers[other])))
+        for (one, other), both in close.items()
+    ]
     purchase_days = table(spark, "customer_id bigint, product_id bigint, day date", lines)
     assert_same_rows(close_purchases.time_window_similarity(purchase_days, max_days).collect(), expected)
 
@@ -103,7 +107,7 @@ def test_only_purchases_close_in_time_count(spark, tiny_bounds, max_days):
 def test_hashing_finds_nearly_all_strong_pairs_and_no_weak_one(spark, medium_dir):
     _, matrix = run_sql(medium_dir, recommending_sql.ITEM_SIMILARITY)
     strong = {(one, other): score for one, other, _, score in matrix if one < other and round(score, 12) >= 0.4}
-    found = {(one, other): score for one, other, score in recommending.approx_similar_pairs(spark, medium_dir).collect()}
+    found = {row[:2]: row.similarity for row in recommending.approx_similar_pairs(spark, medium_dir).collect()}
     assert len(found) >= 0.95 * len(strong)
     assert found == pytest.approx({pair: strong.get(pair) for pair in found})
 
@@ -123,7 +127,8 @@ def test_zero_scores_fill_a_list_and_unsold_products_never_appear(spark):
     purchases = purchases_of(spark, {1: set(range(200)), 2: set(range(200)), 3: {0, 500}, 4: {600}})
     products = table(spark, "id bigint, name string", [(1, "a"), (2, "twin"), (3, "twin"), (4, None), (5, "unsold")])
     listed = recommendations.product_recommendations(purchases, products, "a")
-    assert_same_rows(rows_of(listed, "rank", "recommended_product_id", "similarity"), [(1, 2, 1.0), (2, 3, 0.05), (3, 4, 0.0)])
+    scores = rows_of(listed, "rank", "recommended_product_id", "similarity")
+    assert_same_rows(scores, [(1, 2, 1.0), (2, 3, 0.05), (3, 4, 0.0)])
     catalog = recommendations.catalog_recommendations(purchases, products, k=2).where("product_id = 4")
     assert sorted(rows_of(catalog)) == [(4, 1, 1, "a", 0.0), (4, 2, 2, "twin", 0.0)]
     for name in ("twin", "unsold", "A"):
