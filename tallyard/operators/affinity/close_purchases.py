@@ -9,10 +9,10 @@ cut into tiles, and each combination of two tiles is a piece of work that any ta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.operators.cooccurrence import PAIR_COLUMNS, wide_baskets, with_tiles
-from tallyard.operators.joins import join_summary
-from tallyard.operators.purchases import PAIR, buyer_counts
-from tallyard.operators.similarity import cosine
+from tallyard.operators.affinity.cooccurrence import PAIR_COLUMNS, wide_baskets, with_tiles
+from tallyard.operators.affinity.purchases import PAIR, buyer_counts
+from tallyard.operators.affinity.similarity import cosine
+from tallyard.operators.core.joins import join_summary
 from tallyard.session import shuffle_partitions
 from tallyard.sources.scratch import materialize
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.functions.arrow_steps import add_up_tiles
-from tallyard.operators.joins import join_summary
+from tallyard.operators.core.joins import join_summary
 from tallyard.session import shuffle_partitions
 from tallyard.sources.scratch import materialize
 

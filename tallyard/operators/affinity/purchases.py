@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyard.errors import ProductLookupError
 from tallyard.functions.columns import ColumnOrName
 from tallyard.functions.dates import start_of_day
-from tallyard.operators.grain import PAID, Statuses, customer_orders, variant_catalog
+from tallyard.operators.core.grain import PAID, Statuses, customer_orders, variant_catalog
 from tallyard.sources.retail import Tables
 
 PAIR = ["customer_id", "product_id"]

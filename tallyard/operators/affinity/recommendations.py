@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.errors import ProductLookupError
-from tallyard.operators.grain import names
-from tallyard.operators.graphs import connected_components
-from tallyard.operators.joins import join_summary
-from tallyard.operators.ordering import top_k, top_k_per_group
-from tallyard.operators.purchases import PAIR, only_product_named
-from tallyard.operators.similarity import nearest_neighbours, rank_neighbours, similarity_to
+from tallyard.operators.affinity.purchases import PAIR, only_product_named
+from tallyard.operators.affinity.similarity import nearest_neighbours, rank_neighbours, similarity_to
+from tallyard.operators.core.grain import names
+from tallyard.operators.core.graphs import connected_components
+from tallyard.operators.core.joins import join_summary
+from tallyard.operators.core.ordering import top_k, top_k_per_group
 from tallyard.sources.scratch import materialize
 
 LIST_LENGTH = 5

@@ -10,10 +10,10 @@ from math import ceil, log
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.operators.cooccurrence import shared_buyers, with_tiles
-from tallyard.operators.joins import join_summary
-from tallyard.operators.purchases import buyer_counts
-from tallyard.operators.similarity import cosine
+from tallyard.operators.affinity.cooccurrence import shared_buyers, with_tiles
+from tallyard.operators.affinity.purchases import buyer_counts
+from tallyard.operators.affinity.similarity import cosine
+from tallyard.operators.core.joins import join_summary
 from tallyard.session import shuffle_partitions
 from tallyard.sources.scratch import materialize
 

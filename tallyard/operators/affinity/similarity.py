@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.functions.columns import literals
-from tallyard.operators.cooccurrence import PAIR_COLUMNS, shared_buyers, wide_baskets, with_tiles
-from tallyard.operators.joins import join_summary
-from tallyard.operators.ordering import top_k_per_group
+from tallyard.operators.affinity.cooccurrence import PAIR_COLUMNS, shared_buyers, wide_baskets, with_tiles
+from tallyard.operators.core.joins import join_summary
+from tallyard.operators.core.ordering import top_k_per_group
 from tallyard.sources.scratch import materialize
 
 # The customers that are handled as hubs are the bits of one bigint.

@@ -10,10 +10,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.operators.ordering import top_k_per_group, with_position
-from tallyard.operators.purchases import PAIR, buyer_counts
-from tallyard.operators.recommendations import LIST_LENGTH, neighbours_of_purchases
-from tallyard.operators.similarity import nearest_neighbours
+from tallyard.operators.affinity.purchases import PAIR, buyer_counts
+from tallyard.operators.affinity.recommendations import LIST_LENGTH, neighbours_of_purchases
+from tallyard.operators.affinity.similarity import nearest_neighbours
+from tallyard.operators.core.ordering import top_k_per_group, with_position
 from tallyard.session import shuffle_partitions
 from tallyard.sources.scratch import materialize
 

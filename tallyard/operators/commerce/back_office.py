@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyard.functions.columns import sum_or_zero
 from tallyard.functions.money import AMOUNT_SUM, differs
-from tallyard.operators.grain import distinct_orders, has_status
+from tallyard.operators.core.grain import distinct_orders, has_status
 
 PAYMENTS_SCHEMA = "id bigint, order_id bigint, amount decimal(18,2), status string"
 STOCK_SCHEMA = "product_variant_id bigint, location_id bigint, quantity_on_hand decimal(18,3), updated_at timestamp_ntz"

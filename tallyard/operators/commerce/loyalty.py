@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from tallyard.functions.columns import sum_or_zero
 from tallyard.functions.dates import calendar_year
 from tallyard.functions.money import AMOUNT_SUM, mean_sort_key, rounded_mean, unrounded_mean
-from tallyard.operators.grain import PAID, Statuses, customer_orders, names, variant_catalog
-from tallyard.operators.ordering import top_k, top_k_per_group
-from tallyard.operators.star_schema import dim_customer
+from tallyard.operators.core.grain import PAID, Statuses, customer_orders, names, variant_catalog
+from tallyard.operators.core.ordering import top_k, top_k_per_group
+from tallyard.operators.modeling.star_schema import dim_customer
 from tallyard.sources.retail import Tables
 
 MIN_CATEGORIES = 13

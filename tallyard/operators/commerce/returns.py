@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tallyard.functions.columns import sum_or_zero
 from tallyard.functions.money import AMOUNT_SUM
-from tallyard.operators.grain import customer_orders, distinct_lines, distinct_orders, has_status, variant_catalog
-from tallyard.operators.joins import join_summary
+from tallyard.operators.core.grain import customer_orders, distinct_lines, distinct_orders, has_status, variant_catalog
+from tallyard.operators.core.joins import join_summary
 from tallyard.sources.retail import Tables
 
 COMPLETED = ("completed",)

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tallyard.functions.columns import sum_or_zero
 from tallyard.functions.dates import calendar_year, month_label, month_start
 from tallyard.functions.money import AMOUNT_SUM, rounded_mean
-from tallyard.operators.grain import customer_orders, distinct_lines, distinct_orders, names, variant_catalog
-from tallyard.operators.graphs import ancestors
+from tallyard.operators.core.grain import customer_orders, distinct_lines, distinct_orders, names, variant_catalog
+from tallyard.operators.core.graphs import ancestors
 from tallyard.sources.retail import Tables
 
 

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tallyard.functions import dates
 from tallyard.functions.columns import sum_or_zero
 from tallyard.functions.money import AMOUNT_SUM, rounded_mean
-from tallyard.operators.calendars import DASHBOARD_PERIOD, REPORTING_PERIOD, Period, dim_date
-from tallyard.operators.grain import PAID, Statuses, distinct_orders
+from tallyard.operators.core.grain import PAID, Statuses, distinct_orders
+from tallyard.operators.modeling.calendars import DASHBOARD_PERIOD, REPORTING_PERIOD, Period, dim_date
 
 STORE_CHANNEL = "pos"
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyard.functions.arrow_steps import local_leaders
 from tallyard.functions.columns import literal
-from tallyard.operators.joins import join_summary
+from tallyard.operators.core.joins import join_summary
 from tallyard.sources.scratch import materialize
 
 EDGES_AT_HAND = 1_000_000

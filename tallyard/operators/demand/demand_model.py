@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.functions.columns import as_rows, literal, literals, sum_or_zero
-from tallyard.operators.forecast import HORIZON, month_after
+from tallyard.operators.demand.forecast import HORIZON, month_after
 from tallyard.session import small_table
 
 # The share of its weight that a month keeps for each month that passes.

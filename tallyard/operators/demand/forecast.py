@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tallyard.functions.columns import as_rows, literal, sum_or_zero
 from tallyard.functions.dates import month_start, start_of_day
 from tallyard.functions.money import AMOUNT, rounded_mean
-from tallyard.operators.grain import Statuses, distinct_lines, distinct_orders, variant_catalog
-from tallyard.operators.joins import union_all
+from tallyard.operators.core.grain import Statuses, distinct_lines, distinct_orders, variant_catalog
+from tallyard.operators.core.joins import union_all
 from tallyard.session import small_table
 from tallyard.sources.retail import Tables
 

@@ -13,8 +13,8 @@ from pyspark.sql.types import StructType
 
 from tallyard.functions import dates
 from tallyard.functions.columns import literals
-from tallyard.operators import checks
-from tallyard.operators.incremental import insert_missing
+from tallyard.operators.ingest.incremental import insert_missing
+from tallyard.operators.quality import checks
 from tallyard.sources.stored_table import StoredTable
 
 

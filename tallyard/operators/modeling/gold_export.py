@@ -6,15 +6,15 @@ from functools import partial
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from tallyard.errors import ChecksFailed
-from tallyard.operators import checks
-from tallyard.operators.export_audit import export_path, require_exports, text_rules, with_types
-from tallyard.operators.gold_layer import GoldLayer
-from tallyard.operators.gold_rules import GOLD_FOREIGN_KEYS, GOLD_KEYS, SCREENED_FOREIGN_KEYS
-from tallyard.operators.grain import PAID, has_status
-from tallyard.operators.integrity import KeyCensus
-from tallyard.operators.joins import union_all
-from tallyard.operators.multisets import fingerprints
-from tallyard.operators.screening import REASON, set_aside
+from tallyard.operators.core.grain import PAID, has_status
+from tallyard.operators.core.joins import union_all
+from tallyard.operators.core.multisets import fingerprints
+from tallyard.operators.modeling.gold_layer import GoldLayer
+from tallyard.operators.modeling.gold_rules import GOLD_FOREIGN_KEYS, GOLD_KEYS, SCREENED_FOREIGN_KEYS
+from tallyard.operators.quality import checks
+from tallyard.operators.quality.export_audit import export_path, require_exports, text_rules, with_types
+from tallyard.operators.quality.integrity import KeyCensus
+from tallyard.operators.quality.screening import REASON, set_aside
 from tallyard.session import run_concurrently, small_table
 from tallyard.sources.csv_export import export_csv, export_size, read_export
 from tallyard.sources.retail import Tables

@@ -4,13 +4,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyard.operators import checks, gold_rules, loyalty, screening, star_schema
-from tallyard.operators.calendars import DASHBOARD_PERIOD, Period, dim_date
-from tallyard.operators.gold_rules import GOLD_FOREIGN_KEYS, GOLD_KEYS, SCREENED_FOREIGN_KEYS
-from tallyard.operators.integrity import KeyCensus
-from tallyard.operators.joins import union_all
-from tallyard.operators.purchases import purchase_pairs
-from tallyard.operators.recommendations import LIST_LENGTH, product_recommendations
+from tallyard.operators.affinity.purchases import purchase_pairs
+from tallyard.operators.affinity.recommendations import LIST_LENGTH, product_recommendations
+from tallyard.operators.commerce import loyalty
+from tallyard.operators.core.joins import union_all
+from tallyard.operators.modeling import gold_rules, star_schema
+from tallyard.operators.modeling.calendars import DASHBOARD_PERIOD, Period, dim_date
+from tallyard.operators.modeling.gold_rules import GOLD_FOREIGN_KEYS, GOLD_KEYS, SCREENED_FOREIGN_KEYS
+from tallyard.operators.quality import checks, screening
+from tallyard.operators.quality.integrity import KeyCensus
 from tallyard.session import map_concurrently, run_concurrently
 from tallyard.sources.retail import Tables
 from tallyard.sources.scratch import materialize

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 
 from tallyard.functions.order_rules import HEADER_AMOUNTS
-from tallyard.operators import checks
-from tallyard.operators.calendars import DASHBOARD_PERIOD, Period
-from tallyard.operators.grain import customer_orders, distinct_orders
-from tallyard.operators.integrity import ForeignKey, KeyCensus
-from tallyard.operators.star_schema import PRODUCT_LOOKUPS
+from tallyard.operators.core.grain import customer_orders, distinct_orders
+from tallyard.operators.modeling.calendars import DASHBOARD_PERIOD, Period
+from tallyard.operators.modeling.star_schema import PRODUCT_LOOKUPS
+from tallyard.operators.quality import checks
+from tallyard.operators.quality.integrity import ForeignKey, KeyCensus
 from tallyard.sources.retail import Tables
 
 GOLD_KEYS = {

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.functions.dates import date_key
-from tallyard.operators.joins import UNMATCHED, join_with_indicator
+from tallyard.operators.core.joins import UNMATCHED, join_with_indicator
 from tallyard.sources.retail import AUDIT_COLUMNS, Tables
 
 PRODUCT_LOOKUPS = {"products": "product", "categories": "category", "brands": "brand"}

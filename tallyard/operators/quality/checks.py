@@ -17,8 +17,8 @@ from tallyard.errors import ChecksFailed
 from tallyard.functions.cells import full_match
 from tallyard.functions.columns import Constant, as_rows, literal, literals, quoted
 from tallyard.functions.money import ONE_CENT
-from tallyard.operators.joins import MATCHED
-from tallyard.operators.multisets import compare_with_expected, reconcile
+from tallyard.operators.core.joins import MATCHED
+from tallyard.operators.core.multisets import compare_with_expected, reconcile
 from tallyard.session import map_concurrently, small_table
 
 REPORT_SCHEMA = "table_name string, column_name string, check_name string, violations bigint, passed boolean"

@@ -9,8 +9,8 @@ from pyspark.sql import types as T
 from tallyard.errors import ChecksFailed, SourceError
 from tallyard.functions.cells import DATE_SHAPE, FRACTION_SHAPE, TIMESTAMP_SHAPE
 from tallyard.functions.columns import literals, quoted
-from tallyard.operators import checks
-from tallyard.operators.multisets import fingerprints
+from tallyard.operators.core.multisets import fingerprints
+from tallyard.operators.quality import checks
 from tallyard.session import run_concurrently, small_table
 from tallyard.sources.csv_export import export_csv, export_size, read_export
 from tallyard.sources.csv_folder import CSV_SUFFIX, csv_paths

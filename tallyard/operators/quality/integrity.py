@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.functions.columns import as_rows, literal, quoted
-from tallyard.operators.checks import Finding, report
-from tallyard.operators.joins import union_all
+from tallyard.operators.core.joins import union_all
+from tallyard.operators.quality.checks import Finding, report
 from tallyard.sources.retail import Tables
 
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tallyard.functions import order_rules
 from tallyard.functions.money import differs
 from tallyard.functions.order_rules import HEADER_AMOUNTS, HEADER_TIMES
-from tallyard.operators import outliers, profiling
-from tallyard.operators.grain import distinct_orders
+from tallyard.operators.core.grain import distinct_orders
+from tallyard.operators.quality import outliers, profiling
 
 OUTLIER_COLUMNS = ("id", "order_number", *HEADER_AMOUNTS)
 CODED_COLUMNS = ("channel", "status")

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from tallyard.functions.columns import ColumnOrName, as_column
 from tallyard.functions.dates import calendar_year
-from tallyard.operators.joins import union_all
-from tallyard.operators.ordering import top_k
-from tallyard.operators.quantiles import exact_quantiles
+from tallyard.operators.core.joins import union_all
+from tallyard.operators.core.ordering import top_k
+from tallyard.operators.core.quantiles import exact_quantiles
 
 FENCE_WIDTH = Decimal("1.5")
 

@@ -13,8 +13,8 @@ from pyspark.sql import types as T
 from tallyard.functions.cells import full_match, parse, strip
 from tallyard.functions.columns import as_rows, literal, quoted
 from tallyard.functions.money import rounded_mean
-from tallyard.operators.joins import union_all
-from tallyard.operators.ordering import with_position
+from tallyard.operators.core.joins import union_all
+from tallyard.operators.core.ordering import with_position
 from tallyard.sources.retail import Tables
 
 Figures = dict[str, Column]

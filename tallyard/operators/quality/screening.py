@@ -6,8 +6,8 @@ from graphlib import TopologicalSorter
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyard.operators.checks import Rule
-from tallyard.operators.integrity import ForeignKey
+from tallyard.operators.quality.checks import Rule
+from tallyard.operators.quality.integrity import ForeignKey
 from tallyard.session import map_concurrently
 from tallyard.sources.retail import Tables
 from tallyard.sources.scratch import materialize

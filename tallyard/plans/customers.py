@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyard.operators import loyalty, returns, segments
-from tallyard.operators.loyalty import LIST_LENGTH, MIN_CATEGORIES
+from tallyard.operators.commerce import loyalty, returns, segments
+from tallyard.operators.commerce.loyalty import LIST_LENGTH, MIN_CATEGORIES
 from tallyard.sources.retail import RetailTables
 from tallyard.sources.scratch import materialize
 

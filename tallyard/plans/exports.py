@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyard.operators.export_audit import describe_exports, export_path, round_trip
-from tallyard.operators.joins import union_all
+from tallyard.operators.core.joins import union_all
+from tallyard.operators.quality.export_audit import describe_exports, export_path, round_trip
 from tallyard.session import map_concurrently
 from tallyard.sources.csv_export import export_csv
 from tallyard.sources.csv_folder import CsvFolder, read_lines

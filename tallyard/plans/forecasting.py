@@ -4,11 +4,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyard.operators import back_office, forecast
-from tallyard.operators.demand_model import DemandModel
-from tallyard.operators.forecast import HORIZON, MovingAverage, month_after
-from tallyard.operators.grain import variant_catalog
-from tallyard.operators.records import read_columns
+from tallyard.operators.commerce import back_office
+from tallyard.operators.core.grain import variant_catalog
+from tallyard.operators.demand import forecast
+from tallyard.operators.demand.demand_model import DemandModel
+from tallyard.operators.demand.forecast import HORIZON, MovingAverage, month_after
+from tallyard.operators.ingest.records import read_columns
 from tallyard.plans.defaults import FORECAST_PRODUCT, LAST_TRAINING_MONTH
 from tallyard.plans.ingestion import open_csv_folder
 from tallyard.sources.retail import RetailTables

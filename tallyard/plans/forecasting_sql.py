@@ -1,6 +1,6 @@
 """The results of the moving-average jobs as DuckDB SQL."""
 
-from tallyard.operators.back_office import STOCK_SCHEMA
+from tallyard.operators.commerce.back_office import STOCK_SCHEMA
 from tallyard.plans.common_sql import DEMAND, union_all
 from tallyard.plans.defaults import FORECAST_PRODUCT
 from tallyard.plans.ingestion_sql import typed_file

@@ -8,13 +8,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyard.operators import checks, gold_rules, loyalty, recommendations, star_schema
-from tallyard.operators.calendars import REPORTING_PERIOD, Period, extend_reporting_calendar
-from tallyard.operators.gold_export import export_gold_layer
-from tallyard.operators.gold_layer import build_gold_layer
-from tallyard.operators.gold_rules import GOLD_KEYS
-from tallyard.operators.incremental import insert_missing
-from tallyard.operators.purchases import purchase_pairs
+from tallyard.operators.affinity import recommendations
+from tallyard.operators.affinity.purchases import purchase_pairs
+from tallyard.operators.commerce import loyalty
+from tallyard.operators.ingest.incremental import insert_missing
+from tallyard.operators.modeling import gold_rules, star_schema
+from tallyard.operators.modeling.calendars import REPORTING_PERIOD, Period, extend_reporting_calendar
+from tallyard.operators.modeling.gold_export import export_gold_layer
+from tallyard.operators.modeling.gold_layer import build_gold_layer
+from tallyard.operators.modeling.gold_rules import GOLD_KEYS
+from tallyard.operators.quality import checks
 from tallyard.plans.defaults import FEATURED_PRODUCT
 from tallyard.sources.retail import RetailTables
 from tallyard.sources.scratch import materialize, scratch_path

@@ -5,10 +5,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyard.operators import order_review, outliers, profiling
-from tallyard.operators.export_audit import export_path
-from tallyard.operators.joins import union_all
-from tallyard.operators.order_review import CODED_COLUMNS, OUTLIER_COLUMNS
+from tallyard.operators.core.joins import union_all
+from tallyard.operators.quality import order_review, outliers, profiling
+from tallyard.operators.quality.export_audit import export_path
+from tallyard.operators.quality.order_review import CODED_COLUMNS, OUTLIER_COLUMNS
 from tallyard.session import map_concurrently
 from tallyard.sources.csv_export import export_csv
 from tallyard.sources.retail import RetailTables

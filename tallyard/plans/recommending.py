@@ -5,10 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyard.operators import close_purchases, graphs, purchases, recommendations, similar_pairs, similarity
-from tallyard.operators.purchases import PAIR
-from tallyard.operators.recommendations import LIST_LENGTH
-from tallyard.operators.taste_model import TasteModel
+from tallyard.operators.affinity import close_purchases, purchases, recommendations, similar_pairs, similarity
+from tallyard.operators.affinity.purchases import PAIR
+from tallyard.operators.affinity.recommendations import LIST_LENGTH
+from tallyard.operators.affinity.taste_model import TasteModel
+from tallyard.operators.core import graphs
 from tallyard.plans.defaults import FEATURED_PRODUCT, FIRST_TEST_DAY
 from tallyard.sources.retail import RetailTables, Tables
 from tallyard.sources.scratch import materialize

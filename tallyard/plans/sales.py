@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyard.operators import returns, sales, weekdays
-from tallyard.operators.weekdays import STORE_CHANNEL
+from tallyard.operators.commerce import returns, sales, weekdays
+from tallyard.operators.commerce.weekdays import STORE_CHANNEL
 from tallyard.sources.retail import RetailTables
 
 

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.functions.dates import start_of_day
-from tallyard.operators.grain import variant_catalog
-from tallyard.operators.purchases import first_product_named
+from tallyard.operators.affinity.purchases import first_product_named
+from tallyard.operators.core.grain import variant_catalog
 from tallyard.plans.defaults import FEATURED_PRODUCT, FIRST_TEST_DAY
 from tallyard.sources.retail import RetailTables
 from tallyard.sources.scratch import scratch_path

@@ -5,13 +5,15 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyard.errors import ChecksFailed
-from tallyard.operators import back_office, checks, gold_rules, order_review, star_schema
-from tallyard.operators.gold_export import export_gold_layer
-from tallyard.operators.gold_layer import build_gold_layer
-from tallyard.operators.gold_rules import EXCHANGE_FOREIGN_KEY, SOURCE_FOREIGN_KEYS
-from tallyard.operators.integrity import ForeignKey, KeyCensus
-from tallyard.operators.joins import union_all
-from tallyard.operators.records import read_columns
+from tallyard.operators.commerce import back_office
+from tallyard.operators.core.joins import union_all
+from tallyard.operators.ingest.records import read_columns
+from tallyard.operators.modeling import gold_rules, star_schema
+from tallyard.operators.modeling.gold_export import export_gold_layer
+from tallyard.operators.modeling.gold_layer import build_gold_layer
+from tallyard.operators.modeling.gold_rules import EXCHANGE_FOREIGN_KEY, SOURCE_FOREIGN_KEYS
+from tallyard.operators.quality import checks, order_review
+from tallyard.operators.quality.integrity import ForeignKey, KeyCensus
 from tallyard.plans.defaults import FEATURED_PRODUCT
 from tallyard.plans.ingestion import open_csv_folder
 from tallyard.sources.retail import RetailTables

@@ -1,6 +1,6 @@
 """The results of the validation jobs as DuckDB SQL."""
 
-from tallyard.operators.back_office import PAYMENTS_SCHEMA
+from tallyard.operators.commerce.back_office import PAYMENTS_SCHEMA
 from tallyard.plans.common_sql import ORDERS, union_all
 from tallyard.plans.ingestion_sql import typed_file
 from tallyard.sources.retail import SCHEMAS

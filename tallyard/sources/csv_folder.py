@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from tallyard.errors import SourceError
 from tallyard.functions.columns import literal, literals
 from tallyard.functions.csv_text import header_names, quote_count
-from tallyard.operators.joins import union_all
-from tallyard.operators.ordering import number_runs, with_position
+from tallyard.operators.core.joins import union_all
+from tallyard.operators.core.ordering import number_runs, with_position
 from tallyard.sources import files
 
 CSV_SUFFIX = ".csv"

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from tallyard.functions.columns import sum_or_zero
 from tallyard.functions.dates import month_start
-from tallyard.operators.forecast import DEMAND_STATUSES
-from tallyard.operators.grain import has_status
-from tallyard.operators.incremental import within_key_range
+from tallyard.operators.core.grain import has_status
+from tallyard.operators.demand.forecast import DEMAND_STATUSES
+from tallyard.operators.ingest.incremental import within_key_range
 from tallyard.sources.stored_table import StoredTable
 from tallyard.streaming.job import StreamJob, collapse_copies, store_batch
 from tallyard.streaming.running_totals import RunningTotals

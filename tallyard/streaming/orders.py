@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from tallyard.functions import order_rules
 from tallyard.functions.columns import sum_or_zero
 from tallyard.functions.money import rounded_mean
-from tallyard.operators.grain import PAID, distinct_orders, has_status
-from tallyard.operators.incremental import insert_missing
-from tallyard.operators.outliers import Fences, exact_fences
-from tallyard.operators.star_schema import order_facts
+from tallyard.operators.core.grain import PAID, distinct_orders, has_status
+from tallyard.operators.ingest.incremental import insert_missing
+from tallyard.operators.modeling.star_schema import order_facts
+from tallyard.operators.quality.outliers import Fences, exact_fences
 from tallyard.sources import files
 from tallyard.sources.scratch import materialize
 from tallyard.sources.stored_table import StoredTable

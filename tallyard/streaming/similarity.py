@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyard.operators.purchases import PAIR, purchase_pairs
-from tallyard.operators.similarity import cosine
+from tallyard.operators.affinity.purchases import PAIR, purchase_pairs
+from tallyard.operators.affinity.similarity import cosine
 from tallyard.sources.retail import Tables
 from tallyard.sources.stored_table import BATCH_COLUMN, StoredTable
 from tallyard.streaming.job import StreamJob, store_batch

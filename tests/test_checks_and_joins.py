@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from tallyard.errors import ChecksFailed
 from tallyard.functions.cells import DATE_SHAPE
-from tallyard.operators import checks, joins, multisets
-from tallyard.operators.calendars import Period, calendar_gaps
-from tallyard.operators.integrity import ForeignKey, KeyCensus
-from tallyard.operators.ordering import top_k_per_group, with_position
+from tallyard.operators.core import joins, multisets
+from tallyard.operators.core.ordering import top_k_per_group, with_position
+from tallyard.operators.modeling.calendars import Period, calendar_gaps
+from tallyard.operators.quality import checks
+from tallyard.operators.quality.integrity import ForeignKey, KeyCensus
 from tallyard.session import settings_applied
 from tests.support import physical_plan, rows_of, table
 

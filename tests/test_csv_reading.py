@@ -12,7 +12,7 @@ from pyspark.errors import SparkRuntimeException
 from tallyard.errors import SourceError
 from tallyard.functions.columns import literal
 from tallyard.functions.csv_text import field_value, raw_fields
-from tallyard.operators import schema_inference
+from tallyard.operators.ingest import schema_inference
 from tallyard.plans import ingestion, sales
 from tallyard.session import settings_applied
 from tallyard.sources.csv_folder import CsvFolder

@@ -3,8 +3,8 @@
 from datetime import date
 from decimal import Decimal
 
-from tallyard.operators import loyalty, weekdays
-from tallyard.operators.calendars import dim_date
+from tallyard.operators.commerce import loyalty, weekdays
+from tallyard.operators.modeling.calendars import dim_date
 from tests.support import rows_of, shop, table
 
 

@@ -7,10 +7,10 @@ from datetime import date
 import numpy as np
 import pytest
 
-from tallyard.operators.demand_model import DemandModel
-from tallyard.operators.forecast import MovingAverage, forecast_accuracy, month_after, moving_average_forecast
-from tallyard.operators.segments import with_segments
-from tallyard.operators.taste_model import TasteModel
+from tallyard.operators.affinity.taste_model import TasteModel
+from tallyard.operators.commerce.segments import with_segments
+from tallyard.operators.demand.demand_model import DemandModel
+from tallyard.operators.demand.forecast import MovingAverage, forecast_accuracy, month_after, moving_average_forecast
 from tallyard.plans import customers, customers_sql, forecasting, forecasting_sql, recommending
 from tallyard.plans.common_sql import SOLD
 from tests.support import assert_matches_sql, rows_of, run_sql, table

@@ -7,11 +7,11 @@ from pathlib import Path
 import pytest
 
 from tallyard.errors import ChecksFailed, WriteRefused
-from tallyard.operators import checks, export_audit, screening
-from tallyard.operators.gold_export import export_gold_layer
-from tallyard.operators.gold_layer import build_gold_layer
-from tallyard.operators.gold_rules import GOLD_KEYS
-from tallyard.operators.integrity import ForeignKey
+from tallyard.operators.modeling.gold_export import export_gold_layer
+from tallyard.operators.modeling.gold_layer import build_gold_layer
+from tallyard.operators.modeling.gold_rules import GOLD_KEYS
+from tallyard.operators.quality import checks, export_audit, screening
+from tallyard.operators.quality.integrity import ForeignKey
 from tallyard.plans import exports, gold, gold_sql, validation
 from tallyard.plans.defaults import FEATURED_PRODUCT
 from tallyard.session import settings_applied

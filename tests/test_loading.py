@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql.types import StructType
 
 from tallyard.errors import ChecksFailed, WriteRefused
-from tallyard.operators import loading
-from tallyard.operators.calendars import Period, extend_reporting_calendar, reporting_calendar
-from tallyard.operators.incremental import insert_missing
+from tallyard.operators.ingest import loading
+from tallyard.operators.ingest.incremental import insert_missing
+from tallyard.operators.modeling.calendars import Period, extend_reporting_calendar, reporting_calendar
 from tallyard.plans import ingestion, ingestion_sql
 from tallyard.session import settings_applied
 from tallyard.sources.csv_folder import LINES_SCHEMA, CsvFolder

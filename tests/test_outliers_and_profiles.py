@@ -9,8 +9,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyard.operators import outliers, profiling, quantiles
-from tallyard.operators.sales import approximate_category_buyers
+from tallyard.operators.commerce.sales import approximate_category_buyers
+from tallyard.operators.core import quantiles
+from tallyard.operators.quality import outliers, profiling
 from tallyard.plans import sales, sales_sql
 from tallyard.plans.profiling import approx_outlier_fences
 from tests.support import assert_matches_sql, rows_of, run_sql, shop, table

@@ -10,8 +10,9 @@ from itertools import combinations, permutations
 import pytest
 
 from tallyard.errors import ProductLookupError
-from tallyard.operators import close_purchases, cooccurrence, graphs, recommendations, similarity
-from tallyard.operators.similar_pairs import similar_pairs
+from tallyard.operators.affinity import close_purchases, cooccurrence, recommendations, similarity
+from tallyard.operators.affinity.similar_pairs import similar_pairs
+from tallyard.operators.core import graphs
 from tallyard.plans import recommending, recommending_sql
 from tallyard.plans.defaults import FEATURED_PRODUCT
 from tallyard.session import settings_applied
