@@ -17,7 +17,7 @@ from tallyard.operators.quality.integrity import ForeignKey, KeyCensus
 from tallyard.plans.defaults import FEATURED_PRODUCT
 from tallyard.plans.ingestion import open_csv_folder
 from tallyard.sources.retail import RetailTables
-from tallyard.sources.scratch import materialize, scratch_path
+from tallyard.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -43,16 +43,19 @@ def _census(spark: SparkSession, data_dir: str, links: list[ForeignKey]) -> KeyC
 def gold_validation_gate(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, product_name: str = FEATURED_PRODUCT
 ) -> DataFrame:
-    """Check the uncleaned sources, and publish the gold layer only if every check passes. Returns all checks."""
+    """Check the uncleaned sources, and publish the gold layer to ``output_dir`` only if every check passes.
+
+    All checks are returned either way, and a refusal is logged with the names of those that failed.
+    """
     sources = RetailTables(spark, data_dir)
     report = materialize(gold_rules.source_report(sources), "gate")
     try:
         checks.enforce(report)
     except ChecksFailed as refusal:
-        log.warning("the gold layer was not published: %s", refusal)
-    else:
-        layer = build_gold_layer(spark, sources, product_name)
-        export_gold_layer(spark, layer, output_dir or scratch_path(spark, "gold"))
+        log.warning("publishing is refused: %s", refusal)
+        return report
+    if output_dir:
+        export_gold_layer(spark, build_gold_layer(spark, sources, product_name), output_dir)
     return report
 
 
