@@ -58,11 +58,11 @@ def rank_neighbours(candidates: DataFrame, k: int) -> DataFrame:
     return top_k_per_group(candidates, ["product_id"], [F.desc("similarity"), "other_product_id"], k, "rank")
 
 
-def nearest_neighbours(purchases: DataFrame, k: int) -> DataFrame:
+def nearest_neighbours(purchases: DataFrame, k: int, prior_buyers: int = 0) -> DataFrame:
     """Exactly the up to ``k`` most similar other products that share a buyer with each product.
 
     Columns: ``product_id``, ``buyers``, ``other_product_id``, ``other_buyers``, ``shared_buyers``, ``similarity``
-    and ``rank``.
+    and ``rank``. ``prior_buyers`` are added to every product's buyers, which discounts chance overlaps of rare ones.
 
     A counter account or reseller may have bought most of the catalogue, and its basket squared would dwarf all
     other work. The widest baskets are therefore *hubs*: instead of being expanded, each sets one bit on its
@@ -70,18 +70,19 @@ def nearest_neighbours(purchases: DataFrame, k: int) -> DataFrame:
     found in ordinary baskets. Pairs that share nothing but hubs come from ``_hub_candidates``.
     """
     entries, wide = _baskets(purchases)
+    buyers = f"count(*) + {prior_buyers}"
     if hubs := [row.basket for row in wide.orderBy(F.desc("count")).take(MAX_HUBS)]:
         entries = entries.withColumn("hub", F.expr(f"int(array_position(array({literals(hubs)}), basket))"))
         ordinary = with_tiles(entries.withColumn("basket", F.expr("IF(hub = 0, basket, NULL)")), wide)
-        masks = entries.groupBy("product_id").agg(F.expr("count(*) AS buyers"), F.expr(f"{_HUB_MASK} AS hubs"))
+        masks = entries.groupBy("product_id").agg(F.expr(f"{buyers} AS buyers"), F.expr(f"{_HUB_MASK} AS hubs"))
         candidates = (
-            shared_buyers(ordinary, {"hubs": _HUB_MASK}, best=k + 1)
+            shared_buyers(ordinary, {"buyers": buyers, "hubs": _HUB_MASK}, best=k + 1)
             .unionByName(_hub_candidates(materialize(masks.where("hubs != 0"), "hub-masks"), k))
             .groupBy(*PAIR_COLUMNS)
             .agg(F.expr("max(shared_buyers) AS shared_buyers"))
         )
     else:
-        candidates = shared_buyers(with_tiles(entries, wide), best=k + 1)
+        candidates = shared_buyers(with_tiles(entries, wide), {"buyers": buyers}, best=k + 1)
     return rank_neighbours(candidates.where("product_id != other_product_id").select("*", cosine()), k)
 
 

@@ -19,20 +19,25 @@ from tallyard.sources.scratch import materialize
 
 NEIGHBOURS_PER_PRODUCT = 20
 
+# Without a prior, a product that only resellers ever bought would look like a close neighbour of everything.
+PRIOR_BUYERS = 10
+
 _PLACES_PER_ROW = 1024
 
 
 @dataclass(frozen=True)
 class TasteModel:
-    """``weights`` holds P(bought ``other_product_id`` | bought ``product_id``); ``popularity`` the buyer counts."""
+    """``weights`` estimates P(bought ``other_product_id`` | bought ``product_id``); ``popularity`` counts buyers."""
 
     weights: DataFrame
     popularity: DataFrame
 
     @classmethod
-    def fit(cls, purchases: DataFrame, neighbours_per_product: int = NEIGHBOURS_PER_PRODUCT) -> "TasteModel":
+    def fit(
+        cls, purchases: DataFrame, neighbour_count: int = NEIGHBOURS_PER_PRODUCT, prior_buyers: int = PRIOR_BUYERS
+    ) -> "TasteModel":
         """Learn from a stored table of distinct purchases, keeping the closest neighbours of each product."""
-        neighbours = nearest_neighbours(purchases, neighbours_per_product)
+        neighbours = nearest_neighbours(purchases, neighbour_count, prior_buyers)
         # As a decimal, the weight adds up to the same score in any order.
         weight = "CAST(shared_buyers / buyers AS decimal(8,7)) AS weight"
         weights = neighbours.selectExpr("product_id", "other_product_id", "other_buyers AS buyers", weight)

@@ -15,6 +15,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_ACTIONS = 8
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 SESSION_DEFAULTS = {
     # Joins count on adaptive execution to split hot keys and to broadcast a side only once its size is known.
@@ -41,8 +42,11 @@ def runs_in_one_process(spark: SparkSession) -> bool:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks over which the session spreads a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The number of tasks for a shuffle that is not merged adaptively: as configured, or else to suit the cores."""
+    if configured := spark.conf.get(SHUFFLE_PARTITIONS, None):
+        return int(configured)
+    cores = spark.sparkContext.defaultParallelism
+    return cores if runs_in_one_process(spark) else max(2 * cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))
 
 
 def spread(rows: DataFrame) -> DataFrame:

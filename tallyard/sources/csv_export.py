@@ -11,7 +11,8 @@ from tallyard.functions.columns import quoted
 from tallyard.sources import files
 from tallyard.sources.csv_scan import csv_reader
 
-_PART_NAME = re.compile(r"part-\d+-.*\.csv")
+# All that Spark leaves in an export folder, whether or not the export was finished.
+_EXPORT_ENTRY = re.compile(r"part-\d+-.*\.csv|_SUCCESS|_temporary|\..*\.crc")
 
 
 def as_text(rows: DataFrame, whole_seconds: bool = False) -> DataFrame:
@@ -32,8 +33,8 @@ def export_csv(rows: DataFrame, path: str, sort_by: Sequence[str] = (), whole_se
     Text keeps its white space, and empty text is quoted so that it stays distinct from null. An earlier export
     at ``path`` is replaced; a path that holds anything else is refused and left alone.
     """
-    for entry in files.list_folder(rows.sparkSession, path):
-        if entry.is_folder or not _PART_NAME.fullmatch(entry.name):
+    for entry in files.list_folder(rows.sparkSession, path, hidden_too=True):
+        if not _EXPORT_ENTRY.fullmatch(entry.name):
             raise WriteRefused(f"{path} holds {entry.name}, which is not part of an earlier export")
     as_text(rows.orderBy(*sort_by) if sort_by else rows, whole_seconds).write.csv(
         path,

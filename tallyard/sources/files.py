@@ -26,7 +26,7 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def is_hidden(name: str) -> bool:
+def _is_hidden(name: str) -> bool:
     """Whether Spark's readers pass over a file or folder of this name."""
     return name.startswith(".") or (name.startswith("_") and "=" not in name)
 
@@ -48,8 +48,8 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.isDirectory(location)
 
 
-def list_folder(spark: SparkSession, path: str) -> list[Entry]:
-    """The entries of a folder in name order, without those Spark treats as hidden; none if it is missing."""
+def list_folder(spark: SparkSession, path: str, hidden_too: bool = False) -> list[Entry]:
+    """The entries of a folder in name order; none if it is missing."""
     system, location = _locate(spark, path)
     if not system.exists(location):
         return []
@@ -57,7 +57,7 @@ def list_folder(spark: SparkSession, path: str) -> list[Entry]:
     for status in system.listStatus(location):
         full_path = status.getPath().toString()
         name = full_path.rpartition("/")[2]
-        if not is_hidden(name):
+        if hidden_too or not _is_hidden(name):
             entries.append(Entry(name, full_path, status.isDirectory(), status.getLen()))
     return sorted(entries, key=lambda entry: entry.name)
 
@@ -92,7 +92,7 @@ def make_run_folder(spark: SparkSession, parent: str) -> str:
 
 
 @contextmanager
-def draft_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+def new_draft(spark: SparkSession, parent: str) -> Iterator[str]:
     """Yield a new hidden path under ``parent`` to write to. Unless it was published, it is removed again."""
     draft = f"{parent}/_draft-{uuid4().hex}"
     system, location = _locate(spark, draft)
@@ -108,3 +108,10 @@ def publish(spark: SparkSession, draft: str, path: str) -> None:
     _, location = _locate(spark, path)
     if system.exists(location) or not system.rename(draft_location, location):
         raise WriteRefused(f"could not publish {path}; is another job writing there?")
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small UTF-8 file that must not exist yet. A crash leaves either all of it or nothing."""
+    with new_draft(spark, path.rpartition("/")[0]) as draft:
+        write_text(spark, draft, text)
+        publish(spark, draft, path)

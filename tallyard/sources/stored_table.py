@@ -45,7 +45,7 @@ class StoredTable:
     def create(self, schema: T.StructType) -> None:
         """Create the table if it is missing. An existing table keeps its schema and its rows."""
         if not files.exists(self.spark, self._schema_path):
-            files.write_text(self.spark, self._schema_path, schema.json())
+            files.create_text(self.spark, self._schema_path, schema.json())
 
     def schema(self) -> T.StructType | None:
         """The table's schema, or ``None`` if it does not exist."""
@@ -78,7 +78,7 @@ class StoredTable:
 
     def write_batch(self, number: int, rows: DataFrame) -> None:
         """Add ``rows`` as the batch of that number, wholly or not at all."""
-        with files.draft_folder(self.spark, self.path) as draft:
+        with files.new_draft(self.spark, self.path) as draft:
             rows.write.parquet(draft)
             files.publish(self.spark, draft, self._batch_path(number))
 
@@ -88,7 +88,7 @@ class StoredTable:
 
         The batch is numbered by that count, so of two jobs that saw the same table only one can commit.
         """
-        with files.draft_folder(self.spark, self.path) as draft:
+        with files.new_draft(self.spark, self.path) as draft:
             rows.write.parquet(draft)
             written = self.spark.read.schema(rows.schema).parquet(f"{draft}/*.parquet").count()
             yield StagedRows(written, partial(files.publish, self.spark, draft, self._batch_path(rows_before)))

@@ -7,8 +7,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tallyard.errors import SourceError
 from tallyard.functions.arrow_steps import without_copies
-from tallyard.session import settings_applied
+from tallyard.session import SHUFFLE_PARTITIONS, settings_applied, shuffle_partitions
 from tallyard.sources import files
 from tallyard.sources.retail import SCHEMAS, parquet_path
 from tallyard.sources.stored_table import StoredTable
@@ -30,6 +31,8 @@ STATE_SETTINGS = {
 def arrivals(spark: SparkSession, data_dir: str, table: str, max_bytes: int = MAX_BYTES_PER_BATCH) -> DataFrame:
     """A source table as a stream with its declared schema. Each Parquet file that appears in it is read once."""
     path = parquet_path(data_dir, table)
+    if not files.exists(spark, path):
+        raise SourceError(f"nothing to stream at {path}")
     if not files.is_folder(spark, path):
         # A stream cannot be pointed at a single file, but it can at a pattern that matches one.
         path = parquet_path(data_dir, "{" + table + "}")
@@ -65,7 +68,8 @@ class StreamJob:
     def start(self, every: str | None = None) -> StreamingQuery:
         """Start the stream. It looks for new rows at an interval such as '1 minute', or else stops when done."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        unset = {name: value for name, value in STATE_SETTINGS.items() if self.spark.conf.get(name, None) is None}
+        wanted = {**STATE_SETTINGS, SHUFFLE_PARTITIONS: str(shuffle_partitions(self.spark))}
+        unset = {name: value for name, value in wanted.items() if self.spark.conf.get(name, None) is None}
         with settings_applied(self.spark, unset):
             return self.writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
 

@@ -102,7 +102,7 @@ def fixed_fences(past_orders: DataFrame, folder: str) -> Fences:
     spark, path = past_orders.sparkSession, f"{folder}/fences.json"
     if not files.exists(spark, path):
         totals = materialize(distinct_orders(past_orders, "total", statuses=None).select("total"), "totals")
-        files.write_text(spark, path, json.dumps(vars(exact_fences(totals, "total")), default=str))
+        files.create_text(spark, path, json.dumps(vars(exact_fences(totals, "total")), default=str))
     return Fences(**{name: text and Decimal(text) for name, text in json.loads(files.read_text(spark, path)).items()})
 
 

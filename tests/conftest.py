@@ -15,15 +15,17 @@ from tests import messy_shop
 def spark(tmp_path_factory):
     """A local session in a zone with daylight-saving gaps, so that any dependence on the zone shows."""
     folder = tmp_path_factory.mktemp("spark")
+    # The tests run many tiny jobs, so the JVM is tuned for a quick start rather than for throughput.
+    java_options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g"
     settings = {
         "spark.checkpoint.dir": str(folder / "shared"),
-        "spark.driver.extraJavaOptions": (
-            f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Dderby.stream.error.file={folder / 'derby.log'}"
-        ),
+        "spark.driver.extraJavaOptions": f"{java_options} -Dderby.stream.error.file={folder / 'derby.log'}",
         "spark.driver.memory": "4g",
-        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "4000",
         "spark.sql.session.timeZone": "America/Sao_Paulo",
         "spark.sql.shuffle.partitions": "4",
+        "spark.sql.ui.explainMode": "simple",
         "spark.sql.warehouse.dir": str(folder / "catalog"),
     }
     session = build_session("local[4]", settings)

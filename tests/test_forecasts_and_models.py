@@ -110,6 +110,17 @@ def test_learned_recommendations_beat_the_best_sellers_on_later_purchases(spark,
     assert len(offers & later) > 1.5 * len(best_sellers & later)
 
 
+def test_a_product_that_only_resellers_bought_does_not_crowd_out_a_real_neighbour(spark):
+    resellers = [100, 101]
+    buyers = {1: [*range(12), *resellers], 2: [*range(9, 24), *resellers], 3: resellers}
+    purchases = table(spark, "customer_id bigint, product_id bigint", [(c, p) for p in buyers for c in buyers[p]])
+
+    def neighbour(**options: int) -> int:
+        return TasteModel.fit(purchases, 1, **options).weights.where("product_id = 1").first().other_product_id
+
+    assert (neighbour(prior_buyers=0), neighbour()) == (3, 2)
+
+
 def test_best_sellers_fill_a_list_until_the_candidates_run_out(spark):
     baskets = {1: [10], 2: [10, 11], 3: [12, 13], 4: [13], 5: [13], 6: [14], 7: [10, 11, 12, 13]}
     purchases = table(spark, "customer_id bigint, product_id bigint", [(c, p) for c in baskets for p in baskets[c]])

@@ -5,6 +5,7 @@ import shutil
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from tallyard.errors import ChecksFailed, WriteRefused
 from tallyard.operators.modeling.gold_export import export_gold_layer
@@ -15,7 +16,7 @@ from tallyard.operators.quality.integrity import ForeignKey
 from tallyard.plans import exports, gold, gold_sql, validation
 from tallyard.plans.defaults import FEATURED_PRODUCT
 from tallyard.session import settings_applied
-from tallyard.sources.csv_export import export_csv
+from tallyard.sources.csv_export import export_csv, read_export
 from tallyard.sources.retail import RetailTables
 from tests import messy_shop
 from tests.support import assert_matches_sql, rows_of, run_sql, table
@@ -138,12 +139,20 @@ def test_an_export_is_sorted_across_its_parts_and_replaces_the_earlier_one(spark
     assert read_parts(export) == [{"id": "0"}]
 
 
-def test_an_export_never_replaces_anything_but_an_export(spark, tmp_path):
-    (tmp_path / "precious.txt").write_text("keep")
-    for path in (tmp_path, tmp_path / "precious.txt"):
+@pytest.mark.parametrize("name", ["precious.txt", ".hidden"])
+def test_an_export_never_replaces_anything_but_an_export(spark, tmp_path, name):
+    (tmp_path / name).write_text("keep")
+    for path in (tmp_path, tmp_path / name):
         with pytest.raises(WriteRefused):
             export_csv(spark.range(1), str(path))
-    assert (tmp_path / "precious.txt").read_text() == "keep"
+    assert (tmp_path / name).read_text() == "keep"
+
+
+def test_rereading_an_export_checks_the_order_of_its_columns(spark, tmp_path):
+    export_csv(table(spark, "a int, b int", [(1, 2)]), str(tmp_path))
+    assert rows_of(read_export(spark, str(tmp_path), ["a", "b"])) == [("1", "2")]
+    with pytest.raises(Py4JJavaError, match="header does not conform"):
+        read_export(spark, str(tmp_path), ["b", "a"]).collect()
 
 
 def test_the_audit_notices_a_damaged_copy(spark):

@@ -99,6 +99,12 @@ def test_a_folder_load_stops_at_the_first_bad_file_and_goes_on_after_the_repair(
     assert_same_rows(open_table("c").read().collect(), [("",), ("N/A",)])
 
 
+def test_a_header_that_repeats_a_name_fails_its_file(spark, tmp_path):
+    (tmp_path / "twice.csv").write_text("id,ID\n1,2\n")
+    report = ingestion.load_csv_directory(spark, str(tmp_path))
+    assert rows_of(report, "status", "rows_in_table") == [("failed", 0)]
+
+
 def test_of_two_loads_that_saw_the_same_table_only_one_appends(spark, open_table):
     target = holding(spark, open_table("stock"), [A])
     with pytest.raises(WriteRefused), target.stage(table(spark, SCHEMA, [A]), rows_before=0) as staged:
