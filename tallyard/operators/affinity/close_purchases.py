@@ -16,27 +16,42 @@ from tallyard.operators.core.joins import join_summary
 from tallyard.session import shuffle_partitions
 from tallyard.sources.scratch import materialize
 
+# Two products that the customer also bought within one earlier block have been counted there, and can be skipped.
+_NEWLY_CLOSE = """
+    IF(gap = 0,
+       a.product_id < b.product_id AND bit_count(a.recent & b.recent) = 1,
+       a.recent & b.recent = 0 AND datediff(b.first_day, a.last_day) <= {max_days})"""
 
-def _block_tiles(purchase_days: DataFrame, block_days: int) -> DataFrame:
-    blocks = materialize(
-        purchase_days.groupBy(*PAIR, F.expr(f"floor(unix_date(day) / {block_days}) AS block")).agg(
-            F.expr("min(day) AS first_day"), F.expr("max(day) AS last_day")
-        ),
-        "blocks",
+
+def _blocks(purchase_days: DataFrame, block_days: int) -> DataFrame:
+    """One row per customer, product and block. ``recent`` has a bit for each of the last 63 blocks with that pair."""
+    history = "PARTITION BY customer_id, product_id ORDER BY block"
+    return (
+        purchase_days.groupBy(*PAIR, F.expr(f"int(floor(unix_date(day) / {block_days})) AS block"))
+        .agg(F.expr("min(day) AS first_day"), F.expr("max(day) AS last_day"))
+        .selectExpr(
+            "*",
+            f"bit_or(shiftleft(1L, pmod(block, 64))) OVER ({history} RANGE 62 PRECEDING) AS recent",
+            f"row_number() OVER ({history}) = 1 AS is_first",
+        )
     )
+
+
+def _block_tiles(blocks: DataFrame) -> DataFrame:
     wide = wide_baskets(blocks.groupBy("customer_id", "block").count())
     busiest = wide.groupBy("customer_id").agg(F.expr("max(count) AS count"))
-    products = buyer_counts(blocks.select(*PAIR).distinct())
     return (
-        join_summary(with_tiles(blocks, busiest, "customer_id"), products, "product_id")
+        join_summary(with_tiles(blocks, busiest, "customer_id"), buyer_counts(blocks.where("is_first")), "product_id")
+        .repartition("customer_id", "block", "tile")
         .groupBy("customer_id", "block", "tile", "tiles")
-        .agg(F.expr("collect_list(struct(product_id, buyers, first_day, last_day)) AS items"))
+        .agg(F.expr("collect_list(struct(product_id, buyers, first_day, last_day, recent)) AS items"))
     )
 
 
 def time_window_similarity(purchase_days: DataFrame, max_days: int = 30) -> DataFrame:
     """For each two products, lower id first: the ``close_buyers`` who bought both at most ``max_days`` apart."""
-    tiles = materialize(_block_tiles(purchase_days, max_days + 1), "tiles")
+    blocks = materialize(_blocks(purchase_days, max_days + 1), "blocks")
+    tiles = materialize(_block_tiles(blocks), "tiles")
     tiles = tiles.selectExpr("*", "explode(sequence(0, tiles - 1)) AS partner")
     cell, tasks = ["customer_id", "block", "tile", "partner"], shuffle_partitions(tiles.sparkSession)
     earlier = tiles.selectExpr("*", "explode(array(0, 1)) AS gap").withColumn("block", F.expr("block + gap"))
@@ -48,8 +63,7 @@ def time_window_similarity(purchase_days: DataFrame, max_days: int = 30) -> Data
         .join(later.repartition(tasks, *cell).hint("merge"), cell)
         .selectExpr("customer_id", "gap", "later_items", "explode(items) AS a")
         .selectExpr("customer_id", "gap", "a", "explode(later_items) AS b")
-        .where(f"IF(gap = 0, a.product_id < b.product_id, datediff(b.first_day, a.last_day) <= {max_days})")
-        .where("a.product_id != b.product_id")
+        .where(_NEWLY_CLOSE.format(max_days=max_days))
         .selectExpr("customer_id", f"IF(a.product_id < b.product_id, array({a}, {b}), array({b}, {a})) AS pair")
         .selectExpr("customer_id", *(f"pair[{index}] AS {name}" for index, name in enumerate(PAIR_COLUMNS)))
         .groupBy(*PAIR_COLUMNS)

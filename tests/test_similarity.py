@@ -87,7 +87,7 @@ def test_tiles_cover_every_pair_exactly_once(spark, tiny_bounds):
     assert_same_rows(similarity.item_similarity(purchases_of(spark, buyers)).collect(), expected)
 
 
-@pytest.mark.parametrize("max_days", [0, 30])
+@pytest.mark.parametrize("max_days", [0, 2, 30])
 def test_only_purchases_close_in_time_count(spark, tiny_bounds, max_days):
     chance = random.Random(max_days)
     days = [date(1969, 10, 1) + timedelta(offset) for offset in range(0, 400)]
