@@ -1,6 +1,7 @@
 """Publishing the gold layer as CSV: validate first, then write, then verify what the files really hold."""
 
 from collections import Counter
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -18,10 +19,12 @@ from tallyard.operators.quality.screening import REASON, set_aside
 from tallyard.session import run_concurrently, small_table
 from tallyard.sources.csv_export import export_csv, export_size, read_export
 from tallyard.sources.retail import Tables
-from tallyard.sources.scratch import scratch_path
+from tallyard.sources.scratch import temporary_folder
 
 SET_ASIDE_FOLDER = "set_aside"
 
+SORT_KEYS = GOLD_KEYS | {"aux_loyal_customers": "ranking_position", "aux_loyal_categories": "ranking_position"}
+
 MANIFEST_SCHEMA = """
     table_name string, row_count bigint, column_count int, set_aside bigint, size_bytes bigint, status string"""
 
@@ -33,19 +36,10 @@ def export_gold_layer(spark: SparkSession, layer: GoldLayer, output_dir: str) ->
     same content. The rows set aside go to the folder ``set_aside``, each with its reason.
     """
     checks.enforce(*layer.reports)
-
-    second_dir = scratch_path(spark, "second-export")
-    writes = [
-        partial(export_csv, rows, export_path(folder, name), [_sort_key(name, rows)])
-        for name, rows in layer.tables.items()
-        for folder in (output_dir, second_dir)
-    ]
-    for name in {link.table for link in SCREENED_FOREIGN_KEYS}:
-        path = export_path(f"{output_dir}/{SET_ASIDE_FOLDER}", name)
-        writes.append(partial(export_csv, set_aside(layer.screened[name]), path))
-    (kept, lost), *_ = run_concurrently(spark, partial(_row_counts, layer), *writes)
-
-    written = _verify_files(spark, layer.tables, kept, output_dir, second_dir)
+    with temporary_folder(spark, "second-export") as second_dir:
+        writes = _table_writes(layer, output_dir, second_dir) + _set_aside_writes(layer, output_dir)
+        (kept, lost), *_ = run_concurrently(spark, partial(_row_counts, layer), *writes)
+        written = _verify_files(spark, layer.tables, kept, output_dir, second_dir)
     manifest = [
         {
             "table_name": name,
@@ -60,8 +54,19 @@ def export_gold_layer(spark: SparkSession, layer: GoldLayer, output_dir: str) ->
     return small_table(spark, manifest, MANIFEST_SCHEMA)
 
 
-def _sort_key(name: str, rows: DataFrame) -> str:
-    return "ranking_position" if "ranking_position" in rows.columns else GOLD_KEYS[name]
+def _table_writes(layer: GoldLayer, *folders: str) -> list[Callable[[], None]]:
+    return [
+        partial(export_csv, rows, export_path(folder, name), [SORT_KEYS[name]])
+        for name, rows in layer.tables.items()
+        for folder in folders
+    ]
+
+
+def _set_aside_writes(layer: GoldLayer, folder: str) -> list[Callable[[], None]]:
+    return [
+        partial(export_csv, set_aside(layer.screened[name]), export_path(f"{folder}/{SET_ASIDE_FOLDER}", name))
+        for name in {link.table for link in SCREENED_FOREIGN_KEYS}
+    ]
 
 
 def _row_counts(layer: GoldLayer) -> tuple[Counter[str], Counter[str]]:

@@ -17,23 +17,32 @@ Result = TypeVar("Result")
 MAX_CONCURRENT_ACTIONS = 8
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
-SESSION_DEFAULTS = {
-    # Joins count on adaptive execution to split hot keys and to broadcast a side only once its size is known.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The JVM does not compile longer methods, which parsing a wide CSV record would otherwise produce.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
+STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
+SQL_DEFAULTS = {
+    # Split the hot keys of a join even where the next step then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM does not compile longer methods, which parsing a wide CSV record would otherwise produce.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the library's defaults. Without ``master``, ``spark-submit`` decides."""
-    builder = SparkSession.builder.appName("tallyard").config(map={**SESSION_DEFAULTS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("tallyard").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in not_yet_set(spark, SQL_DEFAULTS).items():
+        spark.conf.set(name, value)
+    return spark
+
+
+def not_yet_set(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    """Those of the settings for which neither the user nor the cluster has chosen a value."""
+    return {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:

@@ -1,6 +1,7 @@
 """Intermediate results, kept in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
 import tempfile
+from contextlib import AbstractContextManager
 from threading import Lock
 from uuid import uuid4
 
@@ -11,7 +12,7 @@ from tallyard.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_run_folders: dict[str, str] = {}
+_run_folders: dict[tuple[str, str], str] = {}
 _run_folders_lock = Lock()
 
 
@@ -26,11 +27,17 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh path in shared storage that lasts until the application ends."""
-    application = spark.sparkContext.applicationId
+    shared = _shared_folder(spark)
+    run = (spark.sparkContext.applicationId, shared)
     with _run_folders_lock:
-        if application not in _run_folders:
-            _run_folders[application] = files.make_run_folder(spark, _shared_folder(spark))
-    return f"{_run_folders[application]}/{label}-{uuid4().hex}"
+        if run not in _run_folders:
+            _run_folders[run] = files.make_run_folder(spark, shared)
+    return f"{_run_folders[run]}/{label}-{uuid4().hex}"
+
+
+def temporary_folder(spark: SparkSession, label: str) -> AbstractContextManager[str]:
+    """A fresh folder in shared storage for the length of a block, for large files that are soon of no more use."""
+    return files.new_draft(spark, scratch_path(spark, label))
 
 
 def materialize(rows: DataFrame, label: str = "table") -> DataFrame:

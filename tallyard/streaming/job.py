@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyard.errors import SourceError
 from tallyard.functions.arrow_steps import without_copies
-from tallyard.session import SHUFFLE_PARTITIONS, settings_applied, shuffle_partitions
+from tallyard.session import SHUFFLE_PARTITIONS, not_yet_set, settings_applied, shuffle_partitions
 from tallyard.sources import files
 from tallyard.sources.retail import SCHEMAS, parquet_path
 from tallyard.sources.stored_table import StoredTable
@@ -69,8 +69,7 @@ class StreamJob:
         """Start the stream. It looks for new rows at an interval such as '1 minute', or else stops when done."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         wanted = {**STATE_SETTINGS, SHUFFLE_PARTITIONS: str(shuffle_partitions(self.spark))}
-        unset = {name: value for name, value in wanted.items() if self.spark.conf.get(name, None) is None}
-        with settings_applied(self.spark, unset):
+        with settings_applied(self.spark, not_yet_set(self.spark, wanted)):
             return self.writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
 
     def catch_up(self) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from tallyard.operators.affinity.purchases import PAIR, purchase_pairs
 from tallyard.operators.affinity.similarity import cosine
+from tallyard.operators.ingest.incremental import within_key_range
 from tallyard.sources.retail import Tables
 from tallyard.sources.stored_table import BATCH_COLUMN, StoredTable
 from tallyard.streaming.job import StreamJob, store_batch
@@ -31,7 +32,8 @@ def product_similarity(order_items: DataFrame, tables: Tables, product_id: int |
     totals = RunningTotals(spark, f"{folder}/table", StructType.fromDDL(_COUNTS_SCHEMA), ["product_id"])
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        bought = purchase_pairs(ChainMap({"order_items": batch}, tables))
+        orders = within_key_range(tables["shop_orders"], batch.selectExpr("order_id AS id"), "id")
+        bought = purchase_pairs(ChainMap({"order_items": batch, "shop_orders": orders}, tables))
         store_batch(log, bought.join(log.read_batches(range(batch_id)), PAIR, "left_anti"), batch_id)
         purchases = log.read_batches(range(batch_id + 1)).withColumn("is_new", F.col(BATCH_COLUMN) == batch_id)
         audience = purchases.where(is_target).selectExpr("customer_id", "is_new AS joined_now")
