@@ -89,9 +89,10 @@ class StoredTable:
         The batch is numbered by that count, so of two jobs that saw the same table only one can commit.
         """
         with files.new_draft(self.spark, self.path) as draft:
-            rows.write.parquet(draft)
-            written = self.spark.read.schema(rows.schema).parquet(f"{draft}/*.parquet").count()
-            yield StagedRows(written, partial(files.publish, self.spark, draft, self._batch_path(rows_before)))
+            path = f"{draft}/rows"
+            rows.write.parquet(path)
+            written = self.spark.read.schema(rows.schema).parquet(path).count()
+            yield StagedRows(written, partial(files.publish, self.spark, path, self._batch_path(rows_before)))
 
     def append(self, rows: DataFrame, rows_before: int) -> int:
         """Stage and commit rows in one go, and return how many there were."""
