@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyard.errors import ProductLookupError
 from tallyard.functions.columns import ColumnOrName
 from tallyard.functions.dates import start_of_day
-from tallyard.operators.core.grain import PAID, Statuses, customer_orders, variant_catalog
+from tallyard.operators.core.grain import PAID, Statuses, customer_orders, ordered_variants, variant_catalog
 from tallyard.sources.retail import Tables
 
 PAIR = ["customer_id", "product_id"]
@@ -25,8 +25,7 @@ def bought_lines(
     variants = tables["product_variants"].where("product_id IS NOT NULL").withColumnRenamed("id", "product_variant_id")
     products = (variant_catalog(tables) if listed_only else variants).select("product_variant_id", "product_id")
     return (
-        tables["order_items"]
-        .select("order_id", "product_variant_id")
+        ordered_variants(tables["order_items"])
         .join(customer_orders(tables["shop_orders"], *order_columns, statuses=statuses), "order_id")
         .join(products, "product_variant_id")
         .drop("order_id", "product_variant_id")

@@ -13,10 +13,20 @@ from pyspark.sql import functions as F
 from tallyard.functions.columns import sum_or_zero
 from tallyard.functions.dates import calendar_year
 from tallyard.functions.money import AMOUNT_SUM, mean_sort_key, rounded_mean, unrounded_mean
-from tallyard.operators.core.grain import PAID, Statuses, customer_orders, names, variant_catalog
+from tallyard.operators.core.grain import (
+    PAID,
+    Statuses,
+    customer_orders,
+    distinct_lines,
+    distinct_orders,
+    names,
+    ordered_variants,
+    variant_catalog,
+)
 from tallyard.operators.core.ordering import top_k, top_k_per_group
 from tallyard.operators.modeling.star_schema import dim_customer
 from tallyard.sources.retail import Tables
+from tallyard.sources.scratch import materialize
 
 MIN_CATEGORIES = 13
 LIST_LENGTH = 10
@@ -39,16 +49,16 @@ def _variant_categories(tables: Tables, listed_only: bool) -> DataFrame:
     return variants.join(names(tables["categories"], "category"), "category_id") if listed_only else variants
 
 
-def _categorized_lines(tables: Tables, orders: DataFrame, listed_only: bool) -> DataFrame:
-    """The lines of the given orders with their category. Copies of a line are still there."""
+def _order_categories(tables: Tables, orders: DataFrame, listed_only: bool) -> DataFrame:
+    """The given orders, once for each variant on them that has a category."""
     categories = _variant_categories(tables, listed_only)
-    return tables["order_items"].join(orders, "order_id").join(categories, "product_variant_id")
+    return ordered_variants(tables["order_items"]).join(orders, "order_id").join(categories, "product_variant_id")
 
 
 def category_diversity(tables: Tables, by: CategoryKey = "category_id", listed_only: bool = True) -> DataFrame:
     """The number of distinct categories, by id or by name, on the paid orders of each customer who has any."""
     return (
-        _categorized_lines(tables, customer_orders(tables["shop_orders"]), listed_only)
+        _order_categories(tables, customer_orders(tables["shop_orders"]), listed_only)
         .groupBy("customer_id")
         .agg(F.count_distinct(by).alias("category_diversity"))
     )
@@ -81,12 +91,12 @@ def best_customers(metrics: DataFrame, min_categories: int = MIN_CATEGORIES, k:
 
 
 def _units_by_category(tables: Tables, best: DataFrame, by: CategoryKey, listed_only: bool) -> DataFrame:
-    """What the few best customers bought. Their orders are picked out before anything is shuffled."""
+    """What the few best customers bought. Their orders are stored first, so that Spark can see how few they are."""
     own_orders = tables["shop_orders"].join(F.broadcast(best.select("customer_id")), "customer_id", "left_semi")
+    own_lines = tables["order_items"].join(materialize(distinct_orders(own_orders), "orders"), "order_id", "left_semi")
     return (
-        _categorized_lines(tables, customer_orders(own_orders), listed_only)
-        .select("id", by, "quantity")
-        .distinct()
+        distinct_lines(own_lines, "quantity")
+        .join(_variant_categories(tables, listed_only), "product_variant_id")
         .groupBy(by)
         .agg(sum_or_zero("quantity").alias("total_quantity"))
     )
@@ -150,7 +160,7 @@ def loyal_customers_history(
         .agg(F.count("*").alias("orders"), F.sum("total").alias("revenue"))
     )
     new_categories = (
-        _categorized_lines(tables, customer_orders(dated, since), listed_only=False)
+        _order_categories(tables, customer_orders(dated, since), listed_only=False)
         .groupBy("customer_id", "category_id")
         .agg(F.min("since").alias("since"))
     )

@@ -6,7 +6,14 @@ from pyspark.sql import functions as F
 from tallyard.functions.columns import sum_or_zero
 from tallyard.functions.dates import calendar_year, month_label, month_start
 from tallyard.functions.money import AMOUNT_SUM, rounded_mean
-from tallyard.operators.core.grain import customer_orders, distinct_lines, distinct_orders, names, variant_catalog
+from tallyard.operators.core.grain import (
+    customer_orders,
+    distinct_lines,
+    distinct_orders,
+    names,
+    ordered_variants,
+    variant_catalog,
+)
 from tallyard.operators.core.graphs import ancestors
 from tallyard.sources.retail import Tables
 
@@ -101,7 +108,7 @@ def approximate_category_buyers(tables: Tables, sketch_bits: int = 14) -> DataFr
     error of 0.8% beyond at the default size, and depends on neither repeats nor row order.
     """
     monthly = (
-        tables["order_items"]
+        ordered_variants(tables["order_items"])
         .join(customer_orders(_dated(tables), month_start("placed_at").alias("month")), "order_id")
         .join(variant_catalog(tables).where("category_id IS NOT NULL"), "product_variant_id")
         .groupBy("category_id", "month")

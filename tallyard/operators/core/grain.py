@@ -40,6 +40,11 @@ def distinct_lines(order_items: DataFrame, *columns: ColumnOrName) -> DataFrame:
     return order_items.select(F.expr("id AS order_item_id"), "order_id", "product_variant_id", *columns).distinct()
 
 
+def ordered_variants(order_items: DataFrame) -> DataFrame:
+    """The distinct pairs of ``order_id`` and ``product_variant_id``, for analyses that ignore quantities."""
+    return order_items.select("order_id", "product_variant_id").distinct()
+
+
 def variant_catalog(tables: Tables, active_only: bool = False) -> DataFrame:
     """One row per variant whose product exists, with the attributes by which sales are grouped."""
     variants, products = tables["product_variants"], tables["products"]

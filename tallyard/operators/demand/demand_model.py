@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from datetime import date
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.functions.columns import as_rows, literal, literals, sum_or_zero
@@ -24,7 +24,10 @@ BASELINE_MONTHS = 3
 
 _HELD_OUT_MONTHS = 6
 _MARKET_MEMORY = 0.95
-_MARKET_NOISE = 0.05
+
+# A month whose logarithm misses the fit by this much counts half.
+_FREAK_RESIDUAL = 0.2
+_FIT_PASSES = 25
 
 
 @dataclass(frozen=True)
@@ -83,13 +86,22 @@ def _fit_market(market: Mapping[int, int]) -> np.ndarray:
     recency = _MARKET_MEMORY ** np.array(ages, dtype=float)
     # Trend and season cannot be told apart within a single year, so until then both are held near zero.
     penalty = np.diag([1e-9] + [1e-3 if len(ages) > 12 else 1e3] * (terms.shape[1] - 1))
-    weights = recency
-    for _ in range(25):
+    # The first pass hardly favours recent months, so that one recent freak cannot capture the fit.
+    weights = recency**0.25
+    for _ in range(_FIT_PASSES):
         coefficients = np.linalg.solve((terms.T * weights) @ terms + penalty, (terms.T * weights) @ target)
-        weights = recency / (1 + ((target - terms @ coefficients) / (4 * _MARKET_NOISE)) ** 2)
+        weights = recency / (1 + ((target - terms @ coefficients) / _FREAK_RESIDUAL) ** 2)
     return coefficients
 
 
+def _market_since(spark: SparkSession, market: Mapping[int, int], memories: Sequence[float]) -> DataFrame:
+    """One row per month: the faded ``market`` units, under each memory, that a series first sold then has seen."""
+    ages = range(max(market, default=0) + 1)
+    seen = np.cumsum([[market.get(age, 0) * memory**age for memory in memories] for age in ages], axis=0)
+    rows = [{"first_age": age, "market": seen[age].tolist()} for age in ages]
+    return small_table(spark, rows, "first_age int, market array<double>")
+
+
 def _shares(
     series: DataFrame,
     keys: Sequence[str],
@@ -98,26 +110,19 @@ def _shares(
     newest_age: int,
     *figures: Column,
 ) -> DataFrame:
-    """Per series, ``share_<i>`` of the market under each memory, from its first month up to ``newest_age``."""
-    ages = sorted(age for age in market if age >= newest_age)
-    running = np.cumsum([[market[age] * memory**age for memory in memories] for age in ages], axis=0)
-    market_since = small_table(
-        series.sparkSession,
-        [
-            {"first_age": first_age, "market": units.tolist()}
-            for age, next_age, units in zip(ages, [*ages[1:], None], running)
-            for first_age in range(age, next_age or age + 1)
-        ],
-        "first_age int, market array<double>",
-    )
+    """Per series, ``share_<i>`` of the market under each memory, from its first month up to ``newest_age``.
+
+    Any further aggregates in ``figures`` are taken in the same pass.
+    """
+    market = {age: units for age, units in market.items() if age >= newest_age}
     own = (F.expr(f"sum(IF(age >= {newest_age}, units * pow({memory}D, age), 0))") for memory in memories)
     shares = {f"share_{i}": F.expr(f"greatest(try_divide(own[{i}], market[{i}]), 0)") for i in range(len(memories))}
     return (
         series.groupBy(*keys)
         .agg(F.max("age").alias("first_age"), F.array(*own).alias("own"), *figures)
         .where(F.col("first_age") >= newest_age)
-        .withColumn("first_age", F.least("first_age", F.lit(max(ages, default=0))))
-        .join(F.broadcast(market_since), "first_age", "left")
+        .withColumn("first_age", F.least("first_age", F.lit(max(market, default=0))))
+        .join(F.broadcast(_market_since(series.sparkSession, market, memories)), "first_age", "left")
         .withColumns(shares)
     )
 

@@ -14,6 +14,7 @@ from tallyard.operators.core.grain import Statuses, distinct_lines, distinct_ord
 from tallyard.operators.core.joins import union_all
 from tallyard.session import small_table
 from tallyard.sources.retail import Tables
+from tallyard.sources.scratch import materialize
 
 DEMAND_STATUSES = ("paid", "confirmed")
 HORIZON = 3
@@ -60,7 +61,8 @@ def demand_lines(
     """The order lines that count as demand and were placed before a day, of all products or of one name."""
     lines, catalog = tables["order_items"], variant_catalog(tables, active_only)
     if product_name is not None:
-        catalog = catalog.where(f"product_name = {literal(product_name)}")
+        # Once stored, the few variants are known to be few, and their lines are picked out during the scan.
+        catalog = materialize(catalog.where(f"product_name = {literal(product_name)}"), "variants")
         lines = lines.join(catalog, "product_variant_id", "left_semi")
     orders = tables["shop_orders"].where(F.col("placed_at") < start_of_day(before))
     return (

@@ -3,6 +3,7 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -27,6 +28,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A stream copies the session's settings as it starts, so two streams must not start at the same moment.
+_start_lock = Lock()
+
 
 def arrivals(spark: SparkSession, data_dir: str, table: str, max_bytes: int = MAX_BYTES_PER_BATCH) -> DataFrame:
     """A source table as a stream with its declared schema. Each Parquet file that appears in it is read once."""
@@ -69,7 +73,7 @@ class StreamJob:
         """Start the stream. It looks for new rows at an interval such as '1 minute', or else stops when done."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         wanted = {**STATE_SETTINGS, SHUFFLE_PARTITIONS: str(shuffle_partitions(self.spark))}
-        with settings_applied(self.spark, not_yet_set(self.spark, wanted)):
+        with _start_lock, settings_applied(self.spark, not_yet_set(self.spark, wanted)):
             return self.writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
 
     def catch_up(self) -> DataFrame:

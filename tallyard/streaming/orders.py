@@ -16,6 +16,7 @@ from tallyard.operators.ingest.incremental import insert_missing
 from tallyard.operators.modeling.star_schema import order_facts
 from tallyard.operators.quality.outliers import Fences, exact_fences
 from tallyard.sources import files
+from tallyard.sources.retail import AUDIT_COLUMNS
 from tallyard.sources.scratch import materialize
 from tallyard.sources.stored_table import StoredTable
 from tallyard.streaming.job import StreamJob, collapse_copies
@@ -80,7 +81,7 @@ def customer_ticket(orders: DataFrame, folder: str) -> StreamJob:
 
 
 def broken_rules(orders: DataFrame, customers: DataFrame, fences: Fences) -> DataFrame:
-    """One row per order row and rule that it breaks: ``order_id``, ``rule`` and ``total``."""
+    """One row per order and rule that it breaks: ``order_id``, ``rule`` and ``total``."""
     rules = {
         "outlier": fences.is_outside("total"),
         "total_mismatch": order_rules.total_mismatch(),
@@ -90,7 +91,9 @@ def broken_rules(orders: DataFrame, customers: DataFrame, fences: Fences) -> Dat
         "unknown_customer": F.isnull("known"),
     }
     return (
-        orders.join(customers.selectExpr("id AS customer_id", "true AS known"), "customer_id", "left")
+        orders.select("id", "customer_id", *order_rules.HEADER_AMOUNTS, *AUDIT_COLUMNS)
+        .distinct()
+        .join(customers.selectExpr("id AS customer_id", "true AS known"), "customer_id", "left")
         .withColumn("rule", F.explode(F.array(*(F.when(broken, name) for name, broken in rules.items()))))
         .selectExpr("id AS order_id", "rule", "total")
         .where("rule IS NOT NULL")
