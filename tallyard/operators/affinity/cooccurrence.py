@@ -19,7 +19,7 @@ from tallyard.session import shuffle_partitions
 from tallyard.sources.scratch import materialize
 
 TILE_SIZE = 512
-TILES_PER_LANE = 16_384
+TILES_PER_LANE = 8192
 
 PAIR_COLUMNS = ["product_id", "buyers", "other_product_id", "other_buyers"]
 

@@ -9,13 +9,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.functions.columns import literals
+from tallyard.operators.affinity import cooccurrence
 from tallyard.operators.affinity.cooccurrence import PAIR_COLUMNS, shared_buyers, wide_baskets, with_tiles
 from tallyard.operators.core.joins import join_summary
 from tallyard.operators.core.ordering import top_k_per_group
 from tallyard.sources.scratch import materialize
 
-# The customers that are handled as hubs are the bits of one bigint.
+# The customers that are handled as hubs are the bits of one bigint. For a basket of a few tiles it is not worth it.
 MAX_HUBS = 63
+MIN_HUB_TILES = 4
 
 _HUB_MASK = "bit_or(IF(hub > 0, shiftleft(1L, hub - 1), 0L))"
 
@@ -71,7 +73,8 @@ def nearest_neighbours(purchases: DataFrame, k: int, prior_buyers: int = 0) -> D
     """
     entries, wide = _baskets(purchases)
     buyers = f"count(*) + {prior_buyers}"
-    if hubs := [row.basket for row in wide.orderBy(F.desc("count")).take(MAX_HUBS)]:
+    widest = wide.where(f"count > {MIN_HUB_TILES * cooccurrence.TILE_SIZE}").orderBy(F.desc("count"))
+    if hubs := [row.basket for row in widest.take(MAX_HUBS)]:
         entries = entries.withColumn("hub", F.expr(f"int(array_position(array({literals(hubs)}), basket))"))
         ordinary = with_tiles(entries.withColumn("basket", F.expr("IF(hub = 0, basket, NULL)")), wide)
         masks = entries.groupBy("product_id").agg(F.expr(f"{buyers} AS buyers"), F.expr(f"{_HUB_MASK} AS hubs"))

@@ -135,7 +135,10 @@ def loyal_customers(tables: Tables, best: DataFrame) -> DataFrame:
 
 
 def loyal_categories(tables: Tables, best: DataFrame) -> DataFrame:
-    """Every category that the customers of ``best_customers`` bought, ranked by units; ties to the lower id."""
+    """Every category that the customers of ``best_customers`` bought, ranked by units; ties to the lower id.
+
+    The ranking sees one row per category, however many lines lie behind it.
+    """
     by_units = Window.orderBy(F.desc("total_quantity"), "category_id")
     return (
         _units_by_category(tables, best, "category_id", listed_only=False)

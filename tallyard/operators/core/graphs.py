@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyard.functions.arrow_steps import local_leaders
 from tallyard.functions.columns import literal
 from tallyard.operators.core.joins import join_summary
+from tallyard.session import small_table
 from tallyard.sources.scratch import materialize
 
 EDGES_AT_HAND = 1_000_000
@@ -79,7 +80,10 @@ def restarting_walk(edges: DataFrame, side: str, via: str, start: int | None, st
     shares = {node: edges.groupBy(node).agg(F.expr(f"1 / count(*) AS share_of_{node}")) for node in (side, via)}
     edges = materialize(join_summary(join_summary(edges, shares[side], side), shares[via], via), "edges")
     has_edges = not edges.where(f"{side} = {literal(start)}").isEmpty()
-    origin = edges.sparkSession.range(int(has_edges), numPartitions=1).selectExpr(f"bigint({literal(start)}) AS {side}")
+
+    def at_start(score: float) -> DataFrame:
+        rows = [{side: start, "score": score}] if has_edges else []
+        return small_table(edges.sparkSession, rows, f"{side} bigint, score double")
 
     def pass_on(weights: DataFrame, giver: str, taker: str, share: float) -> DataFrame:
         return join_summary(edges, weights, giver).selectExpr(taker, f"score * share_of_{giver} * {share}D AS score")
@@ -87,7 +91,7 @@ def restarting_walk(edges: DataFrame, side: str, via: str, start: int | None, st
     def gather(parts: DataFrame, node: str) -> DataFrame:
         return parts.groupBy(node).agg(F.expr("sum(score) AS score"))
 
-    weights, restarted = (origin.selectExpr(side, f"{score}D AS score") for score in (1, restart))
+    weights, restarted = at_start(1.0), at_start(restart)
     for step in range(1, steps + 1):
         held = gather(pass_on(weights, side, via, 1), via)
         weights = gather(pass_on(held, via, side, 1 - restart).union(restarted), side)

@@ -25,6 +25,7 @@ def insert_missing(table: StoredTable, rows: DataFrame, keys: Sequence[str]) ->
     table.create(rows.schema)
     stored = table.read()
     rows_before = stored.count()
+    missing = rows.dropDuplicates(list(keys))
     if rows_before:
-        rows = rows.join(within_key_range(stored, rows, keys[0]), list(keys), "left_anti")
-    return table.append(rows.dropDuplicates(list(keys)).to(stored.schema), rows_before)
+        missing = missing.join(within_key_range(stored, rows, keys[0]), list(keys), "left_anti")
+    return table.append(missing.to(stored.schema), rows_before)

@@ -13,7 +13,7 @@ from tests import messy_shop
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A local session in a zone with daylight-saving gaps, so that any dependence on the zone shows."""
+    """A local session that refuses cross joins, in a zone whose daylight-saving gaps show any dependence on it."""
     folder = tmp_path_factory.mktemp("spark")
     # The tests run many tiny jobs, so the JVM is tuned for a quick start rather than for throughput.
     java_options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g"
@@ -23,6 +23,7 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.codegen.cache.maxEntries": "4000",
+        "spark.sql.crossJoin.enabled": "false",
         "spark.sql.session.timeZone": "America/Sao_Paulo",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.ui.explainMode": "simple",
