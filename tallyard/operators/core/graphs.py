@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from tallyard.functions.arrow_steps import local_leaders
 from tallyard.functions.columns import literal
 from tallyard.operators.core.joins import join_summary
-from tallyard.session import small_table
+from tallyard.session import map_concurrently, small_table
 from tallyard.sources.scratch import materialize
 
 EDGES_AT_HAND = 1_000_000
+EDGES_PER_ROW = 4096
 STEPS_BETWEEN_SAVES = 2
 
 _ANCESTORS = """
@@ -67,6 +68,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
+def _adjacency_lists(edges: DataFrame, giver: str, taker: str) -> DataFrame:
+    """Each ``giver`` with its ``degree`` and an array of its ``takers``; a node of high degree gets several rows."""
+    degrees = edges.groupBy(giver).agg(F.expr("count(*) AS degree"))
+    lists = (
+        join_summary(edges, degrees, giver)
+        .withColumn("piece", F.expr(f"pmod(hash({taker}), ceil(degree / {EDGES_PER_ROW}))"))
+        .repartition(giver, "piece")
+        .groupBy(giver, "piece", "degree")
+        .agg(F.expr(f"collect_list({taker}) AS takers"))
+    )
+    return materialize(lists.drop("piece"), "adjacency")
+
+
 def restarting_walk(edges: DataFrame, side: str, via: str, start: int | None, steps: int, restart: float) -> DataFrame:
     """The ``score`` of each ``side`` node after a walk from ``start`` on a bipartite graph with distinct edges.
 
@@ -74,27 +88,30 @@ def restarting_walk(edges: DataFrame, side: str, via: str, start: int | None, st
     nodes; then the share ``restart`` returns to the start. Nothing is pruned, so the scores sum to 1. There
     are no rows if the start has no edge.
 
-    The edges are stored once with both splitting factors, and tasks sum their weights before they send them on.
-    The weights are saved every few steps, which keeps the plan small and limits what a lost executor costs.
+    The edges are packed once into lists for both directions, so a step joins one row per node rather than per
+    edge, and tasks sum their weights before they send them on. The weights are saved every few steps, which keeps
+    the plan small and limits what a lost executor costs.
     """
-    shares = {node: edges.groupBy(node).agg(F.expr(f"1 / count(*) AS share_of_{node}")) for node in (side, via)}
-    edges = materialize(join_summary(join_summary(edges, shares[side], side), shares[via], via), "edges")
+    outward, back = map_concurrently(
+        edges.sparkSession, lambda ends: _adjacency_lists(edges, *ends), [(side, via), (via, side)]
+    )
     has_edges = not edges.where(f"{side} = {literal(start)}").isEmpty()
 
     def at_start(score: float) -> DataFrame:
         rows = [{side: start, "score": score}] if has_edges else []
         return small_table(edges.sparkSession, rows, f"{side} bigint, score double")
 
-    def pass_on(weights: DataFrame, giver: str, taker: str, share: float) -> DataFrame:
-        return join_summary(edges, weights, giver).selectExpr(taker, f"score * share_of_{giver} * {share}D AS score")
+    def pass_on(weights: DataFrame, lists: DataFrame, giver: str, taker: str, share: float = 1.0) -> DataFrame:
+        shares = join_summary(lists, weights, giver).selectExpr("takers", f"score * {share}D / degree AS score")
+        return shares.selectExpr(f"explode(takers) AS {taker}", "score")
 
     def gather(parts: DataFrame, node: str) -> DataFrame:
         return parts.groupBy(node).agg(F.expr("sum(score) AS score"))
 
     weights, restarted = at_start(1.0), at_start(restart)
     for step in range(1, steps + 1):
-        held = gather(pass_on(weights, side, via, 1), via)
-        weights = gather(pass_on(held, via, side, 1 - restart).union(restarted), side)
+        held = gather(pass_on(weights, outward, side, via), via)
+        weights = gather(pass_on(held, back, via, side, 1 - restart).union(restarted), side)
         if step % STEPS_BETWEEN_SAVES == 0 and step < steps:
             weights = materialize(weights, "weights")
     return weights.where("score > 0")

@@ -74,9 +74,9 @@ def require_exports(spark: SparkSession, folder: str, tables: Collection[str]) -
         raise ChecksFailed(problems)
 
 
-def compare_columns(source: DataFrame, copy: DataFrame, key: str) -> DataFrame:
-    """One row per column of ``copy``: its counts, and for how many keys it has ``changed`` against the source."""
-    per_column = []
+def compare_columns(source: DataFrame, text: DataFrame, key: str) -> DataFrame:
+    """One row per column of a reread export: its counts, and for how many keys it has ``changed`` from the source."""
+    copy, per_column = with_types(text, source.schema), []
     for ordinal, (name, type_name) in enumerate(copy.dtypes, start=1):
         theirs, ours = f"source.{quoted(name)}", f"copy.{quoted(name)}"
         characters = f"coalesce(sum(length({ours})), 0)" if type_name == "string" else "bigint(NULL)"
@@ -90,9 +90,9 @@ def compare_columns(source: DataFrame, copy: DataFrame, key: str) -> DataFrame:
         .join(marked, F.expr(f"source.{quoted(key)} = copy.{quoted(key)}"), "full")
         .selectExpr(f"inline(array({', '.join(per_column)}))")
     )
-    cells = ", ".join(f"{ordinal}, string({quoted(name)})" for ordinal, name in enumerate(copy.columns, start=1))
+    cells = ", ".join(f"{ordinal}, {quoted(name)}" for ordinal, name in enumerate(copy.columns, start=1))
     distinct_counts = (
-        copy.selectExpr(f"stack({len(copy.columns)}, {cells}) AS (ordinal, value)")
+        text.selectExpr(f"stack({len(copy.columns)}, {cells}) AS (ordinal, value)")
         .groupBy("ordinal")
         .agg(F.count_distinct("value").alias("distinct_count"))
     )
@@ -112,11 +112,10 @@ def round_trip(rows: DataFrame, table: str, folder: str, key: str) -> DataFrame:
     spark, path = rows.sparkSession, export_path(folder, table)
     export_csv(rows, path)
     text = materialize(read_export(spark, path, rows.columns), table)
-    copy = with_types(text, rows.schema)
-    reports = [checks.check_rows(text, table, text_rules(rows.schema)), checks.check_key(copy, table, key)]
+    reports = [checks.check_rows(text, table, text_rules(rows.schema)), checks.check_key(text, table, key)]
     _, comparison = run_concurrently(
         spark,
         lambda: checks.enforce(*reports),
-        lambda: materialize(compare_columns(rows, copy, key), "comparison"),
+        lambda: materialize(compare_columns(rows, text, key), "comparison"),
     )
     return comparison.select(F.lit(table).alias("table_name"), "*")

@@ -159,7 +159,7 @@ def test_the_audit_notices_a_damaged_copy(spark):
     source = table(spark, "id int, note string, day date", [(1, "", "2024-01-01"), (2, " x", None), (3, "🦀", None)])
     # The damage is made up for the test: a lost row, empty text turned into null, and a date in another format.
     text = table(spark, "id string, note string, day string", [("1", None, "01/01/2024"), ("3", "🦀", None)])
-    comparison = export_audit.compare_columns(source, export_audit.with_types(text, source.schema), "id")
+    comparison = export_audit.compare_columns(source, text, "id")
     expected = [("day", 2, None, 1), ("id", 2, None, 1), ("note", 2, 1, 2)]
     assert sorted(rows_of(comparison, "column_name", "row_count", "char_count", "changed")) == expected
     with pytest.raises(ChecksFailed, match=r"t.day format \(1\); t.day type \(1\)"):
