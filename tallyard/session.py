@@ -17,6 +17,9 @@ Result = TypeVar("Result")
 MAX_CONCURRENT_ACTIONS = 8
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+_FEWEST_ROWS_PER_TASK = 10_000
+_ROWS_PER_SPLIT = 1_000_000
+
 STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -58,13 +61,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return cores if runs_in_one_process(spark) else max(2 * cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal a scan out to all cores if it has fewer splits than there are cores; a large scan is left alone.
+def spread(rows: DataFrame, row_count: int) -> DataFrame:
+    """Deal a modest table out to the cores before costly work per row, such as parsing.
 
-    This pays off before costly work per row, such as parsing.
+    A large table has enough splits of its own, and a tiny one is not worth a shuffle.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    tasks = min(cores, row_count // _FEWEST_ROWS_PER_TASK)
+    return rows.repartition(tasks) if tasks > 1 and row_count < cores * _ROWS_PER_SPLIT else rows
 
 
 @contextmanager
@@ -108,6 +112,6 @@ def small_table(spark: SparkSession, rows: Sequence[Mapping[str, object]], schem
     The rows become a literal in the plan, so unlike ``createDataFrame`` this starts no Python workers.
     """
     row_type = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    parsed = F.from_json(F.lit(json.dumps(list(rows), default=str)), ArrayType(row_type))
+    parsed = F.from_json(F.lit(json.dumps(list(rows), default=str)), ArrayType(row_type), {"mode": "FAILFAST"})
     table = spark.range(1, numPartitions=1).select(F.inline(parsed))
     return table if rows else table.limit(0)

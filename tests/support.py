@@ -68,8 +68,8 @@ def table(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFra
     return small_table(spark, [dict(zip(row_type.names, row)) for row in rows], row_type)
 
 
-def physical_plan(result: DataFrame) -> str:
+def physical_plan(result: DataFrame, mode: str = "simple") -> str:
     """The physical plan as text; after an action it is the plan that actually ran."""
     with redirect_stdout(io.StringIO()) as printed:
-        result.explain()
+        result.explain(mode)
     return printed.getvalue()

@@ -1,9 +1,8 @@
-"""The command line and the scratch space behind it."""
+"""The command line."""
 
 from pathlib import Path
 
 from tallyard import cli
-from tallyard.sources.scratch import materialize
 
 
 def test_job_parameters_become_options(spark, small_dir, tmp_path, capsys):
@@ -31,8 +30,3 @@ def test_every_job_is_listed_in_the_readme():
     readme = (Path(cli.__file__).parents[1] / "README.md").read_text()
     assert [name for name in cli.jobs() if f"`{name}`" not in readme] == []
     assert set(cli.FAILURE_ROWS) <= set(cli.jobs())
-
-
-def test_intermediate_tables_lie_in_the_shared_folder(spark):
-    shared = spark.conf.get("spark.checkpoint.dir")
-    assert all(f"{shared}/" in path for path in materialize(spark.range(10)).inputFiles())

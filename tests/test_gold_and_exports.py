@@ -8,6 +8,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from tallyard.errors import ChecksFailed, WriteRefused
+from tallyard.operators.modeling import gold_export
 from tallyard.operators.modeling.gold_export import export_gold_layer
 from tallyard.operators.modeling.gold_layer import build_gold_layer
 from tallyard.operators.modeling.gold_rules import GOLD_KEYS
@@ -102,6 +103,16 @@ def test_a_layer_that_fails_validation_exports_nothing(spark, messy_dir, tmp_pat
     assert not list(tmp_path.iterdir())
 
 
+def test_a_row_lost_while_writing_is_noticed_in_the_files(spark, messy_dir, tmp_path, monkeypatch):
+    def lossy_export(rows, path, sort_by=()):
+        damaged = path == f"{tmp_path}/aux_recommendations.csv"
+        export_csv(rows.where("rank > 1") if damaged else rows, path, sort_by)
+
+    monkeypatch.setattr(gold_export, "export_csv", lossy_export)
+    with pytest.raises(ChecksFailed, match="two exports of aux_recommendations differ; aux_recommendations lost"):
+        gold.gold_layer_build(spark, messy_dir, str(tmp_path))
+
+
 def test_a_row_set_aside_takes_its_children_with_it(spark):
     tables = {
         "orders": table(spark, "id int, total int", [(1, 5), (2, -5)]),

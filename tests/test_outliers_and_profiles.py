@@ -77,14 +77,15 @@ def test_buyer_sketches_are_exact_for_small_counts(spark, data_dir):
 
 
 def test_buyer_sketches_are_close_for_large_counts_and_ignore_repeats(spark):
-    catalog = shop(spark, products=[{"id": 1, "category_id": 1}], product_variants=[{"id": 1, "product_id": 1}])
+    variants = [{"id": variant, "product_id": 1} for variant in range(3)]
+    catalog = shop(spark, products=[{"id": 1, "category_id": 1}], product_variants=variants)
 
     def estimates(orders: int, partitions: int) -> dict[str, int]:
         ids = spark.range(orders, numPartitions=partitions)
         placed_at = "make_timestamp_ntz(2024, 1 + int(id % 2), 1, 0, 0, 0) AS placed_at"
         tables = catalog | {
             "shop_orders": ids.selectExpr("id", "id % 120000 AS customer_id", "'paid' AS status", placed_at),
-            "order_items": ids.selectExpr("id", "id AS order_id", "1L AS product_variant_id"),
+            "order_items": ids.selectExpr("id", "id AS order_id", "id % 3 AS product_variant_id"),
         }
         return dict(rows_of(approximate_category_buyers(tables), "period", "buyers"))
 

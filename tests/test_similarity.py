@@ -57,6 +57,7 @@ def tiny_bounds(spark, monkeypatch):
     monkeypatch.setattr(cooccurrence, "TILE_SIZE", 4)
     monkeypatch.setattr(cooccurrence, "TILES_PER_LANE", 4)
     monkeypatch.setattr(graphs, "EDGES_AT_HAND", 14)
+    monkeypatch.setattr(graphs, "EDGES_PER_ROW", 5)
     with settings_applied(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
         yield
 
@@ -158,7 +159,7 @@ def test_ancestors_stop_at_cycles_and_unknown_parents(spark):
     assert above == {1: [1, 2, 3], 2: [2, 3], 3: [2, 3], 4: [4], 5: [5], 6: [6], 7: [1, 2, 3, 7]}
 
 
-def test_the_walk_equals_a_step_by_step_simulation(spark, messy_dir):
+def test_the_walk_equals_a_step_by_step_simulation(spark, messy_dir, tiny_bounds):
     _, edges = run_sql(messy_dir, recommending_sql.PURCHASE_INTERACTIONS)
     _, [(start,)] = run_sql(messy_dir, f"SELECT min(id) FROM products WHERE name = '{FEATURED_PRODUCT}'")
     basket, audience = Counter(edge[0] for edge in edges), Counter(edge[1] for edge in edges)

@@ -1,6 +1,7 @@
 """Streams give the batch result whatever the arrival order, across restarts and after a crash."""
 
 import random
+from decimal import Decimal
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from tallyard.plans import gold_sql, streams, streams_sql
 from tallyard.streaming import orders, running_totals
+from tallyard.streaming.job import arrivals
 from tests import messy_shop
 from tests.support import assert_matches_sql, rows_of, shop, table
 
@@ -59,6 +61,22 @@ def test_shuffled_deliveries_with_restarts_give_the_batch_result(spark, messy_di
     assert_matches_sql(result, messy_dir, sql)
 
 
+def test_a_running_stream_works_off_a_backlog_in_bounded_batches(spark, tmp_path):
+    source = tmp_path / "shop_orders.parquet"
+    source.mkdir()
+    for part, ids in enumerate([[1, 2], [2, 3], [1]]):
+        rows = [{"id": order_id, "customer_id": 7, "status": "paid", "total": Decimal(order_id)} for order_id in ids]
+        pq.write_table(messy_shop.to_arrow("shop_orders", rows), source / f"{part}.parquet")
+    job = orders.customer_ticket(arrivals(spark, str(tmp_path), "shop_orders", max_bytes=1), str(tmp_path / "state"))
+    query = job.start(every="1 second")
+    try:
+        query.processAllAvailable()
+        assert sum(progress.numInputRows > 0 for progress in query.recentProgress) == 3
+        assert rows_of(job.result()) == [(7, 3, 6, 2, None)]
+    finally:
+        query.stop()
+
+
 def test_running_totals_survive_full_batches_and_repeats(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(running_totals, "FULL_BATCH_EVERY", 2)
     schema = "key int, n bigint, newest int"
