@@ -12,6 +12,7 @@ from tallyard.functions.dates import month_start, start_of_day
 from tallyard.functions.money import AMOUNT, rounded_mean
 from tallyard.operators.core.grain import Statuses, distinct_lines, distinct_orders, variant_catalog
 from tallyard.operators.core.joins import union_all
+from tallyard.operators.core.ordering import top_k_per_group
 from tallyard.session import small_table
 from tallyard.sources.retail import Tables
 from tallyard.sources.scratch import materialize
@@ -85,6 +86,27 @@ def temporal_split(series: DataFrame, cutoff: date, horizon: int = HORIZON) -> D
     )
 
 
+def _origins(
+    series: DataFrame, keys: Sequence[str], first_cutoff: date, last_cutoff: date, near: Mapping[int, str]
+) -> DataFrame:
+    """Per series and ``cutoff``, its last month up to then, with the months around it as the structs in ``near``.
+
+    A month ends the history for all cutoffs until the series' next month, so one window serves any number of
+    cutoffs. Older months than any cutoff can need are dropped before the shuffle.
+    """
+    later_cutoffs = (last_cutoff.year - first_cutoff.year) * 12 + last_cutoff.month - first_cutoff.month
+    in_time = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY month)"
+    neighbours = (f"lead(struct(month, units), {offset}) {in_time} AS {name}" for offset, name in near.items())
+    first = f"greatest(month, {literal(first_cutoff)})"
+    last = f"least(add_months({near[1]}.month, -1), {literal(last_cutoff)})"
+    return (
+        top_k_per_group(series, keys, [F.desc("month")], len(near) + later_cutoffs, "recency")
+        .selectExpr("*", *neighbours)
+        .where(f"{first} <= {last}")
+        .selectExpr("*", f"explode(sequence({first}, {last}, INTERVAL 1 MONTH)) AS cutoff")
+    )
+
+
 def moving_average_forecast(
     series: DataFrame,
     keys: Sequence[str],
@@ -97,20 +119,10 @@ def moving_average_forecast(
 
     One row per series, ``cutoff`` and ``step``, with the predicted ``month``, ``predicted_units``,
     ``actual_units`` (0 without sales) and ``absolute_error``. Months after a cutoff never affect its predictions.
-
-    A single window gives each month its neighbours. That month is the end of the history for all cutoffs until
-    the series' next month, so one pass serves any number of cutoffs. A window holds one row per month at most.
     """
     near = {offset: f"near_{index}" for index, offset in enumerate(range(1 - method.window, horizon + 1))}
-    in_time = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY month)"
-    neighbours = (f"lead(struct(month, units), {offset}) {in_time} AS {name}" for offset, name in near.items())
-    first = f"greatest(month, {literal(cutoff)})"
-    last = f"least(add_months({near[1]}.month, -1), {literal(last_cutoff or cutoff)})"
-    origins = (
-        series.selectExpr("*", *neighbours)
-        .where(f"{first} <= {last}")
-        .selectExpr("*", f"explode(sequence({first}, {last}, INTERVAL 1 MONTH)) AS cutoff")
-    )
+    last_cutoff = last_cutoff or cutoff
+    origins = _origins(temporal_split(series, last_cutoff, horizon), keys, cutoff, last_cutoff, near)
 
     def units_at(months_after_cutoff: int) -> str:
         cases = " ".join(f"WHEN {name}.month THEN {name}.units" for name in near.values())
