@@ -132,8 +132,8 @@ def read_lines(spark: SparkSession, paths: Mapping[str, str], multiline: bool =
     """Read files, given by name and path, into a lines table with one row per record.
 
     A path may also be a folder of parts, which are taken in name order and each start with the header.
-    Headers get ``line_id`` 0. With ``multiline``, lines that share a quoted field become one record; files
-    are split among tasks either way.
+    Headers get ``line_id`` 0. With ``multiline``, lines that share a quoted field become one record; switch it
+    off for files with stray quotes inside unquoted fields. Files are split among tasks either way.
     """
     lines = union_all(_split_lines(spark, name, path) for name, path in paths.items())
     starts_file = (F.col("split_start") == 0).cast("int")
@@ -168,6 +168,7 @@ def _join_quoted_lines(lines: DataFrame) -> DataFrame:
     if runaway := spans.where(F.col("closes") - F.col("opens") >= MAX_LINES_PER_RECORD).first():
         raise SourceError(f"a quote in {runaway.file_name} stays open for over {MAX_LINES_PER_RECORD} lines")
     members = spans.select("file_name", "opens", F.explode(F.sequence("opens", "closes")).alias("line_id"))
+    members = materialize(members, "continued-lines")
     pieces = F.sort_array(F.collect_list(F.struct("line_id", "line_text")))
     joined = (
         lines.join(members, key)
@@ -175,4 +176,4 @@ def _join_quoted_lines(lines: DataFrame) -> DataFrame:
         .agg(F.array_join(pieces["line_text"], "\n").alias("line_text"))
         .withColumnRenamed("opens", "line_id")
     )
-    return lines.join(members, key, "left_anti").unionByName(joined)
+    return lines.join(members, key, "left_anti").unionByName(materialize(joined, "long-records"))

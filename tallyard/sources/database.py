@@ -111,12 +111,7 @@ class DatabaseTable:
     def exists(self) -> bool:
         """Whether the connection's current schema has a table of this name."""
         with self._database.transaction() as statement:
-            connection = statement.getConnection()
-            similar = connection.getMetaData().getTables(None, connection.getSchema(), self._name, None)
-            while similar.next():
-                if similar.getString("TABLE_NAME") == self._name:
-                    return True
-        return False
+            return self._exists(statement)
 
     def schema(self) -> T.StructType | None:
         """The table's schema, or ``None`` if it does not exist."""
@@ -124,10 +119,8 @@ class DatabaseTable:
 
     def count(self) -> int:
         """The number of rows, counted by the database; 0 if the table does not exist."""
-        if not self.exists():
-            return 0
         with self._database.transaction() as statement:
-            return self._count(statement)
+            return self._count(statement) if self._exists(statement) else 0
 
     def read(self) -> DataFrame:
         """All rows, fetched over several connections by ranges of the first whole-number column, if any."""
@@ -160,6 +153,14 @@ class DatabaseTable:
                 raise WriteRefused(f"{self._name} changed during the load")
             statement.execute(f"INSERT INTO {self._sql_name} SELECT * FROM {staging._sql_name}")
 
+    def _exists(self, statement) -> bool:
+        connection = statement.getConnection()
+        similar = connection.getMetaData().getTables(None, connection.getSchema(), self._name, None)
+        while similar.next():
+            if similar.getString("TABLE_NAME") == self._name:
+                return True
+        return False
+
     def _count(self, statement) -> int:
         return _first_row(statement, f"SELECT COUNT(*) FROM {self._sql_name}")[0]
 

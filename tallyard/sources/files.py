@@ -17,7 +17,6 @@ class Entry:
 
     name: str
     path: str
-    is_folder: bool
     size_bytes: int
 
 
@@ -58,7 +57,7 @@ def list_folder(spark: SparkSession, path: str, hidden_too: bool = False) -> lis
         full_path = status.getPath().toString()
         name = full_path.rpartition("/")[2]
         if hidden_too or not _is_hidden(name):
-            entries.append(Entry(name, full_path, status.isDirectory(), status.getLen()))
+            entries.append(Entry(name, full_path, status.getLen()))
     return sorted(entries, key=lambda entry: entry.name)
 
 
