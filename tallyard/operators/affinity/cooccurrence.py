@@ -4,7 +4,7 @@ The counts are the purchase matrix times its transpose, and they are computed on
 (Gustavson, 1978). A basket is packed into tiles, which are arrays of bounded length. Each product is sent the
 tiles of the baskets it lies in, and adding them up gives its whole row inside one task, where the row can be cut
 to its best entries at once. A product in very many baskets is dealt out to several lanes whose counts are summed.
-So neither a huge basket nor a best seller gives any task more than a bounded amount of work.
+So a huge basket and a best seller both fall into pieces of bounded size, which are spread over all tasks.
 """
 
 from collections.abc import Mapping, Sequence
@@ -91,6 +91,8 @@ def _deliveries(tiles: DataFrame, carried: Sequence[str]) -> DataFrame:
     exchanged = several.selectExpr("basket", "explode(sequence(0, tiles - 1)) AS tile", "items").join(
         several.selectExpr("basket", "tile", *contents), ["basket", "tile"]
     )
+    # Each of these rows is about to multiply, so they are spread by number rather than by size.
+    exchanged = exchanged.repartition(shuffle_partitions(tiles.sparkSession))
     return (
         single.selectExpr("basket", "tile", "items", *contents)
         .unionByName(exchanged)

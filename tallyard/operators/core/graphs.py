@@ -15,23 +15,22 @@ EDGES_AT_HAND = 1_000_000
 EDGES_PER_ROW = 4096
 STEPS_BETWEEN_SAVES = 2
 
-_ANCESTORS = """
-    WITH RECURSIVE climb (node, ancestor, parent, path) MAX RECURSION LEVEL 2147483647 AS (
-        SELECT node, node, parent, array(node) FROM {links}
-        UNION ALL
-        SELECT climb.node, above.node, above.parent, array_append(climb.path, above.node)
-        FROM climb JOIN {links} AS above ON above.node = climb.parent
-        WHERE NOT array_contains(climb.path, above.node)
-    )
-    SELECT node, ancestor FROM climb LIMIT ALL"""
-
 
 def ancestors(links: DataFrame) -> DataFrame:
     """For a hierarchy ``(node, parent)``: each ``node`` with itself and with every ``ancestor``, once each.
 
-    A null or unknown parent ends a path, and so does a cycle.
+    A null or unknown parent ends a path, and so does a cycle. Each pass doubles the distance covered, by letting a
+    node take over what its farthest known ancestor knows.
     """
-    return materialize(links.sparkSession.sql(_ANCESTORS, links=links), "ancestors")
+    known = links.join(links.selectExpr("node AS parent"), "parent", "left_semi").where("node != parent")
+    paths = links.selectExpr("node", "node AS ancestor", "0 AS distance").union(known.selectExpr("node", "parent", "1"))
+    reach = 1
+    while reach == 1 or not paths.where(f"distance = {reach}").isEmpty():
+        farthest = paths.where(f"distance = {reach}").selectExpr("node AS descendant", "ancestor AS node")
+        beyond = farthest.join(paths, "node").selectExpr("descendant", "ancestor", f"distance + {reach}")
+        shortest = paths.union(beyond).groupBy("node", "ancestor").agg(F.expr("min(distance) AS distance"))
+        paths, reach = materialize(shortest, "ancestors"), 2 * reach
+    return paths.drop("distance")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

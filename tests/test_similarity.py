@@ -159,6 +159,11 @@ def test_ancestors_stop_at_cycles_and_unknown_parents(spark):
     assert above == {1: [1, 2, 3], 2: [2, 3], 3: [2, 3], 4: [4], 5: [5], 6: [6], 7: [1, 2, 3, 7]}
 
 
+def test_ancestors_reach_any_depth(spark):
+    chain = spark.range(300).selectExpr("id AS node", "id - 1 AS parent")
+    assert dict(rows_of(graphs.ancestors(chain).groupBy("node").count())) == {node: node + 1 for node in range(300)}
+
+
 def test_the_walk_equals_a_step_by_step_simulation(spark, messy_dir, tiny_bounds):
     _, edges = run_sql(messy_dir, recommending_sql.PURCHASE_INTERACTIONS)
     _, [(start,)] = run_sql(messy_dir, f"SELECT min(id) FROM products WHERE name = '{FEATURED_PRODUCT}'")
