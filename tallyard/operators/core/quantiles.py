@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyard.functions.columns import literal
+
 BUCKETS = 16_384
 
-Number = Decimal | float | int
+Number = Decimal | float
 
 
 class _Stretch(NamedTuple):
@@ -43,7 +45,9 @@ def exact_quantiles(rows: DataFrame, column: str, probabilities: Sequence[float]
     """
     values = rows.select(F.col(column).alias("value"))
     if isinstance(values.schema[0].dataType, T.DoubleType | T.FloatType):
-        values = values.where(F.abs("value") < float("inf"))
+        values = values.where(F.abs("value") < float("inf")).selectExpr("double(value) AS value")
+    elif isinstance(values.schema[0].dataType, T.IntegralType):
+        values = values.selectExpr("CAST(value AS decimal(19,0)) AS value")
     everything = _Stretch(0, *values.agg(F.count("value"), F.min("value"), F.max("value")).first())
     if everything.size == 0:
         return None
@@ -55,29 +59,25 @@ def exact_quantiles(rows: DataFrame, column: str, probabilities: Sequence[float]
 def _values_at(values: DataFrame, everything: _Stretch, positions: Iterable[int]) -> dict[int, Decimal]:
     stretches = dict.fromkeys(positions, everything)
     while unknown := [position for position, stretch in stretches.items() if stretch.known_value(position) is None]:
-        buckets = _subdivide(values, sorted({stretches[position] for position in unknown}))
+        buckets = _subdivide(values, {stretches[position] for position in unknown}, unknown)
         for position in unknown:
             stretches[position] = next(bucket for bucket in buckets if bucket.holds(position))
     return {position: Decimal(str(stretch.known_value(position))) for position, stretch in stretches.items()}
 
 
-def _subdivide(values: DataFrame, stretches: Sequence[_Stretch]) -> list[_Stretch]:
-    """Cut each of some disjoint stretches into at most ``BUCKETS + 1`` of equal width, in one scan."""
-    value = F.col("value")
-    slots = []
-    for index, (_, _, low, high) in enumerate(stretches):
-        share = (value - F.lit(low)).cast("double") / float(high - low)
-        slots.append(F.when(value.between(low, high), index * (BUCKETS + 1) + F.floor(share * BUCKETS)))
-    histogram = (
-        values.select(value, F.coalesce(*slots).alias("slot"))
-        .where("slot IS NOT NULL")
-        .groupBy("slot")
-        .agg(F.count("*"), F.min(value), F.max(value))
+def _subdivide(values: DataFrame, stretches: Iterable[_Stretch], positions: Iterable[int]) -> list[_Stretch]:
+    """Cut disjoint stretches into buckets of equal width, in one scan, and return those that hold a position."""
+    cases = " ".join(
+        f"WHEN value BETWEEN {literal(low)} AND {literal(high)} THEN "
+        f"struct({before}L AS start, floor(double(value - {literal(low)}) / {float(high - low)}D * {BUCKETS}) AS slot)"
+        for before, _, low, high in stretches
+    )
+    wanted = " OR ".join(f"{position} BETWEEN before AND before + size - 1" for position in positions)
+    buckets = (
+        values.selectExpr("value", f"CASE {cases} END AS bucket")
+        .groupBy("bucket.start", "bucket.slot")
+        .agg(F.expr("count(*) AS size"), F.expr("min(value) AS low"), F.expr("max(value) AS high"))
+        .withColumn("before", F.expr("start + sum(size) OVER (PARTITION BY start ORDER BY slot) - size"))
+        .where(wanted)
     )
-    before = [stretch.before for stretch in stretches]
-    buckets = []
-    for slot, size, low, high in sorted(histogram.collect()):
-        index = slot // (BUCKETS + 1)
-        buckets.append(_Stretch(before[index], size, low, high))
-        before[index] += size
-    return buckets
+    return [_Stretch(*bucket) for bucket in buckets.select(*_Stretch._fields).collect()]

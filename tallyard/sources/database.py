@@ -188,7 +188,9 @@ def open_database(spark: SparkSession) -> Iterator[Database]:
         return
     if not runs_in_one_process(spark):
         raise ConfigurationError(f"set {SETTINGS_PREFIX}url to a database that every executor can reach")
-    url = "jdbc:derby:" + urlsplit(scratch_path(spark, "database")).path
+    folder = urlsplit(scratch_path(spark, "database")).path
+    spark._jvm.java.lang.System.getProperties().putIfAbsent("derby.stream.error.file", f"{folder}.log")
+    url = f"jdbc:derby:{folder}"
     try:
         yield Database(spark, f"{url};create=true")
     finally:

@@ -5,11 +5,11 @@ from pathlib import Path
 
 import pytest
 
-pytest.register_assert_rewrite("tests.support")
-
 from tallyard.session import build_session
 from tests import messy_shop
 
+pytest.register_assert_rewrite("tests.support")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -19,7 +19,7 @@ def spark(tmp_path_factory):
     java_options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g"
     settings = {
         "spark.checkpoint.dir": str(folder / "shared"),
-        "spark.driver.extraJavaOptions": f"{java_options} -Dderby.stream.error.file={folder / 'derby.log'}",
+        "spark.driver.extraJavaOptions": java_options,
         "spark.driver.memory": "4g",
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.codegen.cache.maxEntries": "4000",

@@ -44,6 +44,11 @@ def test_quantiles_narrow_down_over_many_passes_despite_ties_and_a_far_outlier(s
     assert list(map(float, found)) == pytest.approx(np.quantile(values, [0.1, 0.5, 0.75]).tolist(), rel=1e-12)
 
 
+def test_quantiles_of_whole_numbers_span_the_full_range_without_overflow(spark):
+    rows = table(spark, "n bigint", zip([-(2**63), -1, 2, 2**63 - 1]))
+    assert quantiles.exact_quantiles(rows, "n", [0.5]) == [Decimal("0.5")]
+
+
 def test_fences_are_interpolated_and_a_value_on_the_fence_is_no_outlier(spark):
     summary = outliers.iqr_summary(table(spark, "n int", zip([1, 2, 3, 10, None])), "n").first()
     assert (summary.q1, summary.q3, summary.iqr) == (1.75, 4.75, 3)
