@@ -167,7 +167,9 @@ def _csv_lines(chance: random.Random) -> Rows:
         "Bins.CSV": ['\ufeff"id",CPF,shelf no.,big,huge,mixed,flag,nothing', "1,123,4,2147483648,1,1,true,"]
         + ['2,456, 5 ,7,9223372036854775808,1e3,FALSE,""'],
         "cells.csv": [",".join(f"c{index}" for index in range(len(AWKWARD_CELLS))), ",".join(AWKWARD_CELLS)],
-        "goods_receipts.csv": ["\ufeffnotes,id,purchase_order_id,received_at"] + [anything(4) for _ in range(80)],
+        "goods_receipts.csv": ["\ufeffnotes,id,purchase_order_id,received_at"]
+        + [anything(4) for _ in range(80)]
+        + ["", " ", "only notes"],
         "header_only.csv": ["a,b"],
         "notes.csv.bak": ["a,b", "1"],
         "payments.csv": ["\ufeffid,order_id,method,installments,amount,status,paid_at,created_at,updated_at"]

@@ -99,6 +99,15 @@ def test_a_folder_load_stops_at_the_first_bad_file_and_goes_on_after_the_repair(
     assert_same_rows(open_table("c").read().collect(), [("",), ("N/A",)])
 
 
+def test_records_that_no_longer_fit_the_saved_schema_are_listed(spark, tmp_path):
+    file, schema_dir = tmp_path / "counts.csv", str(tmp_path / "schemas")
+    file.write_text("shelf,n\na,1\n")
+    ingestion.infer_csv_schemas(spark, str(tmp_path), schema_dir)
+    file.write_text("shelf,n\na,1\nb,many\nc\nd,\n")
+    rejected = ingestion.csv_rejected_records(spark, str(tmp_path), schema_dir)
+    assert sorted(rows_of(rejected, "ordinal", "fault")) == [(2, "n is not a valid int"), (3, "1 fields instead of 2")]
+
+
 def test_a_header_that_repeats_a_name_fails_its_file(spark, tmp_path):
     (tmp_path / "twice.csv").write_text("id,ID\n1,2\n")
     report = ingestion.load_csv_directory(spark, str(tmp_path))
