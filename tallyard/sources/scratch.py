@@ -1,13 +1,15 @@
 """Intermediate results, kept in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
 import tempfile
-from contextlib import AbstractContextManager
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
 from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyard.errors import ConfigurationError
+from tallyard.session import runs_in_one_process
 from tallyard.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -20,7 +22,7 @@ def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
-    if not spark.sparkContext.master.startswith("local"):
+    if not runs_in_one_process(spark):
         raise ConfigurationError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
     return f"file://{tempfile.gettempdir()}"
 
@@ -46,7 +48,16 @@ def materialize(rows: DataFrame, label: str = "table") -> DataFrame:
     Unlike a cache, the table survives the loss of any executor. It also cuts the lineage, and gives the
     planner a measured size and column pruning for every later use.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, label)
+    return _stored(rows, scratch_path(rows.sparkSession, label))
+
+
+@contextmanager
+def temporary_table(rows: DataFrame, label: str = "table") -> Iterator[DataFrame]:
+    """Like ``materialize``, for a table that is read only within a block and removed after it."""
+    with temporary_folder(rows.sparkSession, label) as path:
+        yield _stored(rows, f"{path}/rows")
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
