@@ -59,8 +59,8 @@ def with_repeated_spans(
     identity = [F.col(id_column).cast("long"), F.hash(utf8(text_column))]
     texts = documents.select(*identity, F.lit(0), utf8(text_column)).toDF(*PLACE, "text").where("doc IS NOT NULL")
     text_bytes, crowded = _plan_buckets(texts, windows, layout)
-    by_size = math.ceil(text_bytes * windows.expansion() / layout.bucket_bytes)
-    buckets = max(by_size, 4 * shuffle_partitions(documents.sparkSession))
+    tasks = shuffle_partitions(documents.sparkSession)
+    buckets = tasks * max(1, math.ceil(text_bytes * windows.expansion() / layout.bucket_bytes / tasks))
     packets = _deliver(texts, windows, share(documents.sparkSession, crowded), buckets, layout)
 
     judge_buckets = partial(_judge_buckets, judge=judge, bucket_bytes=layout.bucket_bytes)
@@ -145,7 +145,9 @@ def _deliver(texts: DataFrame, windows: Windows, crowded: Broadcast, buckets: in
         spread = packets.withColumn("lane", F.pmod(F.xxhash64("packet"), F.lit(reach)))
         reach //= layout.fan_out
         packets = map_batches(sorted_by(spread, ["destination", "lane"]), fields, partial(forward, reach=reach))
-    return sorted_by(packets, ["destination"])
+    # Hashing a few buckets to each task would give some tasks several times their share, so they are dealt in turn.
+    tasks = shuffle_partitions(texts.sparkSession)
+    return packets.repartitionById(tasks, F.expr(f"int(destination % {tasks})")).sortWithinPartitions("destination")
 
 
 def _packets(stretches: pa.RecordBatch, reach: int) -> tuple[np.ndarray, list[bytes]]:
