@@ -42,9 +42,13 @@ class BacktrackingEncoder:
         self._known_pairs: dict[int, bool] = {}
         # Read backwards, the longest token that ends at a position is the longest that starts there.
         self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        # Tokens of one or two bytes match nearly everywhere, so they are looked up rather than reported one by one.
+        self._short = np.repeat(np.r_[:256, self._gap].astype(np.int32)[:, None], 257, axis=1)
         for token, rank in reachable.items():
-            self._automaton.add_word(token[::-1].decode("latin-1"), rank)
-        self._automaton.add_word(_GAP, self._gap)
+            if len(token) == 2:
+                self._short[token[0], token[1]] = rank
+            elif len(token) > 2:
+                self._automaton.add_word(token[::-1].decode("latin-1"), rank)
         self._automaton.make_automaton()
 
     def compatible(self, left: int, right: int) -> bool:
@@ -62,11 +66,20 @@ class BacktrackingEncoder:
     def encode(self, pieces: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ranks of all pieces, end to end, and where those of each piece begin, followed by their number."""
         text = "".join(piece.decode("latin-1") + _GAP for piece in pieces)
-        ends, found = np.fromiter(chain.from_iterable(self._automaton.iter(text[::-1])), np.int32).reshape(-1, 2).T
-        ranks = np.array(self._search(found[starts_run(ends)][::-1].tolist()), np.int32)
+        ranks = np.array(self._search(self._longest_tokens(text).tolist()), np.int32)
         gaps = np.flatnonzero(ranks == self._gap)
         return ranks[ranks != self._gap], gaps - np.arange(len(gaps))
 
+    def _longest_tokens(self, text: str) -> np.ndarray:
+        """The longest token that starts at each position."""
+        codes = np.frombuffer((text + _GAP).encode("utf-16-le"), "<u2")
+        longest = self._short[codes[:-1], codes[1:]]
+        matches = self._automaton.iter(text[::-1]) if len(self._automaton) else ()
+        ends, ranks = np.fromiter(chain.from_iterable(matches), np.int32).reshape(-1, 2).T
+        is_longest = starts_run(ends)
+        longest[::-1][ends[is_longest]] = ranks[is_longest]
+        return longest
+
     def _search(self, longest: list[int]) -> list[int]:
         """The tokens of a text, after a leading gap, given the longest token at each of its positions."""
         if len(self._known_pairs) > MAX_KNOWN_PAIRS:
