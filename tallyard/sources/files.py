@@ -25,7 +25,7 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def _is_hidden(name: str) -> bool:
+def is_hidden(name: str) -> bool:
     """Whether Spark's readers pass over a file or folder of this name."""
     return name.startswith(".") or (name.startswith("_") and "=" not in name)
 
@@ -56,7 +56,7 @@ def list_folder(spark: SparkSession, path: str, hidden_too: bool = False) -> lis
     for status in system.listStatus(location):
         full_path = status.getPath().toString()
         name = full_path.rpartition("/")[2]
-        if hidden_too or not _is_hidden(name):
+        if hidden_too or not is_hidden(name):
             entries.append(Entry(name, full_path, status.getLen()))
     return sorted(entries, key=lambda entry: entry.name)
 
@@ -105,6 +105,7 @@ def publish(spark: SparkSession, draft: str, path: str) -> None:
     """Give a finished draft its final name in one step, so readers see all of it or nothing."""
     system, draft_location = _locate(spark, draft)
     _, location = _locate(spark, path)
+    system.mkdirs(location.getParent())
     if system.exists(location) or not system.rename(draft_location, location):
         raise WriteRefused(f"could not publish {path}; is another job writing there?")
 

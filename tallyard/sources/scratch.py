@@ -48,16 +48,17 @@ def materialize(rows: DataFrame, label: str = "table") -> DataFrame:
     Unlike a cache, the table survives the loss of any executor. It also cuts the lineage, and gives the
     planner a measured size and column pruning for every later use.
     """
-    return _stored(rows, scratch_path(rows.sparkSession, label))
+    return store_at(rows, scratch_path(rows.sparkSession, label))
 
 
 @contextmanager
 def temporary_table(rows: DataFrame, label: str = "table") -> Iterator[DataFrame]:
     """Like ``materialize``, for a table that is read only within a block and removed after it."""
     with temporary_folder(rows.sparkSession, label) as path:
-        yield _stored(rows, f"{path}/rows")
+        yield store_at(rows, f"{path}/rows")
 
 
-def _stored(rows: DataFrame, path: str) -> DataFrame:
+def store_at(rows: DataFrame, path: str) -> DataFrame:
+    """Like ``materialize``, at a new path of the caller's choice, such as one in a ``temporary_folder``."""
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

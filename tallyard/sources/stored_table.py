@@ -58,6 +58,10 @@ class StoredTable:
         names = (entry.name.partition("=") for entry in files.list_folder(self.spark, self.path))
         return sorted(int(number) for column, _, number in names if column == BATCH_COLUMN)
 
+    def has_batch(self, number: int) -> bool:
+        """Whether that batch is finished; unlike ``batches``, this lists nothing."""
+        return files.exists(self.spark, self._batch_path(number))
+
     def read_batches(self, numbers: Iterable[int]) -> DataFrame:
         """The rows of the given batches, each with its batch number."""
         schema = self.schema()
