@@ -65,15 +65,16 @@ def _count_partners(rows: pa.RecordBatch, best: int | None) -> pa.RecordBatch:
     cells, baskets = np.unique(first_rows << 32 | codes, return_counts=True)
     row, code = cells >> 32, cells & 0xFFFFFFFF
 
-    def of_other(column: str) -> np.ndarray:
-        by_code = np.empty(len(others.dictionary), np.int64)
-        by_code[codes] = _numbers(rows[column].flatten())
-        return by_code[code]
+    example = np.empty(len(others.dictionary), np.int64)
+    example[codes] = np.arange(len(codes))
+    other, other_buyers = _numbers(others.dictionary)[code], _numbers(rows["other_buyers"].flatten())[example][code]
 
-    hubs = np.zeros(len(cells), np.uint8)
+    hubs = np.zeros(len(cells), np.int64)
     if "hubs" in rows.column_names:
-        hubs = np.bitwise_count(_numbers(rows["hubs"])[row] & of_other("other_hubs"))
-    other, other_buyers = _numbers(others.dictionary)[code], of_other("other_buyers")
+        masks = _numbers(rows["hubs"].flatten()).reshape(len(rows), -1)
+        other_masks = _numbers(rows["other_hubs"].flatten().flatten()).reshape(len(codes), -1)[example]
+        for word, other_word in zip(masks.T, other_masks.T):
+            hubs += np.bitwise_count((word[row] & other_word[code]).view(np.uint64))
     kept = slice(None) if best is None else _strongest(row, (baskets + hubs) ** 2 / other_buyers, other, best)
     return _batch(
         product_id=products[row[kept]],

@@ -3,7 +3,8 @@
 Time is cut into blocks of ``max_days`` + 1 days. Two purchases in one block are then always close, and any other
 close pair lies in adjacent blocks, so a purchase is never compared with the rest of a customer's history.
 However often a product was bought in a block it enters once, with its first and its last day. Busy blocks are
-cut into tiles, and each combination of two tiles is a piece of work that any task can take.
+cut into tiles, and each combination of two tiles is a piece of work that any task can take. A product has the
+same tile in all blocks of a customer, so that task also sees every repeat of a pair, and drops them unshuffled.
 """
 
 from pyspark.sql import DataFrame
@@ -57,16 +58,19 @@ def time_window_similarity(purchase_days: DataFrame, max_days: int = 30) -> Data
     earlier = tiles.selectExpr("*", "explode(array(0, 1)) AS gap").withColumn("block", F.expr("block + gap"))
     later = tiles.selectExpr("customer_id", "block", "partner AS tile", "tile AS partner", "items AS later_items")
     a, b = "a.product_id, a.buyers", "b.product_id, b.buyers"
+    meeting = ["customer_id", "low_tile", "high_tile"]
     # The tiles are small and their output is large, so tasks must not be merged by the size of their input.
     return (
-        earlier.repartition(tasks, *cell)
-        .join(later.repartition(tasks, *cell).hint("merge"), cell)
-        .selectExpr("customer_id", "gap", "later_items", "explode(items) AS a")
-        .selectExpr("customer_id", "gap", "a", "explode(later_items) AS b")
+        earlier.join(later.hint("merge"), cell)
+        .withColumns({"low_tile": F.least("tile", "partner"), "high_tile": F.greatest("tile", "partner")})
+        .repartition(tasks, *meeting)
+        .selectExpr(*meeting, "gap", "later_items", "explode(items) AS a")
+        .selectExpr(*meeting, "gap", "a", "explode(later_items) AS b")
         .where(_NEWLY_CLOSE.format(max_days=max_days))
-        .selectExpr("customer_id", f"IF(a.product_id < b.product_id, array({a}, {b}), array({b}, {a})) AS pair")
-        .selectExpr("customer_id", *(f"pair[{index}] AS {name}" for index, name in enumerate(PAIR_COLUMNS)))
+        .selectExpr(*meeting, f"IF(a.product_id < b.product_id, array({a}, {b}), array({b}, {a})) AS pair")
+        .selectExpr(*meeting, *(f"pair[{index}] AS {name}" for index, name in enumerate(PAIR_COLUMNS)))
+        .distinct()
         .groupBy(*PAIR_COLUMNS)
-        .agg(F.expr("count(DISTINCT customer_id) AS close_buyers"))
+        .agg(F.count("*").alias("close_buyers"))
         .select("product_id", "other_product_id", "close_buyers", cosine(shared="close_buyers"))
     )

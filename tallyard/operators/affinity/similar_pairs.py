@@ -1,8 +1,7 @@
 """Finding strongly similar products without comparing the products of any basket with each other.
 
-MinHash bands (Broder, 1997) propose pairs whose buyers overlap a lot, and a sample of each product's buyers
-then measures the proposed pairs. Work per product is bounded, however many buyers it has and however much
-those buyers bought.
+MinHash bands (Broder, 1997) over all buyers propose the pairs that overlap a lot, and a join then counts the shared
+buyers of those pairs exactly. No buyer is left out, and no row grows with a product's number of buyers.
 """
 
 from math import ceil, log
@@ -10,16 +9,10 @@ from math import ceil, log
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.operators.affinity.cooccurrence import shared_buyers, with_tiles
-from tallyard.operators.affinity.purchases import buyer_counts
+from tallyard.operators.affinity.cooccurrence import PAIR_COLUMNS, shared_buyers, with_tiles
 from tallyard.operators.affinity.similarity import cosine
-from tallyard.operators.core.joins import join_summary
 from tallyard.session import shuffle_partitions
-from tallyard.sources.scratch import materialize
-
-SAMPLE_SIZE = 2048
-
-_HASH_RANGE = 2**62
+from tallyard.sources.scratch import materialize, temporary_table
 
 _BAND = "xxhash64(min(xxhash64(buyer + {0})), min(xxhash64(buyer - {0})))"
 
@@ -27,22 +20,6 @@ _BAND = "xxhash64(min(xxhash64(buyer + {0})), min(xxhash64(buyer - {0})))"
 _BANDS_AT_ONCE = 20
 
 
-def _buyer_samples(purchases: DataFrame, sample_size: int) -> DataFrame:
-    """Per product, the hashed ids of all its buyers, or of about ``sample_size`` if it has more.
-
-    Every product keeps the hashes below its own ``rate``, so two samples cover the same customers up to the
-    lower of their rates.
-    """
-    hashed = purchases.select("product_id", F.pmod(F.xxhash64("customer_id"), F.lit(_HASH_RANGE)).alias("buyer"))
-    return (
-        join_summary(hashed, buyer_counts(purchases), "product_id")
-        .withColumn("rate", F.least(F.lit(1.0), sample_size / F.col("buyers")))
-        .where(F.col("buyer") <= F.col("rate") * _HASH_RANGE)
-        .groupBy("product_id", "buyers", "rate")
-        .agg(F.collect_list("buyer").alias("sample"))
-    )
-
-
 def _band_count(threshold: float, recall: float) -> int:
     """Bands of two hashes needed to propose even the least likely qualifying pair with the given probability.
 
@@ -51,49 +28,53 @@ def _band_count(threshold: float, recall: float) -> int:
     return 1 if threshold >= 1 else ceil(log(1 - recall) / log(1 - threshold**4))
 
 
-def _crowded_buckets(samples: DataFrame, bands: int) -> DataFrame:
+def _crowded_buckets(purchases: DataFrame, bands: int) -> DataFrame:
     """For each band, the ``basket`` that a product's two smallest hashes name, unless it is alone there."""
+    # Rebalancing brings a product's buyers together, so that its minima are sent on once, but splits a best seller.
     buckets = (
-        samples.repartition(shuffle_partitions(samples.sparkSession), "product_id")
-        .selectExpr("product_id", "buyers", "explode(sample) AS buyer")
+        purchases.hint("rebalance", "product_id")
         .selectExpr("*", f"explode(sequence(0, {bands - 1}, {_BANDS_AT_ONCE})) AS first_band")
-        .withColumn("buyer", F.xxhash64("buyer", "first_band"))
-        .groupBy("product_id", "buyers", "first_band")
-        .agg(F.expr(f"array({', '.join(map(_BAND.format, range(1, _BANDS_AT_ONCE + 1)))}) AS buckets"))
+        .withColumn("buyer", F.shiftright(F.xxhash64("customer_id", "first_band"), 1))
+        .groupBy("product_id", "first_band")
+        .agg(
+            F.count("*").alias("buyers"),
+            F.expr(f"array({', '.join(map(_BAND.format, range(1, _BANDS_AT_ONCE + 1)))}) AS buckets"),
+        )
         .selectExpr("product_id", "buyers", "explode(buckets) AS basket")
     )
-    buckets = materialize(buckets, "buckets")
-    sizes = materialize(buckets.groupBy("basket").count().where("count > 1"), "bucket-sizes")
-    return materialize(with_tiles(buckets, sizes, how="inner"), "crowded-buckets")
+    with temporary_table(buckets, "buckets") as stored:
+        sizes = materialize(stored.groupBy("basket").count().where("count > 1"), "bucket-sizes")
+        return materialize(with_tiles(stored, sizes, how="inner"), "crowded-buckets")
 
 
-def _proposed_pairs(samples: DataFrame, threshold: float, recall: float) -> DataFrame:
+def _proposed_pairs(purchases: DataFrame, threshold: float, recall: float) -> DataFrame:
     """The pairs that share a bucket, less those whose numbers of buyers are too unequal to reach the threshold."""
-    buckets = _crowded_buckets(samples, _band_count(threshold, recall))
+    buckets = _crowded_buckets(purchases, _band_count(threshold, recall))
     return (
         shared_buyers(buckets, {"buyers": "max(buyers)"})
         .where("product_id < other_product_id")
         .where(f"least(buyers, other_buyers) >= floor({threshold**2}D * greatest(buyers, other_buyers))")
-        .select("product_id", "other_product_id")
+        .select(*PAIR_COLUMNS)
     )
 
 
-def similar_pairs(
-    purchases: DataFrame, threshold: float = 0.4, recall: float = 0.95, sample_size: int = SAMPLE_SIZE
-) -> DataFrame:
+def similar_pairs(purchases: DataFrame, threshold: float = 0.4, recall: float = 0.97) -> DataFrame:
     """Pairs with a cosine of at least ``threshold``, each found with a probability of at least ``recall``.
 
-    The ``similarity`` is exact unless one of the two products has more than ``sample_size`` buyers.
+    The ``similarity`` is exact: each buyer of a pair's rarer product is looked up among those of the other.
     """
-    samples = materialize(_buyer_samples(purchases, sample_size), "buyer-samples")
-    others = samples.toDF(*(f"other_{name}" for name in samples.columns))
-    shared = "least(size(array_intersect(sample, other_sample)) / least(rate, other_rate), buyers, other_buyers)"
+    pairs = _proposed_pairs(purchases, threshold, recall).selectExpr(
+        "*",
+        "IF(buyers <= other_buyers, product_id, other_product_id) AS rarer",
+        "IF(buyers <= other_buyers, other_product_id, product_id) AS commoner",
+    )
+    # Each pair is about to multiply, so the pairs are spread by number rather than by size.
     return (
-        _proposed_pairs(samples, threshold, recall)
-        .join(samples, "product_id")
-        .join(others, "other_product_id")
-        # As a generator, the costly intersection is not repeated inside the filter.
-        .withColumn("shared_buyers", F.expr(f"explode(array({shared}))"))
+        pairs.repartition(shuffle_partitions(purchases.sparkSession), "product_id", "other_product_id")
+        .join(purchases.selectExpr("product_id AS rarer", "customer_id"), "rarer")
+        .join(purchases.selectExpr("product_id AS commoner", "customer_id"), ["commoner", "customer_id"], "left_semi")
+        .groupBy(*PAIR_COLUMNS)
+        .agg(F.count("*").alias("shared_buyers"))
         .select("product_id", "other_product_id", cosine())
         .where(F.round("similarity", 12) >= threshold)
     )

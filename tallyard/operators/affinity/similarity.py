@@ -15,11 +15,10 @@ from tallyard.operators.core.joins import join_summary
 from tallyard.operators.core.ordering import top_k_per_group
 from tallyard.sources.scratch import materialize
 
-# The customers that are handled as hubs are the bits of one bigint. For a basket of a few tiles it is not worth it.
-MAX_HUBS = 63
+# A basket of a few tiles is never worth handling as a hub.
 MIN_HUB_TILES = 4
 
-_HUB_MASK = "bit_or(IF(hub > 0, shiftleft(1L, hub - 1), 0L))"
+_WORD_BITS = 64
 
 
 def cosine(shared: str = "shared_buyers", buyers: str = "buyers", other_buyers: str = "other_buyers") -> Column:
@@ -73,14 +72,15 @@ def nearest_neighbours(purchases: DataFrame, k: int, prior_buyers: int = 0) -> D
     """
     entries, wide = _baskets(purchases)
     buyers = f"count(*) + {prior_buyers}"
-    widest = wide.where(f"count > {MIN_HUB_TILES * cooccurrence.TILE_SIZE}").orderBy(F.desc("count"))
-    if hubs := [row.basket for row in widest.take(MAX_HUBS)]:
-        entries = entries.withColumn("hub", F.expr(f"int(array_position(array({literals(hubs)}), basket))"))
-        ordinary = with_tiles(entries.withColumn("basket", F.expr("IF(hub = 0, basket, NULL)")), wide)
-        masks = entries.groupBy("product_id").agg(F.expr(f"{buyers} AS buyers"), F.expr(f"{_HUB_MASK} AS hubs"))
+    if hubs := _hubs(entries, wide):
+        number = f"int(array_position(array({literals(hubs)}), basket) - 1)"
+        entries = entries.selectExpr("*", f"IF(basket IN ({literals(hubs)}), {number}, NULL) AS hub")
+        ordinary = with_tiles(entries.withColumn("basket", F.expr("IF(hub IS NULL, basket, NULL)")), wide)
+        figures = {"buyers": buyers, "hubs": _hub_mask(len(hubs))}
+        masks = entries.groupBy("product_id").agg(*(F.expr(f"{sql} AS {name}") for name, sql in figures.items()))
         candidates = (
-            shared_buyers(ordinary, {"buyers": buyers, "hubs": _HUB_MASK}, best=k + 1)
-            .unionByName(_hub_candidates(materialize(masks.where("hubs != 0"), "hub-masks"), k))
+            shared_buyers(ordinary, figures, best=k + 1)
+            .unionByName(_hub_candidates(materialize(masks.where("exists(hubs, word -> word != 0)"), "hub-masks"), k))
             .groupBy(*PAIR_COLUMNS)
             .agg(F.expr("max(shared_buyers) AS shared_buyers"))
         )
@@ -89,6 +89,27 @@ def nearest_neighbours(purchases: DataFrame, k: int, prior_buyers: int = 0) -> D
     return rank_neighbours(candidates.where("product_id != other_product_id").select("*", cosine()), k)
 
 
+def _hubs(entries: DataFrame, wide: DataFrame) -> list[int]:
+    """The baskets that cost less as a bit of the mask than expanded, however many they are.
+
+    Each word of the mask is carried through all ordinary work, so a basket earns its bit if its square exceeds a
+    64th of that work. With N purchases at most 8·√N baskets can, which bounds the list.
+    """
+    least_width = MIN_HUB_TILES * cooccurrence.TILE_SIZE
+    widest = wide.where(f"count > {least_width}")
+    if len(hubs := widest.take(_WORD_BITS + 1)) > _WORD_BITS:
+        work = f"sum(IF(count > {least_width}, count, pow(count, 2)))"
+        [ordinary_work] = entries.groupBy("basket").count().selectExpr(work).first()
+        hubs = widest.where(F.pow("count", 2) > ordinary_work / _WORD_BITS).collect()
+    return sorted(row.basket for row in hubs)
+
+
+def _hub_mask(hubs: int) -> str:
+    """Aggregate: an array of words with the bit of each ``hub`` among a product's entries."""
+    word = f"bit_or(IF(hub DIV {_WORD_BITS} = {{}}, shiftleft(1L, hub % {_WORD_BITS}), 0L))"
+    return f"array({', '.join(word.format(first // _WORD_BITS) for first in range(0, hubs, _WORD_BITS))})"
+
+
 def _hub_candidates(products: DataFrame, k: int) -> DataFrame:
     """For each product, the partners that would be its best ``k`` if only shared hubs counted.
 
@@ -99,7 +120,8 @@ def _hub_candidates(products: DataFrame, k: int) -> DataFrame:
     """
     contenders = top_k_per_group(products, ["hubs"], ["buyers", "product_id"], k + 1, "place")
     contenders = materialize(contenders, "contenders")
-    bits = f"filter(sequence(0, {MAX_HUBS - 1}), bit -> getbit(hubs, bit) = 1)"
+    is_set = f"getbit(hubs[int(hub DIV {_WORD_BITS})], hub % {_WORD_BITS}) = 1"
+    bits = f"filter(sequence(0, {_WORD_BITS} * size(hubs) - 1), hub -> {is_set})"
     entries = contenders.selectExpr("*", f"explode({bits}) AS basket")
     entries = with_tiles(entries, wide_baskets(entries.groupBy("basket").count()))
     partners = shared_buyers(entries, {"buyers": "max(buyers)", "place": "max(place)"}, k + 1, seekers="place = 1")

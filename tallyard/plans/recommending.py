@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyard.operators.affinity import close_purchases, purchases, recommendations, similar_pairs, similarity
 from tallyard.operators.affinity.purchases import PAIR
 from tallyard.operators.affinity.recommendations import LIST_LENGTH
-from tallyard.operators.affinity.taste_model import TasteModel
+from tallyard.operators.affinity.taste_model import NEIGHBOURS_PER_PRODUCT, TasteModel
 from tallyard.operators.core import graphs
 from tallyard.plans.defaults import FEATURED_PRODUCT, FIRST_TEST_DAY
 from tallyard.sources.retail import RetailTables, Tables
@@ -90,12 +90,16 @@ def recommendation_backtest(spark: SparkSession, data_dir: str, first_test_day:
 
 
 def learned_recommendations(
-    spark: SparkSession, data_dir: str, first_test_day: date = FIRST_TEST_DAY, k: int = LIST_LENGTH
+    spark: SparkSession,
+    data_dir: str,
+    first_test_day: date = FIRST_TEST_DAY,
+    k: int = LIST_LENGTH,
+    neighbours_per_product: int = NEIGHBOURS_PER_PRODUCT,
 ) -> DataFrame:
     """Unbought products for each customer, from a model of tastes learned on the purchases before a day."""
     bought = purchases.purchases_around(RetailTables(spark, data_dir), first_test_day)
     training = materialize(bought.where("before").select(*PAIR), "purchases")
-    return TasteModel.fit(training).recommend(training, k)
+    return TasteModel.fit(training, neighbours_per_product).recommend(training, k)
 
 
 def product_families(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:

@@ -77,6 +77,21 @@ def test_a_customer_who_bought_the_whole_catalogue_is_not_expanded_into_pairs(sp
     assert counts == {0: 99_999, 1: 99_999, 2: 2}
 
 
+def test_none_of_two_hundred_wide_baskets_is_expanded_into_pairs(spark, monkeypatch):
+    widths = []
+
+    def watched(entries, *arguments, **options):
+        widths.extend(row["count"] for row in entries.dropna(subset="basket").groupBy("basket").count().collect())
+        return cooccurrence.shared_buyers(entries, *arguments, **options)
+
+    monkeypatch.setattr(similarity, "shared_buyers", watched)
+    resellers = spark.range(200 * 2100).selectExpr("id % 200", "id DIV 200 + id % 2 * 1000")
+    found = similarity.nearest_neighbours(resellers.toDF("customer_id", "product_id"), 1)
+    pairs = rows_of(found.where("product_id IN (5, 1000, 3000)"), "product_id", "other_product_id", "shared_buyers")
+    assert sorted(pairs) == [(5, 0, 100), (1000, 1001, 200), (3000, 2100, 100)]
+    assert len(widths) == 200 and max(widths) == 4
+
+
 def test_tiles_cover_every_pair_exactly_once(spark, tiny_bounds):
     buyers = random_buyers(5, resellers=3)
     expected = [
@@ -114,7 +129,7 @@ def test_hashing_finds_nearly_all_strong_pairs_and_no_weak_one(spark, medium_dir
     assert found == pytest.approx({pair: strong.get(pair) for pair in found})
 
 
-def test_hashing_copes_with_sampled_buyers_and_with_very_unequal_products(spark):
+def test_hashing_copes_with_best_sellers_and_with_very_unequal_products(spark):
     buyers = {1: set(range(12_000)), 2: set(range(5_000, 17_000)), 3: set(range(11_500, 40_000))}
     for index in range(100):
         first = 100_000 + 10 * index
@@ -122,7 +137,15 @@ def test_hashing_copes_with_sampled_buyers_and_with_very_unequal_products(spark)
     found = {(one, other): score for one, other, score in similar_pairs(purchases_of(spark, buyers)).collect()}
     strong = {pair for pair in combinations(sorted(buyers), 2) if cosine(buyers, *pair) >= 0.4}
     assert (1, 2) in found and set(found) <= strong and len(found) >= 0.9 * len(strong)
-    assert found == pytest.approx({pair: cosine(buyers, *pair) for pair in found}, abs=0.05)
+    assert found == pytest.approx({pair: cosine(buyers, *pair) for pair in found})
+
+
+def test_hashing_finds_a_product_whose_buyers_lie_within_those_of_a_far_larger_one(spark):
+    customers = spark.range(100 * 12_000).selectExpr("id AS customer_id", "id DIV 12000 * 2 AS product_id")
+    nested = customers.where("customer_id % 12000 < 2220").selectExpr("customer_id", "product_id + 1")
+    found = similar_pairs(customers.union(nested)).collect()
+    assert len(found) >= 90
+    assert {(other - one, round(score, 9)) for one, other, score in found} == {(1, round(math.sqrt(2220 / 12_000), 9))}
 
 
 def test_zero_scores_fill_a_list_and_unsold_products_never_appear(spark):
