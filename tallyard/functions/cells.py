@@ -33,7 +33,12 @@ BOOLEAN_TEXT = r"(?i:true|false)"
 MOMENT_TEXT = rf"(?!0000){DATE_SHAPE}([ T]\d{{2}}:\d{{2}}(:\d{{2}}{FRACTION_SHAPE})?)?"
 INTEGER_TEXT = r"[+-]?\d++"
 DECIMAL_TEXT = r"[+-]?(\d++\.?\d*+|\.\d++)"
-NUMBER_TEXT = rf"{DECIMAL_TEXT}([eE][+-]?\d++)?|[+-]?(?i:nan|inf|infinity)"
+NOT_FINITE_TEXT = r"[+-]?(?i:nan|inf|infinity)"
+NUMBER_TEXT = rf"{DECIMAL_TEXT}([eE][+-]?\d++)?|{NOT_FINITE_TEXT}"
+
+DOUBLE_DIGITS = 15
+
+_INSIGNIFICANT = r"\A[-+0.]++|(?<=[1-9])[0.]*+([eE].*)?\z|[eE].*|\."
 
 
 def strip(text: str) -> str:
@@ -71,6 +76,23 @@ def parse_stripped(text: str, data_type: T.DataType) -> str:
     return f"IF({full_match(text, _spelling(data_type))}, {value}, NULL)"
 
 
+def significant_digits(number: str) -> str:
+    """The digits of a number's text from its first to its last that is not 0."""
+    return f"regexp_replace({number}, {literal(_INSIGNIFICANT)}, '')"
+
+
+def loses_digits(text: str, value: str, data_type: T.FractionalType) -> str:
+    """Whether the value that was parsed from stripped text is only a rounded form of it."""
+    differs = f"{significant_digits(text)} != {significant_digits(f'string({value})')}"
+    if isinstance(data_type, T.DecimalType):
+        may_be_finer = literal(rf"[eE]|\.\d{{{data_type.scale + 1}}}")
+        return f"{text} RLIKE {may_be_finer} AND {differs}"
+    # Within its normal range a double holds 15 digits, even where the JVM prints it with more.
+    is_held = f"length({significant_digits(text)}) <= {DOUBLE_DIGITS} AND abs({value}) BETWEEN 1e-307 AND 1e308"
+    is_spelt_out = full_match(text, NOT_FINITE_TEXT)
+    return f"NOT ({isinstance(data_type, T.DoubleType)} AND {is_held}) AND NOT {is_spelt_out} AND {differs}"
+
+
 def parse(text: str, data_type: T.DataType) -> str:
     """Text as a value of ``data_type``. Strings stay as they are; for other types white space is ignored."""
     return text if isinstance(data_type, T.StringType) else parse_stripped(strip(text), data_type)

@@ -11,6 +11,8 @@ BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 # One field and the comma after it. Possessive quantifiers keep very long fields from exhausting the stack.
 _FIELD = r'\G((?:"(?:[^"]++|"")*+")?+[^,]*+),'
+# Whole fields, and then one whose quote is not closed.
+_OPEN_RECORD = r'\A(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
 
 _QUOTE = literal('"')
 _DOUBLED_QUOTE = literal('""')
@@ -35,6 +37,7 @@ def header_names(header: str) -> str:
     return f"transform({fields}, field -> coalesce({field_value('field')}, ''))"
 
 
-def quote_count(text: str) -> str:
-    """How many double quotes the text holds. An odd number opens or closes a field that spans lines."""
-    return f"(octet_length({text}) - octet_length(replace({text}, {_QUOTE})))"
+def ends_inside_quotes(line: str, begins_inside: bool = False) -> str:
+    """Whether a line ends within a quoted field, so that its record goes on in the next line."""
+    whole = f"concat({_QUOTE}, {line})" if begins_inside else line
+    return f"({whole} RLIKE {literal(_OPEN_RECORD)})"

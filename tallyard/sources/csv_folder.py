@@ -14,18 +14,15 @@ from pyspark.sql import functions as F
 
 from tallyard.errors import SourceError
 from tallyard.functions.columns import literal, literals
-from tallyard.functions.csv_text import header_names, quote_count
+from tallyard.functions.csv_text import header_names
 from tallyard.operators.core.joins import union_all
 from tallyard.operators.core.ordering import number_runs, with_position
 from tallyard.sources import files
-from tallyard.sources.scratch import materialize
+from tallyard.sources.csv_quoting import join_quoted_lines
 
 CSV_SUFFIX = ".csv"
 LINES_SCHEMA = "line_id bigint, file_name string, line_text string"
 
-# A quote that stays open for longer than this is taken for damage rather than for one enormous field.
-MAX_LINES_PER_RECORD = 100_000
-
 
 @dataclass(frozen=True)
 class CsvFile:
@@ -124,26 +121,30 @@ def _of_file(values: Mapping[str, int]) -> str:
 
 
 def csv_paths(spark: SparkSession, folder: str) -> dict[str, str]:
-    """The paths of the CSV files at the top of a folder, by name."""
-    entries = files.list_folder(spark, folder)
-    return {entry.name: entry.path for entry in entries if entry.name.lower().endswith(CSV_SUFFIX)}
+    """The paths of the CSV files at the top of a folder, by name. Fails on one that Spark would take for hidden."""
+    entries = files.list_folder(spark, folder, hidden_too=True)
+    paths = {entry.name: entry.path for entry in entries if entry.name.lower().endswith(CSV_SUFFIX)}
+    if hidden := list(filter(files.is_hidden, paths)):
+        raise SourceError(f"rename {', '.join(hidden)}: Spark cannot read a file whose name starts with '_' or '.'")
+    return paths
 
 
 def read_lines(spark: SparkSession, paths: Mapping[str, str], multiline: bool = True) -> DataFrame:
     """Read files, given by name and path, into a lines table with one row per record.
 
     A path may also be a folder of parts, which are taken in name order and each start with the header.
-    Headers get ``line_id`` 0. With ``multiline``, lines that share a quoted field become one record; switch it
-    off for files with stray quotes inside unquoted fields. Files are split among tasks either way.
+    Headers get ``line_id`` 0. With ``multiline``, lines that share a quoted field become one record; switching
+    it off saves a pass where no field holds a line break. Files are split among tasks either way.
     """
     lines = union_all(_split_lines(spark, name, path) for name, path in paths.items())
     starts_file = (F.col("split_start") == 0).cast("int")
     lines = number_runs(lines, ["file_name"], ["part", "split_start"], "line_id", leading=starts_file)
     lines = lines.select("file_name", "line_id", "line_text")
     if multiline:
-        lines = _join_quoted_lines(lines)
-    without_return = r"IF(endswith(line_text, '\r'), left(line_text, length(line_text) - 1), line_text)"
-    return lines.withColumn("line_text", F.expr(without_return))
+        lines = join_quoted_lines(lines)
+    # Cut by bytes, since counting characters would also cut off broken ones before the return.
+    shortened = "string(substring(binary(line_text), 1, octet_length(line_text) - 1))"
+    return lines.withColumn("line_text", F.expr(rf"IF(endswith(line_text, '\r'), {shortened}, line_text)"))
 
 
 def _split_lines(spark: SparkSession, name: str, path: str) -> DataFrame:
@@ -153,28 +154,3 @@ def _split_lines(spark: SparkSession, name: str, path: str) -> DataFrame:
         "_metadata.file_block_start AS split_start",
         "value AS line_text",
     )
-
-
-def _join_quoted_lines(lines: DataFrame) -> DataFrame:
-    """Lines with an odd number of quotes open and close a record in turn; everything between belongs to it."""
-    key = ["file_name", "line_id"]
-    turning = lines.where(f"line_id > 0 AND {quote_count('line_text')} % 2 = 1").select(*key)
-    if turning.isEmpty():
-        return lines
-    spans = (
-        with_position(turning, ["file_name"], ["line_id"], "turn")
-        .groupBy("file_name", F.expr("(turn + 1) DIV 2"))
-        .agg(F.min("line_id").alias("opens"), F.max("line_id").alias("closes"))
-    )
-    if runaway := spans.where(F.col("closes") - F.col("opens") >= MAX_LINES_PER_RECORD).first():
-        raise SourceError(f"a quote in {runaway.file_name} stays open for over {MAX_LINES_PER_RECORD} lines")
-    members = spans.select("file_name", "opens", F.explode(F.sequence("opens", "closes")).alias("line_id"))
-    members = materialize(members, "continued-lines")
-    pieces = F.sort_array(F.collect_list(F.struct("line_id", "line_text")))
-    joined = (
-        lines.join(members, key)
-        .groupBy("file_name", "opens")
-        .agg(F.array_join(pieces["line_text"], "\n").alias("line_text"))
-        .withColumnRenamed("opens", "line_id")
-    )
-    return lines.join(members, key, "left_anti").unionByName(materialize(joined, "long-records"))

@@ -9,7 +9,8 @@ from pyspark.sql import types as T
 from tallyard.errors import SourceError
 from tallyard.functions.cells import parse, strip
 from tallyard.functions.columns import literal, literals, quoted
-from tallyard.functions.csv_text import BYTE_ORDER_MARK
+from tallyard.functions.csv_text import BYTE_ORDER_MARK, field_value, raw_fields
+from tallyard.sources.csv_folder import CSV_SUFFIX, CsvFolder, read_lines
 
 
 def csv_reader(spark: SparkSession, multiline: bool = False) -> DataFrameReader:
@@ -41,16 +42,28 @@ def scan_csv(
 
     Text keeps its white space, and placeholders such as 'N/A' stay text unless listed in ``null_tokens``.
     A value that does not fit its type becomes null, or fails the job if ``strict`` is set. Missing
-    fields are null; surplus fields and blank lines are passed over.
+    fields are null; surplus fields and blank lines are passed over. ``multiline`` allows line breaks inside
+    quotes; the file is then staged in scratch space, so that it can still be split among tasks.
     """
     fields = (T.StructType.fromDDL(schema) if isinstance(schema, str) else schema).fields
-    cells = csv_reader(spark, multiline).csv(path)
+    cells = _cells_across_lines(spark, path) if multiline else csv_reader(spark).csv(path)
     header = {name.removeprefix(BYTE_ORDER_MARK): name for name in cells.columns}
     if missing := [field.name for field in fields if field.name not in header]:
         raise SourceError(f"the header of {path} lacks {', '.join(missing)}")
     return cells.selectExpr(*(_read_cell(quoted(header[field.name]), field, null_tokens, strict) for field in fields))
 
 
+def _cells_across_lines(spark: SparkSession, path: str) -> DataFrame:
+    folder = CsvFolder(read_lines(spark, {path.removesuffix(CSV_SUFFIX) + CSV_SUFFIX: path}))
+    [file] = folder.files
+    record = f"coalesce(line_text, raise_error({literal(f'a quoted field in {path} is never closed')}))"
+    records = folder.records().where("line_text IS DISTINCT FROM ''").selectExpr(f"{record} AS record")
+    # As a generator, the split is not repeated for each column that a later filter mentions.
+    fields = records.selectExpr(f"explode(array({raw_fields('record')})) AS fields")
+    cells = (field_value(f"get(fields, {position})") for position in range(len(file.header)))
+    return fields.selectExpr(*cells).toDF(*file.header)
+
+
 def _read_cell(text: str, field: T.StructField, null_tokens: Sequence[str], strict: bool) -> str:
     if null_tokens:
         text = f"IF({text} IN ({literals(null_tokens)}), NULL, {text})"

@@ -15,6 +15,7 @@ from tallyard.functions.csv_text import field_value, raw_fields
 from tallyard.operators.ingest import schema_inference
 from tallyard.plans import ingestion, sales
 from tallyard.session import settings_applied
+from tallyard.sources import csv_quoting
 from tallyard.sources.csv_folder import CsvFolder
 from tallyard.sources.csv_scan import scan_csv
 from tests.support import rows_of, table
@@ -30,6 +31,10 @@ COLUMNS = [
     (["1", "0.5", "-12.125"], "NUMERIC", "decimal(18,3)"),
     (["9223372036854775808"], "NUMERIC", "decimal(19,0)"),
     (["1", "1e3", "-Infinity", "nan"], "NUMERIC", "double"),
+    (["12345678901234567891", "1e3", "2.5E-3"], "NUMERIC", "decimal(24,4)"),
+    (["1e300", "0.25"], "NUMERIC", "double"),
+    (["12345678901234567891", "nan"], "NUMERIC", "string"),
+    (["1e999"], "NUMERIC", "string"),
     (["9" * 44], "NUMERIC", "string"),
     (["2024-01-01", "2024-01-01 10:00:00", "2024-01-01T10:00:00.1234567"], "TIMESTAMP", "timestamp_ntz"),
     *(([cell], "TEXT", "string") for cell in ["007", "2024-01", "2024-1-1", "2024-02-30", "0000-01-01", "1d", "١٢"]),
@@ -99,6 +104,29 @@ def test_ordinals_follow_the_file_however_it_is_split(spark, tmp_path):
     assert [(file.header, file.record_count) for file in folder.files] == [(("id", "note"), 399), (("id",), 2)]
 
 
+@pytest.mark.parametrize("lines_per_block", [3, 1000])
+def test_a_quote_opens_a_field_only_at_its_start(spark, tmp_path, monkeypatch, lines_per_block):
+    monkeypatch.setattr(csv_quoting, "LINES_PER_BLOCK", lines_per_block)
+    fields = ['pipe 12"', "x", "", '""', '"a,b"', '"\n"', '"a""\n\n,\n""\nb"', '"a,\n"', '"a"b"', '"\n5"",""\n"']
+    chance = random.Random(2)
+    records = [",".join(chance.choices(fields, k=2)) for _ in range(200)]
+    text = "\n".join(["a,b", *records])
+    assert len(list(csv.reader(io.StringIO(text)))) == 201
+    (tmp_path / "sizes.csv").write_text(text)
+    with settings_applied(spark, SMALL_SPLITS):
+        staged = rows_of(CsvFolder.read(spark, str(tmp_path)).staged(), "ordinal", "line_text")
+        assert scan_csv(spark, str(tmp_path / "sizes.csv"), "b string", multiline=True).rdd.getNumPartitions() > 1
+    assert sorted(staged) == list(enumerate(records, start=1))
+
+
+@pytest.mark.parametrize("name", ["_x.csv", ".x.CSV"])
+def test_a_file_that_spark_would_pass_over_is_refused_by_name(spark, tmp_path, name):
+    for file in ("t.csv", name):
+        (tmp_path / file).write_text("n\n1\n")
+    with pytest.raises(SourceError, match=f"rename {name}"):
+        CsvFolder.read(spark, str(tmp_path))
+
+
 def test_a_folder_of_parts_is_one_file_in_name_order(spark, tmp_path):
     parts = tmp_path / "stock.csv"
     parts.mkdir()

@@ -99,6 +99,40 @@ def test_a_folder_load_stops_at_the_first_bad_file_and_goes_on_after_the_repair(
     assert_same_rows(open_table("c").read().collect(), [("",), ("N/A",)])
 
 
+@pytest.mark.parametrize(
+    ("content", "faults"),
+    [
+        (b"a,1.25\nb,0.004\nc,1.2300\nd,1e-9\ne,120e-2\n", dict.fromkeys([2, 4], "more digits")),
+        (b"a,1.254\nb,2\n", {1: "more digits"}),
+        (b"a,1.25\nS\xe3o,1\nb,2\xe3\r\n", dict.fromkeys([2, 3], "UTF-8")),
+        (b'a,1.25\n"b,1\nc,2\n', {2: "never closed"}),
+    ],
+    ids=["appended", "edited", "latin-1", "open-quote"],
+)
+def test_a_file_that_cannot_be_stored_exactly_fails_in_its_own_turn(spark, tmp_path, content, faults):
+    warehouse = str(tmp_path / "warehouse")
+    (tmp_path / "a.csv").write_text('size\npipe 12"\n')
+    (tmp_path / "b.csv").write_bytes(b"name,amount\na,1.25\n")
+    ingestion.load_csv_directory(spark, str(tmp_path), warehouse)
+    (tmp_path / "a.csv").write_text('size\npipe 12"\nbolt\nhose 5"\nnut\n')
+    (tmp_path / "b.csv").write_bytes(b"name,amount\n" + content)
+    report = ingestion.load_csv_directory(spark, str(tmp_path), warehouse)
+    assert rows_of(report, "status", "rows_in_table") == [("loaded", 4), ("failed", 1)]
+    assert rows_of(StoredTable.in_warehouse(spark, warehouse, "b").read()) == [("a", Decimal("1.25"))]
+    rejected = dict(rows_of(ingestion.csv_rejected_records(spark, str(tmp_path), warehouse), "ordinal", "fault"))
+    assert rejected.keys() == faults.keys() and all(faults[ordinal] in rejected[ordinal] for ordinal in faults)
+
+
+def test_long_numbers_and_exponents_keep_every_digit(spark, tmp_path):
+    open_table = partial(StoredTable.in_warehouse, spark, str(tmp_path))
+    lines = ["exact,rough", "12345678901234567891,2e23", "1e3,inf"]
+    loading.load_folder(folder_of(spark, n=lines), open_table, str(tmp_path))
+    assert sorted(rows_of(open_table("n").read())) == [(1000, float("inf")), (12345678901234567891, 2e23)]
+    with pytest.raises(WriteRefused, match="2 of 3"):
+        more = ["1,12345678901234567891", "1,1e999", "1,0.1"]
+        loading.load_file(folder_of(spark, n=lines + more), "n.csv", open_table("n"))
+
+
 def test_records_that_no_longer_fit_the_saved_schema_are_listed(spark, tmp_path):
     file, schema_dir = tmp_path / "counts.csv", str(tmp_path / "schemas")
     file.write_text("shelf,n\na,1\n")
