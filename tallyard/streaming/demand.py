@@ -7,9 +7,8 @@ from tallyard.functions.columns import sum_or_zero
 from tallyard.functions.dates import month_start
 from tallyard.operators.core.grain import has_status
 from tallyard.operators.demand.forecast import DEMAND_STATUSES
-from tallyard.operators.ingest.incremental import within_key_range
-from tallyard.sources.stored_table import StoredTable
-from tallyard.streaming.job import StreamJob, collapse_copies, store_batch
+from tallyard.streaming.job import StreamJob, collapse_copies
+from tallyard.streaming.keyed_log import KeyedLog
 from tallyard.streaming.running_totals import RunningTotals
 
 
@@ -39,23 +38,23 @@ def monthly_demand(orders: DataFrame, order_items: DataFrame, catalog: DataFrame
 
     def figures(matched: DataFrame) -> DataFrame:
         return (
-            matched.join(catalog, "product_variant_id")
+            matched.groupBy("product_variant_id", "month")
+            .agg(F.count("*").alias("lines"), F.sum("quantity").alias("quantity"))
+            .join(catalog, "product_variant_id")
             .groupBy("product_id", "month")
-            .agg(F.count("*").alias("line_count"), sum_or_zero("quantity").alias("units"))
+            .agg(F.sum("lines").alias("line_count"), sum_or_zero("quantity").alias("units"))
         )
 
-    log = StoredTable(spark, f"{folder}/arrivals")
-    log.create(events.schema)
+    log = KeyedLog(spark, f"{folder}/arrivals", events.schema, "order_id")
     totals = RunningTotals(spark, f"{folder}/table", figures(events).schema, ["product_id", "month"])
 
     def match(batch: DataFrame, batch_id: int) -> None:
-        store_batch(log, batch, batch_id)
-        new = log.read_batches([batch_id])
+        new = log.add(batch, batch_id)
         matched = _lines(new).join(_headers(new), "order_id")
         if batch_id > 0:
-            old = log.read_batches(range(batch_id))
+            old = log.earlier(batch_id, around=new)
             for arrived, waiting in ((_lines(new), _headers(old)), (_headers(new), _lines(old))):
-                matched = matched.unionByName(arrived.join(within_key_range(waiting, arrived, "order_id"), "order_id"))
+                matched = matched.unionByName(arrived.join(waiting, "order_id"))
         totals.add(figures(matched), batch_id)
 
     return StreamJob(spark, folder, events.writeStream.foreachBatch(match), totals.read)

@@ -53,7 +53,7 @@ def collapse_copies(rows: DataFrame, key: str) -> DataFrame:
 
 def store_batch(table: StoredTable, rows: DataFrame, batch_id: int) -> None:
     """Store the rows of a micro-batch under its id, unless Spark is repeating a batch that was stored already."""
-    if batch_id in table.batches():
+    if table.has_batch(batch_id):
         # The rows must still be computed, because the stream's state only moves on when they are.
         rows.write.format("noop").mode("append").save()
     else:

@@ -12,14 +12,14 @@ from tallyard.functions import order_rules
 from tallyard.functions.columns import sum_or_zero
 from tallyard.functions.money import rounded_mean
 from tallyard.operators.core.grain import PAID, distinct_orders, has_status
-from tallyard.operators.ingest.incremental import insert_missing
 from tallyard.operators.modeling.star_schema import order_facts
 from tallyard.operators.quality.outliers import Fences, exact_fences
 from tallyard.sources import files
 from tallyard.sources.retail import AUDIT_COLUMNS
-from tallyard.sources.scratch import materialize
+from tallyard.sources.scratch import materialize, temporary_table
 from tallyard.sources.stored_table import StoredTable
-from tallyard.streaming.job import StreamJob, collapse_copies
+from tallyard.streaming.job import StreamJob, collapse_copies, store_batch
+from tallyard.streaming.keyed_log import KeyedLog
 from tallyard.streaming.running_totals import RunningTotals
 
 
@@ -112,12 +112,15 @@ def fixed_fences(past_orders: DataFrame, folder: str) -> Fences:
 def order_alerts(orders: DataFrame, customers: DataFrame, fences: Fences, folder: str) -> StreamJob:
     """Append an alert for each rule that an arriving order breaks.
 
-    Few orders raise one, so the stream remembers no ids: the alert table itself tells which alerts are new.
+    Few orders raise one, so the stream remembers no ids: a log of the alerts tells which of them are new.
     """
-    table = StoredTable(orders.sparkSession, f"{folder}/table")
-    table.create(broken_rules(orders, customers, fences).schema)
-
-    def raise_alerts(batch: DataFrame, _: int) -> None:
-        insert_missing(table, broken_rules(batch, customers, fences), ["order_id", "rule"])
+    schema, table = broken_rules(orders, customers, fences).schema, StoredTable(orders.sparkSession, f"{folder}/table")
+    table.create(schema)
+    log = KeyedLog(orders.sparkSession, f"{folder}/raised", schema, "order_id")
+
+    def raise_alerts(batch: DataFrame, batch_id: int) -> None:
+        with temporary_table(broken_rules(batch, customers, fences), "alerts") as alerts:
+            new = alerts.join(log.earlier(batch_id, around=alerts), ["order_id", "rule"], "left_anti")
+            store_batch(table, log.add(new, batch_id), batch_id)
 
     return StreamJob(orders.sparkSession, folder, orders.writeStream.foreachBatch(raise_alerts), table.read)

@@ -8,10 +8,10 @@ from pyspark.sql.types import StructType
 
 from tallyard.operators.affinity.purchases import PAIR, purchase_pairs
 from tallyard.operators.affinity.similarity import cosine
-from tallyard.operators.ingest.incremental import within_key_range
 from tallyard.sources.retail import Tables
-from tallyard.sources.stored_table import BATCH_COLUMN, StoredTable
-from tallyard.streaming.job import StreamJob, store_batch
+from tallyard.sources.scratch import temporary_table
+from tallyard.streaming.job import StreamJob
+from tallyard.streaming.keyed_log import KeyedLog, near_keys
 from tallyard.streaming.running_totals import RunningTotals
 
 _PURCHASES_SCHEMA = "customer_id bigint, product_id bigint"
@@ -21,29 +21,31 @@ _COUNTS_SCHEMA = "product_id bigint, buyers bigint, shared_buyers bigint"
 def product_similarity(order_items: DataFrame, tables: Tables, product_id: int | None, folder: str) -> StreamJob:
     """Keep the buyers, shared buyers and cosine of every product that shares a buyer with ``product_id``.
 
-    Each batch logs the purchases that are new. A customer becomes a shared buyer in the batch that brings the
-    later of their two purchases. The stored table holds the counts, and the cosine is taken on reading, because
-    one new buyer of the target would otherwise change every row.
+    Each batch looks up the earlier purchases of its own customers, once, and logs those that are new. A customer
+    becomes a shared buyer in the batch that brings the later of their two purchases. The stored table holds the counts,
+    and the cosine is taken on reading, because one new buyer of the target would otherwise change every row.
     """
     spark = order_items.sparkSession
     is_target = F.col("product_id") == F.lit(product_id)
-    log = StoredTable(spark, f"{folder}/purchases")
-    log.create(StructType.fromDDL(_PURCHASES_SCHEMA))
+    log = KeyedLog(spark, f"{folder}/purchases", StructType.fromDDL(_PURCHASES_SCHEMA), "customer_id")
     totals = RunningTotals(spark, f"{folder}/table", StructType.fromDDL(_COUNTS_SCHEMA), ["product_id"])
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        orders = within_key_range(tables["shop_orders"], batch.selectExpr("order_id AS id"), "id")
-        bought = purchase_pairs(ChainMap({"order_items": batch, "shop_orders": orders}, tables))
-        store_batch(log, bought.join(log.read_batches(range(batch_id)), PAIR, "left_anti"), batch_id)
-        purchases = log.read_batches(range(batch_id + 1)).withColumn("is_new", F.col(BATCH_COLUMN) == batch_id)
+    def gains(known: DataFrame, new: DataFrame) -> DataFrame:
+        purchases = known.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
         audience = purchases.where(is_target).selectExpr("customer_id", "is_new AS joined_now")
-        gains = (
+        return (
             purchases.join(audience, "customer_id", "left")
             .where("is_new OR joined_now")
             .groupBy("product_id")
             .agg(F.count_if("is_new").alias("buyers"), F.count("joined_now").alias("shared_buyers"))
         )
-        totals.add(gains, batch_id)
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        orders = near_keys(tables["shop_orders"], batch.selectExpr("order_id AS id"), "id")
+        with temporary_table(purchase_pairs(ChainMap({"order_items": batch, "shop_orders": orders}, tables))) as bought:
+            history = log.earlier(batch_id, around=bought).join(bought, "customer_id", "left_semi")
+            with temporary_table(history) as known:
+                totals.add(gains(known, log.add(bought.join(known, PAIR, "left_anti"), batch_id)), batch_id)
 
     def result() -> DataFrame:
         counts = totals.read()

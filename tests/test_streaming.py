@@ -9,10 +9,11 @@ import pytest
 from pyspark.sql.types import StructType
 
 from tallyard.plans import gold_sql, streams, streams_sql
-from tallyard.streaming import orders, running_totals
+from tallyard.streaming import keyed_log, orders, running_totals
 from tallyard.streaming.job import arrivals
+from tallyard.streaming.keyed_log import KeyedLog
 from tests import messy_shop
-from tests.support import assert_matches_sql, rows_of, shop, table
+from tests.support import assert_matches_sql, physical_plan, rows_of, shop, table
 
 DELIVERIES = 3
 
@@ -36,7 +37,8 @@ def crash_before_the_last_commit(state_dir: Path) -> None:
 
 
 @pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
-def test_shuffled_deliveries_with_restarts_give_the_batch_result(spark, messy_dir, tmp_path, job):
+def test_shuffled_deliveries_with_restarts_give_the_batch_result(spark, messy_dir, tmp_path, monkeypatch, job):
+    monkeypatch.setattr(keyed_log, "MERGE_EVERY", 2)
     sql, arriving = STREAMS[job]
     tables, data_dir, state_dir = messy_shop.generate(), tmp_path / "data", tmp_path / "state"
     for name, rows in tables.items():
@@ -87,6 +89,19 @@ def test_running_totals_survive_full_batches_and_repeats(spark, tmp_path, monkey
     assert sorted(rows_of(totals.read())) == [(0, 10_101, 0), (1, 101_010, -1)]
 
 
+def test_a_small_batch_with_a_late_row_reads_little_of_the_log(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_log, "MERGE_EVERY", 3)
+    log = KeyedLog(spark, str(tmp_path), spark.range(0).schema, "id")
+    for batch_id in (*range(9), 8, 9, 10, 11):
+        assert log.add(spark.range(batch_id * 1000, batch_id * 1000 + 1000), batch_id).count() == 1000
+    assert log.earlier(12, around=spark.range(12_000)).count() == 12_000
+
+    needed = log.earlier(12, around=table(spark, "id bigint", [(7,), (11_990,), (11_991,), (None,)]))
+    assert sorted(rows_of(needed)) == [(7,), (11_990,), (11_991,)]
+    assert {Path(file).parent.name for file in needed.inputFiles()} == {"_batch=8", "_batch=11"}
+    assert "And(GreaterThanOrEqual(id,7),LessThanOrEqual(id,7))" in physical_plan(needed, "formatted")
+
+
 def test_alert_fences_stay_fixed_across_restarts(spark, tmp_path):
     def fences(*totals: int):
         past = shop(spark, shop_orders=[{"id": index, "total": total} for index, total in enumerate(totals)])
