@@ -32,6 +32,7 @@ FAILURE_ROWS = {
     "load_csv_directory": "status = 'failed'",
     "load_csv_to_database": "status = 'failed'",
     "gold_validation_gate": "NOT passed",
+    "gold_release": "NOT passed",
     "check_join_cardinality": "NOT passed",
     "check_value_rules": "NOT passed",
 }

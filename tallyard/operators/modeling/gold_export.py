@@ -1,7 +1,9 @@
-"""Publishing the gold layer as CSV: validate first, then write, then verify what the files really hold."""
+"""Publishing the gold layer as CSV: write a draft, check the layer and what the files really hold, then swap it in."""
 
+import logging
 from collections import Counter
 from collections.abc import Callable
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -10,40 +12,50 @@ from tallyard.errors import ChecksFailed
 from tallyard.operators.core.grain import PAID, has_status
 from tallyard.operators.core.joins import union_all
 from tallyard.operators.core.multisets import fingerprints
+from tallyard.operators.modeling.gold_figures import compare_figures, release_figures
 from tallyard.operators.modeling.gold_layer import GoldLayer
 from tallyard.operators.modeling.gold_rules import GOLD_FOREIGN_KEYS, GOLD_KEYS, SCREENED_FOREIGN_KEYS
 from tallyard.operators.quality import checks
-from tallyard.operators.quality.export_audit import export_path, require_exports, text_rules, with_types
+from tallyard.operators.quality.export_audit import export_path, parsed_exports, require_exports
 from tallyard.operators.quality.integrity import KeyCensus
 from tallyard.operators.quality.screening import REASON, set_aside
 from tallyard.session import run_concurrently, small_table
+from tallyard.sources import files
 from tallyard.sources.csv_export import export_csv, export_size, read_export
 from tallyard.sources.retail import Tables
-from tallyard.sources.scratch import temporary_folder
+from tallyard.sources.scratch import materialize, temporary_folder
+
+log = logging.getLogger(__name__)
 
 SET_ASIDE_FOLDER = "set_aside"
+EARLIER_RELEASES_FOLDER = "_earlier"
 
 SORT_KEYS = GOLD_KEYS | {"aux_loyal_customers": "ranking_position", "aux_loyal_categories": "ranking_position"}
 
 MANIFEST_SCHEMA = """
     table_name string, row_count bigint, column_count int, set_aside bigint, size_bytes bigint, status string"""
 
+_PAID_AMOUNTS = ("total", "discount_amount")
+_CHECKED_COLUMNS = {*GOLD_KEYS.values(), *(link.column for link in GOLD_FOREIGN_KEYS), "status", *_PAID_AMOUNTS}
+
 
 def export_gold_layer(spark: SparkSession, layer: GoldLayer, output_dir: str) -> DataFrame:
     """Replace the exports in ``output_dir`` and return one manifest row per table.
 
-    Nothing is written unless the layer passes its checks. A second export goes to scratch space, and must have the
-    same content. The rows set aside go to the folder ``set_aside``, each with its reason.
+    The layer must pass its checks, and a hidden draft of the files must pass theirs and equal a second export. Until
+    then an earlier export is not touched; afterwards it is kept under ``_earlier``. The rows set aside go to the folder
+    ``set_aside``, each with its reason.
     """
-    checks.enforce(*layer.reports)
-    with temporary_folder(spark, "second-export") as second_dir:
-        writes = _table_writes(layer, output_dir, second_dir) + _set_aside_writes(layer, output_dir)
-        (kept, lost), *_ = run_concurrently(spark, partial(_row_counts, layer), *writes)
-        written = _verify_files(spark, layer.tables, kept, output_dir, second_dir)
+    require_exports(spark, output_dir, layer.tables, complete=False)
+    with files.new_draft(spark, output_dir) as draft, temporary_folder(spark, "second-export") as second_dir:
+        validate, count = partial(checks.enforce, *layer.reports), partial(_row_counts, layer)
+        (kept, lost), *_ = run_concurrently(spark, count, validate, *_writes(layer, draft, second_dir))
+        _verify_files(spark, layer.tables, kept, draft, second_dir)
+        _swap_in(spark, draft, output_dir)
     manifest = [
         {
             "table_name": name,
-            "row_count": written[name].row_count,
+            "row_count": kept[name],
             "column_count": len(rows.columns),
             "set_aside": lost[name],
             "size_bytes": export_size(spark, export_path(output_dir, name)),
@@ -54,21 +66,37 @@ def export_gold_layer(spark: SparkSession, layer: GoldLayer, output_dir: str) ->
     return small_table(spark, manifest, MANIFEST_SCHEMA)
 
 
-def _table_writes(layer: GoldLayer, *folders: str) -> list[Callable[[], None]]:
-    return [
-        partial(export_csv, rows, export_path(folder, name), [SORT_KEYS[name]])
-        for name, rows in layer.tables.items()
-        for folder in folders
-    ]
+def release_gold_layer(spark: SparkSession, layer: GoldLayer, expected: DataFrame, output_dir: str) -> DataFrame:
+    """Export the layer only if all its figures are the ``expected`` ones, and return the comparison either way."""
+    comparison = materialize(compare_figures(release_figures(layer.tables, layer.metrics), expected), "figures")
+    if failed := comparison.where("NOT passed").select("figure").distinct().collect():
+        log.warning("nothing is exported, since these figures differ: %s", ", ".join(sorted(name for name, in failed)))
+    else:
+        export_gold_layer(spark, layer, output_dir)
+    return comparison
 
 
-def _set_aside_writes(layer: GoldLayer, folder: str) -> list[Callable[[], None]]:
+def _writes(layer: GoldLayer, folder: str, second_folder: str) -> list[Callable[[], None]]:
+    """The second export is compared by a fingerprint that ignores order, so only the first is sorted."""
+    tables, invalid_dir = layer.tables.items(), f"{folder}/{SET_ASIDE_FOLDER}"
+    screened = {link.table for link in SCREENED_FOREIGN_KEYS}
     return [
-        partial(export_csv, set_aside(layer.screened[name]), export_path(f"{folder}/{SET_ASIDE_FOLDER}", name))
-        for name in {link.table for link in SCREENED_FOREIGN_KEYS}
+        *(partial(export_csv, rows, export_path(folder, name), [SORT_KEYS[name]]) for name, rows in tables),
+        *(partial(export_csv, rows, export_path(second_folder, name)) for name, rows in tables),
+        *(partial(export_csv, set_aside(layer.screened[name]), export_path(invalid_dir, name)) for name in screened),
     ]
 
 
+def _swap_in(spark: SparkSession, draft: str, output_dir: str) -> None:
+    """Only renames are left at this point, so the folder is incomplete for no more than a moment."""
+    earlier = f"{output_dir}/{EARLIER_RELEASES_FOLDER}/{datetime.now(UTC):%Y%m%d-%H%M%S-%f}"
+    for entry in files.list_folder(spark, draft):
+        live = f"{output_dir}/{entry.name}"
+        if files.exists(spark, live):
+            files.publish(spark, live, f"{earlier}/{entry.name}")
+        files.publish(spark, entry.path, live)
+
+
 def _row_counts(layer: GoldLayer) -> tuple[Counter[str], Counter[str]]:
     """Per table, the number of rows kept and the number set aside."""
     flags = union_all(
@@ -81,37 +109,35 @@ def _row_counts(layer: GoldLayer) -> tuple[Counter[str], Counter[str]]:
     return kept, lost
 
 
-def _verify_files(
-    spark: SparkSession, tables: Tables, row_counts: Counter[str], folder: str, second_folder: str
-) -> dict[str, Row]:
-    """Reread both exports, which also checks their headers, and return each table's row count and fingerprint."""
+def _verify_files(spark: SparkSession, tables: Tables, row_counts: Counter[str], folder: str, second: str) -> None:
+    """Reread each export once, which also checks its headers, and compare the two."""
     require_exports(spark, folder, tables)
-    texts, second_texts = (
-        {name: read_export(spark, export_path(place, name), rows.columns) for name, rows in tables.items()}
-        for place in (folder, second_folder)
-    )
-    written, written_again, _ = run_concurrently(
+
+    def reread(place: str) -> Tables:
+        return {name: read_export(spark, export_path(place, name), rows.columns) for name, rows in tables.items()}
+
+    written, written_again = run_concurrently(
         spark,
-        lambda: {row.name: row for row in fingerprints(texts).collect()},
-        lambda: {row.name: row for row in fingerprints(second_texts).collect()},
-        lambda: checks.enforce(*_file_reports(tables, texts)),
+        lambda: _checked_fingerprints(spark, tables, reread(folder)),
+        lambda: {row.name: row for row in fingerprints(reread(second)).collect()},
     )
     problems = [f"two exports of {name} differ" for name in tables if written[name] != written_again[name]]
     problems += [f"{name} lost or gained rows" for name in tables if written[name].row_count != row_counts[name]]
     if problems:
         raise ChecksFailed(problems)
-    return written
 
 
-def _file_reports(tables: Tables, texts: Tables) -> list[DataFrame]:
-    """The checks of types, date formats, keys, references and paid totals on the reread exports."""
-    typed = {name: with_types(texts[name], rows.schema) for name, rows in tables.items()}
-    paid, paid_in_files = (
-        version["fact_orders"].where(has_status(PAID)).selectExpr("1 AS orders", "total", "discount_amount")
-        for version in (tables, typed)
-    )
-    return [
-        union_all(checks.check_rows(texts[name], name, text_rules(rows.schema)) for name, rows in tables.items()),
-        KeyCensus(typed, GOLD_KEYS, GOLD_FOREIGN_KEYS).checks(),
-        checks.check_totals(paid_in_files, "paid_orders", paid, paid.columns),
-    ]
+def _checked_fingerprints(spark: SparkSession, tables: Tables, texts: Tables) -> dict[str, Row]:
+    """Check types, date formats, keys, references and paid totals of reread exports, and fingerprint them."""
+    with parsed_exports(texts, tables, _CHECKED_COLUMNS) as parsed:
+        paid, paid_in_files = (
+            version["fact_orders"].where(has_status(PAID)).selectExpr("1 AS orders", *_PAID_AMOUNTS)
+            for version in (tables, parsed.tables)
+        )
+        reports = [
+            parsed.text_faults,
+            KeyCensus(parsed.tables, GOLD_KEYS, GOLD_FOREIGN_KEYS).checks(),
+            checks.check_totals(paid_in_files, "paid_orders", paid, paid.columns),
+        ]
+        found, _ = run_concurrently(spark, parsed.fingerprints.collect, partial(checks.enforce, *reports))
+    return {row.name: row for row in found}

@@ -1,5 +1,7 @@
 """The gold layer: the twelve tables behind the dashboard, built from valid rows only."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,32 +17,47 @@ from tallyard.operators.quality import checks, screening
 from tallyard.operators.quality.integrity import KeyCensus
 from tallyard.session import map_concurrently, run_concurrently
 from tallyard.sources.retail import Tables
-from tallyard.sources.scratch import materialize
+from tallyard.sources.scratch import materialize, temporary_folder, temporary_table
 
 
 @dataclass(frozen=True)
 class GoldLayer:
     """The twelve ``tables``, and the ``screened`` dimensions and facts with their invalid rows still in them.
 
-    ``reports`` are the checks of keys, references, calendar, column names, totals and rankings.
+    ``metrics`` are those of all paying customers, from which the loyalty lists were drawn. ``reports`` are the checks
+    of keys, references, calendar, column names, totals and rankings.
     """
 
     tables: Tables
     screened: Tables
+    metrics: DataFrame
     reports: list[DataFrame]
 
 
-def build_gold_layer(
+@contextmanager
+def gold_layer(
     spark: SparkSession,
     sources: Tables,
     product_name: str,
     period: Period = DASHBOARD_PERIOD,
     min_categories: int = loyalty.MIN_CATEGORIES,
-) -> GoldLayer:
-    """Build and store the layer, with recommendations for the product of that name. The sources are only read."""
-    screened = _screened_star_schema(spark, sources, period)
-    tables = {name: screening.kept(rows) for name, rows in screened.items()}
-    valid = _as_sources(tables, sources)
+) -> Iterator[GoldLayer]:
+    """Build the layer, with recommendations for the product of that name. The sources are only read.
+
+    The facts are stored for the length of the block, and removed after it.
+    """
+    with temporary_folder(spark, "gold-layer") as folder:
+        screened = _screened(spark, star_tables(spark, sources, period), sources, folder)
+        star = {name: screening.kept(rows) for name, rows in screened.items()}
+        tables, metrics = with_lists(spark, star, sources, product_name, min_categories)
+        yield GoldLayer(tables, screened, metrics, _reports(tables, screened, metrics, sources, period, min_categories))
+
+
+def with_lists(
+    spark: SparkSession, star: Tables, sources: Tables, product_name: str, min_categories: int = loyalty.MIN_CATEGORIES
+) -> tuple[Tables, DataFrame]:
+    """The dimensions and facts together with the dashboard's three lists, and the customer metrics behind those."""
+    valid = _as_sources(star, sources)
 
     def loyalty_tables() -> list[DataFrame]:
         metrics = materialize(loyalty.lenient_customer_metrics(valid), "customer-metrics")
@@ -49,12 +66,19 @@ def build_gold_layer(
         return [metrics, *map_concurrently(spark, materialize, lists)]
 
     def recommendation_table() -> DataFrame:
-        purchases = materialize(purchase_pairs(valid), "purchases")
-        return materialize(product_recommendations(purchases, sources["products"], product_name))
+        with temporary_table(purchase_pairs(valid), "purchases") as purchases:
+            return materialize(product_recommendations(purchases, sources["products"], product_name))
 
     (metrics, customers, categories), recommended = run_concurrently(spark, loyalty_tables, recommendation_table)
-    tables |= {"aux_loyal_customers": customers, "aux_loyal_categories": categories, "aux_recommendations": recommended}
-    reports = [
+    lists = {"aux_loyal_customers": customers, "aux_loyal_categories": categories, "aux_recommendations": recommended}
+    return {**star, **lists}, metrics
+
+
+def _reports(
+    tables: Tables, screened: Tables, metrics: DataFrame, sources: Tables, period: Period, min_categories: int
+) -> list[DataFrame]:
+    valid = _as_sources(tables, sources)
+    return [
         KeyCensus(tables, GOLD_KEYS, GOLD_FOREIGN_KEYS).checks(),
         checks.check_calendar(tables["dim_date"], "dim_date", "date", *period),
         checks.check_rows(tables["fact_orders"], "fact_orders", [gold_rules.ORDER_EQUATION]),
@@ -62,15 +86,16 @@ def build_gold_layer(
         *gold_rules.product_checks(screened["dim_product"], sources),
         *gold_rules.order_checks(screened["fact_orders"], sources),
         *gold_rules.order_item_checks(tables["fact_order_items"]),
+        *gold_rules.paid_line_checks(valid),
         *gold_rules.customer_metric_checks(metrics, valid),
-        *gold_rules.loyalty_checks(customers, categories, min_categories),
-        *gold_rules.recommendation_checks(recommended, LIST_LENGTH),
+        *gold_rules.loyalty_checks(tables["aux_loyal_customers"], tables["aux_loyal_categories"], min_categories),
+        *gold_rules.recommendation_checks(tables["aux_recommendations"], LIST_LENGTH),
     ]
-    return GoldLayer(tables, screened, reports)
 
 
-def _screened_star_schema(spark: SparkSession, sources: Tables, period: Period) -> Tables:
-    star = {
+def star_tables(spark: SparkSession, sources: Tables, period: Period = DASHBOARD_PERIOD) -> Tables:
+    """The five dimensions and four facts, with no row set aside."""
+    return {
         "dim_date": dim_date(spark, period),
         "dim_customer": star_schema.dim_customer(sources),
         "dim_product": star_schema.dim_product(sources),
@@ -81,6 +106,9 @@ def _screened_star_schema(spark: SparkSession, sources: Tables, period: Period)
         "fact_returns": star_schema.fact_returns(sources),
         "fact_return_items": star_schema.fact_return_items(sources),
     }
+
+
+def _screened(spark: SparkSession, star: Tables, sources: Tables, folder: str) -> Tables:
     lookups = {name: sources[name] for name in star_schema.PRODUCT_LOOKUPS}
     screened = screening.screen(
         spark,
@@ -88,6 +116,7 @@ def _screened_star_schema(spark: SparkSession, sources: Tables, period: Period)
         keys=GOLD_KEYS | dict.fromkeys(lookups, "id"),
         foreign_keys=SCREENED_FOREIGN_KEYS,
         rules={"fact_orders": [gold_rules.ORDER_EQUATION]},
+        folder=folder,
     )
     return {name: screened[name] for name in star}
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tallyard.functions.order_rules import HEADER_AMOUNTS
-from tallyard.operators.core.grain import customer_orders, distinct_orders
+from tallyard.operators.core.grain import PAID, customer_orders, distinct_orders, has_status, names, variant_catalog
 from tallyard.operators.modeling.calendars import DASHBOARD_PERIOD, Period
 from tallyard.operators.modeling.star_schema import PRODUCT_LOOKUPS
 from tallyard.operators.quality import checks
@@ -95,6 +95,16 @@ def order_item_checks(fact_order_items: DataFrame) -> list[DataFrame]:
     return [checks.check_columns(fact_order_items, "fact_order_items", forbidden=HEADER_AMOUNTS)]
 
 
+def paid_line_checks(sources: Tables) -> list[DataFrame]:
+    """Looking up variant, product and category neither loses nor multiplies a line of a paid order."""
+    paid_orders = sources["shop_orders"].where(has_status(PAID)).selectExpr("id AS order_id")
+    paid = sources["order_items"].join(paid_orders, "order_id", "left_semi").groupBy("product_variant_id").count()
+    catalog = variant_catalog(sources).join(names(sources["categories"], "category"), "category_id")
+    matches = catalog.groupBy("product_variant_id").count().toDF("product_variant_id", "matches")
+    changed = checks.Finding("paid_lines", checks.WHOLE_TABLE, "row_count", "sum(count * abs(zeroifnull(matches) - 1))")
+    return [checks.report(paid.join(matches, "product_variant_id", "left"), [changed])]
+
+
 def customer_metric_checks(metrics: DataFrame, sources: Tables) -> list[DataFrame]:
     """The revenue of all customers together is that of their paid orders."""
     orders = customer_orders(sources["shop_orders"], "total").withColumnRenamed("total", "paid_revenue")

@@ -1,6 +1,8 @@
 """Proving that CSV exports hold what was written to them."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,14 +10,16 @@ from pyspark.sql import types as T
 
 from tallyard.errors import ChecksFailed, SourceError
 from tallyard.functions.cells import DATE_SHAPE, FRACTION_SHAPE, TIMESTAMP_SHAPE
-from tallyard.functions.columns import literals, quoted
-from tallyard.operators.core.multisets import fingerprints
+from tallyard.functions.columns import literal, literals, quoted
+from tallyard.operators.core.joins import union_all
+from tallyard.operators.core.multisets import fingerprints, row_hashes, summed_hashes
 from tallyard.operators.quality import checks
 from tallyard.session import run_concurrently, small_table
 from tallyard.sources.csv_export import export_csv, export_size, read_export
 from tallyard.sources.csv_folder import CSV_SUFFIX, csv_paths
 from tallyard.sources.csv_scan import csv_reader
-from tallyard.sources.scratch import materialize
+from tallyard.sources.retail import Tables
+from tallyard.sources.scratch import materialize, temporary_table
 
 _SHAPES = {
     "boolean": "true|false",
@@ -51,6 +55,39 @@ def text_rules(schema: T.StructType) -> list[checks.Rule]:
     return rules
 
 
+class ParsedExports(NamedTuple):
+    """Some typed columns of each reread table, a report of the broken ``text_rules``, and the tables' fingerprints."""
+
+    tables: Tables
+    text_faults: DataFrame
+    fingerprints: DataFrame
+
+
+@contextmanager
+def parsed_exports(texts: Tables, originals: Tables, columns: Collection[str]) -> Iterator[ParsedExports]:
+    """Parse reread exports a single time, keeping for a block only each row's hash, faults and some ``columns``."""
+    kept = {column: kind for rows in originals.values() for column, kind in rows.dtypes if column in columns}
+
+    def digest(name: str) -> DataFrame:
+        schema = originals[name].schema
+        faults = (f"IF({broken}, {literal(f'{column} {check}')}, NULL)" for column, check, broken in text_rules(schema))
+        cells = {column: quoted(column) if column in schema.names else "NULL" for column in kept}
+        return texts[name].selectExpr(
+            f"{literal(name)} AS name",
+            *row_hashes(texts[name]),
+            f"concat_ws(', ', {', '.join(faults) or 'NULL'}) AS faults",
+            *(f"try_cast({cells[column]} AS {kind}) AS {quoted(column)}" for column, kind in kept.items()),
+        )
+
+    with temporary_table(union_all(map(digest, texts)), "parsed-exports") as rows:
+        faulty = rows.where("faults != ''").groupBy("name", "faults").count()
+        yield ParsedExports(
+            {name: rows.where(F.col("name") == name) for name in texts},
+            faulty.selectExpr("name", "faults", "'text'", "count", "false").toDF(*checks.Finding._fields, "passed"),
+            summed_hashes(rows.select("name", "high", "low"), texts),
+        )
+
+
 def describe_exports(spark: SparkSession, folder: str) -> DataFrame:
     """One row per CSV export in a folder, measured on the files: its size and the fingerprint of its content."""
     if not (paths := csv_paths(spark, folder)):
@@ -64,11 +101,11 @@ def describe_exports(spark: SparkSession, folder: str) -> DataFrame:
     return described.join(fingerprints(texts), "name")
 
 
-def require_exports(spark: SparkSession, folder: str, tables: Collection[str]) -> None:
-    """Fail unless the folder holds an export of each table and no other CSV export."""
+def require_exports(spark: SparkSession, folder: str, tables: Collection[str], complete: bool = True) -> None:
+    """Fail if the folder holds a CSV export of anything but the tables or, if it should be ``complete``, lacks one."""
     found = set(csv_paths(spark, folder))
     wanted = {table + CSV_SUFFIX for table in tables}
-    problems = [f"missing export {name}" for name in sorted(wanted - found)]
+    problems = [f"missing export {name}" for name in sorted(wanted - found) if complete]
     problems += [f"extra export {name}" for name in sorted(found - wanted)]
     if problems:
         raise ChecksFailed(problems)

@@ -10,7 +10,7 @@ from tallyard.operators.quality.checks import Rule
 from tallyard.operators.quality.integrity import ForeignKey
 from tallyard.session import map_concurrently
 from tallyard.sources.retail import Tables
-from tallyard.sources.scratch import materialize
+from tallyard.sources.scratch import scratch_path, store_at
 
 REASON = "set_aside_reason"
 
@@ -31,12 +31,15 @@ def screen(
     keys: Mapping[str, str],
     foreign_keys: Sequence[ForeignKey],
     rules: Mapping[str, Sequence[Rule]],
+    folder: str | None = None,
 ) -> dict[str, DataFrame]:
     """Every table with a ``set_aside_reason`` column, which is null for valid rows. Keys must be unique.
 
     A row is invalid if it breaks one of its table's rules, or if a foreign key is null without being allowed to,
-    is unknown, or points to an invalid row. Parents are therefore screened and stored before their children.
+    is unknown, or points to an invalid row. Parents are therefore screened before their children. They are stored in
+    ``folder``, or else in scratch space.
     """
+    folder = folder or scratch_path(spark, "screened")
     screened: dict[str, DataFrame] = {}
 
     def screen_table(name: str) -> DataFrame:
@@ -53,7 +56,7 @@ def screen(
         if not reasons:
             return rows.withColumn(REASON, F.lit(None).cast("string"))
         reason = F.nullif(F.concat_ws("; ", *reasons), F.lit(""))
-        return materialize(rows.select(*tables[name].columns, reason.alias(REASON)), name)
+        return store_at(rows.select(*tables[name].columns, reason.alias(REASON)), f"{folder}/{name}")
 
     order = TopologicalSorter({name: {link.parent for link in foreign_keys if link.table == name} for name in tables})
     order.prepare()

@@ -7,6 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyard.operators.affinity import recommendations
 from tallyard.operators.affinity.purchases import purchase_pairs
@@ -14,8 +15,9 @@ from tallyard.operators.commerce import loyalty
 from tallyard.operators.ingest.incremental import insert_missing
 from tallyard.operators.modeling import gold_rules, star_schema
 from tallyard.operators.modeling.calendars import REPORTING_PERIOD, Period, extend_reporting_calendar
-from tallyard.operators.modeling.gold_export import export_gold_layer
-from tallyard.operators.modeling.gold_layer import build_gold_layer
+from tallyard.operators.modeling.gold_export import export_gold_layer, release_gold_layer
+from tallyard.operators.modeling.gold_figures import FIGURES_SCHEMA, release_figures
+from tallyard.operators.modeling.gold_layer import gold_layer
 from tallyard.operators.modeling.gold_rules import GOLD_KEYS
 from tallyard.operators.quality import checks
 from tallyard.plans.defaults import FEATURED_PRODUCT
@@ -33,8 +35,23 @@ def gold_layer_build(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, product_name: str = FEATURED_PRODUCT
 ) -> DataFrame:
     """Build all twelve tables from the valid rows, validate them, export them as CSV and verify the exports."""
-    layer = build_gold_layer(spark, RetailTables(spark, data_dir), product_name)
-    return export_gold_layer(spark, layer, output_dir or scratch_path(spark, "gold"))
+    with gold_layer(spark, RetailTables(spark, data_dir), product_name) as layer:
+        return export_gold_layer(spark, layer, output_dir or scratch_path(spark, "gold"))
+
+
+def gold_release_figures(spark: SparkSession, data_dir: str, product_name: str = FEATURED_PRODUCT) -> DataFrame:
+    """The layer's row counts, headline figures and rankings, to be saved and signed off before a release."""
+    with gold_layer(spark, RetailTables(spark, data_dir), product_name) as layer:
+        return materialize(release_figures(layer.tables, layer.metrics), "figures")
+
+
+def gold_release(
+    spark: SparkSession, data_dir: str, expected_figures: str, output_dir: str, product_name: str = FEATURED_PRODUCT
+) -> DataFrame:
+    """Build the layer and export it only if its figures equal those in the Parquet table ``expected_figures``."""
+    expected = spark.read.parquet(expected_figures).to(StructType.fromDDL(FIGURES_SCHEMA))
+    with gold_layer(spark, RetailTables(spark, data_dir), product_name) as layer:
+        return release_gold_layer(spark, layer, expected, output_dir)
 
 
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from tallyard.operators.core.joins import union_all
 from tallyard.operators.ingest.records import read_columns
 from tallyard.operators.modeling import gold_rules, star_schema
 from tallyard.operators.modeling.gold_export import export_gold_layer
-from tallyard.operators.modeling.gold_layer import build_gold_layer
+from tallyard.operators.modeling.gold_layer import gold_layer
 from tallyard.operators.modeling.gold_rules import EXCHANGE_FOREIGN_KEY, SOURCE_FOREIGN_KEYS
 from tallyard.operators.quality import checks, order_review
 from tallyard.operators.quality.integrity import ForeignKey, KeyCensus
@@ -55,7 +55,8 @@ def gold_validation_gate(
         log.warning("publishing is refused: %s", refusal)
         return report
     if output_dir:
-        export_gold_layer(spark, build_gold_layer(spark, sources, product_name), output_dir)
+        with gold_layer(spark, sources, product_name) as layer:
+            export_gold_layer(spark, layer, output_dir)
     return report
 
 
@@ -95,6 +96,6 @@ def order_line_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payment_reconciliation(spark: SparkSession, data_dir: str, file_name: str = "payments.csv") -> DataFrame:
-    """The orders that are overpaid, underpaid, unknown or not due, going by the settled payments of a file."""
+    """The orders that are unpaid, overpaid, underpaid, unknown or not due, going by a file's settled payments."""
     payments = read_columns(open_csv_folder(spark, data_dir), file_name, back_office.PAYMENTS_SCHEMA)
     return back_office.unbalanced_payments(RetailTables(spark, data_dir)["shop_orders"], payments)

@@ -2,16 +2,20 @@
 
 import csv
 import shutil
+from decimal import Decimal
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from tallyard.errors import ChecksFailed, WriteRefused
 from tallyard.operators.modeling import gold_export
-from tallyard.operators.modeling.gold_export import export_gold_layer
-from tallyard.operators.modeling.gold_layer import build_gold_layer
-from tallyard.operators.modeling.gold_rules import GOLD_KEYS
+from tallyard.operators.modeling.gold_export import export_gold_layer, release_gold_layer
+from tallyard.operators.modeling.gold_figures import FIGURES_SCHEMA, release_figures
+from tallyard.operators.modeling.gold_layer import gold_layer
+from tallyard.operators.modeling.gold_rules import GOLD_KEYS, paid_line_checks
 from tallyard.operators.quality import checks, export_audit, screening
 from tallyard.operators.quality.integrity import ForeignKey
 from tallyard.plans import exports, gold, gold_sql, validation
@@ -20,7 +24,7 @@ from tallyard.session import settings_applied
 from tallyard.sources.csv_export import export_csv, read_export
 from tallyard.sources.retail import RetailTables
 from tests import messy_shop
-from tests.support import assert_matches_sql, rows_of, run_sql, table
+from tests.support import assert_matches_sql, rows_of, run_sql, shop, table
 
 GOLD_SOURCES = {
     "dim_employee": "employees",
@@ -99,18 +103,75 @@ def test_a_layer_that_fails_validation_exports_nothing(spark, messy_dir, tmp_pat
     sources = dict(RetailTables(spark, messy_dir))
     sources["locations"] = sources["locations"].union(sources["locations"])
     with pytest.raises(ChecksFailed, match=r"dim_location.location_id key.*fact_orders.total total"):
-        export_gold_layer(spark, build_gold_layer(spark, sources, FEATURED_PRODUCT), str(tmp_path))
+        with gold_layer(spark, sources, FEATURED_PRODUCT) as layer:
+            export_gold_layer(spark, layer, str(tmp_path))
     assert not list(tmp_path.iterdir())
 
 
-def test_a_row_lost_while_writing_is_noticed_in_the_files(spark, messy_dir, tmp_path, monkeypatch):
-    def lossy_export(rows, path, sort_by=()):
-        damaged = path == f"{tmp_path}/aux_recommendations.csv"
-        export_csv(rows.where("rank > 1") if damaged else rows, path, sort_by)
-
-    monkeypatch.setattr(gold_export, "export_csv", lossy_export)
-    with pytest.raises(ChecksFailed, match="two exports of aux_recommendations differ; aux_recommendations lost"):
-        gold.gold_layer_build(spark, messy_dir, str(tmp_path))
+@pytest.fixture(scope="module")
+def layer(spark, messy_dir):
+    with gold_layer(spark, RetailTables(spark, messy_dir), FEATURED_PRODUCT) as built_layer:
+        stored_facts = [Path(urlparse(file).path) for file in built_layer.tables["fact_orders"].inputFiles()]
+        yield built_layer
+    assert stored_facts and not any(file.exists() for file in stored_facts)
+
+
+def contents(folder: Path) -> dict[Path, bytes]:
+    return {file.relative_to(folder): file.read_bytes() for file in folder.rglob("*") if file.is_file()}
+
+
+@pytest.mark.parametrize(
+    ("damage", "complaint"),
+    [
+        (lambda rows: rows.where("rank > 1"), "two exports of aux_recommendations differ; aux_recommendations lost"),
+        (lambda rows: rows.withColumn("similarity", F.lit("high")), r"aux_recommendations.similarity type text \(5\)"),
+    ],
+    ids=["lost-row", "wrong-type"],
+)
+def test_damaged_files_are_noticed_and_the_earlier_export_stays(
+    spark, layer, built, tmp_path, monkeypatch, damage, complaint
+):
+    def faulty_export(rows, path, sort_by=()):
+        damaged = path.startswith(str(tmp_path)) and path.endswith("/aux_recommendations.csv")
+        export_csv(damage(rows) if damaged else rows, path, sort_by)
+
+    output = shutil.copytree(built[0], tmp_path / "gold")
+    monkeypatch.setattr(gold_export, "export_csv", faulty_export)
+    with pytest.raises(ChecksFailed, match=complaint):
+        export_gold_layer(spark, layer, str(output))
+    assert contents(output) == contents(built[0])
+
+
+def test_a_release_needs_the_expected_figures_and_keeps_what_it_replaces(spark, layer, built, tmp_path, caplog):
+    output = shutil.copytree(built[0], tmp_path / "gold")
+    figures = {row[:2]: row.value for row in release_figures(layer.tables, layer.metrics).collect()}
+    assert len(figures) == 40
+    assert all(figures[entry.table_name, 0] == entry.row_count for entry in built[1].collect())
+
+    def release(changes: dict) -> list[tuple]:
+        rows = [(*key, value + changes[key] if key in changes else value) for key, value in figures.items()]
+        comparison = release_gold_layer(spark, layer, table(spark, FIGURES_SCHEMA, rows), str(output))
+        return sorted(rows_of(comparison.groupBy("passed", "published").count()))
+
+    step = Decimal("0.000001")
+    assert release({("paid_revenue", 0): step, ("similarity", 1): 2 * step}) == [(False, False, 2), (True, False, 38)]
+    assert "paid_revenue, similarity" in caplog.text and contents(output) == contents(built[0])
+    assert release({("similarity", 1): step}) == [(True, True, 40)]
+    [replaced] = (output / "_earlier").iterdir()
+    assert contents(replaced) == contents(built[0])
+    assert read_parts(output / "fact_orders.csv") == read_parts(built[0] / "fact_orders.csv")
+
+
+def test_a_lookup_that_loses_or_multiplies_paid_lines_is_counted(spark):
+    tables = shop(
+        spark,
+        shop_orders=[{"id": 1, "status": "paid"}, {"id": 2, "status": "draft"}],
+        order_items=[{"order_id": 1 + (n > 3), "product_variant_id": n} for n in (1, 2, 2, 3, 4)],
+        product_variants=[{"id": n, "product_id": n} for n in (1, 2, 3)],
+        products=[{"id": n, "category_id": n} for n in (1, 2, 3)],
+        categories=[{"id": n} for n in (1, 2, 2)],
+    )
+    assert rows_of(paid_line_checks(tables)[0], "violations") == [(3,)]
 
 
 def test_a_row_set_aside_takes_its_children_with_it(spark):
