@@ -55,8 +55,10 @@ def product_return_rates(tables: Tables) -> DataFrame:
     lines = distinct_lines(tables["order_items"], "quantity")
     return (
         join_summary(lines, distinct_orders(tables["shop_orders"]), "order_id", "left_semi")
-        .join(variant_catalog(tables), "product_variant_id")
         .join(returned, "order_item_id", "left")
+        .groupBy("product_variant_id")
+        .agg(*(F.sum(units).alias(units) for units in ("quantity", "returned", "exchanged")))
+        .join(variant_catalog(tables), "product_variant_id")
         .groupBy("product_id")
         .agg(
             sum_or_zero("quantity").alias("sold_units"),

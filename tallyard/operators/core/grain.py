@@ -41,8 +41,8 @@ def distinct_lines(order_items: DataFrame, *columns: ColumnOrName) -> DataFrame:
 
 
 def ordered_variants(order_items: DataFrame) -> DataFrame:
-    """The distinct pairs of ``order_id`` and ``product_variant_id``, for analyses that ignore quantities."""
-    return order_items.select("order_id", "product_variant_id").distinct()
+    """``order_id`` and ``product_variant_id`` with their repeats, for analyses that drop repeats later anyway."""
+    return order_items.select("order_id", "product_variant_id")
 
 
 def variant_catalog(tables: Tables, active_only: bool = False) -> DataFrame:

@@ -22,6 +22,9 @@ MEMORY_CHOICES = (0.99, 0.97, 0.94, 0.88, 0.75)
 
 BASELINE_MONTHS = 3
 
+# Trend and season cannot be told apart within a single year.
+MONTHS_FOR_SEASON = 13
+
 _HELD_OUT_MONTHS = 6
 _MARKET_MEMORY = 0.95
 
@@ -40,11 +43,16 @@ class DemandModel:
     memory: float
 
     @classmethod
-    def fit(cls, series: DataFrame, keys: Sequence[str], cutoff: date) -> "DemandModel":
-        """Learn from a stored ``monthly_demand`` table. Months after the cutoff are not looked at."""
+    def fit(
+        cls, series: DataFrame, keys: Sequence[str], cutoff: date, months_for_season: int = MONTHS_FOR_SEASON
+    ) -> "DemandModel":
+        """Learn from a stored ``monthly_demand`` table. Months after the cutoff are not looked at.
+
+        With a history of fewer than ``months_for_season`` months, trend and season are held near zero.
+        """
         history = _with_age(series, cutoff).where("age >= 0")
         market = dict(history.groupBy("age").agg(F.sum("units").alias("units")).where("units > 0").collect())
-        return cls(cutoff, market, _fit_market(market), _choose_memory(history, keys, market))
+        return cls(cutoff, market, _fit_market(market, months_for_season), _choose_memory(history, keys, market))
 
     def market_units(self, age: int) -> float:
         """The units that all series together are expected to sell in a month."""
@@ -79,13 +87,12 @@ def _market_terms(ages: Sequence[int]) -> np.ndarray:
     return np.column_stack([np.ones(len(ages)), -ages / 12, np.eye(12)[ages % 12]])
 
 
-def _fit_market(market: Mapping[int, int]) -> np.ndarray:
+def _fit_market(market: Mapping[int, int], months_for_season: int) -> np.ndarray:
     """Reweighted least squares on one total per month, so that a partial month or a freak order hardly counts."""
     ages = sorted(market)
     terms, target = _market_terms(ages), np.log([float(market[age]) for age in ages])
     recency = _MARKET_MEMORY ** np.array(ages, dtype=float)
-    # Trend and season cannot be told apart within a single year, so until then both are held near zero.
-    penalty = np.diag([1e-9] + [1e-3 if len(ages) > 12 else 1e3] * (terms.shape[1] - 1))
+    penalty = np.diag([1e-9] + [1e-3 if len(ages) >= months_for_season else 1e3] * (terms.shape[1] - 1))
     # The first pass hardly favours recent months, so that one recent freak cannot capture the fit.
     weights = recency**0.25
     for _ in range(_FIT_PASSES):

@@ -65,12 +65,27 @@ def demand_lines(
         # Once stored, the few variants are known to be few, and their lines are picked out during the scan.
         catalog = materialize(catalog.where(f"product_name = {literal(product_name)}"), "variants")
         lines = lines.join(catalog, "product_variant_id", "left_semi")
+    dated = _dated_lines(lines, tables, before, statuses)
+    return dated.join(catalog, "product_variant_id").select(*_DEMAND_LINE_COLUMNS)
+
+
+def _dated_lines(lines: DataFrame, tables: Tables, before: date, statuses: Statuses) -> DataFrame:
     orders = tables["shop_orders"].where(F.col("placed_at") < start_of_day(before))
+    headers = distinct_orders(orders, "status", "placed_at", statuses=statuses)
+    return distinct_lines(lines, "quantity").join(headers, "order_id")
+
+
+def catalog_demand(tables: Tables, before: date, keys: Sequence[str]) -> DataFrame:
+    """The monthly demand of all active products, by ``keys`` of the catalogue.
+
+    Lines are summed per variant and month before they meet the catalogue, so a best seller is no hot key.
+    """
+    lines = _dated_lines(tables["order_items"], tables, before, DEMAND_STATUSES)
     return (
-        distinct_lines(lines, "quantity")
-        .join(distinct_orders(orders, "status", "placed_at", statuses=statuses), "order_id")
-        .join(catalog, "product_variant_id")
-        .select(*_DEMAND_LINE_COLUMNS)
+        monthly_demand(lines, ["product_variant_id"])
+        .join(variant_catalog(tables, active_only=True), "product_variant_id")
+        .groupBy(*keys, "month")
+        .agg(sum_or_zero("units").alias("units"))
     )
 
 

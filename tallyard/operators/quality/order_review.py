@@ -10,6 +10,7 @@ from tallyard.functions.money import differs
 from tallyard.functions.order_rules import HEADER_AMOUNTS, HEADER_TIMES
 from tallyard.operators.core.grain import distinct_orders
 from tallyard.operators.quality import outliers, profiling
+from tallyard.sources.scratch import materialize
 
 OUTLIER_COLUMNS = ("id", "order_number", *HEADER_AMOUNTS)
 CODED_COLUMNS = ("channel", "status")
@@ -52,22 +53,17 @@ def review_orders(orders: DataFrame) -> OrderReview:
     """Review the orders as stored, repeats included. Nothing is removed or corrected."""
     fences = outliers.exact_fences(orders, "total")
     repeats = {"repeated_ids": ["id"], "repeated_numbers": ["order_number"], "repeated_rows": orders.columns}
-    summary = profiling.summarize(
-        orders,
-        {"row_count": F.count("*")},
-        outliers.outlier_figures(fences, "total"),
-        profiling.null_figures({"null_cells": orders.columns}),
-        profiling.duplicate_figures(repeats),
-        money_figures(),
-        time_figures(),
-    )
+    sizes = outliers.outlier_figures(fences, "total") | profiling.null_figures({"null_cells": orders.columns})
+    faults = money_figures() | time_figures()
+    summary = profiling.summarize(orders, profiling.column_null_figures(orders), sizes, faults)
+    summary = materialize(profiling.with_repeats(summary, orders, repeats), "summary")
     details = {
-        "nulls_per_column": profiling.null_profile(orders),
+        "nulls_per_column": profiling.null_profile_from(summary),
         "salesperson_gaps": salesperson_gaps(orders),
         "extreme_outliers": outliers.extreme_outliers(orders.select(*OUTLIER_COLUMNS), "total", "id", fences=fences),
         "value_domains": profiling.value_domains(orders, CODED_COLUMNS),
     }
-    return OrderReview(summary, details)
+    return OrderReview(summary.select("row_count", *sizes, *repeats, *faults), details)
 
 
 def unreconciled_orders(orders: DataFrame, order_items: DataFrame) -> DataFrame:

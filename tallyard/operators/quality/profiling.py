@@ -54,9 +54,16 @@ def amount_figures(column: str) -> Figures:
     }
 
 
-def duplicate_figures(key_sets: Mapping[str, Sequence[str]]) -> Figures:
-    """Aggregates: per named set of columns, the rows beyond the first of each value. Nulls equal each other."""
-    return {name: F.expr(_surplus_rows(columns)) for name, columns in key_sets.items()}
+def with_repeats(summary: DataFrame, rows: DataFrame, key_sets: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Add to a one-row summary, per named set of columns, the rows beyond the first of each value. Nulls are equal.
+
+    Each set reads and shuffles only its own columns. In a single aggregation every row would be copied for each set.
+    """
+    for name, columns in key_sets.items():
+        copies = rows.groupBy(*map(quoted, columns)).agg(F.count("*").alias("_copies"))
+        surplus = copies.selectExpr(f"coalesce(sum(_copies - 1), 0) AS {name}")
+        summary = summary.unionByName(surplus, allowMissingColumns=True)
+    return summary.selectExpr(*(f"first({name}, true) AS {name}" for name in summary.columns))
 
 
 def null_figures(column_sets: Mapping[str, Sequence[str]]) -> Figures:
@@ -64,17 +71,24 @@ def null_figures(column_sets: Mapping[str, Sequence[str]]) -> Figures:
     return {name: F.expr(_null_cells(columns)) for name, columns in column_sets.items()}
 
 
-def null_profile(rows: DataFrame, only_with_nulls: bool = True) -> DataFrame:
-    """Type, null count and null percentage of each column. Empty text and placeholders are values."""
+def column_null_figures(rows: DataFrame) -> Figures:
+    """Aggregates: the ``row_count``, and ``nulls_by_column`` as an array with each column's name and type."""
     per_column = (
-        {
-            "column_name": literal(name),
-            "data_type": literal(data_type),
-            "null_count": f"count_if({quoted(name)} IS NULL)",
-        }
+        f"struct({literal(name)} AS column_name, {literal(data_type)} AS data_type, "
+        f"count_if({quoted(name)} IS NULL) AS null_count)"
         for name, data_type in rows.dtypes
     )
-    profile = rows.selectExpr("count(*) AS row_count", as_rows(per_column)).selectExpr(
+    return {"row_count": F.count("*"), "nulls_by_column": F.expr(f"array({', '.join(per_column)})")}
+
+
+def null_profile(rows: DataFrame, only_with_nulls: bool = True) -> DataFrame:
+    """Type, null count and null percentage of each column. Empty text and placeholders are values."""
+    return null_profile_from(summarize(rows, column_null_figures(rows)), only_with_nulls)
+
+
+def null_profile_from(summary: DataFrame, only_with_nulls: bool = True) -> DataFrame:
+    """The null profile from a summary that has the ``column_null_figures``."""
+    profile = summary.selectExpr("row_count", "inline(nulls_by_column)").selectExpr(
         "column_name",
         "data_type",
         "row_count",

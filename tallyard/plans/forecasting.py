@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyard.operators.commerce import back_office
 from tallyard.operators.core.grain import variant_catalog
 from tallyard.operators.demand import forecast
-from tallyard.operators.demand.demand_model import DemandModel
+from tallyard.operators.demand.demand_model import MONTHS_FOR_SEASON, DemandModel
 from tallyard.operators.demand.forecast import HORIZON, MovingAverage, month_after
 from tallyard.operators.ingest.records import read_columns
 from tallyard.plans.defaults import FORECAST_PRODUCT, LAST_TRAINING_MONTH
@@ -31,7 +31,8 @@ def demand_lines(spark: SparkSession, data_dir: str, cutoff: date = LAST_TRAININ
 
 def monthly_demand(spark: SparkSession, data_dir: str, cutoff: date = LAST_TRAINING_MONTH) -> DataFrame:
     """The monthly units of every product, labelled as training or test data."""
-    return forecast.temporal_split(forecast.monthly_demand(demand_lines(spark, data_dir, cutoff), BY_PRODUCT), cutoff)
+    series = forecast.catalog_demand(RetailTables(spark, data_dir), month_after(cutoff, HORIZON + 1), BY_PRODUCT)
+    return forecast.temporal_split(series, cutoff)
 
 
 def product_demand_forecast(
@@ -49,9 +50,8 @@ def catalog_demand_forecast(spark: SparkSession, data_dir: str, cutoff: date = L
 
 def catalog_forecast_accuracy(spark: SparkSession, data_dir: str, cutoff: date = LAST_TRAINING_MONTH) -> DataFrame:
     """The accuracy of the moving average for every product name, by rounding and by treatment of empty months."""
-    named = demand_lines(spark, data_dir, cutoff).where("product_name IS NOT NULL")
-    series = forecast.monthly_demand(named, ["product_name"])
-    return forecast.compare_methods(series, ["product_name"], cutoff, METHODS)
+    series = forecast.catalog_demand(RetailTables(spark, data_dir), month_after(cutoff, HORIZON + 1), ["product_name"])
+    return forecast.compare_methods(series.where("product_name IS NOT NULL"), ["product_name"], cutoff, METHODS)
 
 
 def rolling_forecast_backtest(
@@ -65,10 +65,12 @@ def rolling_forecast_backtest(
     )
 
 
-def learned_demand_forecast(spark: SparkSession, data_dir: str, cutoff: date = LAST_TRAINING_MONTH) -> DataFrame:
+def learned_demand_forecast(
+    spark: SparkSession, data_dir: str, cutoff: date = LAST_TRAINING_MONTH, months_for_season: int = MONTHS_FOR_SEASON
+) -> DataFrame:
     """A forecast with trend and season for every product, beside the three-month average that it should beat."""
     series = materialize(monthly_demand(spark, data_dir, cutoff), "monthly-demand")
-    return DemandModel.fit(series, BY_PRODUCT, cutoff).predict(series, BY_PRODUCT)
+    return DemandModel.fit(series, BY_PRODUCT, cutoff, months_for_season).predict(series, BY_PRODUCT)
 
 
 def stock_cover(

@@ -49,6 +49,11 @@ def orders_quality_report(spark: SparkSession, data_dir: str, output_dir: str |
     return review.summary
 
 
+def order_total_fences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact quartiles of the order totals, their fences, and how many orders lie outside them."""
+    return outliers.iqr_summary(_orders(spark, data_dir), "total")
+
+
 def order_total_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders whose total lies outside the interquartile fences, for review."""
     return outliers.iqr_outliers(_orders(spark, data_dir).select(*OUTLIER_COLUMNS), "total")

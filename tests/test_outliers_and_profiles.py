@@ -101,8 +101,9 @@ def test_buyer_sketches_are_close_for_large_counts_and_ignore_repeats(spark):
 
 def test_repeats_count_as_surplus_rows_and_nulls_equal_each_other(spark):
     rows = table(spark, "key int, note string", [(1, "a"), (1, "a"), (1, "A"), (None, None), (None, "")])
-    figures = profiling.duplicate_figures({"by_key": ["key"], "by_row": ["key", "note"]})
-    assert rows_of(profiling.summarize(rows, figures, profiling.null_figures({"nulls": rows.columns}))) == [(3, 1, 3)]
+    summary = profiling.summarize(rows, profiling.null_figures({"nulls": rows.columns}))
+    summary = profiling.with_repeats(summary, rows, {"by_key": ["key"], "by_row": ["key", "note"]})
+    assert rows_of(summary, "by_key", "by_row", "nulls") == [(3, 1, 3)]
 
 
 def test_a_null_share_that_rounds_to_zero_is_still_listed(spark):
