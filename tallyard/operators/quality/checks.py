@@ -17,8 +17,7 @@ from tallyard.errors import ChecksFailed
 from tallyard.functions.cells import full_match
 from tallyard.functions.columns import Constant, as_rows, literal, literals, quoted
 from tallyard.functions.money import ONE_CENT
-from tallyard.operators.core.joins import MATCHED
-from tallyard.operators.core.multisets import compare_with_expected, reconcile
+from tallyard.operators.core.multisets import reconcile
 from tallyard.session import map_concurrently, small_table
 
 REPORT_SCHEMA = "table_name string, column_name string, check_name string, violations bigint, passed boolean"
@@ -110,11 +109,6 @@ def format_rule(column: str, pattern: str, nullable: bool = True) -> Rule:
     return Rule(column, "format", f"NOT coalesce({full_match(quoted(column), pattern)}, {nullable})")
 
 
-def coverage_rule(indicator: str) -> Rule:
-    """The lookup behind a join indicator found a partner."""
-    return Rule(indicator, "coverage", f"{quoted(indicator)} != '{MATCHED}'")
-
-
 def check_rows(rows: DataFrame, table: str, rules: Iterable[Rule]) -> DataFrame:
     """Count the rows that break each rule, in one scan."""
     return report(rows, (Finding(table, column, name, f"count_if({broken})") for column, name, broken in rules))
@@ -197,18 +191,6 @@ def check_columns(
     return small_table(rows.sparkSession, lines, REPORT_SCHEMA)
 
 
-def check_expected(
-    rows: DataFrame,
-    table: str,
-    expected: DataFrame,
-    keys: Sequence[str],
-    tolerances: Mapping[str, Decimal | float] | None = None,
-) -> DataFrame:
-    """The table has exactly the expected keys, and the expected figures within their tolerances."""
-    finding = Finding(table, ",".join(keys), "expected", "count_if(verdict != 'match')")
-    return report(compare_with_expected(rows, expected, keys, tolerances), [finding])
-
-
 def audit_rankings(entries: DataFrame, k: int) -> DataFrame:
     """One row per top-k list in ``entries``, which has the columns ``list_id``, ``rank``, ``item`` and ``score``.
 

@@ -36,7 +36,6 @@ def violations(report) -> list[int]:
         (checks.calendar_rule("x", *DAYS[:2]), "timestamp_ntz", ["2024-02-02T23:59:59"], ["2024-02-03T00:00", None]),
         (checks.format_rule("x", DATE_SHAPE), "string", ["2024-13-45", None], ["2024-01-01\n", "1/1/24"]),
         (checks.format_rule("x", DATE_SHAPE, nullable=False), "string", ["2024-01-01"], [None]),
-        (checks.coverage_rule("x"), "string", ["both"], ["left_only"]),
     ],
 )
 def test_row_rules_count_exactly_the_bad_values(spark, rule, kind, good, bad):
@@ -107,8 +106,6 @@ def test_expected_figures_are_compared_by_key_within_a_tolerance(spark):
     expected = table(spark, schema, [(None, 1.0), (1, None), (2, 0.5), (3, 0.5), (4, 0.0), (6, 1.0)])
     compared = multisets.compare_with_expected(actual, expected, ["key"], {"score": 0.001}).orderBy("key")
     assert [row.verdict for row in compared.collect()] == ["match"] * 3 + ["differs"] * 2 + ["unexpected", "missing"]
-    assert violations(checks.check_expected(actual, "t", expected, ["key"])) == [5]
-    assert violations(checks.check_expected(actual, "t", actual, ["key"])) == [0]
 
 
 def test_fingerprints_depend_on_the_multiset_of_rows_alone(spark):
