@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.functions.columns import sum_or_zero
 from tallyard.functions.money import AMOUNT_SUM, differs
-from tallyard.operators.core.grain import distinct_orders, has_status
+from tallyard.operators.core.grain import PAID, distinct_orders, has_status
+from tallyard.operators.core.joins import checked_join
 
 PAYMENTS_SCHEMA = "id bigint, order_id bigint, amount decimal(18,2), status string"
 STOCK_SCHEMA = "product_variant_id bigint, location_id bigint, quantity_on_hand decimal(18,3), updated_at timestamp_ntz"
@@ -17,24 +17,36 @@ NOT_DUE = ("cancelled", "draft")
 def unbalanced_payments(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """The orders whose settled payments do not fit them, each with the first ``problem`` that applies.
 
-    Only orders with a settled payment are looked at, since a payment file may cover just some of them.
+    An order is 'unpaid' if its status says paid but nothing has settled. Each payment that names no order gets a row
+    of its own, with its ``payment_id``. An amount that is missing or unreadable leaves its order's balance unknown.
     """
     settled = (
         payments.where(has_status(SETTLED))
         .distinct()
-        .groupBy("order_id")
-        .agg(F.count("*").alias("payments"), sum_or_zero("amount").cast(AMOUNT_SUM).alias("settled_amount"))
+        .groupBy("order_id", F.expr("IF(order_id IS NULL, id, NULL) AS payment_id"))
+        .agg(
+            F.count("*").alias("payments"),
+            F.count("amount").alias("amounts"),
+            F.sum("amount").cast(AMOUNT_SUM).alias("settled_amount"),
+        )
     )
     headers = distinct_orders(orders, "status", "total", statuses=None).withColumn("has_header", F.lit(True))
     problem = (
-        F.when(F.isnull("has_header"), "unknown_order")
+        F.when(F.isnull("order_id"), "no_order_id")
+        .when(F.isnull("has_header"), "unknown_order")
+        .when(F.col("payments") == 0, F.when(has_status(PAID) & ~F.col("total").eqNullSafe(0), "unpaid"))
         .when(has_status(NOT_DUE), "order_not_due")
+        .when(F.expr("amounts < payments"), "unreadable_amount")
         .when(F.isnull("total"), "no_total")
         .when(differs("settled_amount", "total"), F.expr("IF(settled_amount > total, 'overpaid', 'underpaid')"))
     )
+    # Payments without an order stay out of the join, where they would all fall to one task.
     return (
-        settled.join(headers, "order_id", "left")
-        .select("order_id", problem.alias("problem"), "status", "total", "payments", "settled_amount")
+        settled.where("order_id IS NOT NULL")
+        .join(headers, "order_id", "full")
+        .unionByName(settled.where("order_id IS NULL"), allowMissingColumns=True)
+        .fillna(0, ["payments", "settled_amount"])
+        .select("order_id", problem.alias("problem"), "status", "total", "payments", "settled_amount", "payment_id")
         .where("problem IS NOT NULL")
     )
 
@@ -44,11 +56,13 @@ def stock_cover(forecast: DataFrame, stock: DataFrame, catalog: DataFrame) -> Da
 
     The latest count of each variant and location holds. A negative count is taken as an empty shelf.
     """
-    on_hand = (
+    counts = (
         stock.where("quantity_on_hand IS NOT NULL")
         .groupBy("product_variant_id", "location_id")
         .agg(F.expr("max(struct(updated_at, quantity_on_hand)).quantity_on_hand AS counted"))
-        .join(catalog, "product_variant_id")
+    )
+    on_hand = (
+        checked_join(counts, catalog, "product_variant_id", "inner")
         .groupBy("product_id")
         .agg(F.expr("sum(greatest(counted, 0)) AS units_on_hand"))
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyard.operators.commerce import loyalty, returns, segments
+from tallyard.operators.commerce import cohorts, loyalty, returns, segments
 from tallyard.operators.commerce.loyalty import LIST_LENGTH, MIN_CATEGORIES
 from tallyard.sources.retail import RetailTables
 from tallyard.sources.scratch import materialize
@@ -45,6 +45,11 @@ def customer_net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return returns.customer_net_revenue(RetailTables(spark, data_dir))
 
 
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For the customers who first paid in each month: how many buy again in later months, and their revenue."""
+    return cohorts.cohort_retention(RetailTables(spark, data_dir)["shop_orders"])
+
+
 def customer_segments(spark: SparkSession, data_dir: str, segment_count: int = 5) -> DataFrame:
     """All paying customers, clustered by order count, average ticket and category diversity."""
     metrics = loyalty.lenient_customer_metrics(RetailTables(spark, data_dir)).drop("paid_revenue")

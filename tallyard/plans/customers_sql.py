@@ -67,3 +67,19 @@ SEGMENT_METRICS = f"""
            (SELECT count(DISTINCT category_id) FROM paid_lines l WHERE l.customer_id = paid.customer_id)
                AS category_diversity
     FROM paid WHERE customer_id IS NOT NULL GROUP BY customer_id"""
+
+COHORT_RETENTION = f"""
+    WITH {PAID},
+    dated AS (
+        SELECT *, date_trunc('month', min(placed_at) OVER (PARTITION BY customer_id))::DATE AS cohort_month
+        FROM paid WHERE customer_id IS NOT NULL AND placed_at IS NOT NULL),
+    cohorts AS (SELECT cohort_month, count(DISTINCT customer_id) AS cohort_customers FROM dated GROUP BY ALL),
+    months AS (
+        SELECT cohort_month, datediff('month', cohort_month, placed_at)::INT AS months_since,
+               count(DISTINCT customer_id) AS active_customers, count(*) AS paid_orders,
+               coalesce(sum(total), 0)::DECIMAL(28,2) AS paid_revenue
+        FROM dated GROUP BY ALL)
+    SELECT cohort_month, months_since, cohort_customers, active_customers,
+           active_customers / cohort_customers AS retention, paid_orders, paid_revenue,
+           sum(paid_revenue) OVER (PARTITION BY cohort_month ORDER BY months_since) AS cumulative_revenue
+    FROM months JOIN cohorts USING (cohort_month)"""

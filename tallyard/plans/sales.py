@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyard.operators.commerce import returns, sales, weekdays
 from tallyard.operators.commerce.weekdays import STORE_CHANNEL
+from tallyard.operators.modeling import wide_orders
 from tallyard.sources.retail import RetailTables
 
 
@@ -12,6 +13,11 @@ def paid_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.paid_kpis(RetailTables(spark, data_dir)["shop_orders"])
 
 
+def unified_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order with its lines, variants and products in one wide table, with all their columns."""
+    return wide_orders.unified_order_lines(RetailTables(spark, data_dir))
+
+
 def daily_sales(spark: SparkSession, data_dir: str, channel: str = STORE_CHANNEL) -> DataFrame:
     """Store sales per day, in every status."""
     return weekdays.daily_sales(RetailTables(spark, data_dir)["shop_orders"], channel=channel)

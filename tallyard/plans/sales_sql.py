@@ -120,3 +120,15 @@ PRODUCT_RETURN_RATES = f"""
            CASE WHEN sold_units > 0 THEN returned_units::DOUBLE / sold_units END AS return_rate
     FROM (SELECT product_id, coalesce(sum(quantity), 0)::BIGINT AS sold_units FROM paid_lines GROUP BY ALL)
     LEFT JOIN returned USING (product_id)"""
+
+UNIFIED_ORDER_LINES = """
+    SELECT o.* RENAME (id AS id_order, created_at AS created_at_order, updated_at AS updated_at_order),
+           i.* RENAME (id AS id_order_item, icms_rate AS icms_rate_order, ipi_rate AS ipi_rate_order),
+           v.* RENAME (id AS id_variant, icms_rate AS icms_rate_variant, ipi_rate AS ipi_rate_variant,
+                       is_active AS is_active_variant, created_at AS created_at_variant,
+                       updated_at AS updated_at_variant),
+           p.* RENAME (id AS id_product, is_active AS is_active_product)
+    FROM (SELECT DISTINCT * FROM shop_orders) o
+    LEFT JOIN (SELECT DISTINCT * FROM order_items) i ON i.order_id = o.id
+    LEFT JOIN product_variants v ON v.id = i.product_variant_id
+    LEFT JOIN products p ON p.id = v.product_id"""

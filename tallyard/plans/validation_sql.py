@@ -101,12 +101,17 @@ ORDER_LINE_RECONCILIATION = f"""
 PAYMENT_RECONCILIATION = f"""
     WITH {ORDERS},
     settled AS (
-        SELECT order_id, count(*) AS payments, coalesce(sum(amount), 0)::DECIMAL(28,2) AS settled_amount
+        SELECT order_id, IF(order_id IS NULL, id, NULL) AS payment_id, count(*) AS entries, count(amount) AS amounts,
+               sum(amount) AS received
         FROM (SELECT DISTINCT * FROM ({typed_file("payments.csv", PAYMENTS_SCHEMA)}))
-        WHERE status = 'settled' GROUP BY order_id)
-    SELECT order_id,
-           CASE WHEN id IS NULL THEN 'unknown_order' WHEN status IN ('cancelled', 'draft') THEN 'order_not_due'
-                WHEN total IS NULL THEN 'no_total' WHEN settled_amount > total + 0.01 THEN 'overpaid'
-                WHEN settled_amount < total - 0.01 THEN 'underpaid' END AS problem,
-           status, total, payments, settled_amount
-    FROM settled LEFT JOIN orders ON id = order_id WHERE problem IS NOT NULL"""
+        WHERE status = 'settled' GROUP BY ALL)
+    SELECT coalesce(settled.order_id, id) AS order_id,
+           CASE WHEN id IS NULL THEN IF(settled.order_id IS NULL, 'no_order_id', 'unknown_order')
+                WHEN entries IS NULL THEN IF(status = 'paid' AND total IS DISTINCT FROM 0, 'unpaid', NULL)
+                WHEN status IN ('cancelled', 'draft') THEN 'order_not_due'
+                WHEN amounts < entries THEN 'unreadable_amount' WHEN total IS NULL THEN 'no_total'
+                WHEN received > total + 0.01 THEN 'overpaid' WHEN received < total - 0.01 THEN 'underpaid'
+           END AS problem,
+           status, total, coalesce(entries, 0) AS payments, coalesce(received, 0)::DECIMAL(28,2) AS settled_amount,
+           payment_id
+    FROM settled FULL JOIN orders ON id = settled.order_id WHERE problem IS NOT NULL"""
