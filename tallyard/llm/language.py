@@ -25,6 +25,9 @@ MAX_LANGUAGES = 1000
 CALIBRATION_ONE_IN = 10
 LEAST_MARGIN_BITS = 1.0
 
+# Above one half, so that a text that mixes two known languages evenly is still accepted.
+TOLERATED_FOREIGN_SHARE = 2 / 3
+
 _STEPS_PER_BIT = 16
 
 
@@ -69,7 +72,7 @@ def fit_language_models(
 
     The models are broadcast, so besides single letters they hold at most ``max_grams`` n-grams: with L languages, one
     that makes up less than L / ``max_grams`` of its language's text is counted as the next shorter one. A language's
-    limit lies halfway between the typical cross-entropy of its own and of foreign text, and high enough to reject no
+    limit is the typical cross-entropy of text that is two thirds foreign, or higher if that is needed to reject no
     more than ``false_reject_rate`` of its own.
     """
     labelled = documents.where(F.col(language_column).isNotNull()).select(
@@ -160,6 +163,6 @@ def _calibrated_limits(trial: LanguageModels, unseen: DataFrame, false_reject_ra
     for number in np.unique(model[own]):
         native, foreign = (model == number) & own, (model == number) & ~own
         typical = quantile(native, 0.5)
-        halfway = (typical + quantile(foreign, 0.5)) / 2
-        limits[number] = max(halfway, quantile(native, 1 - false_reject_rate), typical + LEAST_MARGIN_BITS)
+        mixed = typical + TOLERATED_FOREIGN_SHARE * (quantile(foreign, 0.5) - typical)
+        limits[number] = max(mixed, quantile(native, 1 - false_reject_rate), typical + LEAST_MARGIN_BITS)
     return limits
