@@ -1,37 +1,23 @@
 """Each operator applied to the tables of a corpus folder, reporting counts and digests in place of bulky output.
 
-The folder holds ``documents`` (doc_id, text, lang), ``labels`` (doc_id, quality) and ``embeddings`` (vec_id,
-embedding) as Parquet. The two classifiers leave a quarter of the ids out of training, so their reports show how they
-do on documents that they have not seen.
+The two classifiers leave a quarter of the ids out of training, so their reports show how they do on unseen documents.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.llm.bpe import decode_tokens, encode_texts
+from tallyard.llm.corpus import is_held_out, read_table
 from tallyard.llm.language import fit_language_models, identify_language
 from tallyard.llm.license_templates import MENTION
 from tallyard.llm.licenses import scan_licenses
 from tallyard.llm.neighbours import nearest_neighbours
-from tallyard.llm.packing import cut_into_pieces, pack_pieces
+from tallyard.llm.packing import SEQUENCE_TOKENS, packing_plan
 from tallyard.llm.quality import fit_quality_model, score_quality
 from tallyard.llm.simhash import near_duplicate_groups
 from tallyard.llm.substring_dedup import remove_repeated_words
 from tallyard.llm.suffix_dedup import remove_repeated_bytes
 
-SEQUENCE_TOKENS = 1024
-END_TOKEN = 2
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of a corpus folder."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
-
-
-def is_held_out() -> Column:
-    """Whether a row's ``doc_id`` is in the quarter that no model learns from. A null id is not."""
-    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
-
 
 def embedding_neighbours(spark: SparkSession, data_dir: str, k: int = 20, query_every: int = 20) -> DataFrame:
     """The ``k`` nearest other embeddings of each one whose id is divisible by ``query_every``."""
@@ -50,12 +36,6 @@ def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_path: str | N
     )
 
 
-def packing_plan(documents: DataFrame, capacity: int = SEQUENCE_TOKENS, tokenizer_path: str | None = None) -> DataFrame:
-    """Where each piece of each document goes, with a checksum of its ids. The ids themselves are not shuffled."""
-    pieces = cut_into_pieces(documents, capacity, END_TOKEN, tokenizer_path)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"), capacity)
-
-
 def packed_pieces(
     spark: SparkSession, data_dir: str, capacity: int = SEQUENCE_TOKENS, tokenizer_path: str | None = None
 ) -> DataFrame:

@@ -6,6 +6,7 @@ windows are merged. How wide the window must be depends on how clustered the vec
 queries are answered by brute force, and the window is made to reach the wanted share of their true neighbours.
 """
 
+import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -22,6 +23,8 @@ from tallyard.operators.core.joins import join_summary
 from tallyard.operators.core.ordering import top_k_per_group
 from tallyard.session import shuffle_partitions, small_table
 
+log = logging.getLogger(__name__)
+
 LEAST_WINDOW = 64
 
 _BLOCK_COMPONENTS = 1 << 21
@@ -77,6 +80,7 @@ def nearest_neighbours(
     sample = _matrix(_sample(points.where("NOT is_query"), search.fit_sample)["vector"].combine_chunks())
     positions = _positions(points, Curves(sample, shape.norm, search.curves, search.seed))
     window = max(search.window or _measured_window(points, positions, k, search), k + 1)
+    log.info("searching %d of %d vectors to each side, on %d curves", window, shape.rows, search.curves)
     found = _search_windows(points.join(positions, ["is_query", "id"]), window, shape.rows, shape.length, k + 1)
 
     lists = _best(found.distinct(), k + 1).groupBy("probe").agg(F.expr("collect_list(struct(vec_id, score)) AS found"))

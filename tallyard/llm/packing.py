@@ -21,6 +21,8 @@ from tallyard.llm.genetic import Island
 from tallyard.llm.tasks import Batches, groups, map_batches, sorted_by, spare_name, stored
 from tallyard.sources.scratch import temporary_table
 
+SEQUENCE_TOKENS = 1024
+END_TOKEN = 2
 SHARDS_PER_POOL = 256
 
 _INDIVIDUAL = "shard long, island int, sizes binary, packing binary, bins long, spread long"
@@ -40,8 +42,8 @@ class Evolution:
 
 def cut_into_pieces(
     documents: DataFrame,
-    capacity: int,
-    end_token: int,
+    capacity: int = SEQUENCE_TOKENS,
+    end_token: int = END_TOKEN,
     tokenizer_path: str | None = None,
     id_column: str = "doc_id",
     text_column: str = "text",
@@ -91,6 +93,12 @@ def pack_pieces(
     return dealt.drop(size, "sequence_id", "offset").join(places, [shard, slot]).drop(shard, slot)
 
 
+def packing_plan(documents: DataFrame, capacity: int = SEQUENCE_TOKENS, tokenizer_path: str | None = None) -> DataFrame:
+    """Where each piece of each document goes, with a checksum of its ids. The ids themselves are not shuffled."""
+    pieces = cut_into_pieces(documents, capacity, tokenizer_path=tokenizer_path)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"), capacity)
+
+
 def assemble_sequences(placed: DataFrame) -> DataFrame:
     """One row per sequence of placed pieces: its packed ``token_ids``, and ``piece_lengths`` for an attention mask."""
     pieces = F.expr("sort_array(collect_list(struct(`offset`, length, token_ids))) AS pieces")

@@ -2,6 +2,7 @@
 
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager
 from itertools import groupby, pairwise
 from operator import itemgetter
 from uuid import uuid4
@@ -40,9 +41,14 @@ def spare_name() -> str:
     return f"work_{uuid4().hex}"
 
 
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within this block Spark frees the shuffle files of each action as soon as it ends."""
+    return settings_applied(spark, not_yet_set(spark, CLEAN_UP_SETTINGS))
+
+
 def stored(rows: DataFrame, label: str) -> DataFrame:
-    """Write rows to a table in the shared folder, and let Spark free the shuffle files that led to it at once."""
-    with settings_applied(rows.sparkSession, not_yet_set(rows.sparkSession, CLEAN_UP_SETTINGS)):
+    """Write rows to a table in the shared folder, which survives any executor, and free the shuffles behind it."""
+    with freeing_shuffles(rows.sparkSession):
         return materialize(rows, label)
 
 

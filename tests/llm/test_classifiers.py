@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyard.llm import jobs
+from tallyard.llm.corpus import is_held_out, read_table
 from tallyard.llm.kneser_ney import DISCOUNT, CharacterModel, character_grams
 from tallyard.llm.language import fit_language_models, identify_language
 from tallyard.llm.quality import fit_quality_model, score_quality
@@ -30,7 +31,7 @@ def three_languages() -> list[tuple[int, str, str]]:
 
 
 def test_quality_is_right_on_held_out_labels(spark, medium_dir):
-    labels = jobs.read_table(spark, medium_dir, "labels")
+    labels = read_table(spark, medium_dir, "labels")
     rows = jobs.quality_scores(spark, medium_dir).join(labels, "doc_id", "left").collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) for row in rows)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.7) for row in rows)
@@ -38,15 +39,15 @@ def test_quality_is_right_on_held_out_labels(spark, medium_dir):
 
 
 def test_a_given_share_puts_the_threshold_at_that_quantile(spark, medium_dir):
-    documents, labels = (jobs.read_table(spark, medium_dir, name) for name in ("documents", "labels"))
+    documents, labels = (read_table(spark, medium_dir, name) for name in ("documents", "labels"))
     scored = score_quality(documents, fit_quality_model(documents, labels, reject_share=0.4, max_examples_per_label=30))
     assert scored.agg(F.avg("predicted")).first()[0] == pytest.approx(0.6, abs=0.01)
 
 
 def test_held_out_labels_change_no_result(spark, small_dir, tmp_path):
     for table, column, wrong in (("labels", "quality", 0), ("documents", "lang", "xx")):
-        falsified = F.when(jobs.is_held_out(), wrong).otherwise(F.col(column))
-        rows = jobs.read_table(spark, small_dir, table)
+        falsified = F.when(is_held_out(), wrong).otherwise(F.col(column))
+        rows = read_table(spark, small_dir, table)
         rows.withColumn(column, falsified).write.parquet(f"{tmp_path}/{table}.parquet")
     for job in (jobs.quality_scores, jobs.document_languages):
         assert sorted(job(spark, str(tmp_path)).collect()) == sorted(job(spark, small_dir).collect())
@@ -96,7 +97,7 @@ def test_probabilities_follow_the_kneser_ney_recursion_and_sum_to_one():
 
 
 def test_languages_are_right_on_held_out_documents_and_few_are_rejected(spark, medium_dir):
-    found = jobs.document_languages(spark, medium_dir).join(jobs.read_table(spark, medium_dir, "documents"), "doc_id")
+    found = jobs.document_languages(spark, medium_dir).join(read_table(spark, medium_dir, "documents"), "doc_id")
     rows = found.where("held_out").drop("text").collect()
     assert np.mean([row.lang_pred == row.lang and not row.rejected for row in rows]) > 0.97
     assert all(0 <= row.score <= 1 for row in rows)

@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyard.llm import jobs
+from tallyard.llm.corpus import read_table
 from tallyard.llm.license_templates import Template
 from tallyard.llm.licenses import TokenAutomaton, scan_licenses
 from tests.llm.corpora import frame, odd_rows, with_clashes
@@ -64,7 +65,7 @@ def test_mandatory_wording_must_match_exactly(spark):
 
 
 def test_the_report_counts_every_mention_also_in_odd_rows(spark, small_dir, tmp_path):
-    rows = rows_of(jobs.read_table(spark, small_dir, "documents"), "doc_id", "text") + odd_rows()
+    rows = rows_of(read_table(spark, small_dir, "documents"), "doc_id", "text") + odd_rows()
     rows += [(20, "the MIT"), (21, "license"), (22, "x " * 50_000 + "mit_license; MIT License general public license")]
     documents = with_clashes(frame(spark, rows), "score", "licenses", "n_words")
     documents.write.parquet(f"{tmp_path}/documents.parquet")

@@ -13,6 +13,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from tallyard.llm import imatch, jobs
+from tallyard.llm.corpus import read_table
 from tallyard.llm.golay import FuzzyKeys, GolayCode, syndromes
 from tallyard.llm.simhash import drop_near_duplicates, fingerprint_links, near_duplicate_groups
 from tests.llm import brute_force
@@ -58,7 +59,7 @@ def test_links_connect_what_all_close_pairs_connect_without_listing_them(spark,
 
 
 def test_the_simhash_job_equals_brute_force(spark, small_dir):
-    rows = jobs.read_table(spark, small_dir, "documents").collect()
+    rows = read_table(spark, small_dir, "documents").collect()
     prints = {row.doc_id: brute_force.simhash(row.text) for row in rows}
     close = [(one, other) for one, other in combinations(prints, 2) if (prints[one] ^ prints[other]).bit_count() <= 3]
     least = brute_force.components(list(prints), close)

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from tallyard.llm import jobs
+from tallyard.llm.corpus import read_table
 from tallyard.llm.hilbert import hilbert_keys
 from tallyard.llm.neighbours import Search, nearest_neighbours
 from tests.llm.corpora import frame, with_clashes
@@ -39,7 +40,7 @@ def test_the_curve_visits_every_cell_in_single_steps(axes, bits):
 
 def test_the_job_reaches_its_recall_on_the_sample(spark, sample_root):
     folder = str(sample_root / "sf0.1")
-    vectors = np.array([row.embedding for row in sorted(jobs.read_table(spark, folder, "embeddings").collect())])
+    vectors = np.array([row.embedding for row in sorted(read_table(spark, folder, "embeddings").collect())])
     result = jobs.embedding_neighbours(spark, folder)
     assert result.count() == len(vectors) and recall(result, vectors, 20) >= 0.95
 

@@ -13,6 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyard.llm import arrays, jobs, jobs_sql
+from tallyard.llm.corpus import read_table
 from tallyard.llm.stretches import Windows, has_text
 from tallyard.llm.substring_dedup import remove_repeated_words
 from tallyard.llm.suffix_dedup import longest_previous_factors, remove_repeated_bytes
@@ -110,7 +111,7 @@ def test_the_word_job_matches_its_sql(spark, small_dir):
 
 
 def test_the_byte_job_equals_brute_force(spark, small_dir):
-    texts = {row.doc_id: row.text.encode() for row in jobs.read_table(spark, small_dir, "documents").collect()}
+    texts = {row.doc_id: row.text.encode() for row in read_table(spark, small_dir, "documents").collect()}
     expected = []
     for doc_id, removed in repeated_units(texts, 400, keep_first=False).items():
         kept = hashlib.sha256(bytes(byte for byte, gone in zip(texts[doc_id], removed) if not gone)).hexdigest()

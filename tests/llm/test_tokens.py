@@ -21,6 +21,7 @@ from tallyard.errors import SourceError
 from tallyard.llm import jobs
 from tallyard.llm.backtracking import BacktrackingEncoder
 from tallyard.llm.bpe import DEFAULT_TOKENIZER, decode_tokens, encode_texts, parse_vocabulary
+from tallyard.llm.corpus import read_table
 from tallyard.llm.genetic import Island
 from tallyard.llm.packing import Evolution, assemble_sequences, cut_into_pieces, pack_pieces
 from tallyard.llm.texts import Texts
@@ -107,7 +108,7 @@ def test_other_kinds_of_tokenizer_are_refused(tokenizer_file):
 
 def test_the_round_trip_job_has_the_librarys_digests(spark, small_dir, library):
     expected = []
-    for row in jobs.read_table(spark, small_dir, "documents").collect():
+    for row in read_table(spark, small_dir, "documents").collect():
         ids = library.encode(row.text).ids
         digests = (hashlib.sha256(value).hexdigest() for value in (packed(ids), row.text.encode()))
         expected.append((row.doc_id, len(ids), *digests))
@@ -116,7 +117,7 @@ def test_the_round_trip_job_has_the_librarys_digests(spark, small_dir, library):
 
 def test_the_packing_job_places_every_token_in_almost_the_fewest_sequences(spark, medium_dir, library):
     expected = []
-    for row in jobs.read_table(spark, medium_dir, "documents").collect():
+    for row in read_table(spark, medium_dir, "documents").collect():
         ids = [*library.encode(row.text).ids, 2]
         for piece, (start, end) in enumerate(pairwise([0, *range((len(ids) - 1) % 1024 + 1, len(ids) + 1, 1024)])):
             expected.append((row.doc_id, piece, start, end - start, zlib.crc32(packed(ids[start:end]))))
