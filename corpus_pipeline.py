@@ -5,15 +5,19 @@ return the columns that they were given. A row with a null or blank text goes in
 columns are carried along. Repeated rows become one in the third stage. No documents give no pieces.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyard.llm.jobs import is_held_out, packing_plan, read_table
+from tallyard.llm.corpus import is_held_out, read_table
 from tallyard.llm.language import fit_language_models, identify_language
+from tallyard.llm.packing import packing_plan
 from tallyard.llm.quality import fit_quality_model, score_quality
 from tallyard.llm.simhash import drop_near_duplicates
 from tallyard.llm.substring_dedup import remove_repeated_words
-from tallyard.llm.tasks import stored
+from tallyard.llm.tasks import freeing_shuffles, stored
+from tallyard.sources.scratch import temporary_table
 
 
 def _boxed(docs: DataFrame) -> DataFrame:
@@ -62,8 +66,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is written as Parquet and read again by the next."""
+    """Apply all stages to the folder's documents. Each result is written as Parquet, and removed once the next is."""
+    *cleaning, (last_name, last_stage) = STAGES
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
-    return docs
+    with freeing_shuffles(spark), ExitStack() as held:
+        for name, stage in cleaning:
+            with held.pop_all():
+                docs = held.enter_context(temporary_table(stage(spark, docs, sf_dir), name))
+        return stored(last_stage(spark, docs, sf_dir), last_name)
