@@ -79,8 +79,10 @@ def drop_near_duplicates(
     hashed = with_simhash(documents, shingle_words, text_column).select(member.alias("member"), "fingerprint")
     key = spare_name()
     firsts = _with_first_member(hashed, max_distance).where("member = first").select(F.col("member").alias(key))
-    staying = documents.withColumn(key, member).dropDuplicates([key]).join(stored(firsts, "staying"), key, "left_semi")
-    return staying.drop(key)
+    firsts = stored(firsts, "staying")
+    # With exactly the stored type, the join can reuse the shuffle that removed the repeated rows.
+    keyed = documents.withColumn(key, member.cast(firsts.schema[key].dataType))
+    return keyed.dropDuplicates([key]).join(firsts, key, "left_semi").drop(key)
 
 
 def fingerprint_links(fingerprints: DataFrame, max_distance: int, tile: int = TILE_FINGERPRINTS) -> DataFrame:
