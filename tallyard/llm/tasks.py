@@ -22,7 +22,7 @@ from tallyard.sources.scratch import materialize
 Batches = Iterable[pa.RecordBatch]
 
 # Work on text needs tens of bytes of memory for each byte read, so Spark's usual batches are too large for it.
-BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20)}
+BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2 << 20)}
 CLEAN_UP_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
