@@ -21,20 +21,24 @@ from tallyard.sources.scratch import temporary_table
 
 
 def _boxed(docs: DataFrame) -> DataFrame:
-    """Id and text, and beside them the whole ``document``, out of reach of the columns that an operator appends."""
-    return docs.select("doc_id", "text", F.struct("*").alias("document"))
+    """Id and text, and beside them the rest of the ``document``, out of reach of the columns that operators append."""
+    return docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("document"))
+
+
+def _unboxed(boxed: DataFrame) -> DataFrame:
+    return boxed.select(F.col("document").withField("text", F.col("text")).alias("document")).select("document.*")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that rank with those labelled as poor."""
     model = fit_quality_model(docs, read_table(spark, sf_dir, "labels").where(~is_held_out()))
-    return score_quality(_boxed(docs), model).where("predicted = 1").select("document.*")
+    return _unboxed(score_quality(_boxed(docs), model).where("predicted = 1"))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that have no letters or fit none of the corpus's languages."""
     models = fit_language_models(docs.where(~is_held_out()))
-    return identify_language(_boxed(docs), models).where("NOT rejected").select("document.*")
+    return _unboxed(identify_language(_boxed(docs), models).where("NOT rejected"))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,11 +48,12 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out passages of 20 words or more that occur earlier in the corpus, and count the characters that remain."""
-    document = F.col("document").withField("text", F.when(F.col("text").isNotNull(), F.col("kept_text")))
+    cleaned, is_cut = remove_repeated_words(_boxed(docs), window=20), F.col("n_removed") > 0
+    cleaned = cleaned.withColumn("text", F.when(is_cut, F.col("kept_text")).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
-        n_chars = F.when(F.col("n_removed") > 0, F.length("kept_text")).otherwise(F.col("document.n_chars"))
-        document = document.withField("n_chars", n_chars)
-    return remove_repeated_words(_boxed(docs), window=20).select(document.alias("document")).select("document.*")
+        n_chars = F.when(is_cut, F.length("text")).otherwise(F.col("document.n_chars"))
+        cleaned = cleaned.withColumn("document", F.col("document").withField("n_chars", n_chars))
+    return _unboxed(cleaned)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
