@@ -4,6 +4,7 @@
 one job covers all files, and a file that dwarfs the others is still spread over many tasks.
 """
 
+from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cached_property
@@ -136,7 +137,7 @@ def read_lines(spark: SparkSession, paths: Mapping[str, str], multiline: bool =
     Headers get ``line_id`` 0. With ``multiline``, lines that share a quoted field become one record; switching
     it off saves a pass where no field holds a line break. Files are split among tasks either way.
     """
-    lines = union_all(_split_lines(spark, name, path) for name, path in paths.items())
+    lines = union_all(_split_lines(spark, name, own_paths) for name, own_paths in _scans(spark, paths).items())
     starts_file = (F.col("split_start") == 0).cast("int")
     lines = number_runs(lines, ["file_name"], ["part", "split_start"], "line_id", leading=starts_file)
     lines = lines.select("file_name", "line_id", "line_text")
@@ -147,9 +148,18 @@ def read_lines(spark: SparkSession, paths: Mapping[str, str], multiline: bool =
     return lines.withColumn("line_text", F.expr(rf"IF(endswith(line_text, '\r'), {shortened}, line_text)"))
 
 
-def _split_lines(spark: SparkSession, name: str, path: str) -> DataFrame:
-    return spark.read.text(files.literal_pattern(path), lineSep="\n", recursiveFileLookup=True).selectExpr(
-        f"{literal(name)} AS file_name",
+def _scans(spark: SparkSession, paths: Mapping[str, str]) -> dict[str, list[str]]:
+    """Paths by the SQL that names them. Plain files name themselves, so any number of them is one scan."""
+    scans = defaultdict(list)
+    for name, path in paths.items():
+        is_plain = path.endswith(f"/{name}") and not files.is_folder(spark, path)
+        scans["url_decode(replace(_metadata.file_name, '+', '%2B'))" if is_plain else literal(name)].append(path)
+    return scans
+
+
+def _split_lines(spark: SparkSession, name: str, paths: list[str]) -> DataFrame:
+    return spark.read.text(list(map(files.literal_pattern, paths)), lineSep="\n", recursiveFileLookup=True).selectExpr(
+        f"{name} AS file_name",
         "_metadata.file_path AS part",
         "_metadata.file_block_start AS split_start",
         "value AS line_text",

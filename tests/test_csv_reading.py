@@ -18,7 +18,7 @@ from tallyard.session import settings_applied
 from tallyard.sources import csv_quoting
 from tallyard.sources.csv_folder import CsvFolder
 from tallyard.sources.csv_scan import scan_csv
-from tests.support import rows_of, table
+from tests.support import physical_plan, rows_of, table
 
 SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "900", "spark.sql.files.openCostInBytes": "0"}
 
@@ -127,6 +127,15 @@ def test_a_file_that_spark_would_pass_over_is_refused_by_name(spark, tmp_path, n
         CsvFolder.read(spark, str(tmp_path))
 
 
+def test_many_files_with_awkward_names_share_their_scans(spark, tmp_path):
+    names = [f"{n} a+b%20é#[x].csv" for n in range(50)]
+    for name in names:
+        (tmp_path / name).write_text("a,b\n1,2\n3\n")
+    rejected = ingestion.csv_rejected_records(spark, str(tmp_path))
+    assert "Union" not in physical_plan(rejected)
+    assert sorted(rows_of(rejected, "file_name", "ordinal")) == [(name, 2) for name in sorted(names)]
+
+
 def test_a_folder_of_parts_is_one_file_in_name_order(spark, tmp_path):
     parts = tmp_path / "stock.csv"
     parts.mkdir()
