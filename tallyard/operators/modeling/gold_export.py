@@ -3,7 +3,6 @@
 import logging
 from collections import Counter
 from collections.abc import Callable
-from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -28,7 +27,6 @@ from tallyard.sources.scratch import materialize, temporary_folder
 log = logging.getLogger(__name__)
 
 SET_ASIDE_FOLDER = "set_aside"
-EARLIER_RELEASES_FOLDER = "_earlier"
 
 SORT_KEYS = GOLD_KEYS | {"aux_loyal_customers": "ranking_position", "aux_loyal_categories": "ranking_position"}
 
@@ -51,7 +49,7 @@ def export_gold_layer(spark: SparkSession, layer: GoldLayer, output_dir: str) ->
         validate, count = partial(checks.enforce, *layer.reports), partial(_row_counts, layer)
         (kept, lost), *_ = run_concurrently(spark, count, validate, *_writes(layer, draft, second_dir))
         _verify_files(spark, layer.tables, kept, draft, second_dir)
-        _swap_in(spark, draft, output_dir)
+        files.swap_in(spark, draft, output_dir)
     manifest = [
         {
             "table_name": name,
@@ -87,16 +85,6 @@ def _writes(layer: GoldLayer, folder: str, second_folder: str) -> list[Callable[
     ]
 
 
-def _swap_in(spark: SparkSession, draft: str, output_dir: str) -> None:
-    """Only renames are left at this point, so the folder is incomplete for no more than a moment."""
-    earlier = f"{output_dir}/{EARLIER_RELEASES_FOLDER}/{datetime.now(UTC):%Y%m%d-%H%M%S-%f}"
-    for entry in files.list_folder(spark, draft):
-        live = f"{output_dir}/{entry.name}"
-        if files.exists(spark, live):
-            files.publish(spark, live, f"{earlier}/{entry.name}")
-        files.publish(spark, entry.path, live)
-
-
 def _row_counts(layer: GoldLayer) -> tuple[Counter[str], Counter[str]]:
     """Per table, the number of rows kept and the number set aside."""
     flags = union_all(

@@ -30,15 +30,27 @@ def as_text(rows: DataFrame, whole_seconds: bool = False) -> DataFrame:
 def export_csv(rows: DataFrame, path: str, sort_by: Sequence[str] = (), whole_seconds: bool = False) -> None:
     """Write UTF-8 CSV parts, each with the header, that hold the rows in ``sort_by`` order when read by name.
 
-    Text keeps its white space, and empty text is quoted so that it stays distinct from null. An earlier export
-    at ``path`` is replaced; a path that holds anything else is refused and left alone.
+    Text keeps its white space, and empty text is quoted so that it stays distinct from null. An earlier export at
+    ``path`` is replaced only once the new one is complete, and is then kept beside it under ``_earlier``. A path that
+    holds anything else is refused and left alone.
     """
-    for entry in files.list_folder(rows.sparkSession, path, hidden_too=True):
-        if not _EXPORT_ENTRY.fullmatch(entry.name):
-            raise WriteRefused(f"{path} holds {entry.name}, which is not part of an earlier export")
-    as_text(rows.orderBy(*sort_by) if sort_by else rows, whole_seconds).write.csv(
-        path,
-        mode="overwrite",
+    spark, text = rows.sparkSession, as_text(rows.orderBy(*sort_by) if sort_by else rows, whole_seconds)
+    present = files.list_folder(spark, path, hidden_too=True)
+    if foreign := [entry.name for entry in present if not _EXPORT_ENTRY.fullmatch(entry.name)]:
+        raise WriteRefused(f"{path} holds {foreign[0]}, which is not part of an earlier export")
+    if not present:
+        _write_parts(text, path)
+        return
+    folder, name = files.folder_and_name(spark, path)
+    with files.new_draft(spark, folder) as draft:
+        _write_parts(text, f"{draft}/{name}")
+        files.swap_in(spark, draft, folder)
+
+
+def _write_parts(text: DataFrame, empty_folder: str) -> None:
+    text.write.csv(
+        empty_folder,
+        mode="append",
         header=True,
         escape='"',
         lineSep="\n",

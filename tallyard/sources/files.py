@@ -2,14 +2,17 @@
 
 import re
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 from tallyard.errors import WriteRefused
 
+EARLIER_VERSIONS_FOLDER = "_earlier"
+
 
 @dataclass(frozen=True)
 class Entry:
@@ -35,6 +38,13 @@ def literal_pattern(path: str) -> str:
     return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
 
 
+def folder_and_name(spark: SparkSession, path: str) -> tuple[str, str]:
+    """The full path of the folder in which a path lies, and its name there."""
+    system, location = _locate(spark, path)
+    location = system.makeQualified(location)
+    return location.getParent().toString(), location.getName()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     system, location = _locate(spark, path)
@@ -110,6 +120,22 @@ def publish(spark: SparkSession, draft: str, path: str) -> None:
         raise WriteRefused(f"could not publish {path}; is another job writing there?")
 
 
+def swap_in(spark: SparkSession, draft: str, folder: str) -> None:
+    """Move all entries of a finished draft into a folder, keeping those that they replace under ``_earlier``.
+
+    These are only renames, so the folder is incomplete for no more than a moment. If one fails, the others are undone.
+    """
+    earlier = f"{folder}/{EARLIER_VERSIONS_FOLDER}/{datetime.now(UTC):%Y%m%d-%H%M%S-%f}"
+    with ExitStack() as undo:
+        for entry in list_folder(spark, draft, hidden_too=True):
+            live = f"{folder}/{entry.name}"
+            making_room = [(live, f"{earlier}/{entry.name}")] if exists(spark, live) else []
+            for source, target in [*making_room, (entry.path, live)]:
+                publish(spark, source, target)
+                undo.callback(publish, spark, target, source)
+        undo.pop_all()
+
+
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file that must not exist yet. A crash leaves either all of it or nothing."""
     with new_draft(spark, path.rpartition("/")[0]) as draft:

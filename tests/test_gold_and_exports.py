@@ -21,6 +21,7 @@ from tallyard.operators.quality.integrity import ForeignKey
 from tallyard.plans import exports, gold, gold_sql, validation
 from tallyard.plans.defaults import FEATURED_PRODUCT
 from tallyard.session import settings_applied
+from tallyard.sources import files
 from tallyard.sources.csv_export import export_csv, read_export
 from tallyard.sources.retail import RetailTables
 from tests import messy_shop
@@ -207,8 +208,43 @@ def test_an_export_is_sorted_across_its_parts_and_replaces_the_earlier_one(spark
         export_csv(spark.range(500).selectExpr("id * 7919 % 500 AS n"), str(export), ["n"])
     assert len(list(export.glob("part-*"))) > 1
     assert [int(record["n"]) for record in read_parts(export)] == list(range(500))
-    export_csv(spark.range(1), str(export))
+    before = contents(export)
+    export_csv(spark.range(1), f"{export}/")
     assert read_parts(export) == [{"id": "0"}]
+    assert [contents(kept) for kept in tmp_path.glob("_earlier/*/numbers.csv")] == [before]
+
+
+def test_an_export_that_fails_leaves_the_earlier_one(spark, tmp_path):
+    export = tmp_path / "numbers.csv"
+    export_csv(spark.range(3), str(export))
+    before = contents(export)
+    with pytest.raises(Exception, match="unreadable row"):
+        export_csv(spark.range(9).selectExpr("IF(id < 8, id, raise_error('unreadable row')) AS id"), str(export))
+    assert contents(export) == before and not (tmp_path / "_earlier").exists()
+
+
+def test_an_export_can_be_made_from_the_one_that_it_replaces(spark, tmp_path):
+    export = tmp_path / "numbers.csv"
+    export_csv(spark.range(3), str(export))
+    export_csv(read_export(spark, str(export), ["id"]).where("id != '1'"), str(export), ["id"])
+    assert read_parts(export) == [{"id": "0"}, {"id": "2"}]
+
+
+def test_a_swap_that_fails_halfway_is_undone(spark, tmp_path, monkeypatch):
+    for folder, names in [("live", "ac"), ("draft", "abc")]:
+        for name in names:
+            files.write_text(spark, f"{tmp_path}/{folder}/{name}/rows", folder)
+    before, publish = contents(tmp_path), files.publish
+
+    def refusing_the_last(spark, source, target):
+        if source.endswith("/draft/c"):
+            raise WriteRefused("no room")
+        publish(spark, source, target)
+
+    monkeypatch.setattr(files, "publish", refusing_the_last)
+    with pytest.raises(WriteRefused, match="no room"):
+        files.swap_in(spark, f"{tmp_path}/draft", f"{tmp_path}/live")
+    assert contents(tmp_path) == before
 
 
 @pytest.mark.parametrize("name", ["precious.txt", ".hidden"])
