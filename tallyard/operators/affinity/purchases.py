@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 from tallyard.errors import ProductLookupError
 from tallyard.functions.columns import ColumnOrName
 from tallyard.functions.dates import start_of_day
-from tallyard.operators.core.grain import PAID, Statuses, customer_orders, ordered_variants, variant_catalog
+from tallyard.operators.core.grain import (
+    PAID,
+    Statuses,
+    customer_orders,
+    join_variants,
+    ordered_variants,
+    variant_catalog,
+)
 from tallyard.sources.retail import Tables
 
 PAIR = ["customer_id", "product_id"]
@@ -27,7 +34,7 @@ def bought_lines(
     return (
         ordered_variants(tables["order_items"])
         .join(customer_orders(tables["shop_orders"], *order_columns, statuses=statuses), "order_id")
-        .join(products, "product_variant_id")
+        .transform(join_variants, products, tables)
         .drop("order_id", "product_variant_id")
     )
 

@@ -19,6 +19,7 @@ from tallyard.operators.core.grain import (
     customer_orders,
     distinct_lines,
     distinct_orders,
+    join_variants,
     names,
     ordered_variants,
     variant_catalog,
@@ -51,8 +52,8 @@ def _variant_categories(tables: Tables, listed_only: bool) -> DataFrame:
 
 def _order_categories(tables: Tables, orders: DataFrame, listed_only: bool) -> DataFrame:
     """The given orders, once for each variant on them that has a category."""
-    categories = _variant_categories(tables, listed_only)
-    return ordered_variants(tables["order_items"]).join(orders, "order_id").join(categories, "product_variant_id")
+    lines = ordered_variants(tables["order_items"]).join(orders, "order_id")
+    return join_variants(lines, _variant_categories(tables, listed_only), tables)
 
 
 def category_diversity(tables: Tables, by: CategoryKey = "category_id", listed_only: bool = True) -> DataFrame:

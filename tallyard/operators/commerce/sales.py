@@ -10,6 +10,7 @@ from tallyard.operators.core.grain import (
     customer_orders,
     distinct_lines,
     distinct_orders,
+    join_variants,
     names,
     ordered_variants,
     variant_catalog,
@@ -85,7 +86,7 @@ def category_brand_sales(tables: Tables) -> DataFrame:
     return (
         distinct_lines(tables["order_items"], "quantity", "line_total")
         .join(distinct_orders(_dated(tables), month_start("placed_at").alias("month")), "order_id")
-        .join(variant_catalog(tables), "product_variant_id")
+        .transform(join_variants, variant_catalog(tables), tables)
         .groupBy("month", "category_id", "brand_id")
         .agg(
             F.count_distinct("order_id").alias("order_count"),
@@ -110,7 +111,7 @@ def approximate_category_buyers(tables: Tables, sketch_bits: int = 14) -> DataFr
     monthly = (
         ordered_variants(tables["order_items"])
         .join(customer_orders(_dated(tables), month_start("placed_at").alias("month")), "order_id")
-        .join(variant_catalog(tables).where("category_id IS NOT NULL"), "product_variant_id")
+        .transform(join_variants, variant_catalog(tables).where("category_id IS NOT NULL"), tables)
         .groupBy("category_id", "month")
         .agg(F.theta_sketch_agg("customer_id", sketch_bits).alias("sketch"))
     )
@@ -136,7 +137,7 @@ def category_tree_rollup(tables: Tables) -> DataFrame:
     sales = (
         distinct_lines(tables["order_items"], "quantity", "line_total")
         .join(distinct_orders(tables["shop_orders"], "customer_id"), "order_id")
-        .join(variant_catalog(tables), "product_variant_id")
+        .transform(join_variants, variant_catalog(tables), tables)
         .groupBy(F.col("category_id").alias("node"), "customer_id")
         .agg(F.sum("quantity").alias("units"), F.sum("line_total").alias("revenue"))
         .join(tree, "node")

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.functions.columns import ColumnOrName, literals
+from tallyard.operators.core.salting import crowded_keys, fits_broadcast, salted_join
 from tallyard.sources.retail import Tables
 
 Statuses = Sequence[str] | None
@@ -55,6 +56,13 @@ def variant_catalog(tables: Tables, active_only: bool = False) -> DataFrame:
     )
 
 
+def join_variants(lines: DataFrame, variants: DataFrame, tables: Tables) -> DataFrame:
+    """Join single lines to their ``variants``. Unless the catalogue can be broadcast, best sellers are salted."""
+    is_small = fits_broadcast(tables["product_variants"].select("id", "product_id"))
+    lanes = {} if is_small else crowded_keys(tables["order_items"], "product_variant_id")
+    return salted_join(lines, variants, "product_variant_id", lanes, spread_by="order_id")
+
+
 def names(table: DataFrame, entity: str) -> DataFrame:
     """A master table as the lookup ``(<entity>_id, <entity>_name)``."""
     return table.selectExpr(f"id AS {entity}_id", f"name AS {entity}_name")

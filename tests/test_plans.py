@@ -1,16 +1,18 @@
 """The shape of the plans when nothing is small enough to broadcast, as on large data."""
 
 import re
+from functools import partial
 
 import pytest
 
-from tallyard.operators.affinity.purchases import purchase_pairs
+from tallyard.operators.affinity.purchases import bought_lines, purchase_pairs
+from tallyard.operators.core import grain, salting
 from tallyard.operators.quality import profiling
-from tallyard.plans import forecasting, recommending
+from tallyard.plans import customers, customers_sql, forecasting, recommending, recommending_sql, sales, sales_sql
 from tallyard.session import settings_applied
 from tallyard.sources.retail import RetailTables
 from tallyard.sources.scratch import materialize
-from tests.support import physical_plan
+from tests.support import assert_matches_sql, physical_plan
 
 
 @pytest.fixture(autouse=True)
@@ -45,7 +47,8 @@ def test_close_pairs_are_shuffled_once_and_without_their_customers(spark, small_
     assert [one for one in keys if "product_id" in one] == ["product_id, buyers, other_product_id, other_buyers"]
 
 
-def test_a_best_selling_variant_is_split_without_the_librarys_session_defaults(spark):
+@pytest.fixture(scope="module")
+def one_best_seller(spark):
     mostly_one = "IF(id % 9 = 0, id, 0) AS product_variant_id"
     tables = {
         "shop_orders": spark.range(80_000).selectExpr("id", "xxhash64(id) AS customer_id", "'paid' AS status"),
@@ -53,6 +56,43 @@ def test_a_best_selling_variant_is_split_without_the_librarys_session_defaults(s
         "product_variants": spark.range(100).selectExpr("id", "id AS product_id", "0 AS cost_price"),
         "products": spark.range(100).selectExpr("id", "'' AS name", "0 AS category_id", "0 AS brand_id"),
     }
+    return {name: materialize(rows) for name, rows in tables.items()}
+
+
+def test_a_best_selling_variant_is_spread_evenly_without_adaptive_execution(spark, one_best_seller):
+    with settings_applied(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}):
+        per_task = bought_lines(one_best_seller).selectExpr("spark_partition_id() AS task").groupBy("task").count()
+        sizes = [size for _, size in per_task.collect()]
+    assert sum(sizes) == sum(n % 9 > 0 or n < 100 for n in range(80_000))
+    assert max(sizes) < sum(sizes) / 6
+
+
+def test_nothing_is_salted_for_a_small_catalogue_or_without_lines(spark, one_best_seller):
+    assert salting.crowded_keys(one_best_seller["order_items"].limit(0), "product_variant_id") == {}
+    with settings_applied(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
+        assert "_lane" not in physical_plan(bought_lines(one_best_seller))
+
+
+@pytest.mark.parametrize(
+    ("job", "sql"),
+    [
+        (customers.customer_metrics, customers_sql.CUSTOMER_METRICS),
+        (recommending.purchase_interactions, recommending_sql.PURCHASE_INTERACTIONS),
+        (sales.category_brand_sales, sales_sql.CATEGORY_BRAND_SALES),
+        (sales.category_tree_rollup, sales_sql.CATEGORY_TREE_ROLLUP),
+    ],
+    ids=["metrics", "purchases", "brands", "tree"],
+)
+def test_salting_changes_no_result(spark, messy_dir, monkeypatch, job, sql):
+    monkeypatch.setattr(grain, "crowded_keys", partial(salting.crowded_keys, sample_fraction=1.0))
+    monkeypatch.setattr(salting, "shuffle_partitions", lambda spark: 200)
+    result = job(spark, messy_dir)
+    assert "product_variant_id, _lane" in shuffle_keys(result)
+    assert_matches_sql(result, messy_dir, sql)
+
+
+def test_an_unsalted_best_seller_is_split_without_the_librarys_session_defaults(spark, one_best_seller, monkeypatch):
+    monkeypatch.setattr(salting, "MAX_SALTED_KEYS", 0)
     small_partitions = {
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -61,6 +101,6 @@ def test_a_best_selling_variant_is_split_without_the_librarys_session_defaults(s
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     }
     with settings_applied(spark, small_partitions):
-        purchases = purchase_pairs({name: materialize(rows) for name, rows in tables.items()})
+        purchases = purchase_pairs(one_best_seller)
         purchases.collect()
     assert re.search(r"Join\(skew=true\) \[product_variant_id", physical_plan(purchases))
