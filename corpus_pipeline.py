@@ -6,14 +6,16 @@ columns are carried along. Repeated rows become one in the third stage. No docum
 """
 
 from contextlib import ExitStack
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.llm.corpus import is_held_out, read_table
 from tallyard.llm.language import fit_language_models, identify_language
-from tallyard.llm.packing import packing_plan
+from tallyard.llm.packing import SEQUENCE_TOKENS, assemble_sequences, cut_into_pieces, pack_pieces, packing_plan
 from tallyard.llm.quality import fit_quality_model, score_quality
+from tallyard.llm.resuming import ResumableRun
 from tallyard.llm.simhash import drop_near_duplicates
 from tallyard.llm.substring_dedup import remove_repeated_words
 from tallyard.llm.tasks import freeing_shuffles, stored
@@ -79,3 +81,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             with held.pop_all():
                 docs = held.enter_context(temporary_table(stage(spark, docs, sf_dir), name))
         return stored(last_stage(spark, docs, sf_dir), last_name)
+
+
+def write_training_set(spark: SparkSession, sf_dir: str, output_dir: str) -> DataFrame:
+    """Like ``run``, but keep each stage's documents in ``output_dir``, and write and return the token ``sequences``.
+
+    A run that was stopped goes on after its last finished stage. A folder that was begun for other input is refused.
+    """
+    docs = read_table(spark, sf_dir, "documents")
+    steps = ResumableRun(spark, output_dir, inputs=[docs, read_table(spark, sf_dir, "labels")])
+    for name, stage in STAGES[:-1]:
+        docs = steps.table(name, partial(stage, spark, docs, sf_dir))
+    return steps.table("sequences", lambda: assemble_sequences(pack_pieces(cut_into_pieces(docs), SEQUENCE_TOKENS)))
