@@ -1,6 +1,14 @@
 """The corpus pipeline, stage by stage, on a made-up corpus with one case for each."""
 
+import os
+
+import numpy as np
+from tokenizers import Tokenizer
+
 import corpus_pipeline
+from tallyard.llm.bpe import DEFAULT_TOKENIZER
+from tallyard.llm.corpus import read_table
+from tallyard.llm.packing import END_TOKEN, SEQUENCE_TOKENS
 from tallyard.llm.tasks import stored
 from tests.llm.corpora import frame, odd_rows, prose, with_clashes
 
@@ -38,5 +46,21 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     assert {row.doc_id for row in corpus_pipeline.run(spark, folder).collect()} == {row.doc_id for row in final}
 
 
+def test_the_training_set_holds_the_tokens_of_the_cleaned_documents(spark, tmp_path):
+    texts = [prose(n, 40 + 3 * n) for n in range(30)]
+    rows = [(n, text, "en", len(text or "")) for n, text in enumerate([*texts, texts[0], None])]
+    folder, output = write_corpus(spark, tmp_path, rows, []), f"{tmp_path}/training"
+    sequences = corpus_pipeline.write_training_set(spark, folder, output).collect()
+    assert sorted(row.text for row in read_table(spark, output, "substring_dedup").collect()) == sorted(texts)
+
+    tokenizer, pieces = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/{DEFAULT_TOKENIZER}"), []
+    for row in sequences:
+        ids = np.frombuffer(row.token_ids, "<u4")
+        assert len(ids) <= SEQUENCE_TOKENS
+        pieces += [piece.tolist() for piece in np.split(ids, np.cumsum(row.piece_lengths)[:-1])]
+    assert sorted(pieces) == sorted([*tokenizer.encode(text).ids, END_TOKEN] for text in texts)
+    assert corpus_pipeline.write_training_set(spark, folder, output).collect() == sequences
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).count() == 0
