@@ -2,15 +2,17 @@
 
 import io
 import math
-from collections.abc import Iterable, Mapping, Sequence
-from contextlib import redirect_stdout
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from threading import Event
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyard.session import small_table
+from tallyard.session import SHUFFLE_PARTITIONS, settings_applied, small_table
 from tallyard.sources.retail import SCHEMAS
 
 
@@ -73,3 +75,43 @@ def physical_plan(result: DataFrame, mode: str = "simple") -> str:
     with redirect_stdout(io.StringIO()) as printed:
         result.explain(mode)
     return printed.getvalue()
+
+
+@contextmanager
+def losing_shuffles(spark: SparkSession) -> Iterator[set[int]]:
+    """Make Spark forget all shuffle output once in the middle of each job, as the loss of an executor does.
+
+    Yields the ids of the stages that Spark has had to attempt again, which are complete when the block ends.
+    """
+    status, outputs = spark.sparkContext.statusTracker(), spark._jsc.sc().env().mapOutputTracker()
+    struck_jobs, retried, finished = set(), set(), Event()
+
+    def strike() -> None:
+        while not finished.wait(0.01):
+            for job in filter(None, map(status.getJobInfo, status.getActiveJobsIds())):
+                stages = list(filter(None, map(status.getStageInfo, job.stageIds)))
+                retried.update(stage.stageId for stage in stages if stage.currentAttemptId)
+                if job.jobId not in struck_jobs and any(0 < one.numCompletedTasks < one.numTasks for one in stages):
+                    struck_jobs.add(job.jobId)
+                    outputs.removeOutputsOnExecutor(spark.conf.get("spark.executor.id"))
+
+    with ThreadPoolExecutor(1) as pool:
+        striking = pool.submit(strike)
+        try:
+            yield retried
+        finally:
+            finished.set()
+    striking.result()
+
+
+def assert_survives_lost_shuffles(spark: SparkSession, job: Callable[..., DataFrame], data_dir: str) -> None:
+    """A job gives the same rows with and without losses. A loss may miss a short stage, so it runs until one hits."""
+    more_tasks_than_cores = {SHUFFLE_PARTITIONS: "9", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings_applied(spark, more_tasks_than_cores):
+        undisturbed = job(spark, data_dir).collect()
+        for _ in range(10):
+            with losing_shuffles(spark) as retried:
+                assert_same_rows(job(spark, data_dir).collect(), undisturbed)
+            if retried:
+                break
+    assert undisturbed and retried
