@@ -1,5 +1,6 @@
 """Graph algorithms on edge tables: ancestors in a hierarchy, connected components and a restarting walk."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -33,30 +34,32 @@ def ancestors(links: DataFrame) -> DataFrame:
     return paths.drop("distance")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, store: Callable[[DataFrame, str], DataFrame] = materialize) -> DataFrame:
     """For a stored table of undirected edges ``(source, target)``: each ``node`` with its ``component``.
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the node of lowest hash that
     it can see, and the shrunken graph is treated again. A node sees its neighbours, and whatever else it is
     connected to by the bounded stretch of edges that a task has at hand. The number of passes grows at most with
     the logarithm of a component's size, and not with the length of its chains.
+
+    ``store`` writes the tables of each pass under a name, and so decides how long they last. The result reads them.
     """
     graph, merges = edges.select("source", "target"), []
     while not merges or not graph.isEmpty():
         priorities = (f"xxhash64({len(merges)}, {end}) AS {end}_priority" for end in graph.columns)
-        merge = materialize(
+        merge = store(
             graph.selectExpr("*", *priorities)
             .mapInArrow(partial(local_leaders, max_edges=EDGES_AT_HAND), "node bigint, leader bigint, priority bigint")
             .groupBy("node")
             .agg(F.expr("min_by(leader, priority) AS component")),
-            "merges",
+            f"merges-{len(merges)}",
         )
         merges.append(merge)
         for end in ("source", "target"):
             graph = graph.join(merge.toDF(end, f"new_{end}"), end)
         ends = "new_source, new_target"
         graph = graph.selectExpr(f"least({ends}) AS source", f"greatest({ends}) AS target")
-        graph = materialize(graph.where("source != target").distinct(), "graph")
+        graph = store(graph.where("source != target").distinct(), f"graph-{len(merges)}")
 
     labels = merges.pop()
     for merge in reversed(merges):
