@@ -14,11 +14,21 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tallyard.llm.hilbert import Curves
-from tallyard.llm.tasks import Batches, groups, map_batches, share, sorted_by, stored, with_fields
+from tallyard.llm.tasks import (
+    Batches,
+    Store,
+    groups,
+    map_batches,
+    share,
+    sorted_by,
+    stored,
+    with_fields,
+    working_tables,
+)
 from tallyard.operators.core.joins import join_summary
 from tallyard.operators.core.ordering import top_k_per_group
 from tallyard.session import shuffle_partitions, small_table
@@ -75,24 +85,29 @@ def nearest_neighbours(
     # Equal vectors always tie, so those after the first k + 1 are in nobody's list. Equal queries are asked once.
     entries = top_k_per_group(vectors, ["vector"], ["id"], k + 1, "copy").select("id", "vector", F.lit(False))
     probes = queries.groupBy("vector").agg(F.min("id").alias("id")).select("id", "vector", F.lit(True))
-    points = stored(entries.union(probes).toDF("id", "vector", "is_query"), "points")
+    with working_tables(spark) as store:
+        points = store(entries.union(probes).toDF("id", "vector", "is_query"), "points")
+        by_vector = stored(_neighbour_lists(points, shape, k, search, store), "neighbours")
 
-    sample = _matrix(_sample(points.where("NOT is_query"), search.fit_sample)["vector"].combine_chunks())
-    positions = _positions(points, Curves(sample, shape.norm, search.curves, search.seed))
-    window = max(search.window or _measured_window(points, positions, k, search), k + 1)
-    log.info("searching %d of %d vectors to each side, on %d curves", window, shape.rows, search.curves)
-    found = _search_windows(points.join(positions, ["is_query", "id"]), window, shape.rows, shape.length, k + 1)
-
-    lists = _best(found.distinct(), k + 1).groupBy("probe").agg(F.expr("collect_list(struct(vec_id, score)) AS found"))
-    by_vector = points.where("is_query").join(lists, F.col("id") == F.col("probe")).select("vector", "found")
     others = F.expr("transform(filter(found, one -> one.vec_id != id), one -> struct(-one.score AS cost, one))")
     return (
-        join_summary(queries, stored(by_vector, "neighbours"), "vector")
+        join_summary(queries, by_vector, "vector")
         .select("id", F.posexplode(F.slice(F.sort_array(others), 1, k)))
         .selectExpr("id AS query_id", "pos + 1 AS rank", "col.one.vec_id", "col.one.score")
     )
 
 
+def _neighbour_lists(points: DataFrame, shape: Row, k: int, search: Search, store: Store) -> DataFrame:
+    """Each query's ``vector`` with the k + 1 best vectors ``found``, since one of them may be its own."""
+    sample = _matrix(_sample(points.where("NOT is_query"), search.fit_sample)["vector"].combine_chunks())
+    positions = _positions(points, Curves(sample, shape.norm, search.curves, search.seed), store)
+    window = max(search.window or _measured_window(points, positions, k, search), k + 1)
+    log.info("searching %d of %d vectors to each side, on %d curves", window, shape.rows, search.curves)
+    found = _search_windows(points.join(positions, ["is_query", "id"]), window, shape.rows, shape.length, k + 1)
+    lists = _best(found.distinct(), k + 1).groupBy("probe").agg(F.expr("collect_list(struct(vec_id, score)) AS found"))
+    return points.where("is_query").join(lists, F.col("id") == F.col("probe")).select("vector", "found")
+
+
 def _usable(table: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     return table.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector")).where(
         "id IS NOT NULL AND forall(vector, x -> abs(x) < double('Infinity')) AND exists(vector, x -> x != 0)"
@@ -115,7 +130,7 @@ def _best(found: DataFrame, count: int) -> DataFrame:
     return top_k_per_group(found, ["probe"], [F.desc("score"), "vec_id"], count, "rank")
 
 
-def _positions(points: DataFrame, curves: Curves) -> DataFrame:
+def _positions(points: DataFrame, curves: Curves, store: Store) -> DataFrame:
     """For each point, its ``positions``: how many vectors come before it on each curve. Queries take up no room."""
 
     def keys(vectors: pa.Array, is_query: pa.Array) -> tuple:
@@ -130,11 +145,11 @@ def _positions(points: DataFrame, curves: Curves) -> DataFrame:
         .sortWithinPartitions(*order)
         .select(F.spark_partition_id().alias("run"), "curve", "id", "is_query")
     )
-    runs = stored(map_batches(runs, "run int, curve int, id long, is_query boolean, before long", _count_up), "curves")
+    runs = store(map_batches(runs, "run int, curve int, id long, is_query boolean, before long", _count_up), "curves")
     earlier = F.sum("vectors").over(Window.partitionBy("curve").orderBy("run")) - F.col("vectors")
     sizes = runs.groupBy("curve", "run").agg(F.expr("count_if(NOT is_query) AS vectors"))
-    return stored(
-        runs.join(stored(sizes.withColumn("earlier", earlier), "runs"), ["curve", "run"])
+    return store(
+        runs.join(store(sizes.withColumn("earlier", earlier), "runs"), ["curve", "run"])
         .groupBy("is_query", "id")
         .agg(F.expr("sort_array(collect_list(struct(curve, earlier + before AS position))).position AS positions")),
         "positions",

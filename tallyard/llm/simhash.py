@@ -17,7 +17,17 @@ from pyspark.sql import functions as F
 
 from tallyard.llm.arrays import find, members, mix, starts_run
 from tallyard.llm.golay import FuzzyKeys
-from tallyard.llm.tasks import Batches, map_batches, share, sorted_by, spare_name, stored, utf8, with_fields
+from tallyard.llm.tasks import (
+    Batches,
+    map_batches,
+    share,
+    sorted_by,
+    spare_name,
+    stored,
+    utf8,
+    with_fields,
+    working_tables,
+)
 from tallyard.llm.texts import Texts
 from tallyard.operators.core.graphs import connected_components
 from tallyard.operators.core.joins import join_summary
@@ -112,11 +122,12 @@ def _simhash(text: bytes, shingle_words: int) -> bytes:
 def _with_first_member(hashed: DataFrame, max_distance: int) -> DataFrame:
     """Rows ``(member, fingerprint)`` with ``first``, the least member of their group."""
     hashed = stored(hashed, "fingerprints")
-    classes = stored(hashed.groupBy("fingerprint").agg(F.min("member").alias("member")), "classes")
-    links = stored(fingerprint_links(classes.select("fingerprint"), max_distance), "links")
-    components = connected_components(links).toDF("fingerprint", "component")
-    labelled = classes.join(components, "fingerprint", "left")
-    labelled = stored(labelled.withColumn("component", F.coalesce("component", "fingerprint")), "components")
+    with working_tables(hashed.sparkSession) as store:
+        classes = store(hashed.groupBy("fingerprint").agg(F.min("member").alias("member")), "classes")
+        links = store(fingerprint_links(classes.select("fingerprint"), max_distance), "links")
+        components = connected_components(links, store).toDF("fingerprint", "component")
+        labelled = classes.join(components, "fingerprint", "left")
+        labelled = stored(labelled.withColumn("component", F.coalesce("component", "fingerprint")), "components")
     firsts = labelled.groupBy("component").agg(F.min("member").alias("first"))
     by_fingerprint = join_summary(labelled.drop("member"), firsts, "component").drop("component")
     return hashed.join(by_fingerprint, "fingerprint").select("member", "fingerprint", "first")

@@ -2,7 +2,7 @@
 
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import AbstractContextManager
+from contextlib import AbstractContextManager, contextmanager
 from itertools import groupby, pairwise
 from operator import itemgetter
 from uuid import uuid4
@@ -17,9 +17,10 @@ from pyspark.sql.types import StructType
 
 from tallyard.llm.arrays import starts_run
 from tallyard.session import not_yet_set, settings_applied, shuffle_partitions
-from tallyard.sources.scratch import materialize
+from tallyard.sources.scratch import materialize, store_at, temporary_folder
 
 Batches = Iterable[pa.RecordBatch]
+Store = Callable[[DataFrame, str], DataFrame]
 
 # Work on text needs tens of bytes of memory for each byte read, so Spark's usual batches are too large for it.
 BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2 << 20)}
@@ -52,6 +53,18 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
         return materialize(rows, label)
 
 
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[Store]:
+    """Yield a function like ``stored`` for tables that are read only within the block, and removed after it."""
+    with temporary_folder(spark, "working") as folder:
+
+        def store(rows: DataFrame, name: str) -> DataFrame:
+            with freeing_shuffles(spark):
+                return store_at(rows, f"{folder}/{name}")
+
+        yield store
+
+
 def _bound_batches(spark: SparkSession) -> None:
     for name, value in not_yet_set(spark, BATCH_SETTINGS).items():
         spark.conf.set(name, value)
