@@ -1,19 +1,23 @@
 """Each operator applied to the tables of a corpus folder, reporting counts and digests in place of bulky output.
 
 The two classifiers leave a quarter of the ids out of training, so their reports show how they do on unseen documents.
+Given a ``model_path``, they use the model saved there and need no labels; if there is none yet, they fit and save it.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.llm.bpe import decode_tokens, encode_texts
 from tallyard.llm.corpus import is_held_out, read_table
-from tallyard.llm.language import fit_language_models, identify_language
+from tallyard.llm.language import LanguageModels, fit_language_models, identify_language
 from tallyard.llm.license_templates import MENTION
 from tallyard.llm.licenses import scan_licenses
 from tallyard.llm.neighbours import nearest_neighbours
 from tallyard.llm.packing import SEQUENCE_TOKENS, packing_plan
-from tallyard.llm.quality import fit_quality_model, score_quality
+from tallyard.llm.quality import QualityModel, fit_quality_model, score_quality
+from tallyard.llm.saved_models import saved_or_fitted
 from tallyard.llm.simhash import near_duplicate_groups
 from tallyard.llm.substring_dedup import remove_repeated_words
 from tallyard.llm.suffix_dedup import remove_repeated_bytes
@@ -54,10 +58,14 @@ def repeated_bytes(spark: SparkSession, data_dir: str, min_length: int = 400) ->
     )
 
 
-def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_scores(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Each document's quality score and verdict."""
     documents = read_table(spark, data_dir, "documents")
-    model = fit_quality_model(documents, read_table(spark, data_dir, "labels").where(~is_held_out()))
+
+    def fit() -> QualityModel:
+        return fit_quality_model(documents, read_table(spark, data_dir, "labels").where(~is_held_out()))
+
+    model = saved_or_fitted(spark, QualityModel, model_path, fit)
     return score_quality(documents, model).select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
 
 
@@ -67,10 +75,11 @@ def simhash_groups(spark: SparkSession, data_dir: str, shingle_words: int = 3, m
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
-def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+def document_languages(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Each document's language, the confidence in it, and whether it fits none of the languages well enough."""
     documents = read_table(spark, data_dir, "documents")
-    identified = identify_language(documents, fit_language_models(documents.where(~is_held_out())))
+    fit = partial(fit_language_models, documents.where(~is_held_out()))
+    identified = identify_language(documents, saved_or_fitted(spark, LanguageModels, model_path, fit))
     return identified.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score", "rejected")
 
 

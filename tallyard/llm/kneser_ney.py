@@ -85,6 +85,7 @@ class CharacterModel:
     """
 
     def __init__(self, grams: np.ndarray, counts: np.ndarray):
+        self.grams, self.counts = grams, counts
         self._orders: dict[int, tuple[SortedHashArray, SortedHashArray]] = {}
         for length in range(ORDER, 0, -1):
             contexts, context = np.unique(grams >> SYMBOL_BITS, return_inverse=True)
