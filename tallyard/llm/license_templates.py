@@ -7,7 +7,7 @@ author's choosing. Case, punctuation and line breaks do not matter.
 from dataclasses import dataclass
 
 # How sure a match makes it that the document is under the license.
-MENTION, NOTICE, FULL_TEXT = 0.4, 0.8, 1.0
+HINT, MENTION, NOTICE, FULL_TEXT = 0.2, 0.4, 0.8, 1.0
 
 
 @dataclass(frozen=True)
@@ -117,3 +117,5 @@ TEMPLATES = (
 TEMPLATES += tuple(
     Template(label, NOTICE, f"SPDX-License-Identifier: {label}") for label in sorted({one.label for one in TEMPLATES})
 )
+# This wording also stands above many free licenses, so it only hints that a text may not be reused.
+TEMPLATES += (Template("rights-reserved", HINT, "All [other] rights [are] reserved"),)

@@ -57,6 +57,8 @@ def test_mandatory_wording_must_match_exactly(spark):
         "Licensed under CC BY-NC 4.0.": (["cc-by-nc-4.0"], 0.8),
         "// SPDX-License-Identifier: MPL-2.0": (["mpl-2.0"], 0.8),
         "Unlike the MIT\nlicense, ours is short": (["mit"], 0.4),
+        "(c) Example Works. All Rights Reserved.": (["rights-reserved"], 0.2),
+        "Some rights reserved.": ([], 0.0),
         "permit license, ÉMIT license": ([], 0.0),
     }
     scanned = scan_licenses(frame(spark, enumerate(expected)))
