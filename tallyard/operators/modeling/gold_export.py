@@ -5,17 +5,16 @@ from collections import Counter
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyard.errors import ChecksFailed
 from tallyard.operators.core.grain import PAID, has_status
 from tallyard.operators.core.joins import union_all
-from tallyard.operators.core.multisets import fingerprints
 from tallyard.operators.modeling.gold_figures import compare_figures, release_figures
 from tallyard.operators.modeling.gold_layer import GoldLayer
 from tallyard.operators.modeling.gold_rules import GOLD_FOREIGN_KEYS, GOLD_KEYS, SCREENED_FOREIGN_KEYS
 from tallyard.operators.quality import checks
-from tallyard.operators.quality.export_audit import export_path, parsed_exports, require_exports
+from tallyard.operators.quality.export_audit import differing_exports, export_path, parsed_exports, require_exports
 from tallyard.operators.quality.integrity import KeyCensus
 from tallyard.operators.quality.screening import REASON, set_aside
 from tallyard.session import run_concurrently, small_table
@@ -98,25 +97,22 @@ def _row_counts(layer: GoldLayer) -> tuple[Counter[str], Counter[str]]:
 
 
 def _verify_files(spark: SparkSession, tables: Tables, row_counts: Counter[str], folder: str, second: str) -> None:
-    """Reread each export once, which also checks its headers, and compare the two."""
+    """Check what the files in ``folder`` hold, and compare them with the ``second`` export."""
     require_exports(spark, folder, tables)
-
-    def reread(place: str) -> Tables:
-        return {name: read_export(spark, export_path(place, name), rows.columns) for name, rows in tables.items()}
-
-    written, written_again = run_concurrently(
+    written, differing = run_concurrently(
         spark,
-        lambda: _checked_fingerprints(spark, tables, reread(folder)),
-        lambda: {row.name: row for row in fingerprints(reread(second)).collect()},
+        partial(_checked_row_counts, spark, tables, folder),
+        partial(differing_exports, spark, folder, second, tables),
     )
-    problems = [f"two exports of {name} differ" for name in tables if written[name] != written_again[name]]
-    problems += [f"{name} lost or gained rows" for name in tables if written[name].row_count != row_counts[name]]
+    problems = [f"two exports of {name} differ" for name in differing]
+    problems += [f"{name} lost or gained rows" for name in tables if written[name] != row_counts[name]]
     if problems:
         raise ChecksFailed(problems)
 
 
-def _checked_fingerprints(spark: SparkSession, tables: Tables, texts: Tables) -> dict[str, Row]:
-    """Check types, date formats, keys, references and paid totals of reread exports, and fingerprint them."""
+def _checked_row_counts(spark: SparkSession, tables: Tables, folder: str) -> Counter[str]:
+    """Check headers, types, date formats, keys, references and paid totals of the exports, and count their rows."""
+    texts = {name: read_export(spark, export_path(folder, name), rows.columns) for name, rows in tables.items()}
     with parsed_exports(texts, tables, _CHECKED_COLUMNS) as parsed:
         paid, paid_in_files = (
             version["fact_orders"].where(has_status(PAID)).selectExpr("1 AS orders", *_PAID_AMOUNTS)
@@ -127,5 +123,5 @@ def _checked_fingerprints(spark: SparkSession, tables: Tables, texts: Tables) ->
             KeyCensus(parsed.tables, GOLD_KEYS, GOLD_FOREIGN_KEYS).checks(),
             checks.check_totals(paid_in_files, "paid_orders", paid, paid.columns),
         ]
-        found, _ = run_concurrently(spark, parsed.fingerprints.collect, partial(checks.enforce, *reports))
-    return {row.name: row for row in found}
+        found, _ = run_concurrently(spark, parsed.row_counts.collect, partial(checks.enforce, *reports))
+    return Counter(dict(found))

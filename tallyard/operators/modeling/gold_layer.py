@@ -49,8 +49,12 @@ def gold_layer(
     with temporary_folder(spark, "gold-layer") as folder:
         screened = _screened(spark, star_tables(spark, sources, period), sources, folder)
         star = {name: screening.kept(rows) for name, rows in screened.items()}
-        tables, metrics = with_lists(spark, star, sources, product_name, min_categories)
-        yield GoldLayer(tables, screened, metrics, _reports(tables, screened, metrics, sources, period, min_categories))
+        (tables, metrics), reports = run_concurrently(
+            spark,
+            lambda: with_lists(spark, star, sources, product_name, min_categories),
+            lambda: _star_reports(star, screened, sources, period),
+        )
+        yield GoldLayer(tables, screened, metrics, _layer_reports(tables, metrics, sources, min_categories) + reports)
 
 
 def with_lists(
@@ -74,20 +78,23 @@ def with_lists(
     return {**star, **lists}, metrics
 
 
-def _reports(
-    tables: Tables, screened: Tables, metrics: DataFrame, sources: Tables, period: Period, min_categories: int
-) -> list[DataFrame]:
-    valid = _as_sources(tables, sources)
+def _star_reports(star: Tables, screened: Tables, sources: Tables, period: Period) -> list[DataFrame]:
     return [
-        KeyCensus(tables, GOLD_KEYS, GOLD_FOREIGN_KEYS).checks(),
-        checks.check_calendar(tables["dim_date"], "dim_date", "date", *period),
-        checks.check_rows(tables["fact_orders"], "fact_orders", [gold_rules.ORDER_EQUATION]),
-        union_all(checks.check_columns(rows, name) for name, rows in tables.items()),
+        checks.check_calendar(star["dim_date"], "dim_date", "date", *period),
+        checks.check_rows(star["fact_orders"], "fact_orders", [gold_rules.ORDER_EQUATION]),
         *gold_rules.product_checks(screened["dim_product"], sources),
         *gold_rules.order_checks(screened["fact_orders"], sources),
-        *gold_rules.order_item_checks(tables["fact_order_items"]),
-        *gold_rules.paid_line_checks(valid),
-        *gold_rules.customer_metric_checks(metrics, valid),
+        *gold_rules.order_item_checks(star["fact_order_items"]),
+        *gold_rules.paid_line_checks(_as_sources(star, sources)),
+    ]
+
+
+def _layer_reports(tables: Tables, metrics: DataFrame, sources: Tables, min_categories: int) -> list[DataFrame]:
+    """The checks that need the three lists too."""
+    return [
+        KeyCensus(tables, GOLD_KEYS, GOLD_FOREIGN_KEYS).checks(),
+        union_all(checks.check_columns(rows, name) for name, rows in tables.items()),
+        *gold_rules.customer_metric_checks(metrics, _as_sources(tables, sources)),
         *gold_rules.loyalty_checks(tables["aux_loyal_customers"], tables["aux_loyal_categories"], min_categories),
         *gold_rules.recommendation_checks(tables["aux_recommendations"], LIST_LENGTH),
     ]

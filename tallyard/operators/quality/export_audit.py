@@ -3,6 +3,7 @@
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,8 @@ from tallyard.functions.columns import literal, literals, quoted
 from tallyard.operators.core.joins import union_all
 from tallyard.operators.core.multisets import fingerprints, row_hashes, summed_hashes
 from tallyard.operators.quality import checks
-from tallyard.session import run_concurrently, small_table
+from tallyard.session import map_concurrently, run_concurrently, small_table
+from tallyard.sources import files
 from tallyard.sources.csv_export import export_csv, export_size, read_export
 from tallyard.sources.csv_folder import CSV_SUFFIX, csv_paths
 from tallyard.sources.csv_scan import csv_reader
@@ -56,16 +58,16 @@ def text_rules(schema: T.StructType) -> list[checks.Rule]:
 
 
 class ParsedExports(NamedTuple):
-    """Some typed columns of each reread table, a report of the broken ``text_rules``, and the tables' fingerprints."""
+    """Some typed columns of each reread table, a report of the broken ``text_rules``, and the rows by table name."""
 
     tables: Tables
     text_faults: DataFrame
-    fingerprints: DataFrame
+    row_counts: DataFrame
 
 
 @contextmanager
 def parsed_exports(texts: Tables, originals: Tables, columns: Collection[str]) -> Iterator[ParsedExports]:
-    """Parse reread exports a single time, keeping for a block only each row's hash, faults and some ``columns``."""
+    """Parse reread exports a single time, keeping for a block only each row's faults and some ``columns``."""
     kept = {column: kind for rows in originals.values() for column, kind in rows.dtypes if column in columns}
 
     def digest(name: str) -> DataFrame:
@@ -74,7 +76,6 @@ def parsed_exports(texts: Tables, originals: Tables, columns: Collection[str]) -
         cells = {column: quoted(column) if column in schema.names else "NULL" for column in kept}
         return texts[name].selectExpr(
             f"{literal(name)} AS name",
-            *row_hashes(texts[name]),
             f"concat_ws(', ', {', '.join(faults) or 'NULL'}) AS faults",
             *(f"try_cast({cells[column]} AS {kind}) AS {quoted(column)}" for column, kind in kept.items()),
         )
@@ -84,10 +85,27 @@ def parsed_exports(texts: Tables, originals: Tables, columns: Collection[str]) -
         yield ParsedExports(
             {name: rows.where(F.col("name") == name) for name in texts},
             faulty.selectExpr("name", "faults", "'text'", "count", "false").toDF(*checks.Finding._fields, "passed"),
-            summed_hashes(rows.select("name", "high", "low"), texts),
+            rows.groupBy("name").count(),
         )
 
 
+def differing_exports(spark: SparkSession, folder: str, other_folder: str, tables: Tables) -> list[str]:
+    """The tables whose exports in two folders do not hold the same lines equally often, in whatever order and parts.
+
+    Lines are hashed as bytes and never parsed, so one scan covers all files and a large one is split among tasks.
+    """
+    headers = literals(",".join(rows.columns) for rows in tables.values())
+    export = "substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)"
+
+    def fingerprints_in(place: str) -> dict[str, str]:
+        lines = spark.read.text([files.literal_pattern(export_path(place, name)) for name in tables], lineSep="\n")
+        hashes = lines.where(f"value NOT IN ({headers})").selectExpr(f"{export} AS name", *row_hashes(lines))
+        return {unquote(row.name): row.fingerprint for row in summed_hashes(hashes, []).collect()}
+
+    ours, theirs = map_concurrently(spark, fingerprints_in, [folder, other_folder])
+    return [name for name in tables if ours.get(name + CSV_SUFFIX) != theirs.get(name + CSV_SUFFIX)]
+
+
 def describe_exports(spark: SparkSession, folder: str) -> DataFrame:
     """One row per CSV export in a folder, measured on the files: its size and the fingerprint of its content."""
     if not (paths := csv_paths(spark, folder)):

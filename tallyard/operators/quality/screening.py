@@ -1,6 +1,7 @@
 """Setting invalid rows aside, together with every row that depends on them."""
 
 from collections.abc import Mapping, Sequence
+from concurrent.futures import Future
 from graphlib import TopologicalSorter
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyard.operators.quality.checks import Rule
 from tallyard.operators.quality.integrity import ForeignKey
-from tallyard.session import map_concurrently
+from tallyard.session import concurrent_actions
 from tallyard.sources.retail import Tables
 from tallyard.sources.scratch import scratch_path, store_at
 
@@ -36,17 +37,17 @@ def screen(
     """Every table with a ``set_aside_reason`` column, which is null for valid rows. Keys must be unique.
 
     A row is invalid if it breaks one of its table's rules, or if a foreign key is null without being allowed to,
-    is unknown, or points to an invalid row. Parents are therefore screened before their children. They are stored in
+    is unknown, or points to an invalid row. Each table therefore waits for its own parents. The tables are stored in
     ``folder``, or else in scratch space.
     """
     folder = folder or scratch_path(spark, "screened")
-    screened: dict[str, DataFrame] = {}
+    screened: dict[str, Future[DataFrame]] = {}
 
     def screen_table(name: str) -> DataFrame:
         rows, reasons = tables[name], []
         for link in (link for link in foreign_keys if link.table == name):
             found = f"_found_{link.column}"
-            parent_keys = kept(screened[link.parent]).select(F.col(keys[link.parent]).alias(found))
+            parent_keys = kept(screened[link.parent].result()).select(F.col(keys[link.parent]).alias(found))
             rows = rows.join(parent_keys, F.col(link.column) == F.col(found), "left")
             if_null = None if link.nullable else f"{link.column} is null"
             if_unknown = f"{link.column} is no valid row of {link.parent}"
@@ -59,8 +60,7 @@ def screen(
         return store_at(rows.select(*tables[name].columns, reason.alias(REASON)), f"{folder}/{name}")
 
     order = TopologicalSorter({name: {link.parent for link in foreign_keys if link.table == name} for name in tables})
-    order.prepare()
-    while ready := order.get_ready():
-        screened.update(zip(ready, map_concurrently(spark, screen_table, ready)))
-        order.done(*ready)
-    return screened
+    with concurrent_actions(spark) as submit:
+        for name in order.static_order():
+            screened[name] = submit(screen_table, name)
+    return {name: rows.result() for name, rows in screened.items()}

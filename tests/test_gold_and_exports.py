@@ -272,3 +272,20 @@ def test_the_audit_notices_a_damaged_copy(spark):
     assert sorted(rows_of(comparison, "column_name", "row_count", "char_count", "changed")) == expected
     with pytest.raises(ChecksFailed, match=r"t.day format \(1\); t.day type \(1\)"):
         checks.enforce(checks.check_rows(text, "t", export_audit.text_rules(source.schema)))
+
+
+def test_two_exports_differ_by_their_lines_but_not_by_order_or_parts(spark, tmp_path):
+    rows = [(1, "two\nlines"), (2, ""), (3, None), (3, None)]
+    changed = {
+        "reordered": rows[::-1],
+        "one copy less": rows[:-1],
+        "null_for_empty": [rows[0], (2, None), *rows[2:]],
+        "edited_below": [(1, "two\nLines"), *rows[1:]],
+        "emptied": [],
+    }
+    tables = {name: table(spark, "id int, note string", own_rows) for name, own_rows in changed.items()}
+    first, second = f"{tmp_path}/first", f"{tmp_path}/second"
+    for name, own_rows in tables.items():
+        export_csv(table(spark, "id int, note string", rows), export_audit.export_path(first, name))
+        export_csv(own_rows.repartition(3), export_audit.export_path(second, name))
+    assert export_audit.differing_exports(spark, first, second, tables) == list(changed)[1:]
