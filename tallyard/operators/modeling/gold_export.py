@@ -120,7 +120,7 @@ def _checked_row_counts(spark: SparkSession, tables: Tables, folder: str) -> Cou
         )
         reports = [
             parsed.text_faults,
-            KeyCensus(parsed.tables, GOLD_KEYS, GOLD_FOREIGN_KEYS).checks(),
+            KeyCensus(parsed.tables, GOLD_KEYS, GOLD_FOREIGN_KEYS).bitmap_checks(),
             checks.check_totals(paid_in_files, "paid_orders", paid, paid.columns),
         ]
         found, _ = run_concurrently(spark, parsed.row_counts.collect, partial(checks.enforce, *reports))

@@ -92,7 +92,7 @@ def _star_reports(star: Tables, screened: Tables, sources: Tables, period: Perio
 def _layer_reports(tables: Tables, metrics: DataFrame, sources: Tables, min_categories: int) -> list[DataFrame]:
     """The checks that need the three lists too."""
     return [
-        KeyCensus(tables, GOLD_KEYS, GOLD_FOREIGN_KEYS).checks(),
+        KeyCensus(tables, GOLD_KEYS, GOLD_FOREIGN_KEYS).bitmap_checks(),
         union_all(checks.check_columns(rows, name) for name, rows in tables.items()),
         *gold_rules.customer_metric_checks(metrics, _as_sources(tables, sources)),
         *gold_rules.loyalty_checks(tables["aux_loyal_customers"], tables["aux_loyal_categories"], min_categories),

@@ -3,7 +3,6 @@
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,18 +91,18 @@ def parsed_exports(texts: Tables, originals: Tables, columns: Collection[str]) -
 def differing_exports(spark: SparkSession, folder: str, other_folder: str, tables: Tables) -> list[str]:
     """The tables whose exports in two folders do not hold the same lines equally often, in whatever order and parts.
 
-    Lines are hashed as bytes and never parsed, so one scan covers all files and a large one is split among tasks.
+    Lines are hashed as bytes and never parsed, so a large part is split among tasks.
     """
-    headers = literals(",".join(rows.columns) for rows in tables.values())
-    export = "substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)"
+
+    def lines(place: str, name: str) -> DataFrame:
+        text = spark.read.text(files.literal_pattern(export_path(place, name)), lineSep="\n")
+        return text.where(F.col("value") != ",".join(tables[name].columns))
 
     def fingerprints_in(place: str) -> dict[str, str]:
-        lines = spark.read.text([files.literal_pattern(export_path(place, name)) for name in tables], lineSep="\n")
-        hashes = lines.where(f"value NOT IN ({headers})").selectExpr(f"{export} AS name", *row_hashes(lines))
-        return {unquote(row.name): row.fingerprint for row in summed_hashes(hashes, []).collect()}
+        return {row.name: row.fingerprint for row in fingerprints({one: lines(place, one) for one in tables}).collect()}
 
     ours, theirs = map_concurrently(spark, fingerprints_in, [folder, other_folder])
-    return [name for name in tables if ours.get(name + CSV_SUFFIX) != theirs.get(name + CSV_SUFFIX)]
+    return [name for name in tables if ours[name] != theirs[name]]
 
 
 def describe_exports(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ fills a third of a table costs no more than any other.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -41,12 +42,15 @@ class KeyCensus:
             for index, link in enumerate(foreign_keys)
         }
         names = dict.fromkeys([*keys, *(link.table for link in foreign_keys)])
+        self._all_mentions = union_all(self._mentions(name, tables[name]) for name in names)
+
+    @cached_property
+    def _counts(self) -> DataFrame:
         counters = [F.expr("count_if(slot = 0) AS own_rows")]
         for slot in sorted(set(self._slot.values())):
             counters.append(F.expr(f"count_if(slot = {slot}) AS rows_{slot}"))
             counters.append(F.expr(f"min(IF(slot = {slot}, row_key, NULL)) AS first_{slot}"))
-        mentions = union_all(self._mentions(name, tables[name]) for name in names)
-        self._counts = mentions.groupBy("owner", "value").agg(*counters)
+        return self._all_mentions.groupBy("owner", "value").agg(*counters)
 
     def _mentions(self, name: str, rows: DataFrame) -> DataFrame:
         columns = [(link.parent, slot, link.column) for link, slot in self._slot.items() if link.table == name]
@@ -73,6 +77,26 @@ class KeyCensus:
             findings.append(Finding(link.table, link.column, "reference", violations))
         return report(self._counts, findings)
 
+    def bitmap_checks(self) -> DataFrame:
+        """The same verdicts as ``checks``, but a missing parent is one violation however many rows point to it.
+
+        That allows a bit per value in place of a counter, so consecutive keys shuffle one row for every 64.
+        """
+        masks = []
+        for slot in sorted({0, *self._slot.values()}):
+            masks.append(F.expr(f"count_if(slot = {slot}) AS rows_{slot}"))
+            masks.append(F.expr(f"bit_or(IF(slot = {slot}, shiftleft(1L, int(value & 63)), 0L)) AS bits_{slot}"))
+        blocks = self._all_mentions.groupBy("owner", F.shiftright("value", 6).alias("block")).agg(*masks)
+        findings = [
+            Finding(table, key, "key", self._total(table, "rows_0 - IF(block IS NULL, 0, bit_count(bits_0))"))
+            for table, key in self._keys.items()
+        ]
+        for link, slot in self._slot.items():
+            nulls = 0 if link.nullable else f"rows_{slot}"
+            violations = self._total(link.parent, f"IF(block IS NULL, {nulls}, bit_count(bits_{slot} & ~bits_0))")
+            findings.append(Finding(link.table, link.column, "reference", violations))
+        return report(blocks, findings)
+
     def missing_ids(self) -> DataFrame:
         """Each non-null value that its parent lacks, with the number of child rows and their lowest key."""
         per_link = as_rows(

@@ -17,7 +17,7 @@ from tallyard.operators.modeling.gold_figures import FIGURES_SCHEMA, release_fig
 from tallyard.operators.modeling.gold_layer import gold_layer
 from tallyard.operators.modeling.gold_rules import GOLD_KEYS, paid_line_checks
 from tallyard.operators.quality import checks, export_audit, screening
-from tallyard.operators.quality.integrity import ForeignKey
+from tallyard.operators.quality.integrity import ForeignKey, KeyCensus
 from tallyard.plans import exports, gold, gold_sql, validation
 from tallyard.plans.defaults import FEATURED_PRODUCT
 from tallyard.session import settings_applied
@@ -289,3 +289,16 @@ def test_two_exports_differ_by_their_lines_but_not_by_order_or_parts(spark, tmp_
         export_csv(table(spark, "id int, note string", rows), export_audit.export_path(first, name))
         export_csv(own_rows.repartition(3), export_audit.export_path(second, name))
     assert export_audit.differing_exports(spark, first, second, tables) == list(changed)[1:]
+
+
+def test_bitmaps_find_the_same_broken_keys_and_references_as_counts(spark):
+    ids = [-(2**63), -65, -64, -1, 0, 63, 64, 2**63 - 1]
+    children = [(n, n, n, n) for n in ids] + [(63, 1, None, None), (63, 1, 0, 0), (None, -2, 0, 0), (5, 127, 0, 0)]
+    tables = {
+        "parents": table(spark, "id long", [(n,) for n in ids]),
+        "children": table(spark, "id long, unknown long, required long, optional long", children),
+    }
+    links = [ForeignKey("children", name, "parents", name == "optional") for name in tables["children"].columns[1:]]
+    census = KeyCensus(tables, dict.fromkeys(tables, "id"), links)
+    assert rows_of(census.bitmap_checks().drop("violations")) == rows_of(census.checks().drop("violations"))
+    assert rows_of(census.bitmap_checks(), "violations") == [(0,), (3,), (3,), (1,), (0,)]
