@@ -15,6 +15,8 @@ from pyspark.sql.types import StructType
 from tallyard.session import SHUFFLE_PARTITIONS, settings_applied, small_table
 from tallyard.sources.retail import SCHEMAS
 
+_MERGE_PARTITIONS = "spark.sql.adaptive.coalescePartitions.enabled"
+
 
 def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB query over the Parquet tables of a folder."""
@@ -105,13 +107,12 @@ def losing_shuffles(spark: SparkSession) -> Iterator[set[int]]:
 
 
 def assert_survives_lost_shuffles(spark: SparkSession, job: Callable[..., DataFrame], data_dir: str) -> None:
-    """A job gives the same rows with and without losses. A loss may miss a short stage, so it runs until one hits."""
-    more_tasks_than_cores = {SHUFFLE_PARTITIONS: "9", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with settings_applied(spark, more_tasks_than_cores):
-        undisturbed = job(spark, data_dir).collect()
-        for _ in range(10):
+    """A job gives the same rows with and without losses. Its stages are given more tasks until a loss hits one."""
+    for tasks in ("9", "40", "200", "1000"):
+        with settings_applied(spark, {SHUFFLE_PARTITIONS: tasks, _MERGE_PARTITIONS: "false"}):
+            undisturbed = job(spark, data_dir).collect()
             with losing_shuffles(spark) as retried:
                 assert_same_rows(job(spark, data_dir).collect(), undisturbed)
-            if retried:
-                break
+        if retried:
+            break
     assert undisturbed and retried
