@@ -1,7 +1,7 @@
 """The wording by which licenses are recognised: their public texts and notices, with markup.
 
 ``[...]`` may be left out, ``(a | b)`` is one of several wordings, and ``<name:n>`` stands for one to n words of the
-author's choosing. Case, punctuation and line breaks do not matter.
+author's choosing. Case, ASCII punctuation, line breaks and the style of double quotes do not matter.
 """
 
 from dataclasses import dataclass

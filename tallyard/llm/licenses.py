@@ -22,7 +22,8 @@ from tallyard.llm.texts import Texts, Words
 # A table for ``bytes.translate``: 1 for digits, lower-case letters and every byte of a character beyond ASCII.
 WORD_BYTES = bytes(byte >= 0x80 or chr(byte).isdigit() or chr(byte).islower() for byte in range(256))
 
-_MARKUP = re.compile(rb"<[^<>]*:\d+>|[\[\]()|]|[0-9a-z\x80-\xff]+")
+_MARKUP = re.compile(rb'<[^<>]*:\d+>|[\[\]()|]|"?[0-9a-z\x80-\xff]+"?')
+_OPENING_QUOTE, _CLOSING_QUOTE = "“".encode(), "”".encode()
 _CLOSERS = {b"[": b"]", b"(": b")"}
 _ANY_WORD = b""
 _START = 0
@@ -50,6 +51,12 @@ def scan_licenses(
     )
 
 
+def _spellings(token: bytes) -> list[bytes]:
+    """A template's word without its quotes, and with typographic ones, which are beyond ASCII and so join the word."""
+    typeset = re.sub(b'^"', _OPENING_QUOTE, token).replace(b'"', _CLOSING_QUOTE)
+    return sorted({token.strip(b'"'), typeset})
+
+
 class TokenAutomaton:
     """A nondeterministic automaton without cycles, whose edges are words."""
 
@@ -58,7 +65,8 @@ class TokenAutomaton:
         self._accepts: dict[int, list[int]] = defaultdict(list)
         self._results = [(template.label, template.evidence) for template in templates]
         for number, template in enumerate(templates):
-            for state in self._compile(iter(_MARKUP.findall(template.markup.encode().lower())), {_START}, None):
+            markup = template.markup.encode().lower().replace(_OPENING_QUOTE, b'"').replace(_CLOSING_QUOTE, b'"')
+            for state in self._compile(iter(_MARKUP.findall(markup)), {_START}, None):
                 self._accepts[state].append(number)
         self._first_words, self._openings = self._opening_hashes()
 
@@ -103,7 +111,7 @@ class TokenAutomaton:
                     chain.append(self._add_edge({chain[-1]}, _ANY_WORD))
                 states = set(chain)
             else:
-                states = {self._add_edge(states, token)}
+                states = {self._add_edge(states, word) for word in _spellings(token)}
         return states | other_wordings
 
     def _add_edge(self, sources: set[int], word: bytes) -> int:

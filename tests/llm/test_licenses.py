@@ -51,6 +51,7 @@ def test_mandatory_wording_must_match_exactly(spark):
     expected = {
         BSD.format(third=""): (["bsd-2-clause"], 1.0),
         BSD.format(third=THIRD_CLAUSE): (["bsd-3-clause"], 1.0),
+        BSD.format(third="").replace('"as is"', "“AS IS”"): (["bsd-2-clause"], 1.0),
         BSD.format(third="").replace("are permitted", "are not permitted"): ([], 0.0),
         "Licensed under the Apache License, Version 2.0.": (["apache", "apache-2.0"], 0.8),
         "This work is licensed under the GNU General Public License, version 3.": (["gpl", "gpl-3.0"], 0.8),
@@ -69,6 +70,7 @@ def test_mandatory_wording_must_match_exactly(spark):
 def test_the_report_counts_every_mention_also_in_odd_rows(spark, small_dir, tmp_path):
     rows = rows_of(read_table(spark, small_dir, "documents"), "doc_id", "text") + odd_rows()
     rows += [(20, "the MIT"), (21, "license"), (22, "x " * 50_000 + "mit_license; MIT License general public license")]
+    rows += [(23, 'the “MIT License” and the "MIT License"')]
     documents = with_clashes(frame(spark, rows), "score", "licenses", "n_words")
     documents.write.parquet(f"{tmp_path}/documents.parquet")
     phrases, expected = {"mit": "mit license", "apache": "apache license", "gpl": "general public license"}, []
