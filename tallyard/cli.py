@@ -59,11 +59,12 @@ def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.Argume
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         for parameter in inspect.signature(job).parameters.values():
-            convert = _OPTION_TYPES.get(parameter.annotation)
-            if convert and parameter.default is parameter.empty:
+            convert, option = _OPTION_TYPES.get(parameter.annotation), "--" + parameter.name.replace("_", "-")
+            if parameter.annotation is bool:
+                command.add_argument(option, action=argparse.BooleanOptionalAction, default=parameter.default)
+            elif convert and parameter.default is parameter.empty:
                 command.add_argument(parameter.name, type=convert)
             elif convert:
-                option = "--" + parameter.name.replace("_", "-")
                 command.add_argument(option, type=convert, default=parameter.default, help="default: %(default)s")
         command.add_argument("--save", metavar="PATH", help="also write the result as Parquet to this new folder")
         command.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print; default: 20")

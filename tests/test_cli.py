@@ -12,6 +12,12 @@ def test_job_parameters_become_options(spark, small_dir, tmp_path, capsys):
     assert "average_ticket" in capsys.readouterr().out
 
 
+def test_a_yes_or_no_parameter_becomes_a_switch():
+    parser = cli.build_parser()
+    assert parser.parse_args(["load_csv_directory", "raw"]).multiline
+    assert not parser.parse_args(["load_csv_directory", "raw", "--no-multiline"]).multiline
+
+
 def test_refusals_and_failed_checks_give_a_failing_exit_status(spark, messy_dir, tmp_path, capsys):
     assert cli.main(["check_value_rules", messy_dir]) == 1
     assert cli.main(["load_csv_directory", str(tmp_path)]) == 1

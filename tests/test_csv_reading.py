@@ -127,6 +127,14 @@ def test_a_file_that_spark_would_pass_over_is_refused_by_name(spark, tmp_path, n
         CsvFolder.read(spark, str(tmp_path))
 
 
+@pytest.mark.parametrize(("multiline", "status", "rows"), [(True, "loaded", 2), (False, "failed", 0)])
+def test_a_job_takes_each_line_as_a_record_without_multiline(spark, tmp_path, multiline, status, rows):
+    (tmp_path / "t.csv").write_text('n,note\n1,"two\nlines"\n2,one\n')
+    report = ingestion.load_csv_directory(spark, str(tmp_path), multiline=multiline)
+    assert rows_of(report, "status", "rows_in_table") == [(status, rows)]
+    assert ingestion.stage_csv_ordinals(spark, str(tmp_path), multiline).count() == (2 if multiline else 3)
+
+
 def test_many_files_with_awkward_names_share_their_scans(spark, tmp_path):
     names = [f"{n} a+b%20é#[x].csv" for n in range(50)]
     for name in names:
