@@ -68,6 +68,18 @@ def shared_buyers(
     return counts.selectExpr(*PAIR_COLUMNS, "shared_baskets + shared_hubs AS shared_buyers")
 
 
+def basket_pairs(entries: DataFrame, figures: Mapping[str, str]) -> DataFrame:
+    """Every two products of each basket, the lower id first, with their ``figures`` and the ``other_`` one's.
+
+    The arguments are as for ``shared_buyers``. Pairs arise where their tiles lie, so a filter on them takes effect
+    before any is shuffled.
+    """
+    carried = ["product_id", *figures]
+    others = f"inline(arrays_zip({', '.join(f'other_{name}' for name in carried)}))"
+    pairs = _deliveries(_packed(entries, figures), carried).selectExpr(*carried, others)
+    return pairs.where("product_id < other_product_id")
+
+
 def _packed(entries: DataFrame, figures: Mapping[str, str]) -> DataFrame:
     """One stored row per tile, whose ``items`` are its products with their figures and numbers of lanes."""
     products = entries.groupBy("product_id").agg(

@@ -2,23 +2,29 @@
 
 MinHash bands (Broder, 1997) over all buyers propose the pairs that overlap a lot, and a join then counts the shared
 buyers of those pairs exactly. No buyer is left out, and no row grows with a product's number of buyers.
+
+Most proposals share just one busy buyer. A fixed-size bitmap of each product's buyers bounds the overlap from above
+(Sandes, Teodoro and Melo, 2020), which rules those out before they are shuffled and never loses a qualifying pair.
 """
 
 from math import ceil, log
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyard.operators.affinity.cooccurrence import PAIR_COLUMNS, shared_buyers, with_tiles
+from tallyard.operators.affinity import cooccurrence
+from tallyard.operators.affinity.cooccurrence import PAIR_COLUMNS, basket_pairs, with_tiles
 from tallyard.operators.affinity.similarity import cosine
-from tallyard.session import shuffle_partitions
-from tallyard.sources.scratch import materialize, temporary_table
+from tallyard.session import partitions_for, shuffle_partitions
+from tallyard.sources.scratch import materialize
 
 _BAND = "xxhash64(min(xxhash64(buyer + {0})), min(xxhash64(buyer - {0})))"
 
 # More aggregates than this in one step would outgrow what Spark compiles into a tight loop.
 _BANDS_AT_ONCE = 20
 
+_BITMAP_WORDS = [f"word_{number}" for number in range(8)]
+
 
 def _band_count(threshold: float, recall: float) -> int:
     """Bands of two hashes needed to propose even the least likely qualifying pair with the given probability.
@@ -36,25 +42,44 @@ def _crowded_buckets(purchases: DataFrame, bands: int) -> DataFrame:
         .selectExpr("*", f"explode(sequence(0, {bands - 1}, {_BANDS_AT_ONCE})) AS first_band")
         .withColumn("buyer", F.shiftright(F.xxhash64("customer_id", "first_band"), 1))
         .groupBy("product_id", "first_band")
-        .agg(
-            F.count("*").alias("buyers"),
-            F.expr(f"array({', '.join(map(_BAND.format, range(1, _BANDS_AT_ONCE + 1)))}) AS buckets"),
-        )
-        .selectExpr("product_id", "buyers", "explode(buckets) AS basket")
+        .agg(F.expr(f"array({', '.join(map(_BAND.format, range(1, _BANDS_AT_ONCE + 1)))}) AS buckets"))
+        .selectExpr("product_id", "explode(buckets) AS basket")
     )
-    with temporary_table(buckets, "buckets") as stored:
-        sizes = materialize(stored.groupBy("basket").count().where("count > 1"), "bucket-sizes")
-        return materialize(with_tiles(stored, sizes, how="inner"), "crowded-buckets")
+    # One task counts a bucket's products. Their pairs, which are the real work, are then spread out in tiles.
+    [products] = purchases.select(F.approx_count_distinct("product_id")).first()
+    crowded = (
+        buckets.repartition(partitions_for(purchases.sparkSession, products * bands), "basket")
+        .withColumn("count", F.count("*").over(Window.partitionBy("basket")))
+        .where("count > 1")
+        .selectExpr("product_id", "basket", f"int(ceil(count / {cooccurrence.TILE_SIZE})) AS tiles")
+        .selectExpr("*", "pmod(hash(product_id), tiles) AS tile")
+    )
+    return materialize(crowded, "crowded-buckets")
 
 
 def _proposed_pairs(purchases: DataFrame, threshold: float, recall: float) -> DataFrame:
-    """The pairs that share a bucket, less those whose numbers of buyers are too unequal to reach the threshold."""
+    """The pairs that share a bucket, less those whose bitmaps show that they cannot reach the threshold."""
     buckets = _crowded_buckets(purchases, _band_count(threshold, recall))
+    words = {
+        word: f"bit_or(IF(bit DIV 64 = {number}, shiftleft(1L, int(bit % 64)), 0L))"
+        for number, word in enumerate(_BITMAP_WORDS)
+    }
+    bitmaps = (
+        purchases.selectExpr("product_id", f"pmod(xxhash64(customer_id), {64 * len(words)}) AS bit")
+        .hint("rebalance", "product_id")
+        .groupBy("product_id")
+        .agg(F.count("*").alias("buyers"), *(F.expr(f"{bits} AS {word}") for word, bits in words.items()))
+    )
+    entries = buckets.unionByName(bitmaps, allowMissingColumns=True)
+    # Each bit that only one of the two products has stands for at least one buyer whom the other lacks.
+    only_own = " + ".join(f"bit_count({word} & ~other_{word})" for word in words)
+    only_other = " + ".join(f"bit_count(other_{word} & ~{word})" for word in words)
+    most_shared = f"least(buyers - ({only_own}), other_buyers - ({only_other}))"
     return (
-        shared_buyers(buckets, {"buyers": "max(buyers)"})
-        .where("product_id < other_product_id")
-        .where(f"least(buyers, other_buyers) >= floor({threshold**2}D * greatest(buyers, other_buyers))")
+        basket_pairs(entries, {name: f"max({name})" for name in ["buyers", *words]})
+        .where(cosine(most_shared) >= threshold - 1e-9)
         .select(*PAIR_COLUMNS)
+        .distinct()
     )
 
 
