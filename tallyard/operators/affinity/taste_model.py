@@ -7,14 +7,16 @@ against the whole catalogue.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyard.operators.affinity.cooccurrence import wide_baskets, with_tiles
 from tallyard.operators.affinity.purchases import PAIR, buyer_counts
-from tallyard.operators.affinity.recommendations import LIST_LENGTH, neighbours_of_purchases
+from tallyard.operators.affinity.recommendations import LIST_LENGTH
 from tallyard.operators.affinity.similarity import nearest_neighbours
+from tallyard.operators.core.joins import join_summary
 from tallyard.operators.core.ordering import top_k_per_group, with_position
-from tallyard.session import shuffle_partitions
+from tallyard.session import partitions_for, shuffle_partitions
 from tallyard.sources.scratch import materialize
 
 NEIGHBOURS_PER_PRODUCT = 20
@@ -45,19 +47,56 @@ class TasteModel:
 
     def recommend(self, purchases: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
         """The ``k`` best unbought products per customer. Where the weights reach too few, best sellers follow."""
-        scored = (
-            neighbours_of_purchases(purchases, self.weights)
-            .groupBy(*PAIR)
-            .agg(F.sum("weight").cast("double").alias("score"), F.max("buyers").alias("buyers"))
-            .join(purchases, PAIR, "left_anti")
-        )
+        basket_sizes = materialize(purchases.groupBy("customer_id").count(), "basket-sizes")
+        # Buyers only break ties, so they are looked up for no more than the candidates that reach the k-th score.
+        standing = F.rank().over(Window.partitionBy("customer_id", "lane").orderBy(F.desc("score")))
+        leading = self._scores(purchases, basket_sizes).withColumn("standing", standing).where(f"standing <= {k}")
+        buyers = self.weights.groupBy("other_product_id").max("buyers").toDF("product_id", "buyers")
+        scored = join_summary(leading.select(*PAIR, "score"), buyers, "product_id")
         best = materialize(_ranked(scored, k), "taste-lists")
-        unfilled = purchases.groupBy("customer_id").count().join(best.where(f"rank = {k}"), "customer_id", "left_anti")
+        unfilled = basket_sizes.join(best.where(f"rank = {k}"), "customer_id", "left_anti")
         if not unfilled.isEmpty():
             fillers = self._best_sellers(unfilled, k).join(purchases, PAIR, "left_anti").join(best, PAIR, "left_anti")
             best = _ranked(best.drop("rank").unionByName(fillers), k)
         return best.select("customer_id", "rank", "product_id", "score")
 
+    def _scores(self, purchases: DataFrame, basket_sizes: DataFrame) -> DataFrame:
+        """The ``score`` of every unbought neighbour of a customer's purchases, partitioned by customer and ``lane``.
+
+        A purchase travels to its customer as one row that holds all its neighbours, and is unpacked only there. The
+        product itself goes along without a weight, which marks it as bought. The candidates of a wide basket travel
+        singly instead, and are dealt out to several lanes.
+        """
+        lists = materialize(
+            self.weights.groupBy("product_id")
+            .agg(F.expr("sort_array(collect_list(struct(weight, other_product_id))) AS neighbours"))
+            .selectExpr(
+                "product_id",
+                "array_append(neighbours.other_product_id, product_id) AS candidates",
+                "neighbours.weight AS weights",
+            ),
+            "taste-neighbours",
+        )
+        [longest] = lists.selectExpr("coalesce(max(size(candidates)), 0)").first()
+        tasks = partitions_for(purchases.sparkSession, purchases.count() * longest)
+        return (
+            with_tiles(purchases.select(*PAIR), wide_baskets(basket_sizes), "customer_id")
+            .join(lists, "product_id")
+            .selectExpr("*", "IF(tiles = 1, size(candidates), 1) AS together")
+            .selectExpr("*", "explode(sequence(1, size(candidates), together)) AS first")
+            .selectExpr(
+                "customer_id",
+                "pmod(hash(element_at(candidates, first)), tiles) AS lane",
+                "slice(candidates, first, together) AS candidates",
+                "slice(weights, first, together) AS weights",
+            )
+            .repartition(tasks, "customer_id", "lane")
+            .selectExpr("customer_id", "lane", "inline(arrays_zip(candidates, weights)) AS (product_id, weight)")
+            .groupBy("lane", *PAIR)
+            .agg(F.sum("weight").cast("double").alias("score"), F.expr("bool_or(weight IS NULL) AS bought"))
+            .where("NOT bought")
+        )
+
     def _best_sellers(self, basket_sizes: DataFrame, k: int) -> DataFrame:
         """The first n + k best sellers for a customer who bought n products; at least k of them are unbought."""
         chart = with_position(self.popularity, [], [F.desc("buyers"), "product_id"], "place")
