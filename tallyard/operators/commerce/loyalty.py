@@ -70,11 +70,24 @@ def customer_metrics(tables: Tables, by: CategoryKey = "category_id") -> DataFra
     return customer_ticket(tables["shop_orders"]).join(category_diversity(tables, by), "customer_id")
 
 
-def lenient_customer_metrics(tables: Tables) -> DataFrame:
-    """Lenient metrics of every paying customer; without totals or categories they are 0."""
+def _diversity_of_purchases(purchases: DataFrame, products: DataFrame) -> DataFrame:
+    categories = products.where("category_id IS NOT NULL").selectExpr("id AS product_id", "category_id")
+    bought = purchases.join(categories, "product_id")
+    return bought.groupBy("customer_id").agg(F.count_distinct("category_id").alias("category_diversity"))
+
+
+def lenient_customer_metrics(tables: Tables, purchases: DataFrame | None = None) -> DataFrame:
+    """Lenient metrics of every paying customer; without totals or categories they are 0.
+
+    Stored ``purchase_pairs`` of the same tables, given as ``purchases``, save joining the order lines once more.
+    """
+    if purchases is None:
+        diversity = category_diversity(tables, listed_only=False)
+    else:
+        diversity = _diversity_of_purchases(purchases, tables["products"])
     return (
         customer_ticket(tables["shop_orders"])
-        .join(category_diversity(tables, listed_only=False), "customer_id", "left")
+        .join(diversity, "customer_id", "left")
         .fillna(0, ["paid_revenue", "average_ticket", "category_diversity"])
     )
 

@@ -11,6 +11,7 @@ from tallyard.operators.commerce import loyalty
 from tallyard.operators.commerce.sales import paid_kpis
 from tallyard.operators.core.grain import PAID, has_status
 from tallyard.operators.core.joins import union_all
+from tallyard.operators.core.key_sets import rows_among
 from tallyard.operators.core.multisets import compare_with_expected
 from tallyard.session import small_table
 from tallyard.sources.retail import Tables
@@ -42,7 +43,7 @@ def release_figures(tables: Tables, metrics: DataFrame, min_categories: int = lo
     """
     orders = tables["fact_orders"]
     headline = paid_kpis(orders.withColumnRenamed("order_id", "id"))
-    paid_lines = tables["fact_order_items"].join(orders.where(has_status(PAID)), "order_id", "left_semi")
+    paid_lines = rows_among(tables["fact_order_items"], "order_id", orders.where(has_status(PAID)).select("order_id"))
     leading = {"leading_category": "max(category_id)", "leading_units": "max(total_quantity)"}
     recommended = {"recommended_product": "recommended_product_id", "similarity": "similarity"}
     places = [{"figure": name, "position": rank + 1} for name, size in _LIST_LENGTHS.items() for rank in range(size)]

@@ -64,16 +64,16 @@ def with_lists(
     valid = _as_sources(star, sources)
 
     def loyalty_tables() -> list[DataFrame]:
-        metrics = materialize(loyalty.lenient_customer_metrics(valid), "customer-metrics")
+        metrics = materialize(loyalty.lenient_customer_metrics(valid, purchases), "customer-metrics")
         best = loyalty.best_customers(metrics, min_categories)
         lists = [loyalty.loyal_customers(valid, best), loyalty.loyal_categories(valid, best)]
         return [metrics, *map_concurrently(spark, materialize, lists)]
 
     def recommendation_table() -> DataFrame:
-        with temporary_table(purchase_pairs(valid), "purchases") as purchases:
-            return materialize(product_recommendations(purchases, sources["products"], product_name))
+        return materialize(product_recommendations(purchases, sources["products"], product_name))
 
-    (metrics, customers, categories), recommended = run_concurrently(spark, loyalty_tables, recommendation_table)
+    with temporary_table(purchase_pairs(valid), "purchases", compact=True) as purchases:
+        (metrics, customers, categories), recommended = run_concurrently(spark, loyalty_tables, recommendation_table)
     lists = {"aux_loyal_customers": customers, "aux_loyal_categories": categories, "aux_recommendations": recommended}
     return {**star, **lists}, metrics
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyard.functions.dates import date_key
 from tallyard.operators.core.joins import UNMATCHED, join_with_indicator
+from tallyard.operators.core.key_sets import distinct_rows
 from tallyard.sources.retail import AUDIT_COLUMNS, Tables
 
 PRODUCT_LOOKUPS = {"products": "product", "categories": "category", "brands": "brand"}
@@ -63,12 +64,12 @@ def order_facts(orders: DataFrame) -> DataFrame:
 
 def fact_orders(tables: Tables) -> DataFrame:
     """One row per order, in every status."""
-    return order_facts(tables["shop_orders"]).distinct()
+    return distinct_rows(order_facts(tables["shop_orders"]), "order_id")
 
 
 def fact_order_items(tables: Tables) -> DataFrame:
     """One row per order line. It has no header amounts, so summing it cannot multiply revenue."""
-    return tables["order_items"].withColumnRenamed("id", "order_item_id").distinct()
+    return distinct_rows(tables["order_items"], "id").withColumnRenamed("id", "order_item_id")
 
 
 def fact_returns(tables: Tables) -> DataFrame:

@@ -7,6 +7,7 @@ from graphlib import TopologicalSorter
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyard.operators.core.key_sets import with_membership
 from tallyard.operators.quality.checks import Rule
 from tallyard.operators.quality.integrity import ForeignKey
 from tallyard.session import concurrent_actions
@@ -47,17 +48,17 @@ def screen(
         rows, reasons = tables[name], []
         for link in (link for link in foreign_keys if link.table == name):
             found = f"_found_{link.column}"
-            parent_keys = kept(screened[link.parent].result()).select(F.col(keys[link.parent]).alias(found))
-            rows = rows.join(parent_keys, F.col(link.column) == F.col(found), "left")
+            parent_keys = kept(screened[link.parent].result()).select(keys[link.parent])
+            rows = with_membership(rows, link.column, parent_keys, found)
             if_null = None if link.nullable else f"{link.column} is null"
             if_unknown = f"{link.column} is no valid row of {link.parent}"
-            reasons.append(F.when(F.isnull(link.column), if_null).when(F.isnull(found), if_unknown))
+            reasons.append(F.when(F.isnull(link.column), if_null).when(~F.col(found), if_unknown))
         for rule in rules.get(name, ()):
             reasons.append(F.when(F.expr(rule.broken), f"{rule.column_name} fails the {rule.check_name} check"))
         if not reasons:
             return rows.withColumn(REASON, F.lit(None).cast("string"))
         reason = F.nullif(F.concat_ws("; ", *reasons), F.lit(""))
-        return store_at(rows.select(*tables[name].columns, reason.alias(REASON)), f"{folder}/{name}")
+        return store_at(rows.select(*tables[name].columns, reason.alias(REASON)), f"{folder}/{name}", compact=True)
 
     order = TopologicalSorter({name: {link.parent for link in foreign_keys if link.table == name} for name in tables})
     with concurrent_actions(spark) as submit:
