@@ -3,17 +3,27 @@
 from pyspark.sql import DataFrame
 
 from tallyard.operators.core.joins import join_suffixed
-from tallyard.sources.retail import Tables
+from tallyard.session import partitions_for
+from tallyard.sources.retail import AUDIT_COLUMNS, Tables
+
+
+def _with_audit_suffix(rows: DataFrame, suffix: str) -> DataFrame:
+    return rows.withColumnsRenamed({name: name + suffix for name in AUDIT_COLUMNS})
 
 
 def unified_order_lines(tables: Tables) -> DataFrame:
     """One row per order and line, with nulls for an order without lines and for a reference that leads nowhere.
 
     Repeated rows count once. Columns keep their names, unless two tables share one; those get a suffix.
+
+    One shuffle by order serves both to drop the copies and to join the lines. Variants meet their products apart from
+    the lines, so the wide rows are shuffled at most once.
     """
-    orders, lines = tables["shop_orders"].distinct(), tables["order_items"].distinct()
-    variants = tables["product_variants"].withColumnRenamed("id", "id_variant")
+    orders, lines = _with_audit_suffix(tables["shop_orders"], "_order"), tables["order_items"]
+    tasks = partitions_for(lines.sparkSession, orders.count() + lines.count())
+    orders, lines = orders.repartition(tasks, "id").distinct(), lines.repartition(tasks, "order_id").distinct()
+    variants = _with_audit_suffix(tables["product_variants"], "_variant").withColumnRenamed("id", "id_variant")
     products = tables["products"].withColumnRenamed("id", "id_product")
-    wide = join_suffixed(orders, lines, "id", "order_id", ("_order", "_order_item"))
-    wide = join_suffixed(wide, variants, "product_variant_id", "id_variant", ("_order", "_variant"))
-    return join_suffixed(wide, products, "product_id", "id_product", ("_variant", "_product"))
+    sales = join_suffixed(orders, lines, "id", "order_id", ("_order", "_order_item"))
+    catalog = join_suffixed(variants, products, "product_id", "id_product", ("_variant", "_product"))
+    return join_suffixed(sales, catalog, "product_variant_id", "id_variant", ("_order", "_variant"))
