@@ -19,7 +19,7 @@ from tallyard.operators.quality.integrity import KeyCensus
 from tallyard.operators.quality.screening import REASON, set_aside
 from tallyard.session import run_concurrently, small_table
 from tallyard.sources import files
-from tallyard.sources.csv_export import export_csv, export_size, read_export
+from tallyard.sources.csv_export import export_compressed_csv, export_csv, export_size, read_export
 from tallyard.sources.retail import Tables
 from tallyard.sources.scratch import materialize, temporary_folder
 
@@ -74,12 +74,12 @@ def release_gold_layer(spark: SparkSession, layer: GoldLayer, expected: DataFram
 
 
 def _writes(layer: GoldLayer, folder: str, second_folder: str) -> list[Callable[[], None]]:
-    """The second export is compared by a fingerprint that ignores order, so only the first is sorted."""
+    """The second export is only compared, by a fingerprint that ignores order, so it is unsorted and compressed."""
     tables, invalid_dir = layer.tables.items(), f"{folder}/{SET_ASIDE_FOLDER}"
     screened = {link.table for link in SCREENED_FOREIGN_KEYS}
     return [
         *(partial(export_csv, rows, export_path(folder, name), [SORT_KEYS[name]]) for name, rows in tables),
-        *(partial(export_csv, rows, export_path(second_folder, name)) for name, rows in tables),
+        *(partial(export_compressed_csv, rows, export_path(second_folder, name)) for name, rows in tables),
         *(partial(export_csv, set_aside(layer.screened[name]), export_path(invalid_dir, name)) for name in screened),
     ]
 

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame
 
 from tallyard.functions.order_rules import HEADER_AMOUNTS
-from tallyard.operators.core.grain import PAID, customer_orders, distinct_orders, has_status, names, variant_catalog
+from tallyard.operators.core.grain import PAID, customer_orders, has_status, names, variant_catalog
+from tallyard.operators.core.key_sets import rows_among
 from tallyard.operators.modeling.calendars import DASHBOARD_PERIOD, Period
 from tallyard.operators.modeling.star_schema import PRODUCT_LOOKUPS
 from tallyard.operators.quality import checks
 from tallyard.operators.quality.integrity import ForeignKey, KeyCensus
+from tallyard.session import partitions_for
 from tallyard.sources.retail import Tables
 
 GOLD_KEYS = {
@@ -86,8 +88,11 @@ def product_checks(dim_product: DataFrame, sources: Tables) -> list[DataFrame]:
 
 def order_checks(fact_orders: DataFrame, sources: Tables) -> list[DataFrame]:
     """Order count, revenue and sale times equal those of the source."""
-    source = distinct_orders(sources["shop_orders"], "placed_at", "total", statuses=None)
-    return [checks.check_unchanged(fact_orders, "fact_orders", source, ["order_id", "placed_at"], "total")]
+    source = sources["shop_orders"].selectExpr("id AS order_id", "placed_at", "total")
+    # Partitioned alike, the two sides need no further shuffle to drop the source's copies and to be compared.
+    tasks = partitions_for(source.sparkSession, source.count())
+    facts, source = (rows.select(*source.columns).repartition(tasks, "order_id") for rows in (fact_orders, source))
+    return [checks.check_unchanged(facts, "fact_orders", source.distinct(), ["order_id", "placed_at"], "total")]
 
 
 def order_item_checks(fact_order_items: DataFrame) -> list[DataFrame]:
@@ -98,7 +103,7 @@ def order_item_checks(fact_order_items: DataFrame) -> list[DataFrame]:
 def paid_line_checks(sources: Tables) -> list[DataFrame]:
     """Looking up variant, product and category neither loses nor multiplies a line of a paid order."""
     paid_orders = sources["shop_orders"].where(has_status(PAID)).selectExpr("id AS order_id")
-    paid = sources["order_items"].join(paid_orders, "order_id", "left_semi").groupBy("product_variant_id").count()
+    paid = rows_among(sources["order_items"], "order_id", paid_orders).groupBy("product_variant_id").count()
     catalog = variant_catalog(sources).join(names(sources["categories"], "category"), "category_id")
     matches = catalog.groupBy("product_variant_id").count().toDF("product_variant_id", "matches")
     changed = checks.Finding("paid_lines", checks.WHOLE_TABLE, "row_count", "sum(count * abs(zeroifnull(matches) - 1))")

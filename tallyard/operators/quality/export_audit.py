@@ -79,7 +79,7 @@ def parsed_exports(texts: Tables, originals: Tables, columns: Collection[str]) -
             *(f"try_cast({cells[column]} AS {kind}) AS {quoted(column)}" for column, kind in kept.items()),
         )
 
-    with temporary_table(union_all(map(digest, texts)), "parsed-exports") as rows:
+    with temporary_table(union_all(map(digest, texts)), "parsed-exports", compact=True) as rows:
         faulty = rows.where("faults != ''").groupBy("name", "faults").count()
         yield ParsedExports(
             {name: rows.where(F.col("name") == name) for name in texts},

@@ -12,7 +12,9 @@ from tallyard.sources import files
 from tallyard.sources.csv_scan import csv_reader
 
 # All that Spark leaves in an export folder, whether or not the export was finished.
-_EXPORT_ENTRY = re.compile(r"part-\d+-.*\.csv|_SUCCESS|_temporary|\..*\.crc")
+_EXPORT_ENTRY = re.compile(r"part-\d+-.*\.csv(\.gz)?|_SUCCESS|_temporary|\..*\.crc")
+
+_FAST_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 
 def as_text(rows: DataFrame, whole_seconds: bool = False) -> DataFrame:
@@ -34,21 +36,30 @@ def export_csv(rows: DataFrame, path: str, sort_by: Sequence[str] = (), whole_se
     ``path`` is replaced only once the new one is complete, and is then kept beside it under ``_earlier``. A path that
     holds anything else is refused and left alone.
     """
-    spark, text = rows.sparkSession, as_text(rows.orderBy(*sort_by) if sort_by else rows, whole_seconds)
+    _export(as_text(rows.orderBy(*sort_by) if sort_by else rows, whole_seconds), path)
+
+
+def export_compressed_csv(rows: DataFrame, path: str) -> None:
+    """The same lines as an unsorted ``export_csv``, in gzip parts. Spark's readers unpack them unasked."""
+    _export(as_text(rows), path, **_FAST_GZIP)
+
+
+def _export(text: DataFrame, path: str, **options: str) -> None:
+    spark = text.sparkSession
     present = files.list_folder(spark, path, hidden_too=True)
     if foreign := [entry.name for entry in present if not _EXPORT_ENTRY.fullmatch(entry.name)]:
         raise WriteRefused(f"{path} holds {foreign[0]}, which is not part of an earlier export")
     if not present:
-        _write_parts(text, path)
+        _write_parts(text, path, **options)
         return
     folder, name = files.folder_and_name(spark, path)
     with files.new_draft(spark, folder) as draft:
-        _write_parts(text, f"{draft}/{name}")
+        _write_parts(text, f"{draft}/{name}", **options)
         files.swap_in(spark, draft, folder)
 
 
-def _write_parts(text: DataFrame, empty_folder: str) -> None:
-    text.write.csv(
+def _write_parts(text: DataFrame, empty_folder: str, **options: str) -> None:
+    text.write.options(**options).csv(
         empty_folder,
         mode="append",
         header=True,
