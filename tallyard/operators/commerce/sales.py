@@ -3,19 +3,21 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyard.functions.columns import sum_or_zero
+from tallyard.functions.columns import ColumnOrName, sum_or_zero
 from tallyard.functions.dates import calendar_year, month_label, month_start
 from tallyard.functions.money import AMOUNT_SUM, rounded_mean
 from tallyard.operators.core.grain import (
+    PAID,
     customer_orders,
-    distinct_lines,
     distinct_orders,
+    has_status,
     join_variants,
     names,
     ordered_variants,
     variant_catalog,
 )
 from tallyard.operators.core.graphs import ancestors
+from tallyard.session import partitions_for
 from tallyard.sources.retail import Tables
 
 
@@ -23,6 +25,23 @@ def _dated(tables: Tables) -> DataFrame:
     return tables["shop_orders"].where("placed_at IS NOT NULL")
 
 
+def _sold_lines(tables: Tables, orders: DataFrame, *order_columns: ColumnOrName) -> DataFrame:
+    """One row per line of the paid ``orders``, with its variant's cost, category and brand and columns of the order.
+
+    The rows are partitioned by order into tasks of bounded size. Copies are dropped, headers are joined and distinct
+    orders can be counted within those tasks.
+    """
+    lines = tables["order_items"].select("id", "order_id", "product_variant_id", "quantity", "line_total")
+    headers = orders.where(has_status(PAID)).select(F.expr("id AS order_id"), *order_columns)
+    tasks = partitions_for(lines.sparkSession, lines.count())
+    return (
+        join_variants(lines, variant_catalog(tables).drop("product_id", "product_name"), tables)
+        .repartition(tasks, "order_id")
+        .distinct()
+        .join(headers.repartition(tasks, "order_id").distinct(), "order_id")
+    )
+
+
 def paid_kpis(orders: DataFrame) -> DataFrame:
     """One row: the number of paid orders, their revenue, average ticket and discount."""
     return distinct_orders(orders, "total", "discount_amount").agg(
@@ -84,9 +103,7 @@ def category_brand_sales(tables: Tables) -> DataFrame:
     """Orders, units, line revenue and margin of paid lines per month, category and brand."""
     labels = ["category_id", "brand_id", "category_name", "brand_name"]
     return (
-        distinct_lines(tables["order_items"], "quantity", "line_total")
-        .join(distinct_orders(_dated(tables), month_start("placed_at").alias("month")), "order_id")
-        .transform(join_variants, variant_catalog(tables), tables)
+        _sold_lines(tables, _dated(tables), month_start("placed_at").alias("month"))
         .groupBy("month", "category_id", "brand_id")
         .agg(
             F.count_distinct("order_id").alias("order_count"),
@@ -135,9 +152,7 @@ def category_tree_rollup(tables: Tables) -> DataFrame:
         .agg(F.expr("int(sum(above) - 1) AS depth"), F.expr("int(sum(below)) AS subtree_size"))
     )
     sales = (
-        distinct_lines(tables["order_items"], "quantity", "line_total")
-        .join(distinct_orders(tables["shop_orders"], "customer_id"), "order_id")
-        .transform(join_variants, variant_catalog(tables), tables)
+        _sold_lines(tables, tables["shop_orders"], "customer_id")
         .groupBy(F.col("category_id").alias("node"), "customer_id")
         .agg(F.sum("quantity").alias("units"), F.sum("line_total").alias("revenue"))
         .join(tree, "node")
